@@ -9,3 +9,8 @@ SERIES_STOCK = """replace(series, '"', '')"""
 
 # True for a row that can be placed in a series.
 HAS_BAR_KEY = "(stock IS NOT NULL AND date IS NOT NULL)"
+
+
+def same_bar_id(one: str, other: str) -> str:
+    """True if two dates of a stock give one ``BAR_ID``, as they lie in the same second."""
+    return f"(abs({one} - {other}) < INTERVAL 1 SECOND AND second({one}) = second({other}))"

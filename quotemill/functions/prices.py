@@ -1,6 +1,9 @@
 """Returns, moving averages and trend labels."""
 
 BY_DATE = "PARTITION BY stock ORDER BY date"
+SO_FAR = f"{BY_DATE} ROWS UNBOUNDED PRECEDING"
+
+AVERAGES = ("moving_avg_7d", "moving_avg_30d")
 
 # Rows before the current one in each moving average, so the frames hold 8 and 31 rows.
 SHORT_LOOKBACK = 7
@@ -21,6 +24,14 @@ def percent_change(old: str, new: str) -> str:
     return f"(try_divide({new} - {old}, {old}) * 100)"
 
 
+DAILY_RETURN = f"{percent_change('previous_close', 'close')} AS daily_return"
+
+
+def previous_close(window: str) -> dict[str, str]:
+    """The close of the row before, which ``DAILY_RETURN`` starts from, by column name."""
+    return {"previous_close": f"lag(close) OVER ({window})"}
+
+
 def is_large(move: str, limit: float = MOVE_LIMIT) -> str:
     """True if a move in percent is strictly beyond the limit in either direction."""
     return f"(abs({move}) > {limit})"

@@ -14,6 +14,7 @@ from quotemill.functions.prices import (
     BY_DATE,
     LONG_LOOKBACK,
     SHORT_LOOKBACK,
+    SO_FAR,
     TIE_TOLERANCE,
     moving_average,
 )
@@ -26,12 +27,11 @@ LEVEL = 0.95
 MIN_TRAINING_ROWS = 3
 
 _CHANGE = f"close - lag(close) OVER ({BY_DATE})"
-_SO_FAR = f"{BY_DATE} ROWS UNBOUNDED PRECEDING"
 _BARS_AFTER = (
     f"count(*) OVER ({BY_DATE} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) "
     f"- row_number() OVER ({BY_DATE})"
 )
-_DRIFT_SO_FAR = f"try_divide(close - first(close) OVER ({_SO_FAR}), count(*) OVER ({_SO_FAR}) - 1)"
+_DRIFT_SO_FAR = f"try_divide(close - first(close) OVER ({SO_FAR}), count(*) OVER ({SO_FAR}) - 1)"
 
 # The backtest widens bounds by this much, so that rounding doesn't decide on a flat series.
 _BOUND_SLACK = "1e-6"
@@ -42,11 +42,14 @@ def training_rows(bars: DataFrame) -> DataFrame:
     return bars.select("date", "close", "stock")
 
 
-def fit(training: DataFrame, on_error: Literal["skip", "abort"] = "skip") -> DataFrame:
+def fit(
+    training: DataFrame, holdout: int = HORIZON, on_error: Literal["skip", "abort"] = "skip"
+) -> DataFrame:
     """One row of parameters per stock, from its rows that have a date and a close.
 
     A series with ``REPEATED_DATES`` or one that is ``TOO_SHORT`` gets that ``status`` and no
-    parameters or, with ``on_error="abort"``, fails the job.
+    parameters or, with ``on_error="abort"``, fails the job. The same pass makes a ``trial`` for
+    ``evaluate``: a second fit without the last ``holdout`` closes, and those closes.
     """
     if on_error not in ("skip", "abort"):
         raise ValueError(f"on_error must be 'skip' or 'abort', not {on_error!r}.")
@@ -57,17 +60,27 @@ def fit(training: DataFrame, on_error: Literal["skip", "abort"] = "skip") -> Dat
             ELSE 'OK'
         END"""
     parameters = _parameters()
+    held_out = ", ".join(f"max(close) FILTER (WHERE ahead = {step})" for step in _steps(holdout))
+    trial = {
+        "n": "count(close) FILTER (WHERE ahead <= 0)",
+        "actuals": f"array({held_out})",
+        **_parameters("FILTER (WHERE ahead <= 0)"),
+    }
     model = (
         _observations(training)
-        .selectExpr("*", f"{_CHANGE} AS change")
+        .selectExpr("*", f"{_CHANGE} AS change", f"{holdout} - ({_BARS_AFTER}) AS ahead")
         .groupBy("stock")
-        .agg(*named(n="sum(copies)", last_date="max(date)", status=status, **parameters))
+        .agg(
+            *named(n="sum(copies)", last_date="max(date)", status=status, **parameters),
+            *named(trial=f"struct({', '.join(aliased(trial))})"),
+        )
         .selectExpr(
             "stock",
             "n",
             "last_date",
             *(f"if(status = 'OK', {name}, NULL) AS {name}" for name in parameters),
             "status",
+            f"if(status = 'OK' AND trial.n >= {MIN_TRAINING_ROWS}, trial, NULL) AS trial",
         )
     )
     if on_error == "abort":
@@ -86,27 +99,14 @@ def predict(model: DataFrame, horizon: int = HORIZON, level: float = LEVEL) -> D
     )
 
 
-def evaluate(training: DataFrame, horizon: int = HORIZON, level: float = LEVEL) -> DataFrame:
-    """Per trainable stock, the accuracy on its last ``horizon`` closes of a fit to the others.
+def evaluate(model: DataFrame, level: float = LEVEL) -> DataFrame:
+    """Per stock that was long enough for a trial, the accuracy on its held-out closes.
 
     Percentage errors leave out the closes at which they would divide by zero.
     """
-    held_out = ", ".join(f"max(close) FILTER (WHERE ahead = {step})" for step in _steps(horizon))
     error = "abs(actual - forecast)"
     return (
-        _observations(training)
-        .where("date IS NOT NULL")
-        .selectExpr("*", f"{_CHANGE} AS change", f"{horizon} - ({_BARS_AFTER}) AS ahead")
-        .groupBy("stock")
-        .agg(
-            *named(
-                n="count_if(ahead <= 0)",
-                copies="max(copies)",
-                actuals=f"array({held_out})",
-                **_parameters("FILTER (WHERE ahead <= 0)"),
-            )
-        )
-        .where(f"copies = 1 AND n >= {MIN_TRAINING_ROWS}")
+        model.select("stock", "trial.*")
         .transform(_against_actuals, level)
         .groupBy("stock")
         .agg(
@@ -134,9 +134,9 @@ def backtest(closes: DataFrame, horizon: int = HORIZON, level: float = LEVEL) ->
         .selectExpr(
             "stock",
             "close AS last_close",
-            f"count(*) OVER ({_SO_FAR}) AS n",
+            f"count(*) OVER ({SO_FAR}) AS n",
             f"{_DRIFT_SO_FAR} AS drift",
-            f"stddev_samp(change) OVER ({_SO_FAR}) AS sigma",
+            f"stddev_samp(change) OVER ({SO_FAR}) AS sigma",
             f"array({following}) AS actuals",
         )
         .where(f"n >= {MIN_TRAINING_ROWS}")
@@ -174,7 +174,7 @@ def select_method(closes: DataFrame) -> DataFrame:
         closes.selectExpr(
             "stock",
             "date",
-            f"count(*) OVER ({_SO_FAR}) AS n",
+            f"count(*) OVER ({SO_FAR}) AS n",
             f"lead(close) OVER ({BY_DATE}) AS actual",
             *(f"{prediction} AS by_{method}" for method, prediction in methods.items()),
         )

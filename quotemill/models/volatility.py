@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
-from quotemill.functions.prices import BY_DATE, is_large
+from quotemill.functions.prices import BY_DATE, SO_FAR, is_large
 from quotemill.functions.sql import aliased, timestamp_literal
 from quotemill.models.linear import fit_weights, weighted_sum
 from quotemill.operators.series import with_returns
@@ -23,7 +23,7 @@ _SPANS = {f"variance_{span}": span for span in (3, 8, 20, 50, 250)}
 
 def examples(closes: DataFrame) -> DataFrame:
     """Each ordinary return with enough before it, and their variances in units of ``scale``."""
-    total = f"sum(daily_return * daily_return) OVER ({BY_DATE} ROWS UNBOUNDED PRECEDING)"
+    total = f"sum(daily_return * daily_return) OVER ({SO_FAR})"
     variances = {
         name: f"try_divide(lag(total) OVER ({BY_DATE}) - lag(total, {span + 1}, 0) "
         f"OVER ({BY_DATE}), least(earlier, {span}))"

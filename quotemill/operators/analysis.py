@@ -9,19 +9,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from quotemill.functions.prices import (
+    AVERAGES,
+    DAILY_RETURN,
     LONG_LOOKBACK,
     moving_averages,
-    percent_change,
+    previous_close,
     price_position,
 )
-from quotemill.functions.sql import aliased, descending
+from quotemill.functions.sql import aliased, descending, named
 from quotemill.operators.ordered import sliding_window
+from quotemill.operators.skew import find_crowded, salted_join
+from quotemill.sources.inputs import BAR_KEY, CLOSE_COLUMNS
 
 # The analysis table keeps this many of each stock's newest bars.
 RECENT_BARS = 90
 
-CLOSE_COLUMNS = ("stock", "date", "close")
-_BAR_ORDER = ("date", "close")
+BAR_ORDER = ("date", "close")
+_OLDEST_FIRST = "PARTITION BY stock ORDER BY recency_rank DESC"
 
 
 def stage_bars(bars: DataFrame) -> DataFrame:
@@ -29,14 +33,9 @@ def stage_bars(bars: DataFrame) -> DataFrame:
 
     Bars of equal date and close are ordered by their other columns, from left to right.
     """
-    lagged = sliding_window(
-        bars,
-        ["stock"],
-        _BAR_ORDER,
-        lambda window: {"previous_close": f"lag(close) OVER ({window})"},
-        preceding=1,
-    )
-    return lagged.selectExpr("*", f"{percent_change('previous_close', 'close')} AS daily_return")
+    crowded = find_crowded(bars, "stock")
+    lagged = sliding_window(bars, ["stock"], BAR_ORDER, previous_close, crowded=crowded, preceding=1)
+    return lagged.selectExpr("*", DAILY_RETURN)
 
 
 def stage_closes(bars: DataFrame) -> DataFrame:
@@ -49,45 +48,64 @@ def stage_closes(bars: DataFrame) -> DataFrame:
 
 def full_averages(bars: DataFrame) -> DataFrame:
     """Every bar's close with both moving averages and its ``recency_rank``, 1 being the newest."""
-    closes = bars.select(*CLOSE_COLUMNS)
     return sliding_window(
-        closes, ["stock"], _BAR_ORDER, moving_averages, preceding=LONG_LOOKBACK, ranked=True
+        bars.select(*CLOSE_COLUMNS),
+        ["stock"],
+        BAR_ORDER,
+        moving_averages,
+        crowded=find_crowded(bars, "stock"),
+        preceding=LONG_LOOKBACK,
+        ranked=True,
     )
 
 
 def newest_bars(
-    bars: DataFrame, count: int = RECENT_BARS, order: Sequence[str] = _BAR_ORDER
+    bars: DataFrame, count: int = RECENT_BARS, order: Sequence[str] = BAR_ORDER
 ) -> DataFrame:
     """Each stock's ``count`` newest bars, with their ``recency_rank``.
 
-    Spark applies the limit in every input split before the shuffle, so a crowded stock is cut down
-    before it meets in one task. That holds up to ``spark.sql.optimizer.windowGroupLimitThreshold``.
+    Spark applies the limit in every input split, so a crowded stock is cut down before the shuffle.
+    That holds for counts up to ``spark.sql.optimizer.windowGroupLimitThreshold``.
     """
     rank = f"row_number() OVER (PARTITION BY stock ORDER BY {descending(order)})"
     return bars.selectExpr("*", f"{rank} AS recency_rank").where(f"recency_rank <= {count}")
 
 
-def recent_averages(
-    bars: DataFrame, count: int = RECENT_BARS, order: Sequence[str] = _BAR_ORDER
-) -> DataFrame:
-    """Each stock's newest bars with both moving averages, which older bars still feed."""
-    averages = moving_averages("PARTITION BY stock ORDER BY recency_rank DESC")
-    return (
-        newest_bars(bars, count + LONG_LOOKBACK, order)
-        .selectExpr("*", *aliased(averages))
-        .where(f"recency_rank <= {count}")
-    )
-
-
 def analyse(staged: DataFrame, count: int = RECENT_BARS) -> DataFrame:
-    """Return, moving averages and trend labels for each stock's newest staged bars."""
+    """Return, moving averages and trend labels for each stock's newest staged bars.
+
+    Older bars still feed the averages.
+    """
     # Of several bars with one date and close, the one that carries the move was staged first.
-    order = (*_BAR_ORDER, "close <=> previous_close")
-    return recent_averages(staged, count, order).selectExpr(
-        *CLOSE_COLUMNS,
-        "daily_return",
-        "moving_avg_7d",
-        "moving_avg_30d",
-        f"{price_position('7d')} AS price_position_7d",
-        f"{price_position('30d')} AS price_position_30d",
+    order = (*BAR_ORDER, "close <=> previous_close")
+    return _label(newest_bars(staged, count + LONG_LOOKBACK, order), count)
+
+
+def analyse_unstaged(bars: DataFrame, count: int = RECENT_BARS) -> DataFrame:
+    """What ``analyse`` gives, straight from the bars. It reads them once, however they are skewed."""
+    recent = newest_bars(bars.select(*CLOSE_COLUMNS), count + LONG_LOOKBACK)
+    staged = recent.selectExpr("*", *aliased(previous_close(_OLDEST_FIRST)))
+    return _label(staged.selectExpr("*", DAILY_RETURN), count)
+
+
+def attach_averages(bars: DataFrame, analysis: DataFrame) -> DataFrame:
+    """Every bar with the averages that ``analysis`` has for its stock and date, if any.
+
+    Where ``analysis`` repeats a date, the mean of those rows counts, so the join adds no rows.
+    """
+    means = analysis.groupBy(*BAR_KEY).agg(*named(**{name: f"avg({name})" for name in AVERAGES}))
+    return salted_join(bars, means, BAR_KEY, "left")
+
+
+def _label(ranked: DataFrame, count: int) -> DataFrame:
+    return (
+        ranked.selectExpr("*", *aliased(moving_averages(_OLDEST_FIRST)))
+        .where(f"recency_rank <= {count}")
+        .selectExpr(
+            *CLOSE_COLUMNS,
+            "daily_return",
+            *AVERAGES,
+            f"{price_position('7d')} AS price_position_7d",
+            f"{price_position('30d')} AS price_position_30d",
+        )
     )

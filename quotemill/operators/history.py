@@ -8,10 +8,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from quotemill.functions.prices import percent_change
+from quotemill.functions.prices import AVERAGES, percent_change
 from quotemill.functions.sql import named, timestamp_literal
 from quotemill.operators.skew import keep_first
-from quotemill.operators.snapshots import AVERAGES, TRACKED_COLUMNS
+from quotemill.operators.snapshots import TRACKED_COLUMNS
 
 _CAN_FUSE = "id IS NOT NULL AND (valid_to IS NULL OR valid_to > valid_from)"
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from quotemill.functions.sql import aliased, ascending, descending, named
-from quotemill.operators.skew import find_crowded, max_group_rows, shuffle_partitions
+from quotemill.operators.skew import max_group_rows, shuffle_partitions
 
 Measures = Callable[[str], Mapping[str, str]]
 
@@ -26,18 +26,19 @@ def sliding_window(
     order: Sequence[str],
     measures: Measures,
     *,
+    crowded: Column | None,
     preceding: int = 0,
     following: int = 0,
     ranked: bool = False,
 ) -> DataFrame:
-    """Add window measures that reach at most ``preceding`` rows back and ``following`` rows ahead.
+    """Add window measures that reach at most ``preceding`` rows back and ``following`` ahead.
 
     Each group of ``keys`` is sorted by ``order`` and then by the remaining columns, ascending with
-    nulls last. ``measures`` maps a window specification to SQL expressions by column name. With
-    ``ranked``, ``recency_rank`` numbers each group's rows from its last.
+    nulls last. ``measures`` maps a window specification to SQL expressions by column name.
+    ``crowded`` comes from ``skew.find_crowded`` on one of the keys and picks the groups to cut up.
+    With ``ranked``, ``recency_rank`` numbers each group's rows from its last.
     """
     order = [*order, *(column for column in rows.columns if column not in (*keys, *order))]
-    crowded = find_crowded(rows, keys[0])
     if crowded is None:
         measured = _slide_whole(rows, keys, order, measures)
     else:
@@ -114,7 +115,9 @@ def _slide_in_blocks(
     size = max_group_rows(rows.sparkSession)
     counted = rows.groupBy(*keys, *order).agg(*named(_copies="count(*)"))
     spans = running_totals(counted, keys, order, {"_last": ("sum", "_copies")}, reverse=True)
-    blocks = f"sequence(greatest(_first - {preceding}, 0) DIV {size}, (_last + {following}) DIV {size})"
+    blocks = (
+        f"sequence(greatest(_first - {preceding}, 0) DIV {size}, (_last + {following}) DIV {size})"
+    )
     ranks = (
         f"sequence(greatest(_first, _block * {size} - {following}), "
         f"least(_last, (_block + 1) * {size} - 1 + {preceding}))"

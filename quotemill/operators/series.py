@@ -7,8 +7,8 @@ however many feeds carry it, so plain windows by stock are safe from here on.
 from pyspark.sql import DataFrame
 
 from quotemill.functions.keys import HAS_BAR_KEY
-from quotemill.functions.prices import BY_DATE, percent_change
-from quotemill.functions.sql import named
+from quotemill.functions.prices import BY_DATE, DAILY_RETURN, SO_FAR, previous_close
+from quotemill.functions.sql import aliased, named
 
 
 def daily_closes(bars: DataFrame) -> DataFrame:
@@ -19,8 +19,7 @@ def daily_closes(bars: DataFrame) -> DataFrame:
 
 def with_returns(closes: DataFrame) -> DataFrame:
     """Add ``previous_close`` and ``daily_return`` to rows that are unique by stock and date."""
-    lagged = closes.selectExpr("*", f"lag(close) OVER ({BY_DATE}) AS previous_close")
-    return lagged.selectExpr("*", f"{percent_change('previous_close', 'close')} AS daily_return")
+    return closes.selectExpr("*", *aliased(previous_close(BY_DATE))).selectExpr("*", DAILY_RETURN)
 
 
 def with_spell(rows: DataFrame, column: str) -> DataFrame:
@@ -28,6 +27,6 @@ def with_spell(rows: DataFrame, column: str) -> DataFrame:
     starts = f"NOT {column} <=> lag({column}) OVER ({BY_DATE})"
     return (
         rows.selectExpr("*", f"{starts} AS starts")
-        .selectExpr("*", f"count_if(starts) OVER ({BY_DATE} ROWS UNBOUNDED PRECEDING) AS spell")
+        .selectExpr("*", f"count_if(starts) OVER ({SO_FAR}) AS spell")
         .drop("starts")
     )

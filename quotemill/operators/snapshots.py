@@ -8,18 +8,19 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from quotemill.functions.keys import BAR_ID, HAS_BAR_KEY
-from quotemill.functions.prices import moving_averages
+from quotemill.functions.keys import BAR_ID, same_bar_id
+from quotemill.functions.prices import AVERAGES, LONG_LOOKBACK, moving_averages, previous_close
 from quotemill.functions.sql import aliased, named, timestamp_literal
-from quotemill.operators.analysis import CLOSE_COLUMNS, RECENT_BARS
+from quotemill.operators.analysis import BAR_ORDER, RECENT_BARS
 from quotemill.operators.deliveries import current_bars
 from quotemill.operators.ordered import sliding_window
-from quotemill.operators.skew import salted_join
+from quotemill.operators.skew import find_crowded, salted_join
+from quotemill.sources.inputs import BAR_KEY, CLOSE_COLUMNS
 from quotemill.sources.scratch import materialize
 
-AVERAGES = ("moving_avg_7d", "moving_avg_30d")
 TRACKED_COLUMNS = ("id", *CLOSE_COLUMNS, *AVERAGES)
-_FIXED_COLUMNS = (*TRACKED_COLUMNS, "updated_at", "valid_from")
+SOURCE_COLUMNS = (*TRACKED_COLUMNS, "updated_at")
+_FIXED_COLUMNS = (*SOURCE_COLUMNS, "valid_from")
 HISTORY_COLUMNS = (*_FIXED_COLUMNS, "valid_to")
 
 
@@ -33,38 +34,41 @@ def stamped(rows: DataFrame, run_at: datetime) -> DataFrame:
     return rows.selectExpr("*", f"{timestamp_literal(run_at)} AS updated_at")
 
 
-def count_ids(bars: DataFrame) -> DataFrame:
-    """One row per non-null id with its number of ``copies``, and the bar's values if that is 1."""
-    identified = with_id(bars.where(HAS_BAR_KEY))
-    return identified.groupBy("id", "stock").agg(
-        *named(date="max(date)", close="max(close)", copies="count(*)")
-    )
-
-
-def trackable(counted: DataFrame, analysis: DataFrame, run_at: datetime) -> DataFrame:
-    """The rows to track: bars with an id of their own, and their averages if ``analysis`` has any."""
-    averages = with_id(analysis).select("id", "stock", *AVERAGES)
-    joined = counted.where("copies = 1").join(averages, ["id", "stock"], "left")
-    return stamped(joined.select(*TRACKED_COLUMNS), run_at)
+def snapshot_rows(bars: DataFrame, run_at: datetime, count: int = RECENT_BARS) -> DataFrame:
+    """Every bar as a snapshot sees it. One that can't be tracked by its id has a ``fault``.
 
+    A stock's ``count`` newest bars carry the averages of the analysis table. Bars that share an id
+    are neighbours in the series, so one pass along it finds them as well, and no join is needed.
+    """
 
-def untrackable(bars: DataFrame, counted: DataFrame) -> DataFrame:
-    """The bars that have no id or share theirs, with the ``reason``."""
-    nameless = with_id(bars.where(f"NOT {HAS_BAR_KEY}"))
-    shared = counted.where("copies > 1").select("id")
-    repeated = salted_join(with_id(bars.where(HAS_BAR_KEY)), shared, ["id"], "left_semi")
-    return nameless.unionByName(repeated).selectExpr(
-        "*", "if(id IS NULL, 'NULL_ID', 'REPEATED_ID') AS reason"
+    def measures(window: str) -> dict[str, str]:
+        neighbours = (f"{look}(date) OVER ({window})" for look in ("lag", "lead"))
+        shares_id = " OR ".join(same_bar_id("date", other) for other in neighbours)
+        return {**moving_averages(window), "shares_id": shares_id}
+
+    measured = sliding_window(
+        bars.select(*CLOSE_COLUMNS),
+        ["stock"],
+        BAR_ORDER,
+        measures,
+        crowded=find_crowded(bars, "stock"),
+        preceding=LONG_LOOKBACK,
+        following=1,
+        ranked=True,
+    )
+    return stamped(with_id(measured), run_at).selectExpr(
+        "id",
+        *CLOSE_COLUMNS,
+        *(f"if(recency_rank <= {count}, {average}, NULL) AS {average}" for average in AVERAGES),
+        "updated_at",
+        "CASE WHEN id IS NULL THEN 'NULL_ID' WHEN shares_id THEN 'REPEATED_ID' END AS fault",
     )
 
 
 def as_open_versions(source: DataFrame) -> DataFrame:
     """Source rows as versions that are valid from their ``updated_at`` on."""
     return source.selectExpr(
-        *TRACKED_COLUMNS,
-        "updated_at",
-        "updated_at AS valid_from",
-        "CAST(NULL AS TIMESTAMP_NTZ) AS valid_to",
+        "*", "updated_at AS valid_from", "CAST(NULL AS TIMESTAMP_NTZ) AS valid_to"
     )
 
 
@@ -87,36 +91,39 @@ def merge_by_timestamp(history: DataFrame, source: DataFrame) -> DataFrame:
         .agg(*named(stored_at="max(updated_at)"))
     )
     added = source.join(rivals, "id", "left").where("stored_at IS NULL OR stored_at < updated_at")
-    return stored.unionByName(as_open_versions(added))
+    return stored.unionByName(as_open_versions(added.select(*SOURCE_COLUMNS)))
 
 
-def merge_changed_closes(history: DataFrame, counted: DataFrame, run_at: datetime) -> DataFrame:
-    """The history after versioning only closes that changed and ending ids that left the source.
+def merge_changed_closes(
+    history: DataFrame, source: DataFrame, untracked: DataFrame, run_at: datetime
+) -> DataFrame:
+    """The history after versioning only closes that changed and ending ids that left ``source``.
 
-    ``counted`` comes from ``count_ids``. Ids that the source repeats are left alone, as are those
-    already stamped by this or a later run. New versions carry no averages.
+    The ids in ``untracked`` are left alone, as are those already stamped by this or a later run.
     """
     now = timestamp_literal(run_at)
-    source = counted.selectExpr("id", "copies", "close AS source_close")
     open_versions = history.where("valid_to IS NULL AND id IS NOT NULL")
-    up_to_date = open_versions.where(f"updated_at >= {now}").selectExpr("id", "true AS up_to_date")
-    verdicts = source.join(up_to_date.distinct(), "id", "full")
-    ends = """
-        valid_to IS NULL AND id IS NOT NULL AND up_to_date IS NULL
-        AND (copies IS NULL OR copies = 1 AND NOT close <=> source_close)"""
-    stored = salted_join(history, verdicts, ["id"], "left").selectExpr(
+    left_alone = (
+        open_versions.where(f"updated_at >= {now}")
+        .select("id")
+        .union(untracked.select("id").where("id IS NOT NULL"))
+        .distinct()
+        .selectExpr("id", "true AS left_alone")
+    )
+    verdicts = source.join(left_alone, "id", "full")
+    # Inside a struct, a null close equals a null close, and differs from an id that has gone.
+    states = verdicts.selectExpr("id", "left_alone", "struct(close) AS state")
+    ends = "valid_to IS NULL AND id IS NOT NULL AND left_alone IS NULL AND NOT struct(close) <=> state"
+    stored = salted_join(history, states, ["id"], "left").selectExpr(
         *_FIXED_COLUMNS, f"if({ends}, {now}, valid_to) AS valid_to"
     )
-    # Inside a struct, a null close equals a null close.
-    known = open_versions.selectExpr("struct(id, close) AS state").distinct()
+    known = open_versions.selectExpr("struct(id, close) AS version").distinct()
     added = (
-        counted.where("copies = 1")
-        .join(up_to_date.select("id").distinct(), "id", "left_anti")
-        .selectExpr("*", "struct(id, close) AS state")
-        .join(known, "state", "left_anti")
-        .selectExpr("*", *(f"CAST(NULL AS DOUBLE) AS {average}" for average in AVERAGES))
+        verdicts.where("left_alone IS NULL")
+        .selectExpr("*", "struct(id, close) AS version")
+        .join(known, "version", "left_anti")
     )
-    return stored.unionByName(as_open_versions(stamped(added, run_at)))
+    return stored.unionByName(as_open_versions(added.select(*SOURCE_COLUMNS)))
 
 
 def replay_runs(deliveries: DataFrame, runs: DataFrame) -> DataFrame:
@@ -145,22 +152,18 @@ def close_versions(reports: DataFrame) -> DataFrame:
 
     A bar has a report from every feed that carries it, so its reports may not fit one task.
     """
-    bar, order = ["stock", "date"], ["valid_from"]
+    crowded = find_crowded(reports, "stock")
+    starts = reports.selectExpr(*CLOSE_COLUMNS, "fetched_at AS valid_from")
     changes = (
-        sliding_window(
-            reports.selectExpr(*CLOSE_COLUMNS, "fetched_at AS valid_from"),
-            bar,
-            order,
-            lambda window: {"previous_close": f"lag(close) OVER ({window})"},
-            preceding=1,
-        )
+        sliding_window(starts, BAR_KEY, ["valid_from"], previous_close, crowded=crowded, preceding=1)
         .where("NOT close <=> previous_close")
         .drop("previous_close")
     )
     return sliding_window(
-        materialize(changes),
-        bar,
-        order,
+        changes if crowded is None else materialize(changes),
+        BAR_KEY,
+        ["valid_from"],
         lambda window: {"valid_to": f"lead(valid_from) OVER ({window})"},
+        crowded=crowded,
         following=1,
     )

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from quotemill.functions.prices import (
     BY_DATE,
     LONG_LOOKBACK,
+    SO_FAR,
     is_above,
     moving_averages,
     percent_change,
@@ -13,8 +14,6 @@ from quotemill.functions.prices import (
 from quotemill.functions.sql import aliased, named
 from quotemill.operators.series import with_returns, with_spell
 
-_SO_FAR = f"{BY_DATE} ROWS UNBOUNDED PRECEDING"
-
 
 def with_averages(closes: DataFrame) -> DataFrame:
     """Add both moving averages and ``bar_no``, which counts each stock's bars from 1."""
@@ -77,7 +76,7 @@ def performance(closes: DataFrame) -> DataFrame:
     """Each stock's total return and its deepest fall from a peak, both in percent."""
     # The earliest of equal extremes wins, so each is the minimum of its negation and its date.
     return (
-        closes.selectExpr("*", f"min(struct(-close AS negated, date)) OVER ({_SO_FAR}) AS top")
+        closes.selectExpr("*", f"min(struct(-close AS negated, date)) OVER ({SO_FAR}) AS top")
         .selectExpr("stock", "date", "close", "-top.negated AS peak", "top.date AS peak_date")
         .selectExpr("*", "(peak - close) / peak * 100 AS drawdown")
         .groupBy("stock")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators.analysis import (
-    CLOSE_COLUMNS,
     RECENT_BARS,
     analyse,
+    analyse_unstaged,
     full_averages,
     stage_bars,
     stage_closes,
@@ -13,7 +13,7 @@ from quotemill.operators.analysis import (
 from quotemill.operators.deliveries import touched_stocks, upsert
 from quotemill.plans import tables
 from quotemill.plans.inputs import read_bars
-from quotemill.sources.inputs import read_input
+from quotemill.sources.inputs import CLOSE_COLUMNS, read_input
 from quotemill.sources.scratch import materialize
 from quotemill.sources.warehouse import Warehouse, publish_view
 
@@ -23,17 +23,23 @@ def publish_staging(bars: DataFrame) -> DataFrame:
     return publish_view(tables.STAGING, stage_bars(bars))
 
 
-def publish_analysis(warehouse: Warehouse, bars: DataFrame, count: int = RECENT_BARS) -> DataFrame:
-    """Rebuild the analysis table from the staging view, narrowed to the three columns it needs."""
-    staged = publish_view(tables.STAGED_CLOSES, stage_closes(bars))
+def publish_staged_closes(bars: DataFrame) -> DataFrame:
+    """Create or replace the narrow staging view, which reads only stock, date and close."""
+    return publish_view(tables.STAGED_CLOSES, stage_closes(bars))
+
+
+def publish_analysis(
+    warehouse: Warehouse, staged: DataFrame, count: int = RECENT_BARS
+) -> DataFrame:
+    """Rebuild the analysis table in full from a staging view."""
     return warehouse.replace(tables.ANALYSIS, analyse(staged, count))
 
 
 def update_analysis(warehouse: Warehouse, bars: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Recompute the stored analysis for the stocks that have deliveries; carry the others over."""
     touched = materialize(touched_stocks(deliveries))
-    merged = upsert(bars.select(*CLOSE_COLUMNS), deliveries).drop("outcome")
-    recomputed = analyse(stage_closes(materialize(merged.join(touched, "stock", "left_semi"))))
+    merged = upsert(bars.select(*CLOSE_COLUMNS), deliveries)
+    recomputed = analyse_unstaged(merged.join(touched, "stock", "left_semi"))
     carried = warehouse.read(tables.ANALYSIS).join(touched, "stock", "left_anti")
     return warehouse.replace(
         tables.ANALYSIS,
@@ -52,7 +58,8 @@ def market_analysis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, count: int = RECENT_BARS
 ) -> DataFrame:
     """Rebuild the analysis table: return, moving averages and trend of each stock's newest bars."""
-    return publish_analysis(Warehouse(spark, output_dir), read_bars(spark, data_dir), count)
+    staged = publish_staged_closes(read_bars(spark, data_dir))
+    return publish_analysis(Warehouse(spark, output_dir), staged, count)
 
 
 def market_analysis_incremental(
@@ -61,7 +68,7 @@ def market_analysis_incremental(
     """Update the analysis table after deliveries, recomputing only the stocks that they touch."""
     warehouse, bars = Warehouse(spark, output_dir), read_bars(spark, data_dir)
     if not warehouse.exists(tables.ANALYSIS):
-        publish_analysis(warehouse, bars)
+        publish_analysis(warehouse, publish_staged_closes(bars))
     return update_analysis(warehouse, bars, read_input(spark, data_dir, "bar_deliveries"))
 
 

@@ -15,10 +15,20 @@ from quotemill.sources.warehouse import Warehouse, publish_view
 log = logging.getLogger(__name__)
 
 
-def train(warehouse: Warehouse, bars: DataFrame) -> DataFrame:
+def train(warehouse: Warehouse, bars: DataFrame, holdout: int = HORIZON) -> DataFrame:
     """Publish the training view, and replace the stored model with one fitted to it."""
     training = publish_view(tables.TRAINING, drift.training_rows(bars))
-    return warehouse.replace(tables.MODEL, drift.fit(training))
+    return warehouse.replace(tables.MODEL, drift.fit(training, holdout))
+
+
+def publish_metrics(warehouse: Warehouse, level: float = LEVEL) -> DataFrame:
+    """Replace the table of the stored model's held-out accuracy per stock, and log a summary."""
+    metrics = drift.evaluate(warehouse.read(tables.MODEL), level)
+    metrics = warehouse.replace(tables.MODEL_METRICS, metrics)
+    if log.isEnabledFor(logging.INFO):
+        summary = metrics.selectExpr("count(*)", "percentile_approx(mape, 0.5)", "avg(coverage)")
+        log.info("Held-out accuracy of %s stocks: median MAPE %s%%, coverage %s", *summary.first())
+    return metrics
 
 
 def publish_forecast(
@@ -33,10 +43,8 @@ def train_and_forecast(
     warehouse: Warehouse, bars: DataFrame, horizon: int = HORIZON, level: float = LEVEL
 ) -> DataFrame:
     """Replace the model, its held-out metrics, the forecast table and the table for charts."""
-    train(warehouse, bars)
-    metrics = drift.evaluate(drift.training_rows(bars), horizon, level)
-    warehouse.replace(tables.MODEL_METRICS, metrics)
-    log.info("The model's held-out accuracy is in %s of %s", tables.MODEL_METRICS, warehouse.root)
+    train(warehouse, bars, horizon)
+    publish_metrics(warehouse, level)
     predictions = publish_forecast(warehouse, horizon, level).withColumnRenamed("series", "stock")
     chart = forecasts.with_actuals(predictions, bars)
     return warehouse.replace(tables.ACTUALS_AND_FORECASTS, chart)
@@ -57,7 +65,7 @@ def forecast_market_data(
 
 def forecast_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and store the baseline model of every stock, recording the series that were skipped."""
-    return train(Warehouse(spark, output_dir), read_bars(spark, data_dir))
+    return train(Warehouse(spark, output_dir), read_bars(spark, data_dir)).drop("trial")
 
 
 def forecast_predict(
@@ -79,7 +87,8 @@ def forecast_evaluate(
     spark: SparkSession, data_dir: str, *, horizon: int = HORIZON, level: float = LEVEL
 ) -> DataFrame:
     """Report the baseline's accuracy per stock on its last bars, held out from fitting."""
-    return drift.evaluate(drift.training_rows(read_bars(spark, data_dir)), horizon, level)
+    model = drift.fit(drift.training_rows(read_bars(spark, data_dir)), horizon)
+    return drift.evaluate(model, level)
 
 
 def forecast_backtest(

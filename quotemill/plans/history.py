@@ -9,11 +9,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators import history, snapshots
-from quotemill.operators.analysis import CLOSE_COLUMNS, recent_averages
 from quotemill.plans import defaults, tables
 from quotemill.plans.inputs import read_bars
-from quotemill.sources.inputs import read_input
-from quotemill.sources.scratch import materialize
+from quotemill.sources.inputs import CLOSE_COLUMNS, read_input
 from quotemill.sources.warehouse import Warehouse
 
 _OPEN_PART = "open"
@@ -27,19 +25,16 @@ def seed_history(warehouse: Warehouse, data_dir: str) -> DataFrame:
     return warehouse.replace(tables.HISTORY, earlier, _next_parts(warehouse))
 
 
-def take_snapshot(
-    warehouse: Warehouse, bars: DataFrame, analysis: DataFrame, run_at: datetime
-) -> DataFrame:
+def take_snapshot(warehouse: Warehouse, bars: DataFrame, run_at: datetime) -> DataFrame:
     """Version every bar as of ``run_at``, starting the history if there is none.
 
     Bars without an id of their own are set aside. A retry with the same run time changes nothing.
     """
-    counted = snapshots.count_ids(bars)
-    warehouse.replace(tables.UNTRACKED_BARS, snapshots.untrackable(bars, counted))
-    source = snapshots.trackable(counted, analysis, run_at)
+    rows = snapshots.snapshot_rows(bars, run_at)
     if not warehouse.exists(tables.HISTORY):
-        return _replace_open_versions(warehouse, snapshots.as_open_versions(source))
-    merged = snapshots.merge_by_timestamp(_open_versions(warehouse), materialize(source))
+        return _store_trackable(warehouse, snapshots.as_open_versions(rows), tables.HISTORY)
+    source = _store_trackable(warehouse, rows, tables.SNAPSHOT_SOURCE)
+    merged = snapshots.merge_by_timestamp(_open_versions(warehouse), source)
     return _replace_open_versions(warehouse, merged)
 
 
@@ -49,11 +44,15 @@ def archive_versions(warehouse: Warehouse, cutoff: datetime) -> None:
     Moves are numbered, and the history's note of the last one changes together with its rows. After
     a stop between the two writes, the retry gets the same number and redoes the same archive part.
     """
-    move = warehouse.state(tables.HISTORY).notes.get("archive_moves", 0) + 1
-    stored = warehouse.read(tables.HISTORY).select(*snapshots.HISTORY_COLUMNS)
-    expired, live = history.split_at(stored, cutoff)
+    state = warehouse.state(tables.HISTORY)
+    move = state.notes.get("archive_moves", 0) + 1
+    closed_parts = state.parts.keys() - {_OPEN_PART}
+    closed = warehouse.read(tables.HISTORY, closed_parts).select(*snapshots.HISTORY_COLUMNS)
+    expired, recent = history.split_at(closed, cutoff)
     warehouse.append(tables.HISTORY_ARCHIVE, expired, f"move-{move}")
-    warehouse.replace(tables.HISTORY, live, _next_parts(warehouse), notes={"archive_moves": move})
+    warehouse.replace_parts(
+        tables.HISTORY, recent, _next_parts(warehouse), closed_parts, {"archive_moves": move}
+    )
 
 
 def compact_versions(warehouse: Warehouse) -> DataFrame:
@@ -76,9 +75,7 @@ def snapshot_initial(
     run_at: datetime = defaults.SNAPSHOT_AT,
 ) -> DataFrame:
     """Start the price history: every raw bar, with its moving averages, as an open version."""
-    bars = read_bars(spark, data_dir)
-    averages = recent_averages(bars.select(*CLOSE_COLUMNS))
-    return take_snapshot(Warehouse(spark, output_dir), bars, averages, run_at)
+    return take_snapshot(Warehouse(spark, output_dir), read_bars(spark, data_dir), run_at)
 
 
 def snapshot_merge(
@@ -89,9 +86,9 @@ def snapshot_merge(
     run_at: datetime = defaults.SNAPSHOT_AT,
 ) -> DataFrame:
     """Merge the raw bars into the history by timestamp: close outdated versions, add new ones."""
-    warehouse, bars = Warehouse(spark, output_dir), read_bars(spark, data_dir)
+    warehouse = Warehouse(spark, output_dir)
     seed_history(warehouse, data_dir)
-    return take_snapshot(warehouse, bars, recent_averages(bars.select(*CLOSE_COLUMNS)), run_at)
+    return take_snapshot(warehouse, read_bars(spark, data_dir), run_at)
 
 
 def snapshot_changed_only(
@@ -104,8 +101,10 @@ def snapshot_changed_only(
     """Version only the closes that changed, and end the versions of bars that left the source."""
     warehouse = Warehouse(spark, output_dir)
     seed_history(warehouse, data_dir)
-    counted = materialize(snapshots.count_ids(read_bars(spark, data_dir)))
-    merged = snapshots.merge_changed_closes(_open_versions(warehouse), counted, run_at)
+    rows = snapshots.snapshot_rows(read_bars(spark, data_dir), run_at)
+    source = _store_trackable(warehouse, rows, tables.SNAPSHOT_SOURCE)
+    untracked = warehouse.read(tables.UNTRACKED_BARS)
+    merged = snapshots.merge_changed_closes(_open_versions(warehouse), source, untracked, run_at)
     stored = _replace_open_versions(warehouse, merged)
     return stored.select("id", *CLOSE_COLUMNS, "valid_from", "valid_to")
 
@@ -161,6 +160,20 @@ def history_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.restatements(read_input(spark, data_dir, "market_data_snapshot"))
 
 
+def _store_trackable(warehouse: Warehouse, rows: DataFrame, table: str) -> DataFrame:
+    """Make the snapshot rows without a fault the open part of ``table``; set the others aside."""
+    warehouse.distribute(
+        rows,
+        f"if(fault IS NULL, '{table}', '{tables.UNTRACKED_BARS}')",
+        {
+            tables.UNTRACKED_BARS: ("id", *CLOSE_COLUMNS, "updated_at", "fault"),
+            table: [column for column in rows.columns if column != "fault"],
+        },
+        label=_OPEN_PART,
+    )
+    return warehouse.read(table)
+
+
 def _next_parts(warehouse: Warehouse) -> str:
     """Each version's part in the next write of the history."""
     closed_part = f"closed-{warehouse.state(tables.HISTORY).version + 1}"

@@ -46,13 +46,13 @@ class Stages:
         load_documents(self.warehouse, read_newest_documents(self.warehouse.spark, self.data_dir))
 
     def models(self) -> None:
-        publish_analysis(self.warehouse, self._bars)
+        publish_analysis(self.warehouse, publish_staging(self._bars))
 
     def checks(self) -> None:
         publish_report(self.warehouse, self._bars, self.run_at.date(), self.blocking_checks)
 
     def snapshot(self) -> None:
-        take_snapshot(self.warehouse, self._bars, self.warehouse.read(tables.ANALYSIS), self.run_at)
+        take_snapshot(self.warehouse, self._bars, self.run_at)
 
     def forecast(self) -> None:
         train_and_forecast(self.warehouse, self._bars)

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.functions.prices import price_position
 from quotemill.models import drift
 from quotemill.operators import analysis, budget, forecasts, quotes, snapshots
-from quotemill.operators.analysis import CLOSE_COLUMNS, RECENT_BARS
+from quotemill.operators.analysis import RECENT_BARS
 from quotemill.operators.budget import ENTRIES_PER_DOCUMENT
-from quotemill.operators.skew import keep_first, salted_join
 from quotemill.plans import defaults, forecasting, tables
+from quotemill.plans.analysis import publish_staged_closes
 from quotemill.plans.ingest import load_documents
 from quotemill.plans.inputs import read_bars, read_newest_documents
-from quotemill.sources.inputs import BAR_COLUMNS, BAR_KEY, read_input
+from quotemill.sources.inputs import BAR_COLUMNS, BAR_KEY, CLOSE_COLUMNS, read_input
 from quotemill.sources.scratch import materialize
-from quotemill.sources.warehouse import Warehouse, publish_view
+from quotemill.sources.warehouse import Warehouse
 
 _ENTRY_COLUMNS = ("document_id", "entry_no", *BAR_COLUMNS)
 
@@ -78,7 +78,7 @@ def scan_market_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def materialize_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staged closes as a view, which is computed whenever it is read."""
-    return publish_view(tables.STAGED_CLOSES, _staged(spark, data_dir))
+    return publish_staged_closes(read_bars(spark, data_dir))
 
 
 def materialize_table(
@@ -145,13 +145,9 @@ def price_position_30d(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_bars_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw close with the analysis table's averages for its date, null if it is too old.
-
-    Where a date is repeated, its last row gives the averages, so the join adds no rows.
-    """
+    """Every raw close with the analysis table's averages for its date, null if it is too old."""
     closes = read_bars(spark, data_dir).select(*CLOSE_COLUMNS)
-    averages = keep_first(analysis.recent_averages(closes), BAR_KEY, "recency_rank")
-    return salted_join(closes, averages.select(*BAR_KEY, *snapshots.AVERAGES), BAR_KEY, "left")
+    return analysis.attach_averages(closes, analysis.analyse_unstaged(closes))
 
 
 def snapshot_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,9 +166,8 @@ def snapshot_source(
     spark: SparkSession, data_dir: str, *, run_at: datetime = defaults.SNAPSHOT_AT
 ) -> DataFrame:
     """The rows that a snapshot would track: id, close, moving averages and run time."""
-    closes = read_bars(spark, data_dir).select(*CLOSE_COLUMNS)
-    averages = analysis.recent_averages(closes)
-    return snapshots.trackable(snapshots.count_ids(closes), averages, run_at)
+    rows = snapshots.snapshot_rows(read_bars(spark, data_dir), run_at)
+    return rows.where("fault IS NULL").drop("fault")
 
 
 def training_projection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ QUARANTINED_BARS = "quarantined_bars"
 
 HISTORY = "price_history"
 HISTORY_ARCHIVE = "price_history_archive"
+SNAPSHOT_SOURCE = "snapshot_source"
 UNTRACKED_BARS = "untracked_bars"
 DISCARDED_VERSIONS = "discarded_versions"
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 BAR_KEY = ("stock", "date")
 BAR_VALUES = ("open", "high", "low", "close", "volume")
 BAR_COLUMNS = ("stock", *BAR_VALUES, "date")
+CLOSE_COLUMNS = (*BAR_KEY, "close")
 
 _BAR = (
     "stock STRING, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume BIGINT, "

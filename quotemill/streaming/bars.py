@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.functions.keys import HAS_BAR_KEY
 from quotemill.functions.prices import is_large
 from quotemill.models import drift
-from quotemill.operators.analysis import CLOSE_COLUMNS, analyse
+from quotemill.operators.analysis import analyse_unstaged
 from quotemill.operators.budget import within_own_share
 from quotemill.operators.deliveries import current_bars, touched_stocks, unplaceable
 from quotemill.operators.quotes import read_entries
 from quotemill.operators.series import with_returns
 from quotemill.operators.snapshots import close_versions
 from quotemill.plans.ingest import REJECT_COLUMNS
-from quotemill.sources.inputs import BAR_COLUMNS, BAR_KEY
+from quotemill.sources.inputs import BAR_COLUMNS, BAR_KEY, CLOSE_COLUMNS
 from quotemill.sources.scratch import materialize
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming.inbox import drain, read_inbox, replay
@@ -68,7 +68,7 @@ def follow_analysis(warehouse: Warehouse, inbox: str) -> None:
     """Recompute the analysis rows of each stock that has a new or corrected bar."""
 
     def refresh(stocks: DataFrame, closes: DataFrame, number: int) -> None:
-        replace_stocks(warehouse, ANALYSIS, stocks, analyse(with_returns(closes)))
+        replace_stocks(warehouse, ANALYSIS, stocks, analyse_unstaged(closes))
 
     _follow_stocks(warehouse, inbox, ANALYSIS, refresh)
 

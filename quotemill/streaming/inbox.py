@@ -1,16 +1,21 @@
 """Folders that Parquet files arrive in, read as streams."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.sources.files import Folder
 from quotemill.sources.inputs import SCHEMAS, read_input
 from quotemill.sources.warehouse import Warehouse
 
 WAVES = 3
 MAX_BATCH_BYTES = 256 * 2**30
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_inbox(warehouse: Warehouse, inbox: str, table: str) -> DataFrame:
     """The files in and below ``inbox`` as a stream with the declared schema of an input table."""
@@ -30,7 +35,9 @@ def drain(
     must be safe to repeat.
     """
     writer = stream.writeStream.foreachBatch(apply).trigger(availableNow=True)
-    writer.start(checkpointLocation=f"{warehouse.root}/progress/{name}").awaitTermination()
+    with _state_on_disk(warehouse.spark):
+        query = writer.start(checkpointLocation=f"{warehouse.root}/progress/{name}")
+    query.awaitTermination()
 
 
 def replay(
@@ -45,8 +52,22 @@ def replay(
     Rows are dealt out by a hash of their id, so they arrive with no regard to time.
     """
     rows = read_input(warehouse.spark, data_dir, table)
-    inbox = f"{warehouse.root}/inbox/{table}"
+    inbox = Folder(warehouse.spark, f"{warehouse.root}/inbox/{table}")
     wave_of_row = F.pmod(F.xxhash64(rows.columns[0]), F.lit(waves))
     for wave in range(waves):
-        rows.where(wave_of_row == wave).write.mode("ignore").parquet(f"{inbox}/wave-{wave}")
-        follow(warehouse, inbox)
+        if not inbox.exists(f"wave-{wave}/_SUCCESS"):
+            rows.where(wave_of_row == wave).write.parquet(f"{inbox.path}/wave-{wave}", "append")
+        follow(warehouse, inbox.path)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Keep the state of streams started meanwhile off the heap, unless the session has chosen."""
+    if spark.conf.get(_STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE_SETTING)
