@@ -53,7 +53,7 @@ def last_value(members: str, name: str) -> str:
 
 
 def distinct_members(members: str) -> str:
-    """A parsed map as an array of (key, value). A repeated name keeps its first place, last value."""
+    """A parsed map as an array of (key, value), a repeated name at first place with last value."""
     names = f"array_distinct(map_keys({members}))"
     resolved = f"named_struct('key', name, 'value', {last_value(members, 'name')})"
     return (

@@ -1,4 +1,4 @@
-"""What a normal bar looks like for each stock, learnt from its own bars, and how far each is off."""
+"""What a normal bar looks like for each stock, and how far each bar is from that."""
 
 from pyspark.sql import DataFrame
 

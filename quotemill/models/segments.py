@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from quotemill.functions.prices import is_large
 from quotemill.functions.sql import aliased, double_literal, named
 from quotemill.operators.series import with_returns
-from quotemill.sources.scratch import materialize
+from quotemill.sources.scratch import cut_lineage, materialize
 
 TRAITS = {
     "mean_return": "avg(daily_return)",
@@ -48,6 +48,9 @@ def assign_segments(traits: DataFrame, segments: int = 5, seed: int = 0) -> Data
     }
     assembler = VectorAssembler(inputCols=list(standardised), outputCol="features")
     points = assembler.transform(traits.selectExpr("*", *aliased(standardised)))
-    k_means = KMeans(k=segments, seed=seed, weightCol="count", initSteps=5, maxIter=100, tol=0.01)
-    fitted = k_means.fit(points.groupBy("features").count())
+    weighted = cut_lineage(points.groupBy("features").count())
+    # KMeans needs k different starting points, and each step of its search finds at least one more.
+    k = weighted.limit(segments).count()
+    k_means = KMeans(k=k, initSteps=k, seed=seed, weightCol="count", maxIter=100, tol=0.01)
+    fitted = k_means.fit(weighted)
     return fitted.transform(points).selectExpr(*traits.columns, "prediction AS segment")

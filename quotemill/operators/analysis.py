@@ -33,8 +33,9 @@ def stage_bars(bars: DataFrame) -> DataFrame:
 
     Bars of equal date and close are ordered by their other columns, from left to right.
     """
-    crowded = find_crowded(bars, "stock")
-    lagged = sliding_window(bars, ["stock"], BAR_ORDER, previous_close, crowded=crowded, preceding=1)
+    lagged = sliding_window(
+        bars, ["stock"], BAR_ORDER, previous_close, crowded=find_crowded(bars, "stock"), preceding=1
+    )
     return lagged.selectExpr("*", DAILY_RETURN)
 
 
@@ -82,7 +83,7 @@ def analyse(staged: DataFrame, count: int = RECENT_BARS) -> DataFrame:
 
 
 def analyse_unstaged(bars: DataFrame, count: int = RECENT_BARS) -> DataFrame:
-    """What ``analyse`` gives, straight from the bars. It reads them once, however they are skewed."""
+    """What ``analyse`` gives, straight from the bars. They are read once, however skewed."""
     recent = newest_bars(bars.select(*CLOSE_COLUMNS), count + LONG_LOOKBACK)
     staged = recent.selectExpr("*", *aliased(previous_close(_OLDEST_FIRST)))
     return _label(staged.selectExpr("*", DAILY_RETURN), count)

@@ -81,7 +81,7 @@ def span_averages(closes: DataFrame, spans: tuple[int, ...] = (7, 30)) -> DataFr
 
 
 def resample(bars: DataFrame) -> DataFrame:
-    """Weekly and monthly bars from the complete daily ones, of which one per stock and date counts."""
+    """Weekly and monthly bars from the complete daily ones, taking one per stock and date."""
     complete = bars.where(f"{all_present(BAR_COLUMNS)} AND close > 0 AND volume >= 0")
     periods = ", ".join(
         f"'{grain}', trunc(CAST(date AS DATE), '{grain}')" for grain in ("WEEK", "MONTH")

@@ -15,7 +15,7 @@ SPLIT_RATIOS = (1.5, 2, 2.5, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 25, 30, 40, 50, 1
 
 
 def frozen_spells(closes: DataFrame, min_bars: int = 5) -> DataFrame:
-    """Runs of at least ``min_bars`` equal closes; ``ongoing`` if one reaches the stock's last bar."""
+    """Runs of at least ``min_bars`` equal closes; ``ongoing`` if one reaches the last bar."""
     marked = closes.selectExpr("*", f"lead(date) OVER ({BY_DATE}) AS next_date")
     return (
         with_spell(marked, "close")
@@ -37,8 +37,8 @@ def frozen_spells(closes: DataFrame, min_bars: int = 5) -> DataFrame:
 def classify_large_moves(closes: DataFrame) -> DataFrame:
     """Each suspicious move with its ``kind``.
 
-    A ``SPIKE`` is undone by the next bar, whose move is then a ``REBOUND``. A ``LEVEL_SHIFT`` lasts,
-    and a move on the last bar is ``UNCONFIRMED``.
+    A ``SPIKE`` is undone by the next bar, whose move is then a ``REBOUND``. A ``LEVEL_SHIFT``
+    lasts, and a move on the last bar is ``UNCONFIRMED``.
     """
 
     def jumps(old: str, new: str) -> str:
@@ -74,7 +74,7 @@ def adjust_for_splits(closes: DataFrame, tolerance: float = 0.12) -> DataFrame:
     ``split_ratio`` is 1 on other bars. ``adjustment_factor`` is one over the product of all later
     ratios, and ``adjusted_close`` is the close times that factor.
     """
-    ratios = ", ".join(double_literal(value) for ratio in SPLIT_RATIOS for value in (ratio, 1 / ratio))
+    ratios = ", ".join(f"{ratio}D, 1 / {ratio}D" for ratio in SPLIT_RATIOS)
     nearest = (
         f"array_min(transform(array({ratios}), "
         "ratio -> struct(abs(jump - ln(ratio)) AS miss, ratio AS ratio))).ratio"
@@ -87,9 +87,8 @@ def adjust_for_splits(closes: DataFrame, tolerance: float = 0.12) -> DataFrame:
         before_2 IS NOT NULL AND after_1 IS NOT NULL
         AND abs(jump - ln(candidate)) <= {slack}
         AND abs(ln({old_level} / {new_level}) - ln(candidate)) <= 2 * {slack}"""
-    later = (
-        Window.partitionBy("stock").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    newest_first = Window.partitionBy("stock").orderBy(F.desc("date"))
+    later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     return (
         _with_neighbours(closes, before=3, after=2)
         .selectExpr("*", "ln(before_1 / close) AS jump")

@@ -72,7 +72,8 @@ def unfusable(history: DataFrame) -> DataFrame:
 def split_at(history: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     """The versions that had ended by ``cutoff``, and all others."""
     then = timestamp_literal(cutoff)
-    return history.where(f"valid_to <= {then}"), history.where(f"valid_to IS NULL OR valid_to > {then}")
+    expired = history.where(f"valid_to <= {then}")
+    return expired, history.where(f"valid_to IS NULL OR valid_to > {then}")
 
 
 def faulty_ids(history: DataFrame) -> DataFrame:
@@ -83,10 +84,9 @@ def faulty_ids(history: DataFrame) -> DataFrame:
     by_period = "PARTITION BY id ORDER BY valid_from, valid_to NULLS LAST"
 
     def rows_where(relation: str) -> str:
-        with_copy, with_next = (relation.format(start) for start in ("valid_from", "next_from"))
-        return (
-            f"sum(if({with_copy}, copies - 1, 0)) + count_if(next_from IS NOT NULL AND ({with_next}))"
-        )
+        against_copy = f"sum(if({relation.format(start='valid_from')}, copies - 1, 0))"
+        against_next = f"count(next_from) FILTER (WHERE {relation.format(start='next_from')})"
+        return f"{against_copy} + {against_next}"
 
     return (
         history.where("id IS NOT NULL")
@@ -99,8 +99,8 @@ def faulty_ids(history: DataFrame) -> DataFrame:
                 versions="sum(copies)",
                 open_versions="sum(if(valid_to IS NULL, copies, 0))",
                 empty_periods="sum(if(valid_to <= valid_from, copies, 0))",
-                overlap_count=rows_where("valid_to IS NULL OR valid_to > {}"),
-                gap_count=rows_where("valid_to < {}"),
+                overlap_count=rows_where("valid_to IS NULL OR valid_to > {start}"),
+                gap_count=rows_where("valid_to < {start}"),
             )
         )
         .where("open_versions != 1 OR empty_periods + overlap_count + gap_count > 0")

@@ -110,7 +110,7 @@ def _slide_in_blocks(
 ) -> DataFrame:
     """Rank the rows, cut the ranks into equal blocks, and lend each block its neighbours' edges.
 
-    Identical rows travel as one row with a count, and are unfolded only once they reach their block.
+    Identical rows travel as one row with a count, and are unfolded only on reaching their block.
     """
     size = max_group_rows(rows.sparkSession)
     counted = rows.groupBy(*keys, *order).agg(*named(_copies="count(*)"))

@@ -97,4 +97,5 @@ def _list_failures(rows: DataFrame, conditions: Mapping[str, str], label: str) -
 def _count_failures(rows: DataFrame, conditions: Mapping[str, str]) -> DataFrame:
     counts = ", ".join(f"count_if({condition})" for condition in conditions.values())
     by_check = F.map_from_arrays(F.lit(list(conditions)), F.expr(f"array({counts})"))
-    return rows.agg(by_check.alias("counts")).selectExpr("explode(counts) AS (check_name, failures)")
+    counted = rows.agg(by_check.alias("counts"))
+    return counted.selectExpr("explode(counts) AS (check_name, failures)")

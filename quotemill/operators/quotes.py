@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from quotemill.functions import json_text
-from quotemill.functions.sql import named
+from quotemill.functions.sql import aliased, named
 from quotemill.operators.skew import use_all_cores
 from quotemill.sources.inputs import BAR_COLUMNS, BAR_KEY, BAR_VALUES
 
@@ -33,7 +33,7 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     """Add each document's ``entries`` in document order, or the reason why it is ``unreadable``.
 
     A body is parsed once against ``DOCUMENT_SCHEMA``. The few that don't fit are taken apart level
-    by level, to tell broken JSON from a missing series and to save the sound entries among odd ones.
+    by level, to tell broken JSON from a missing series and to save sound entries among odd ones.
     """
     own = documents.columns
     text = json_text.quote_bare_numbers("body")
@@ -48,7 +48,8 @@ def parse_documents(documents: DataFrame) -> DataFrame:
             WHEN body RLIKE r'[^ \t\r\n]' THEN 'MALFORMED'
             ELSE 'EMPTY_BODY'
         END"""
-    result = f"struct({unreadable} AS unreadable, {json_text.distinct_members('series')} AS entries)"
+    entries = json_text.distinct_members("series")
+    result = f"struct({unreadable} AS unreadable, {entries} AS entries)"
     return (
         use_all_cores(documents, "document_id")
         .selectExpr("*", f"{json_text.parse_enveloped(text, DOCUMENT_SCHEMA)} AS declared")
@@ -68,27 +69,26 @@ def parse_documents(documents: DataFrame) -> DataFrame:
 def explode_entries(parsed: DataFrame) -> DataFrame:
     """One typed row per entry, and one with a null ``entry_no`` per document that has no entries.
 
-    ``fault`` says why a document is unreadable or which part of an entry is the first to be invalid.
+    ``fault`` says why a document is unreadable or names the first invalid part of an entry.
     ``entry_count`` is the size of the document's series, null if it is unreadable.
     """
-    own = [column for column in parsed.columns if column not in ("body", "unreadable", "entries")]
-    values = [
-        f"{_typed(f'entry.value.`{name}`', 'BIGINT' if column == 'volume' else 'DOUBLE')} AS {column}"
+    own = [column for column in parsed.columns if column not in ("body", "entries")]
+    values = {
+        column: _typed(f"entry.value.`{name}`", "BIGINT" if column == "volume" else "DOUBLE")
         for column, name in ENTRY_FIELDS.items()
-    ]
+    }
     invalid = " ".join(
         f"WHEN {column} IS NULL THEN 'INVALID_{column.upper()}'" for column in ("date", *BAR_VALUES)
     )
     return (
         parsed.selectExpr("*", "array_size(entries) AS entry_count")
-        .selectExpr(*own, "unreadable", "entry_count", "posexplode_outer(entries) AS (place, entry)")
+        .selectExpr(*own, "entry_count", "posexplode_outer(entries) AS (place, entry)")
         .selectExpr(
             *own,
-            "unreadable",
             "entry_count",
             "place + 1 AS entry_no",
             "entry.key AS entry_key",
-            *values,
+            *aliased(values),
             f"CAST({_typed('entry.key', 'DATE')} AS TIMESTAMP_NTZ) AS date",
         )
         .selectExpr("*", f"CASE WHEN entry_no IS NULL THEN unreadable {invalid} END AS fault")
@@ -127,7 +127,7 @@ def judge_documents(documents: DataFrame) -> DataFrame:
 
 
 def latest_reports(entries: DataFrame) -> DataFrame:
-    """Per stock and day, the valid entry that was fetched last and the number of its ``reports``."""
+    """Per stock and day, the valid entry fetched last and the number of its ``reports``."""
     report = f"struct(fetched_at, document_id, {', '.join(BAR_VALUES)})"
     return (
         entries.where("entry_no IS NOT NULL AND fault IS NULL")
@@ -146,6 +146,7 @@ def member_census(documents: DataFrame) -> DataFrame:
         f"transform({json_text.distinct_members('series')}, "
         f"entry -> {json_text.parse_object('entry.value')})"
     )
+    objects = f"concat(array(top), coalesce({entries}, array()))"
     known = (
         f"if(scope = 'DOCUMENT', member_name = '{SERIES_MEMBER}', "
         f"member_name IN {tuple(ENTRY_FIELDS.values())})"
@@ -156,10 +157,7 @@ def member_census(documents: DataFrame) -> DataFrame:
         .selectExpr(*ids, f"{members} AS envelope")
         .selectExpr(*ids, f"{json_text.content('envelope')} AS top")
         .selectExpr("*", f"{series} AS series")
-        .selectExpr(
-            *ids,
-            f"posexplode_outer(concat(array(top), coalesce({entries}, array()))) AS (place, object)",
-        )
+        .selectExpr(*ids, f"posexplode_outer({objects}) AS (place, object)")
         .selectExpr(*ids, "place", f"inline_outer({json_text.distinct_members('object')})")
         .where("key IS NOT NULL")
         .selectExpr(

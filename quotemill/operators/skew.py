@@ -62,7 +62,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The first row of each group. Spark drops the others before the shuffle, so skew is harmless."""
+    """The first row of each group. Spark drops others before the shuffle, so skew is harmless."""
     return _with_first(rows, keys, order).where("is_first").drop("is_first")
 
 
@@ -96,6 +96,6 @@ def _salts(rows: DataFrame) -> int:
 
 
 def _salted(rows: DataFrame, crowded: Column) -> DataFrame:
-    """The salt depends on a row and its input split alone, so a repeated task gives the same one."""
+    """The salt depends on a row and its input split alone, so a repeated task gives the same."""
     salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(_salts(rows)))
     return rows.withColumn("_salt", F.when(crowded, salt).otherwise(0))

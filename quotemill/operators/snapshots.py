@@ -113,7 +113,9 @@ def merge_changed_closes(
     verdicts = source.join(left_alone, "id", "full")
     # Inside a struct, a null close equals a null close, and differs from an id that has gone.
     states = verdicts.selectExpr("id", "left_alone", "struct(close) AS state")
-    ends = "valid_to IS NULL AND id IS NOT NULL AND left_alone IS NULL AND NOT struct(close) <=> state"
+    ends = """
+        valid_to IS NULL AND id IS NOT NULL AND left_alone IS NULL
+        AND NOT struct(close) <=> state"""
     stored = salted_join(history, states, ["id"], "left").selectExpr(
         *_FIXED_COLUMNS, f"if({ends}, {now}, valid_to) AS valid_to"
     )
@@ -127,10 +129,12 @@ def merge_changed_closes(
 
 
 def replay_runs(deliveries: DataFrame, runs: DataFrame) -> DataFrame:
-    """The history that a snapshot after every run would have left, built in one pass over all runs."""
+    """The history that a snapshot after every run would have left, built for all runs at once."""
     in_run = "PARTITION BY run_id, stock ORDER BY date"
     is_recent = f"lead(date, {RECENT_BARS}) OVER ({in_run}) IS NULL"
-    averages = {name: f"if({is_recent}, {mean}, NULL)" for name, mean in moving_averages(in_run).items()}
+    averages = {
+        name: f"if({is_recent}, {mean}, NULL)" for name, mean in moving_averages(in_run).items()
+    }
     by_run = "PARTITION BY id ORDER BY run_at, run_id"
     return (
         current_bars(with_id(deliveries), ["id", "run_id"])
@@ -154,11 +158,10 @@ def close_versions(reports: DataFrame) -> DataFrame:
     """
     crowded = find_crowded(reports, "stock")
     starts = reports.selectExpr(*CLOSE_COLUMNS, "fetched_at AS valid_from")
-    changes = (
-        sliding_window(starts, BAR_KEY, ["valid_from"], previous_close, crowded=crowded, preceding=1)
-        .where("NOT close <=> previous_close")
-        .drop("previous_close")
+    lagged = sliding_window(
+        starts, BAR_KEY, ["valid_from"], previous_close, crowded=crowded, preceding=1
     )
+    changes = lagged.where("NOT close <=> previous_close").drop("previous_close")
     return sliding_window(
         changes if crowded is None else materialize(changes),
         BAR_KEY,

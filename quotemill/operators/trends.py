@@ -55,7 +55,7 @@ def streaks(closes: DataFrame) -> DataFrame:
 
 
 def trailing_volatility(closes: DataFrame, span: int = 30) -> DataFrame:
-    """Standard deviation of each bar's last ``span`` returns, and its return in units of the last."""
+    """Each bar's standard deviation of the last ``span`` returns, and its return over the prior."""
     frame = f"{BY_DATE} ROWS {span - 1} PRECEDING"
     has_full_frame = f"row_number() OVER ({BY_DATE}) > {span}"
     return (
@@ -96,7 +96,7 @@ def performance(closes: DataFrame) -> DataFrame:
 
 
 def signal_results(closes: DataFrame) -> DataFrame:
-    """Growth from holding a stock only after a close above each average, and from always holding."""
+    """Growth from holding a stock only after closes above an average, and from always holding."""
     signals = ("7d", "30d")
     before = {
         f"{name}_{span}": f"lag({is_above('close', f'moving_avg_{span}')}, {back}, false) "

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Noting the Python line behind every expression costs a dozen calls into the JVM each time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A refresh or a stream repeats more plans than the 100 whose code is kept by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

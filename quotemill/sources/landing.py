@@ -36,7 +36,7 @@ def land_documents(documents: DataFrame, root: str, shards: int = SHARDS) -> int
 
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
-    """One row per landed file: ``document_id`` and ``stock`` from its path, and its whole ``body``."""
+    """One row per landed file: ``document_id`` and ``stock`` from its path, and its ``body``."""
     files = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
     return files.selectExpr(
         f"CAST(regexp_extract(path, r'{_FILE_PATTERN}', 2) AS BIGINT) AS document_id",

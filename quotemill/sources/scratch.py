@@ -32,7 +32,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into Parquet, for results that are read several times.
 
-    Later reads prune columns and skip row groups, and Spark knows the true size when it plans joins.
+    Later reads prune columns and skip row groups, and Spark plans joins with the true size.
     """
     folder = new_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder)

@@ -16,6 +16,10 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            # Thousands of tiny plans finish before the optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             # Far from UTC and with daylight saving, to show that no result depends on the zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },

@@ -1,12 +1,14 @@
 """Building small tables and comparing results."""
 
+import importlib.util
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -60,7 +62,27 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
 
 
 def column_of(rows: DataFrame, column: str, by: str = "date") -> list:
-    return [value for _, value in rows_of(rows, by, column)]
+    return [value for _, value in sorted(rows_of(rows, by, column))]
+
+
+def to_pandas(rows: DataFrame) -> pd.DataFrame:
+    return rows.toArrow().to_pandas()
+
+
+def daily_frame(data_dir: str) -> pd.DataFrame:
+    """The daily closes and returns of a data folder in series order, worked out without Spark."""
+    bars = pd.read_parquet(f"{data_dir}/market_data.parquet")
+    daily = bars[bars.close > 0].groupby(["stock", "date"], as_index=False).close.max()
+    previous = daily.groupby("stock").close.shift()
+    return daily.assign(daily_return=(daily.close - previous) / previous * 100)
+
+
+def statement_for(job: Callable) -> str | None:
+    """The DuckDB SQL kept beside a job, if it has any."""
+    module = f"{job.__module__}_sql"
+    if importlib.util.find_spec(module):
+        return getattr(importlib.import_module(module), job.__name__.upper(), None)
+    return None
 
 
 def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:

@@ -1,7 +1,5 @@
 """Every job from end to end: against its SQL where it has any, and on empty tables."""
 
-import importlib
-import importlib.util
 import math
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -10,24 +8,18 @@ import pytest
 from quotemill.jobs import all_jobs
 from quotemill.operators.skew import MAX_GROUP_ROWS_SETTING
 from tests.odd_tables import odd_tables
-from tests.support import assert_rows, rows_of, run_sql, write_inputs
+from tests.support import assert_rows, rows_of, run_sql, statement_for, write_inputs
 
 JOBS = all_jobs()
+STATEMENTS = {name: sql for name, job in JOBS.items() if (sql := statement_for(job))}
 
-# On the odd tables, keys of a hundred rows count as crowded, so the paths that split them are taken.
+# On the odd tables, keys of a hundred rows count as crowded, so that they get split.
 SETTINGS = {"odd": {MAX_GROUP_ROWS_SETTING: "50"}}
 
 # The reports that have a row per check, table or stage, however few bars there are.
 FIXED_SIZES = {"quality_report": 14, "refresh_all": 8, "refresh_resume": 5}
 
 
-def statement_for(name: str) -> str | None:
-    module = f"{JOBS[name].__module__}_sql"
-    if importlib.util.find_spec(module):
-        return getattr(importlib.import_module(module), name.upper(), None)
-    return None
-
-
 @pytest.fixture(scope="module")
 def folders(spark, medium_data, tmp_path_factory) -> dict[str, str]:
     return {
@@ -39,7 +31,7 @@ def folders(spark, medium_data, tmp_path_factory) -> dict[str, str]:
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders) -> dict[tuple[str, str], Future]:
-    """Columns and rows of the selected cases. Small jobs leave cores idle, so several run at once."""
+    """Columns and rows of the selected cases. Several run at once, as each leaves cores idle."""
 
     def run(tables: str, name: str) -> tuple[list[str], list[tuple]]:
         session = spark.newSession()
@@ -56,17 +48,17 @@ def results(request, spark, folders) -> dict[tuple[str, str], Future]:
 
 
 @pytest.mark.parametrize("tables", ["given", "odd"])
-@pytest.mark.parametrize("name", [name for name in JOBS if statement_for(name)])
+@pytest.mark.parametrize("name", STATEMENTS)
 def test_job_equals_its_sql(results, folders, tables, name):
     columns, rows = results[tables, name].result()
-    expected_columns, expected_rows = run_sql(folders[tables], statement_for(name))
+    expected_columns, expected_rows = run_sql(folders[tables], STATEMENTS[name])
     assert expected_rows, "an empty result would prove nothing"
     assert columns == expected_columns
     assert_rows(rows, expected_rows)
 
 
 @pytest.mark.parametrize("tables", ["odd"])
-@pytest.mark.parametrize("name", [name for name in JOBS if not statement_for(name)])
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATEMENTS])
 def test_job_without_sql_gives_only_finite_numbers(results, tables, name):
     _, rows = results[tables, name].result()
     assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
