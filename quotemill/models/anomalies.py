@@ -12,10 +12,10 @@ from quotemill.sources.scratch import materialize
 MAX_SCORE = 100
 ANOMALY_SCORE = 10
 
-# What is measured of a bar, in logarithms. A close only jumps if it is far from both neighbours, so
-# neither a split nor the day after a bad print is blamed.
+# What is measured of a bar, in logarithms. A close only jumps if it is far from both of the two
+# before it, so the day after a bad print is not blamed.
 _MEASURES = {
-    "close_jump": "least(abs(ln(close) - ln(close_before)), abs(ln(close) - ln(close_after)))",
+    "close_jump": "least(abs(ln(close) - ln(neighbour_1)), abs(ln(close) - ln(neighbour_2)))",
     "open_to_close": "ln(close) - ln(open)",
     "day_range": "ln(high) - ln(low)",
     "volume_level": "log1p(volume)",
@@ -24,6 +24,8 @@ _IMPOSSIBLE = (
     "least(open, high, low, close) <= 0 OR volume < 0 "
     "OR greatest(open, close, low) > high OR least(open, close, high) < low"
 )
+_PLAUSIBLE = f"({_IMPOSSIBLE}) IS NOT TRUE"
+
 # The market's scatter counts as this many bars of the stock's own.
 _MARKET_WEIGHT = 20
 # A normal distribution spans this many standard deviations from its 10th to its 90th percentile.
@@ -31,11 +33,14 @@ _DECILE_SPAN = 2.563
 
 
 def measure_bars(bars: DataFrame) -> DataFrame:
-    """Every raw bar with the measures that it has the values for."""
-    neighbours = daily_closes(bars).selectExpr(
+    """Every raw bar with the measures that it has the values for.
+
+    At the start of a series, later closes stand in for the earlier ones that are missing.
+    """
+    neighbours = daily_closes(bars.where(_PLAUSIBLE)).selectExpr(
         *BAR_KEY,
-        f"lag(close) OVER ({BY_DATE}) AS close_before",
-        f"lead(close) OVER ({BY_DATE}) AS close_after",
+        f"coalesce(lag(close, 1) OVER ({BY_DATE}), lead(close, 2) OVER ({BY_DATE})) AS neighbour_1",
+        f"coalesce(lag(close, 2) OVER ({BY_DATE}), lead(close, 1) OVER ({BY_DATE})) AS neighbour_2",
     )
     in_context = salted_join(bars, neighbours, BAR_KEY, "left")
     return in_context.selectExpr(*BAR_COLUMNS, *aliased(_MEASURES))
@@ -49,7 +54,7 @@ def fit_norms(measured: DataFrame) -> DataFrame:
     """
     deciles = {name: f"percentile_approx({name}, array(0.1, 0.5, 0.9), 200)" for name in _MEASURES}
     own = materialize(
-        measured.where(f"stock IS NOT NULL AND ({_IMPOSSIBLE}) IS NOT TRUE")
+        measured.where(f"stock IS NOT NULL AND {_PLAUSIBLE}")
         .groupBy("stock")
         .agg(*named(bars="count(*)", **deciles))
     )

@@ -18,7 +18,7 @@ from quotemill.functions.prices import (
 )
 from quotemill.functions.sql import aliased, descending, named
 from quotemill.operators.ordered import sliding_window
-from quotemill.operators.skew import find_crowded, salted_join
+from quotemill.operators.skew import find_crowding, salted_join
 from quotemill.sources.inputs import BAR_KEY, CLOSE_COLUMNS
 
 # The analysis table keeps this many of each stock's newest bars.
@@ -33,8 +33,9 @@ def stage_bars(bars: DataFrame) -> DataFrame:
 
     Bars of equal date and close are ordered by their other columns, from left to right.
     """
+    crowding = find_crowding(bars, ["stock"])
     lagged = sliding_window(
-        bars, ["stock"], BAR_ORDER, previous_close, crowded=find_crowded(bars, "stock"), preceding=1
+        bars, ["stock"], BAR_ORDER, previous_close, crowding=crowding, preceding=1
     )
     return lagged.selectExpr("*", DAILY_RETURN)
 
@@ -54,7 +55,7 @@ def full_averages(bars: DataFrame) -> DataFrame:
         ["stock"],
         BAR_ORDER,
         moving_averages,
-        crowded=find_crowded(bars, "stock"),
+        crowding=find_crowding(bars, ["stock"]),
         preceding=LONG_LOOKBACK,
         ranked=True,
     )

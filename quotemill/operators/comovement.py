@@ -27,7 +27,7 @@ from quotemill.sources.scratch import materialize
 PROFILE_DAYS = 60
 MIN_CORRELATION = 0.9
 
-_MIN_TILE_SIDE, _MAX_TILE_SIDE = 256, 4096
+_MIN_TILE_SIDE, _MAX_TILE_SIDE = 256, 2048
 
 
 @dataclass(frozen=True)
@@ -178,35 +178,47 @@ def _buckets(profiles: pa.Array, search: Search) -> pa.Array:
     return pa.array(list(buckets), pa.list_(pa.int64()))
 
 
-def _matches(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The lower place, the higher place and the correlation of each of a tile's close pairs."""
+def _correlate(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tile's correlation matrix, and the places in the tile of its rows and of its columns."""
     vectors = profile_matrix(tile["profile"])
-    in_rows, in_columns = tile["in_rows"].to_numpy(), tile["in_columns"].to_numpy()
-    products = vectors[in_rows] @ vectors[in_columns].T
-    row, column = np.nonzero(products >= threshold)
-    one, other = np.flatnonzero(in_rows)[row], np.flatnonzero(in_columns)[column]
-    once = (one < other) | ~in_columns[one]
-    return np.minimum(one, other)[once], np.maximum(one, other)[once], products[row, column][once]
+    rows, columns = (np.flatnonzero(tile[side].to_numpy()) for side in ("in_rows", "in_columns"))
+    return vectors[rows] @ vectors[columns].T, rows, columns
 
 
 def _tile_pairs(tile: pa.Table, threshold: float) -> pa.Table:
     tile = tile.sort_by("stock")
-    low, high, correlation = _matches(tile, threshold)
-    stocks = tile["stock"]
+    matrix, rows, columns = _correlate(tile)
+    close = matrix >= threshold
+    row, column = np.nonzero(np.triu(close, 1) if np.array_equal(rows, columns) else close)
     return pa.table(
-        {"stock_a": stocks.take(low), "stock_b": stocks.take(high), "correlation": correlation}
+        {
+            "stock_a": tile["stock"].take(np.minimum(rows[row], columns[column])),
+            "stock_b": tile["stock"].take(np.maximum(rows[row], columns[column])),
+            "correlation": matrix[row, column],
+        }
     )
 
 
 def _tile_links(tile: pa.Table, threshold: float) -> pa.Table:
-    """Link each stock to the smallest one that it is chained to within the tile."""
+    """Link each stock to the smallest one that it is chained to within the tile.
+
+    In each pass a stock follows just one of its links that still lead out of its group, so even a
+    tile in which all stocks are close never lists its pairs.
+    """
     tile = tile.sort_by("stock")
-    low, high, _ = _matches(tile, threshold)
-    roots = np.arange(len(tile))
-    while (roots[low] != roots[high]).any():
-        ends = roots[low], roots[high]
-        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
+    matrix, rows, columns = _correlate(tile)
+    open_links, roots = matrix >= threshold, np.arange(len(tile))
+    while (open_links := open_links & (roots[rows, None] != roots[columns])).any():
+        for links, starts, ends in ((open_links, rows, columns), (open_links.T, columns, rows)):
+            leaving = links.any(axis=1)
+            _merge(roots, starts[leaving], ends[links[leaving].argmax(axis=1)])
     linked, stocks = np.flatnonzero(roots != np.arange(len(tile))), tile["stock"]
     return pa.table({"stock": stocks.take(linked), "peer": stocks.take(roots[linked])})
+
+
+def _merge(roots: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+    """Hang each link's higher root on a lower one, then point everything at its new root."""
+    pair = roots[starts], roots[ends]
+    np.minimum.at(roots, np.maximum(*pair), np.minimum(*pair))
+    while (roots != roots[roots]).any():
+        roots[:] = roots[roots]

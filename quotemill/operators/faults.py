@@ -3,11 +3,13 @@
 All operators take ``series.daily_closes``.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.prices import BY_DATE, is_large, percent_change
-from quotemill.functions.sql import aliased, double_literal, named
+from quotemill.functions.sql import aliased, named
 from quotemill.operators.series import with_spell
 
 # New shares per old share in customary splits. Their inverses are the reverse splits.
@@ -63,13 +65,13 @@ def classify_large_moves(closes: DataFrame) -> DataFrame:
     )
 
 
-def adjust_for_splits(closes: DataFrame, tolerance: float = 0.12) -> DataFrame:
+def adjust_for_splits(closes: DataFrame, tolerance: float = 0.15) -> DataFrame:
     """Infer splits and restate every close in the stock's newest shares.
 
     A bar starts a split if its jump is near one of ``SPLIT_RATIOS`` or their inverses, and the
     median of three closes before against that of three from it on confirms the new level, which a
-    lone bad print does not. ``tolerance`` is how far the jump may be off, in logarithms and as a
-    share of the split's own size; the medians get twice as much.
+    lone bad print does not. Both may be off by ``tolerance`` in logarithms. The jump gets less room
+    the smaller the split, since a fall by a third is far more often a crash than one by 80% is.
 
     ``split_ratio`` is 1 on other bars. ``adjustment_factor`` is one over the product of all later
     ratios, and ``adjusted_close`` is the close times that factor.
@@ -79,14 +81,13 @@ def adjust_for_splits(closes: DataFrame, tolerance: float = 0.12) -> DataFrame:
         f"array_min(transform(array({ratios}), "
         "ratio -> struct(abs(jump - ln(ratio)) AS miss, ratio AS ratio))).ratio"
     )
-    smallest_jump = f"ln({min(SPLIT_RATIOS)}) * {1 - tolerance}"
+    smallest_jump = math.log(min(SPLIT_RATIOS)) - tolerance
     old_level = _median("before_1", "before_2", "coalesce(before_3, before_2)")
     new_level = _median("close", "after_1", "coalesce(after_2, after_1)")
-    slack = f"{double_literal(tolerance)} * abs(ln(candidate))"
     confirmed = f"""
         before_2 IS NOT NULL AND after_1 IS NOT NULL
-        AND abs(jump - ln(candidate)) <= {slack}
-        AND abs(ln({old_level} / {new_level}) - ln(candidate)) <= 2 * {slack}"""
+        AND abs(jump - ln(candidate)) <= {tolerance} * least(pow(ln(candidate), 2), 1)
+        AND abs(ln({old_level} / {new_level}) - ln(candidate)) <= {tolerance}"""
     newest_first = Window.partitionBy("stock").orderBy(F.desc("date"))
     later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     return (

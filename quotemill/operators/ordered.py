@@ -5,18 +5,20 @@ plain window, and are a plain window where groups are small, but cut large group
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from math import ceil, isqrt
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from quotemill.functions.sql import aliased, ascending, descending, named
-from quotemill.operators.skew import max_group_rows, shuffle_partitions
+from quotemill.operators.skew import Crowding, max_group_rows, shuffle_partitions
+from quotemill.sources.scratch import materialize
 
 Measures = Callable[[str], Mapping[str, str]]
 
-_MAX_CUTS = 50_000
+# Ranges reach their tasks by hash, which evens out only if each task gets several.
+_RANGES_PER_TASK = 4
 _WITH_CARRY = {"sum": "_own + coalesce(_carry, 0)", "min": "least(_own, _carry)"}
 
 
@@ -26,7 +28,7 @@ def sliding_window(
     order: Sequence[str],
     measures: Measures,
     *,
-    crowded: Column | None,
+    crowding: Crowding | None,
     preceding: int = 0,
     following: int = 0,
     ranked: bool = False,
@@ -35,15 +37,18 @@ def sliding_window(
 
     Each group of ``keys`` is sorted by ``order`` and then by the remaining columns, ascending with
     nulls last. ``measures`` maps a window specification to SQL expressions by column name.
-    ``crowded`` comes from ``skew.find_crowded`` on one of the keys and picks the groups to cut up.
+    ``crowding`` comes from ``skew.find_crowding`` on the keys and picks the groups to cut up.
     With ``ranked``, ``recency_rank`` numbers each group's rows from its last.
     """
     order = [*order, *(column for column in rows.columns if column not in (*keys, *order))]
-    if crowded is None:
+    if crowding is None:
         measured = _slide_whole(rows, keys, order, measures)
     else:
-        measured = _slide_whole(rows.where(~crowded), keys, order, measures).unionByName(
-            _slide_in_blocks(rows.where(crowded), keys, order, measures, preceding, following)
+        # The square root keeps both a block and the number of blocks small.
+        size = max(max_group_rows(rows.sparkSession), isqrt(crowding.table_rows))
+        ordinary, crowded = rows.where(~crowding.is_crowded), rows.where(crowding.is_crowded)
+        measured = _slide_whole(ordinary, keys, order, measures).unionByName(
+            _slide_in_blocks(crowded, keys, order, measures, size, preceding, following)
         )
     return measured if ranked else measured.drop("recency_rank")
 
@@ -64,8 +69,8 @@ def running_totals(
     """
     group = ", ".join(keys)
     frame = f"ORDER BY {(descending if reverse else ascending)(order)} ROWS UNBOUNDED PRECEDING"
-    number = _range_number(rows, [*keys, *order])
-    if number is None:
+    tasks = ceil(rows.count() / max_group_rows(rows.sparkSession))
+    if tasks <= 1:
         for name, (function, value) in totals.items():
             total = f"{function}({value}) OVER (PARTITION BY {group} {frame})"
             rows = rows.selectExpr("*", f"{total} AS {name}")
@@ -73,8 +78,12 @@ def running_totals(
 
     piece = ["_group", "_range"]
     earlier = "PARTITION BY _group ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    ranges = _RANGES_PER_TASK * min(tasks, shuffle_partitions(rows.sparkSession))
+    sort_columns = map(F.desc_nulls_first if reverse else F.asc_nulls_last, order)
+    ranged = rows.repartitionByRange(ranges, *keys, *sort_columns)
+    # Spark samples the bounds anew on every evaluation, so the ranges are fixed by storing them.
+    rows = materialize(ranged.selectExpr("*", "spark_partition_id() AS _range"))
     rows = rows.selectExpr("*", f"struct({group}) AS _group")
-    rows = rows.withColumn("_range", -number if reverse else number)
     for name, (function, value) in totals.items():
         carries = (
             rows.groupBy(piece)
@@ -105,14 +114,14 @@ def _slide_in_blocks(
     keys: Sequence[str],
     order: Sequence[str],
     measures: Measures,
+    size: int,
     preceding: int,
     following: int,
 ) -> DataFrame:
-    """Rank the rows, cut the ranks into equal blocks, and lend each block its neighbours' edges.
+    """Rank the rows, cut them into blocks of ``size``, and lend each its neighbours' edges.
 
     Identical rows travel as one row with a count, and are unfolded only on reaching their block.
     """
-    size = max_group_rows(rows.sparkSession)
     counted = rows.groupBy(*keys, *order).agg(*named(_copies="count(*)"))
     spans = running_totals(counted, keys, order, {"_last": ("sum", "_copies")}, reverse=True)
     blocks = (
@@ -132,30 +141,3 @@ def _slide_in_blocks(
         .where(f"recency_rank DIV {size} = _block")
         .drop("_block")
     )
-
-
-def _range_number(rows: DataFrame, columns: Sequence[str]) -> Column | None:
-    """A number that never falls along ``columns`` and steps up about once per task's worth of rows.
-
-    None if one range will do. The cut points are drawn once and fixed in the plan, so every read of
-    the result, and every repeated task, sees the same ranges. A row finds its range by bisection.
-    """
-    fields = (f"{column} IS NULL AS no_{column}, {column}" for column in columns)
-    sort_key = f"struct({', '.join(fields)})"
-    drawn = (
-        rows.selectExpr(f"{sort_key} AS cut")
-        .sample(1 / max_group_rows(rows.sparkSession), seed=0)
-        .orderBy(F.xxhash64("cut"))
-        .limit(_MAX_CUTS)
-    )
-    count, as_json = drawn.selectExpr("count(*)", "to_json(collect_list(cut))").first()
-    if not count:
-        return None
-    cuts = F.sort_array(F.from_json(F.lit(as_json), ArrayType(drawn.schema["cut"].dataType)))
-    strides = F.lit([2**power for power in reversed(range(count.bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.try_element_at(cuts, passed + stride) <= F.expr(sort_key)
-        return F.when(reached, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)

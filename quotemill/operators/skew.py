@@ -6,18 +6,27 @@ keys are split over many tasks. Whether a key is found crowded changes the plan,
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_GROUP_ROWS_SETTING = "spark.quotemill.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 250_000
+DEFAULT_MAX_GROUP_ROWS = 50_000
 
 # A key right at the limit is expected this often in the probe, which gives its size within 10%.
 _PROBE_HITS = 100
 _MAX_SALTS = 4096
 
 
+@dataclass(frozen=True)
+class Crowding:
+    """A predicate that is true for the rows of crowded keys, and the size of the whole table."""
+
+    is_crowded: Column
+    table_rows: int
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """How many rows of one key a task may be given without a second thought."""
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
@@ -27,11 +36,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def find_crowded(rows: DataFrame, key: str) -> Column | None:
-    """A predicate for the rows of crowded values of ``key``, null included; None if there are none.
+def find_crowding(rows: DataFrame, keys: Sequence[str]) -> Crowding | None:
+    """The crowded values of ``keys``, nulls included; None if there are none.
 
-    This scans the key column, so ``rows`` should be cheap to read. By their definition there are no
-    more crowded values than shuffle partitions.
+    This scans the key columns, so ``rows`` should be cheap to read. By their definition there are
+    no more crowded values than shuffle partitions.
     """
     limit = max_group_rows(rows.sparkSession)
     total = rows.count()
@@ -39,26 +48,25 @@ def find_crowded(rows: DataFrame, key: str) -> Column | None:
         return None
     limit = max(limit, total // shuffle_partitions(rows.sparkSession))
     fraction = min(1.0, _PROBE_HITS / limit)
-    hits = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
-    values = [row[key] for row in hits.where(f"count > {limit * fraction}").collect()]
-    if not values:
-        return None
-    listed = F.col(key).isin([value for value in values if value is not None])
-    return listed | F.isnull(key) if None in values else listed & F.isnotnull(key)
+    # The casts make a joined table hash its keys alike, even if it stores them in other types.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    hits = rows.sample(fraction, seed=0).groupBy(key_hash).count()
+    crowded = [value for value, _ in hits.where(f"count > {limit * fraction}").collect()]
+    return Crowding(key_hash.isin(crowded), total) if crowded else None
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join in which ``rows`` may be crowded on the first key.
+    """An inner, left, semi or anti join in which ``rows`` may have crowded keys.
 
     Adaptive execution can't split a skewed partition whose other side comes straight from an
     aggregation, as lookups usually do. Only the lookup rows of crowded keys are replicated.
     """
-    crowded = find_crowded(rows, keys[0])
-    if crowded is None:
+    crowding = find_crowding(rows, keys)
+    if crowding is None:
         return rows.join(lookup, list(keys), how)
-    last_salt = F.when(crowded, _salts(rows) - 1).otherwise(0)
+    last_salt = F.when(crowding.is_crowded, _salts(rows) - 1).otherwise(0)
     replicas = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return _salted(rows, crowded).join(replicas, [*keys, "_salt"], how).drop("_salt")
+    return _salted(rows, crowding).join(replicas, [*keys, "_salt"], how).drop("_salt")
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -69,13 +77,13 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 def mark_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """All rows, with ``is_first`` true for exactly one per group.
 
-    Groups that are crowded on the first key hold heats in many tasks and a final among the winners.
+    A crowded group holds heats in many tasks, and then a final among their winners.
     """
-    crowded = find_crowded(rows, keys[0])
-    if crowded is None:
+    crowding = find_crowding(rows, keys)
+    if crowding is None:
         return _with_first(rows, keys, order)
-    heats = _with_first(_salted(rows, crowded), [*keys, "_salt"], order).drop("_salt")
-    finalist = crowded & F.col("is_first")
+    heats = _with_first(_salted(rows, crowding), [*keys, "_salt"], order).drop("_salt")
+    finalist = crowding.is_crowded & F.col("is_first")
     final = _with_first(heats.where(finalist).drop("is_first"), keys, order)
     return heats.where(~finalist).unionByName(final)
 
@@ -95,7 +103,7 @@ def _salts(rows: DataFrame) -> int:
     return min(4 * shuffle_partitions(rows.sparkSession), _MAX_SALTS)
 
 
-def _salted(rows: DataFrame, crowded: Column) -> DataFrame:
+def _salted(rows: DataFrame, crowding: Crowding) -> DataFrame:
     """The salt depends on a row and its input split alone, so a repeated task gives the same."""
     salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(_salts(rows)))
-    return rows.withColumn("_salt", F.when(crowded, salt).otherwise(0))
+    return rows.withColumn("_salt", F.when(crowding.is_crowded, salt).otherwise(0))

@@ -14,7 +14,7 @@ from quotemill.functions.sql import aliased, named, timestamp_literal
 from quotemill.operators.analysis import BAR_ORDER, RECENT_BARS
 from quotemill.operators.deliveries import current_bars
 from quotemill.operators.ordered import sliding_window
-from quotemill.operators.skew import find_crowded, salted_join
+from quotemill.operators.skew import find_crowding, salted_join
 from quotemill.sources.inputs import BAR_KEY, CLOSE_COLUMNS
 from quotemill.sources.scratch import materialize
 
@@ -51,7 +51,7 @@ def snapshot_rows(bars: DataFrame, run_at: datetime, count: int = RECENT_BARS) -
         ["stock"],
         BAR_ORDER,
         measures,
-        crowded=find_crowded(bars, "stock"),
+        crowding=find_crowding(bars, ["stock"]),
         preceding=LONG_LOOKBACK,
         following=1,
         ranked=True,
@@ -156,17 +156,17 @@ def close_versions(reports: DataFrame) -> DataFrame:
 
     A bar has a report from every feed that carries it, so its reports may not fit one task.
     """
-    crowded = find_crowded(reports, "stock")
+    crowding = find_crowding(reports, BAR_KEY)
     starts = reports.selectExpr(*CLOSE_COLUMNS, "fetched_at AS valid_from")
     lagged = sliding_window(
-        starts, BAR_KEY, ["valid_from"], previous_close, crowded=crowded, preceding=1
+        starts, BAR_KEY, ["valid_from"], previous_close, crowding=crowding, preceding=1
     )
     changes = lagged.where("NOT close <=> previous_close").drop("previous_close")
     return sliding_window(
-        changes if crowded is None else materialize(changes),
+        changes if crowding is None else materialize(changes),
         BAR_KEY,
         ["valid_from"],
         lambda window: {"valid_to": f"lead(valid_from) OVER ({window})"},
-        crowded=crowded,
+        crowding=crowding,
         following=1,
     )

@@ -1,5 +1,6 @@
 """Fetching quote documents from the configured feeds, in parallel on the executors."""
 
+import logging
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
@@ -74,6 +75,8 @@ def _fetch_batches(
 def _answer(get: Download, url: str) -> tuple[datetime, str | None]:
     try:
         body = get(url)
-    except (OSError, HTTPException, ValueError):
+    except (OSError, HTTPException, ValueError) as error:
+        # The error's text is left out, as it may quote an address that holds a key.
+        logging.getLogger(__name__).warning("A feed failed with %s.", type(error).__name__)
         body = None
     return datetime.now(UTC).replace(tzinfo=None), body

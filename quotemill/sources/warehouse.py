@@ -71,6 +71,15 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self.state(name).version > 0
 
+    def table_names(self) -> list[str]:
+        names = self._folder.children("tables") if self._folder.exists("tables") else []
+        return sorted(filter(self.exists, names))
+
+    def expose_tables(self) -> None:
+        """Make every table, as it now stands, available to Spark SQL under its name."""
+        for name in self.table_names():
+            publish_view(name, self.read(name))
+
     def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
         """The table, or some parts of it. Later writes don't affect the returned rows."""
         state = self.state(name)
@@ -90,9 +99,9 @@ class Warehouse:
         self._publish(name, before, rows.schema, self._write(name, rows, part), notes)
         return self.read(name)
 
-    def seed(self, name: str, rows: DataFrame, part: str | None = None) -> DataFrame:
+    def seed(self, name: str, rows: DataFrame) -> DataFrame:
         """The stored table, first created from ``rows`` if it doesn't exist."""
-        return self.read(name) if self.exists(name) else self.replace(name, rows, part)
+        return self.read(name) if self.exists(name) else self.replace(name, rows)
 
     def replace_parts(
         self,
@@ -141,8 +150,8 @@ class Warehouse:
         """Data folders that no table points to. They may be expired while no job is running."""
         if not self._folder.exists("data"):
             return []
-        tables = self._folder.children("tables") if self._folder.exists("tables") else []
-        used = {path.split("/")[1] for name in tables for path in self.state(name).parts.values()}
+        states = map(self.state, self.table_names())
+        used = {folder.split("/")[1] for state in states for folder in state.parts.values()}
         unused = set(self._folder.children("data")) - used
         return [f"{self.root}/data/{folder}" for folder in sorted(unused)]
 

@@ -1,7 +1,7 @@
 """Folders that Parquet files arrive in, read as streams."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,6 @@ from quotemill.sources.warehouse import Warehouse
 WAVES = 3
 MAX_BATCH_BYTES = 256 * 2**30
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -27,7 +26,11 @@ def read_inbox(warehouse: Warehouse, inbox: str, table: str) -> DataFrame:
 
 
 def drain(
-    warehouse: Warehouse, name: str, stream: DataFrame, apply: Callable[[DataFrame, int], None]
+    warehouse: Warehouse,
+    name: str,
+    stream: DataFrame,
+    apply: Callable[[DataFrame, int], None],
+    stateful: bool = False,
 ) -> None:
     """Give ``apply`` each batch that the stream called ``name`` hasn't completed, and its number.
 
@@ -35,7 +38,7 @@ def drain(
     must be safe to repeat.
     """
     writer = stream.writeStream.foreachBatch(apply).trigger(availableNow=True)
-    with _state_on_disk(warehouse.spark):
+    with _state_defaults(warehouse.spark) if stateful else nullcontext():
         query = writer.start(checkpointLocation=f"{warehouse.root}/progress/{name}")
     query.awaitTermination()
 
@@ -61,13 +64,17 @@ def replay(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of streams started meanwhile off the heap, unless the session has chosen."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Keep a stream's state off the heap, in one store per core, unless the session has chosen."""
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
+    unchosen = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unchosen:
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for key in unchosen:
+            spark.conf.unset(key)

@@ -31,8 +31,8 @@ def follow_quality(warehouse: Warehouse, inbox: str) -> None:
             part, notes = month_of("hour_start"), {"batch": number}
             merge_rows(warehouse, HOURLY_QUALITY, counts, part, activity.add_hourly, notes)
 
-    deliveries = read_inbox(warehouse, inbox, "bar_deliveries")
-    drain(warehouse, HOURLY_QUALITY, deliveries.dropDuplicates(["delivery_id"]), add)
+    first_copies = read_inbox(warehouse, inbox, "bar_deliveries").dropDuplicates(["delivery_id"])
+    drain(warehouse, HOURLY_QUALITY, first_copies, add, stateful=True)
 
 
 def follow_silences(warehouse: Warehouse, inbox: str, hours: int = activity.SILENCE_HOURS) -> None:

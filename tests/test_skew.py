@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quotemill.operators.components import component_roots
 from quotemill.operators.ordered import running_totals, sliding_window
 from quotemill.operators.quantiles import exact_percentile
-from quotemill.operators.skew import find_crowded, mark_first, salted_join
+from quotemill.operators.skew import find_crowding, mark_first, salted_join
 from quotemill.sources.scratch import cut_lineage
 from tests.support import assert_rows, frame, rows_of, settings
 
@@ -35,28 +35,30 @@ def largest_share(rows) -> float:
 
 
 def test_crowded_keys_are_found_null_included(skewed):
-    crowded = find_crowded(skewed, "k")
+    crowded = find_crowding(skewed, ["k"]).is_crowded
     assert set(rows_of(skewed.where(crowded), "k")) == {("hot",), (None,)}
     assert skewed.where(~crowded).count() == 600
-    assert find_crowded(skewed.where(~crowded), "k") is None
+    assert find_crowding(skewed.where(~crowded), ["k"]) is None
+    copies = find_crowding(skewed, ["k", "v"]).is_crowded
+    assert set(rows_of(skewed.where(copies))) == {(None, 7)}
 
 
 @pytest.mark.parametrize(("preceding", "following"), [(1, 0), (0, 1), (45, 3)])
 def test_sliding_window_in_blocks_equals_one_window(skewed, preceding, following):
-    def slide(crowded):
+    def slide(crowding):
         reach = f"ROWS BETWEEN {preceding} PRECEDING AND {following} FOLLOWING"
         return sliding_window(
             skewed,
             ["k"],
             ["v"],
             lambda window: {"seen": f"collect_list(coalesce(v, -1)) OVER ({window} {reach})"},
-            crowded=crowded,
+            crowding=crowding,
             preceding=preceding,
             following=following,
             ranked=True,
         )
 
-    split = slide(find_crowded(skewed, "k"))
+    split = slide(find_crowding(skewed, ["k"]))
     assert_rows(split, slide(None))
     assert largest_share(split) < 0.2 < largest_share(slide(None).where("size(seen) > 0"))
 
@@ -76,8 +78,10 @@ def test_running_totals_in_ranges_equal_one_window(skewed, reverse):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_one(skewed, how):
-    lookup = skewed.where("v < 500").groupBy("k", "v").count()
-    assert_rows(salted_join(skewed, lookup, ["k", "v"], how), skewed.join(lookup, ["k", "v"], how))
+    lookup = skewed.where("v < 500").selectExpr("int(v) AS v").groupBy("v").count()
+    assert_rows(salted_join(skewed, lookup, ["v"], how), skewed.join(lookup, "v", how))
+    lookup = skewed.where("k != 'k1'").groupBy("k").count()
+    assert_rows(salted_join(skewed, lookup, ["k"], how), skewed.join(lookup, "k", how))
 
 
 def test_salted_join_spreads_a_crowded_key(skewed):

@@ -60,12 +60,12 @@ def delivery(number: int, on: int, close: float, hour: int = 0, stock: str | Non
 def test_a_batch_that_was_applied_but_not_recorded_does_no_harm(
     warehouse, arrive, tmp_path, monkeypatch, table
 ):
-    def drain_and_stop(warehouse, name, stream, apply):
+    def drain_and_stop(warehouse, name, stream, apply, **options):
         def apply_and_stop(batch, number):
             apply(batch, number)
             raise RuntimeError("stopped on purpose")
 
-        inbox.drain(warehouse, name, stream, apply_and_stop)
+        inbox.drain(warehouse, name, stream, apply_and_stop, **options)
 
     follow, statement = STREAMS[table]
     source = "quote_documents" if table == bars.QUOTED_BARS else "bar_deliveries"

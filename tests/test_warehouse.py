@@ -89,6 +89,14 @@ def test_a_view_is_replaceable_and_evaluated_on_read(spark):
     assert ids(spark.sql("SELECT * FROM v")) == [0, 1]
 
 
+def test_tables_can_be_queried_by_name(spark, warehouse):
+    warehouse.replace("evens", spark.range(0, 9, 2))
+    warehouse.replace("small", spark.range(3))
+    warehouse.expose_tables()
+    assert warehouse.table_names() == ["evens", "small"]
+    assert ids(spark.sql("SELECT id FROM evens JOIN small USING (id)")) == [0, 2]
+
+
 def test_intermediate_rows_go_to_the_shared_folder(spark):
     folder = shared_root(spark).removeprefix("file:")
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
