@@ -87,9 +87,12 @@ def run_stages(
         raise LookupError(f"There is no run to resume in {warehouse.root}.")
 
     pending = [stage for stage in run["order"] if stage not in run["completed"]]
-    if pending:
-        run = {**run, "attempt": run["attempt"] + 1}
-        journal.add(number + 1, run)
+    if not pending:
+        log.warning("The run of %s has already finished; nothing is refreshed.", run["run_at"])
+        return run["completed"]
+
+    run = {**run, "attempt": run["attempt"] + 1}
+    journal.add(number + 1, run)
     stages = Stages(warehouse, data_dir, datetime.fromisoformat(run["run_at"]), blocking_checks)
     for record_no, stage in enumerate(pending, start=number + 2):
         log.info("Run of %s, attempt %s: %s", run["run_at"], run["attempt"], stage)

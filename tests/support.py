@@ -132,7 +132,11 @@ def _same(one, other) -> bool:
 
 
 def _order(row: Sequence) -> list:
-    """Exact values first, then doubles coarsely, so that rounding noise doesn't reorder rows."""
+    """Exact values first, then doubles coarsely, so that rounding noise doesn't reorder rows.
+
+    Scaling by pi keeps decimal prices and their means away from the points where rounding flips.
+    """
     numbers = [value for value in row if value is None or isinstance(value, float | int)]
     exact = [repr(value) for value in row if not isinstance(value, float | int)]
-    return [exact, [(value is None, round((value or 0) * math.pi, 5)) for value in numbers]]
+    coarse = [(value is None, round((value or 0) * math.pi, 5)) for value in numbers]
+    return [exact, coarse, [value or 0 for value in numbers]]
