@@ -48,18 +48,29 @@ def parse_object(text: str, schema: str = "MAP<STRING, STRING>") -> str:
 
 def last_value(members: str, name: str) -> str:
     """The last value that a parsed map holds under ``name``; null if there is none."""
-    from_end = f"CAST(array_position(reverse(map_keys({members})), {name}) AS INT)"
+    from_end = f"CAST(array_position(reverse(map_keys({members})), '{name}') AS INT)"
     return f"get(map_values({members}), size({members}) - {from_end})"
 
 
 def distinct_members(members: str) -> str:
-    """A parsed map as an array of (key, value), a repeated name at first place with last value."""
-    names = f"array_distinct(map_keys({members}))"
-    resolved = f"named_struct('key', name, 'value', {last_value(members, 'name')})"
-    return (
-        f"if(size({names}) = size({members}), map_entries({members}), "
-        f"transform({names}, name -> {resolved}))"
-    )
+    """A parsed map as an array of (key, value), a repeated name at first place with last value.
+
+    Sorted by name, each name's first and last occurrence are the two ends of its run. The outer
+    ``transform`` of one element only gives that sorted array a name, so it is sorted just once.
+    """
+    by_name = f"sort_array(transform(map_keys({members}), (key, place) -> struct(key, place)))"
+    run_ends = """
+        zip_with(
+            filter(by_name, (member, i) -> NOT member.key <=> get(by_name, i - 1).key),
+            filter(by_name, (member, i) -> NOT member.key <=> get(by_name, i + 1).key),
+            (head, tail) -> struct(head.place AS place, head.key AS key, tail.place AS source))"""
+    resolved = f"struct(run.key AS key, map_values({members})[run.source] AS value)"
+    return f"""
+        if(size(array_distinct(map_keys({members}))) = size({members}),
+            map_entries({members}),
+            transform(
+                array({by_name}),
+                by_name -> transform(sort_array({run_ends}), run -> {resolved}))[0])"""
 
 
 def quote_bare_numbers(text: str) -> str:

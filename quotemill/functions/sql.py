@@ -61,6 +61,15 @@ def clipped(value: str, limit: float) -> str:
     return f"(signum({value}) * least(abs({value}), {bound}))"
 
 
+def binned(value: str, limit: float, bins: int = 10_000) -> str:
+    """``value`` clipped to ``limit`` and rounded to one of ``bins`` steps on either side of zero.
+
+    Its exact ``percentile`` needs bounded memory like a sketch, but doesn't depend on row order.
+    """
+    step = double_literal(limit / bins)
+    return f"(rint({clipped(value, limit)} / {step}) * {step})"
+
+
 def seconds_between(start: str, end: str) -> str:
     """Exact seconds from one zone-free timestamp to another, untouched by daylight saving."""
     return f"CAST({end} - {start} AS DECIMAL(18, 6))"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from quotemill.functions.prices import BY_DATE
-from quotemill.functions.sql import aliased, double_literal, named
+from quotemill.functions.sql import aliased, binned, double_literal, named
 from quotemill.operators.series import daily_closes
 from quotemill.operators.skew import salted_join
 from quotemill.sources.inputs import BAR_COLUMNS, BAR_KEY
@@ -20,6 +20,9 @@ _MEASURES = {
     "day_range": "ln(high) - ln(low)",
     "volume_level": "log1p(volume)",
 }
+# How far from zero a measure's norms can lie, which sets how finely they are resolved.
+_REACH = dict.fromkeys(_MEASURES, 1) | {"volume_level": 50}
+
 _IMPOSSIBLE = (
     "least(open, high, low, close) <= 0 OR volume < 0 "
     "OR greatest(open, close, low) > high OR least(open, close, high) < low"
@@ -52,14 +55,17 @@ def fit_norms(measured: DataFrame) -> DataFrame:
     Both come from percentiles, which the faults being looked for hardly move. The scatter is pulled
     towards the market's, so a short or frozen series doesn't make every small move an anomaly.
     """
-    deciles = {name: f"percentile_approx({name}, array(0.1, 0.5, 0.9), 200)" for name in _MEASURES}
+    deciles = {
+        name: f"percentile({binned(name, reach)}, array(0.1, 0.5, 0.9))"
+        for name, reach in _REACH.items()
+    }
     own = materialize(
         measured.where(f"stock IS NOT NULL AND {_PLAUSIBLE}")
         .groupBy("stock")
         .agg(*named(bars="count(*)", **deciles))
     )
     scatters = {name: f"({name}[2] - {name}[0]) / {_DECILE_SPAN}" for name in _MEASURES}
-    market = own.selectExpr(*(f"percentile_approx({value}, 0.5)" for value in scatters.values()))
+    market = own.selectExpr(*(f"median({binned(scatters[name], _REACH[name])})" for name in _REACH))
     norms = {}
     for (name, scatter), typical in zip(scatters.items(), market.first(), strict=True):
         pooled = f"bars * {scatter} + {_MARKET_WEIGHT} * {double_literal(typical or 0)}"

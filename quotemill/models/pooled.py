@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from quotemill.functions.prices import BY_DATE
-from quotemill.functions.sql import clipped, double_literal, named, timestamp_literal
+from quotemill.functions.sql import binned, clipped, double_literal, named, timestamp_literal
 from quotemill.models.drift import HORIZON, LEVEL
 
 _RECENT_RETURNS = 40
@@ -49,7 +49,7 @@ def fit(origins: DataFrame, horizon: int = HORIZON, level: float = LEVEL) -> Dat
     """The model: one row per step ahead."""
     market_move = double_literal(origins.selectExpr("avg(abs(move))").first()[0] or _UNTRAINED_MOVE)
     momentum = f"try_divide(sum(impulse * {clipped('outcome', 15)}), sum(impulse * impulse))"
-    half_width = f"percentile_approx(abs(outcome), {level}, 1000)"
+    half_width = f"percentile({binned('abs(outcome)', limit=100)}, {level})"
     learnt = (
         origins.selectExpr("*", f"{market_move} AS market_move")
         .selectExpr("close", "later", f"{_TYPICAL_MOVE} AS typical_move", f"{_IMPULSE} AS impulse")

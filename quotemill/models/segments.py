@@ -1,5 +1,6 @@
 """Segments of stocks that behave alike, by k-means on their standardised traits."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -29,7 +30,7 @@ def stock_traits(closes: DataFrame, min_returns: int = 30) -> DataFrame:
 
 
 def assign_segments(traits: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
-    """Add each stock's ``segment``, from 0.
+    """Add each stock's ``segment``, numbered from 0 for the calmest.
 
     Equal points are clustered as one weighted point, so that copies can't leave a segment empty.
     """
@@ -53,4 +54,7 @@ def assign_segments(traits: DataFrame, segments: int = 5, seed: int = 0) -> Data
     k = weighted.limit(segments).count()
     k_means = KMeans(k=k, initSteps=k, seed=seed, weightCol="count", maxIter=100, tol=0.01)
     fitted = k_means.fit(weighted)
-    return fitted.transform(points).selectExpr(*traits.columns, "prediction AS segment")
+    volatilities = np.array(fitted.clusterCenters())[:, list(TRAITS).index("volatility")]
+    numbers = ", ".join(map(str, volatilities.argsort().argsort()))
+    assigned = fitted.transform(points)
+    return assigned.selectExpr(*traits.columns, f"array({numbers})[prediction] AS segment")

@@ -30,15 +30,20 @@ def touched_stocks(deliveries: DataFrame) -> DataFrame:
     return deliveries.where(HAS_BAR_KEY).select("stock").distinct()
 
 
+def undelivered(bars: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The bars that no delivery replaces, including those without stock or date."""
+    delivered = deliveries.where(HAS_BAR_KEY).select(*BAR_KEY).distinct()
+    return salted_join(bars, delivered, BAR_KEY, "left_anti")
+
+
 def upsert(bars: DataFrame, deliveries: DataFrame) -> DataFrame:
     """``bars`` with the current delivered bars merged in, and each row's ``outcome``.
 
     A delivered bar takes the place of all rows of its stock and date (``REPLACED``) or is new
     (``INSERTED``). All other rows are ``KEPT``.
     """
-    delivered = deliveries.where(HAS_BAR_KEY).select(*BAR_KEY).distinct()
     stored = bars.select(*BAR_KEY).distinct().selectExpr("*", "true AS stored")
-    kept = salted_join(bars, delivered, BAR_KEY, "left_anti")
+    kept = undelivered(bars, deliveries)
     winners = current_bars(deliveries).join(stored, list(BAR_KEY), "left")
     return kept.selectExpr(*bars.columns, "'KEPT' AS outcome").unionByName(
         winners.selectExpr(*bars.columns, "if(stored, 'REPLACED', 'INSERTED') AS outcome")

@@ -21,6 +21,8 @@ ENTRY_FIELDS = {
 ENTRY_SCHEMA = "STRUCT<" + ", ".join(f"`{name}`: STRING" for name in ENTRY_FIELDS.values()) + ">"
 DOCUMENT_SCHEMA = f"STRUCT<`{SERIES_MEMBER}`: MAP<STRING, {ENTRY_SCHEMA}>>"
 
+_EXACT_BODY = json_text.quote_bare_numbers("body")
+
 # The only spellings accepted for each type; a cast alone would also take "1e3", "NaN" or " 5".
 _SPELLINGS = {
     "DOUBLE": r"-?\d++(?:\.\d++)?",
@@ -32,19 +34,14 @@ _SPELLINGS = {
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Add each document's ``entries`` in document order, or the reason why it is ``unreadable``.
 
-    A body is parsed once against ``DOCUMENT_SCHEMA``. The few that don't fit are taken apart level
-    by level, to tell broken JSON from a missing series and to save sound entries among odd ones.
+    A body is parsed once against ``DOCUMENT_SCHEMA``. Only the few that don't fit are read again.
     """
-    own = documents.columns
-    text = json_text.quote_bare_numbers("body")
-    fits = json_text.is_intact("declared")
-    untyped = json_text.parse_enveloped(json_text.mark_strings(text), "STRING")
-    entry = json_text.parse_object(json_text.unmark_members("entry"), ENTRY_SCHEMA)
-    salvaged = f"transform_values({json_text.parse_object('series_text')}, (day, entry) -> {entry})"
-    unreadable = rf"""
+    declared = json_text.parse_enveloped(_EXACT_BODY, DOCUMENT_SCHEMA)
+    series = f"coalesce({json_text.content('declared')}.`{SERIES_MEMBER}`, salvaged)"
+    unreadable = r"""
         CASE
             WHEN series IS NOT NULL THEN NULL
-            WHEN well_formed THEN 'NO_SERIES'
+            WHEN fits OR well_formed THEN 'NO_SERIES'
             WHEN body RLIKE r'[^ \t\r\n]' THEN 'MALFORMED'
             ELSE 'EMPTY_BODY'
         END"""
@@ -52,17 +49,12 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     result = f"struct({unreadable} AS unreadable, {entries} AS entries)"
     return (
         use_all_cores(documents, "document_id")
-        .selectExpr("*", f"{json_text.parse_enveloped(text, DOCUMENT_SCHEMA)} AS declared")
-        .selectExpr("*", f"if({fits}, NULL, {untyped}) AS untyped")
-        .selectExpr("*", f"{json_text.parse_object(json_text.content('untyped'))} AS members")
-        .selectExpr("*", f"{json_text.last_value('members', repr(SERIES_MEMBER))} AS series_text")
-        .selectExpr(
-            *own,
-            f"{fits} OR {json_text.is_intact('untyped')} AS well_formed",
-            f"coalesce({json_text.content('declared')}.`{SERIES_MEMBER}`, {salvaged}) AS series",
-        )
+        .selectExpr("*", f"{declared} AS declared")
+        .selectExpr("*", f"{json_text.is_intact('declared')} AS fits")
+        .transform(_salvage_misfits)
+        .selectExpr("*", f"{series} AS series")
         # Behind a generator, later filters can't be pushed down and repeat the parsing.
-        .selectExpr(*own, f"inline_outer(array({result}))")
+        .selectExpr(*documents.columns, f"inline_outer(array({result}))")
     )
 
 
@@ -141,7 +133,7 @@ def latest_reports(entries: DataFrame) -> DataFrame:
 def member_census(documents: DataFrame) -> DataFrame:
     """Per run, how often each member name and value type occurs in documents and their entries."""
     members = json_text.parse_enveloped(json_text.mark_strings("body"), "MAP<STRING, STRING>")
-    series = json_text.parse_object(json_text.last_value("top", repr(SERIES_MEMBER)))
+    series = json_text.parse_object(json_text.last_value("top", SERIES_MEMBER))
     entries = (
         f"transform({json_text.distinct_members('series')}, "
         f"entry -> {json_text.parse_object('entry.value')})"
@@ -174,5 +166,26 @@ def member_census(documents: DataFrame) -> DataFrame:
     )
 
 
+def _salvage_misfits(documents: DataFrame) -> DataFrame:
+    """Take the bodies that don't fit the schema apart level by level, as text.
+
+    That tells whether each is ``well_formed`` JSON, and gives a ``salvaged`` series in which an
+    entry of the wrong type is null and the sound ones are intact.
+    """
+    untyped = json_text.parse_enveloped(json_text.mark_strings(_EXACT_BODY), "STRING")
+    entry = json_text.parse_object(json_text.unmark_members("entry"), ENTRY_SCHEMA)
+    salvaged = f"transform_values({json_text.parse_object('series_text')}, (day, entry) -> {entry})"
+    return (
+        documents.selectExpr("*", f"if(fits, NULL, {untyped}) AS untyped")
+        .selectExpr("*", f"{json_text.parse_object(json_text.content('untyped'))} AS members")
+        .selectExpr("*", f"{json_text.last_value('members', SERIES_MEMBER)} AS series_text")
+        .selectExpr(
+            *documents.columns,
+            f"{json_text.is_intact('untyped')} AS well_formed",
+            f"{salvaged} AS salvaged",
+        )
+    )
+
+
 def _typed(text: str, sql_type: str) -> str:
     return rf"if({text} RLIKE r'\A{_SPELLINGS[sql_type]}\z', try_cast({text} AS {sql_type}), NULL)"

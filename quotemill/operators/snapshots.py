@@ -7,6 +7,7 @@ open. Closed versions never change, so the merges need to be given the open ones
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotemill.functions.keys import BAR_ID, same_bar_id
 from quotemill.functions.prices import AVERAGES, LONG_LOOKBACK, moving_averages, previous_close
@@ -110,21 +111,17 @@ def merge_changed_closes(
         .distinct()
         .selectExpr("id", "true AS left_alone")
     )
-    verdicts = source.join(left_alone, "id", "full")
     # Inside a struct, a null close equals a null close, and differs from an id that has gone.
-    states = verdicts.selectExpr("id", "left_alone", "struct(close) AS state")
+    states = source.selectExpr("id", "struct(close) AS state").join(left_alone, "id", "full")
     ends = """
         valid_to IS NULL AND id IS NOT NULL AND left_alone IS NULL
         AND NOT struct(close) <=> state"""
     stored = salted_join(history, states, ["id"], "left").selectExpr(
         *_FIXED_COLUMNS, f"if({ends}, {now}, valid_to) AS valid_to"
     )
-    known = open_versions.selectExpr("struct(id, close) AS version").distinct()
-    added = (
-        verdicts.where("left_alone IS NULL")
-        .selectExpr("*", "struct(id, close) AS version")
-        .join(known, "version", "left_anti")
-    )
+    known = open_versions.selectExpr("id AS known_id", "close AS known_close").distinct()
+    unchanged = F.expr("id = known_id AND close <=> known_close")
+    added = source.join(known, unchanged, "left_anti").join(left_alone, "id", "left_anti")
     return stored.unionByName(as_open_versions(added.select(*SOURCE_COLUMNS)))
 
 

@@ -10,7 +10,7 @@ from quotemill.operators.analysis import (
     stage_bars,
     stage_closes,
 )
-from quotemill.operators.deliveries import touched_stocks, upsert
+from quotemill.operators.deliveries import current_bars, touched_stocks, undelivered
 from quotemill.plans import tables
 from quotemill.plans.inputs import read_bars
 from quotemill.sources.inputs import CLOSE_COLUMNS, read_input
@@ -38,8 +38,8 @@ def publish_analysis(
 def update_analysis(warehouse: Warehouse, bars: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Recompute the stored analysis for the stocks that have deliveries; carry the others over."""
     touched = materialize(touched_stocks(deliveries))
-    merged = upsert(bars.select(*CLOSE_COLUMNS), deliveries)
-    recomputed = analyse_unstaged(merged.join(touched, "stock", "left_semi"))
+    kept = undelivered(bars.select(*CLOSE_COLUMNS), deliveries).join(touched, "stock", "left_semi")
+    recomputed = analyse_unstaged(kept.unionByName(current_bars(deliveries).select(*CLOSE_COLUMNS)))
     carried = warehouse.read(tables.ANALYSIS).join(touched, "stock", "left_anti")
     return warehouse.replace(
         tables.ANALYSIS,

@@ -16,6 +16,7 @@ from tests.support import (
     daily_frame,
     day,
     frame,
+    rows_of,
     series,
     settings,
     to_pandas,
@@ -149,6 +150,13 @@ def test_no_model_looks_ahead(spark):
         assert_rows(one, other)
 
 
+@pytest.mark.parametrize("job", [learning.forecast_pooled_model, learning.bar_anomaly_scores])
+def test_learnt_percentiles_do_not_depend_on_partitioning(spark, medium_data, job):
+    usual = rows_of(job(spark, medium_data))
+    with settings(spark, {"spark.sql.shuffle.partitions": 5, "spark.sql.adaptive.enabled": False}):
+        assert_rows(job(spark, medium_data), usual)
+
+
 def test_segments_are_tight_and_settled(spark, large_data, daily):
     rows = to_pandas(learning.cluster_stocks(spark, large_data))
     moves = daily[daily.daily_return.abs() <= 30].groupby("stock").daily_return
@@ -159,6 +167,7 @@ def test_segments_are_tight_and_settled(spark, large_data, daily):
     centres = points.groupby(rows.segment).mean()
     distances = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     assert list(centres.index) == [0, 1, 2, 3, 4]
+    assert centres.volatility.is_monotonic_increasing
     assert (distances.argmin(axis=1) == rows.segment).mean() >= 0.95
     assert distances[rows.index, rows.segment].sum() <= 0.6 * (points.to_numpy() ** 2).sum()
 

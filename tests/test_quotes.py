@@ -4,7 +4,7 @@ import json
 import random
 import re
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from hypothesis import HealthCheck, example, given, settings
@@ -151,6 +151,14 @@ def test_faults_name_what_is_wrong(spark):
     )
 
 
+def test_a_very_long_document_with_a_repeated_key_is_read_whole(spark):
+    days = [date(1800, 1, 1) + timedelta(number) for number in range(80_000)]
+    members = [f'"{day}": {BAR}' for day in days] + [f'"{days[5]}": null']
+    entries = quotes.read_entries(documents(spark, [with_series(", ".join(members))]))
+    summary = entries.selectExpr("count(*)", "max(entry_no) FILTER (WHERE fault IS NOT NULL)")
+    assert_rows(summary, [(80_000, 6)])
+
+
 def taken_per_document(spark, sizes_by_run: list[list[int | None]], share: int) -> list[list[int]]:
     """How many entries the budget takes of documents of these sizes; None is an unreadable one."""
     entries = [
