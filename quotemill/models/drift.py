@@ -60,19 +60,13 @@ def fit(
             ELSE 'OK'
         END"""
     parameters = _parameters()
-    held_out = ", ".join(f"max(close) FILTER (WHERE ahead = {step})" for step in _steps(holdout))
-    trial = {
-        "n": "count(close) FILTER (WHERE ahead <= 0)",
-        "actuals": f"array({held_out})",
-        **_parameters("FILTER (WHERE ahead <= 0)"),
-    }
     model = (
         _observations(training)
         .selectExpr("*", f"{_CHANGE} AS change", f"{holdout} - ({_BARS_AFTER}) AS ahead")
         .groupBy("stock")
         .agg(
             *named(n="sum(copies)", last_date="max(date)", status=status, **parameters),
-            *named(trial=f"struct({', '.join(aliased(trial))})"),
+            *named(trial=_trial(holdout)),
         )
         .selectExpr(
             "stock",
@@ -80,7 +74,7 @@ def fit(
             "last_date",
             *(f"if(status = 'OK', {name}, NULL) AS {name}" for name in parameters),
             "status",
-            f"if(status = 'OK' AND trial.n >= {MIN_TRAINING_ROWS}, trial, NULL) AS trial",
+            "trial",
         )
     )
     if on_error == "abort":
@@ -247,6 +241,19 @@ def _parameters(only: str = "") -> dict[str, str]:
     }
 
 
+def _trial(holdout: int) -> str:
+    """An aggregate: the fit to the rows that are not ``ahead``, and the ``actuals`` that are.
+
+    A series that can't be fitted without them has no actuals.
+    """
+    known = "FILTER (WHERE ahead <= 0)"
+    n = f"count(close) {known}"
+    held_out = ", ".join(f"max(close) FILTER (WHERE ahead = {step})" for step in _steps(holdout))
+    actuals = f"if(max(copies) = 1 AND {n} >= {MIN_TRAINING_ROWS}, array({held_out}), NULL)"
+    fields = aliased({"n": n, "actuals": actuals, **_parameters(known)})
+    return f"struct({', '.join(fields)})"
+
+
 def _outlook(level: float) -> dict[str, str]:
     """Forecast and bounds at ``step``. The bounds allow for the error in the drift itself."""
     if not 0 < level < 1:

@@ -40,15 +40,18 @@ class Search:
 
     @classmethod
     def sized_for(cls, stocks: int, cores: int, threshold: float, miss_chance: float) -> "Search":
-        """The search that copies each stock least often while meeting ``miss_chance``."""
-        side = min(max(math.ceil(stocks / cores), _MIN_TILE_SIDE), _MAX_TILE_SIDE)
-        slices = math.ceil(stocks / side)
-        if miss_chance <= 0 or slices <= 1 or not 0 < threshold < 1:
-            return cls(side)
-        planes = math.ceil(math.log2(slices)) + 1
-        same_bucket = (1 - math.acos(threshold) / math.pi) ** planes
-        tables = math.ceil(math.log(miss_chance) / math.log1p(-same_bucket))
-        return cls(side, planes, tables) if tables < slices else cls(side)
+        """The search that copies each stock least often while meeting ``miss_chance``.
+
+        Spare cores only make the tiles of a small universe smaller; they never bring on hashing.
+        """
+        slices = math.ceil(stocks / _MAX_TILE_SIDE)
+        if slices > 1 and miss_chance > 0 and 0 < threshold < 1:
+            planes = math.ceil(math.log2(slices)) + 1
+            same_bucket = (1 - math.acos(threshold) / math.pi) ** planes
+            tables = math.ceil(math.log(miss_chance) / math.log1p(-same_bucket))
+            if tables < slices:
+                return cls(_MAX_TILE_SIDE, planes, tables)
+        return cls(min(max(math.ceil(stocks / cores), _MIN_TILE_SIDE), _MAX_TILE_SIDE))
 
 
 def return_profiles(

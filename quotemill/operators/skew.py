@@ -28,7 +28,7 @@ class Crowding:
 
 
 def max_group_rows(spark: SparkSession) -> int:
-    """How many rows of one key a task may be given without a second thought."""
+    """The number of rows up to which a group is never split."""
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 

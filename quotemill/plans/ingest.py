@@ -11,10 +11,10 @@ from quotemill.operators import quotes
 from quotemill.operators.budget import ENTRIES_PER_DOCUMENT, within_shared_budget
 from quotemill.operators.calendar import feed_delays
 from quotemill.plans import defaults, tables
-from quotemill.plans.inputs import read_newest_documents
+from quotemill.plans.inputs import newest_run_id, read_newest_documents
 from quotemill.sources.inputs import BAR_COLUMNS, read_input
 from quotemill.sources.landing import land_documents, read_landed
-from quotemill.sources.scratch import materialize, new_folder
+from quotemill.sources.scratch import materialize
 from quotemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -53,19 +53,19 @@ def load_runs_strictly(
 ) -> DataFrame:
     """Load run after run, each only if it has no fault at all, and store a log of the outcomes.
 
-    All runs are parsed and checked together. Only publishing has to go in order.
+    All runs are parsed and checked together; only publishing has to go in order. Beside each run,
+    the log shows the last of these runs to be committed and its rows as read back.
     """
     batches = within_shared_budget(materialize(quotes.read_entries(documents)), share)
-    published = _published_load(warehouse)
-    outcomes = []
+    published, outcomes = {}, []
     for verdict in _judge_batches(batches).orderBy("run_id").toLocalIterator():
         run_id, error = verdict.run_id, _describe_faults(verdict)
         if error:
             log.error("Run %s was rolled back: %s", run_id, error)
         else:
             bars = batches.where(f"run_id = {run_id} AND entry_no IS NOT NULL")
-            warehouse.replace(tables.RAW, bars.select(*BAR_COLUMNS), notes={"run_id": run_id})
-            published = _published_load(warehouse)
+            stored = warehouse.replace(tables.RAW, bars.select(*BAR_COLUMNS))
+            published = {"published_run_id": run_id, "published_rows": stored.count()}
         status = "ROLLED_BACK" if error else "COMMITTED"
         outcomes.append({**verdict.asDict(), **published, "status": status, "error": error})
     entries = warehouse.spark.createDataFrame(pa.Table.from_pylist(outcomes, _LOAD_LOG_SCHEMA))
@@ -111,8 +111,10 @@ def scan_quote_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Land the newest run as one file per document, and read back each file's size and digest."""
-    root = output_dir or new_folder(spark, "landing")
-    land_documents(read_newest_documents(spark, data_dir), root)
+    documents = read_input(spark, data_dir, "quote_documents")
+    run_id = newest_run_id(documents)
+    root = f"{Warehouse(spark, output_dir).root}/landing/run-{run_id}"
+    land_documents(documents.where(documents["run_id"] == run_id), root)
     return read_landed(spark, root).selectExpr(
         "document_id",
         "stock",
@@ -177,13 +179,3 @@ def _describe_faults(verdict: Row) -> str | None:
         f"{verdict.unreadable_documents} unreadable documents and {verdict.invalid_entries} "
         f"invalid entries, starting with document {verdict.first_faulty_document}"
     )
-
-
-def _published_load(warehouse: Warehouse) -> dict:
-    """Which run the raw table now holds, and its rows as read back; nothing without a table."""
-    if not warehouse.exists(tables.RAW):
-        return {}
-    return {
-        "published_run_id": warehouse.state(tables.RAW).notes.get("run_id"),
-        "published_rows": warehouse.read(tables.RAW).count(),
-    }

@@ -26,7 +26,11 @@ def read_profiles(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
     return return_profiles(read_closes(spark, data_dir), trading_days, today)
 
 
+def newest_run_id(documents: DataFrame) -> int | None:
+    return documents.selectExpr("max(run_id)").first()[0]
+
+
 def read_newest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of the newest run. Its id is looked up first, so the scan can skip the rest."""
     documents = read_input(spark, data_dir, "quote_documents")
-    return documents.where(F.col("run_id") == documents.selectExpr("max(run_id)").first()[0])
+    return documents.where(F.col("run_id") == newest_run_id(documents))

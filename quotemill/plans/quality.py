@@ -28,7 +28,10 @@ def publish_report(
     """Run every check, store the report and log what failed. Only ``blocking`` checks raise."""
     report = quality.report(bars, stage_closes(bars), today)
     report = warehouse.replace(tables.QUALITY_REPORT, report)
-    failed = dict(report.where("NOT passed").select("check_name", "failures").collect())
+    failures = dict(report.select("check_name", "failures").collect())
+    if unknown := sorted(set(blocking) - failures.keys()):
+        raise ValueError(f"There are no checks named {unknown}.")
+    failed = {name: count for name, count in failures.items() if count}
     if failed:
         log.warning("Failures by check: %s", failed)
     if blocked := sorted(failed.keys() & set(blocking)):

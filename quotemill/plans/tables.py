@@ -1,6 +1,9 @@
-"""Names of the tables and views that the batch jobs publish."""
+"""Names of the tables and views that the batch jobs publish.
 
-RAW = "raw_market_data"
+The raw table and the history bear the names of the inputs that they take the place of.
+"""
+
+RAW = "market_data"
 REJECTED_QUOTES = "rejected_quotes"
 REJECTED_DELIVERIES = "rejected_deliveries"
 QUARANTINED_DOCUMENTS = "quarantined_documents"
@@ -16,8 +19,8 @@ QUALITY_REPORT = "quality_report"
 CLEAN_BARS = "clean_bars"
 QUARANTINED_BARS = "quarantined_bars"
 
-HISTORY = "price_history"
-HISTORY_ARCHIVE = "price_history_archive"
+HISTORY = "market_data_snapshot"
+HISTORY_ARCHIVE = "market_data_snapshot_archive"
 SNAPSHOT_SOURCE = "snapshot_source"
 UNTRACKED_BARS = "untracked_bars"
 DISCARDED_VERSIONS = "discarded_versions"

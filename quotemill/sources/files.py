@@ -11,7 +11,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        location = self._path_class(path)
+        location = self._path_class(str(path))
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._location = self._files.makeQualified(location)
         self.path: str = self._location.toString()
@@ -37,15 +37,22 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing one is never replaced."""
-        draft = self._child(f"{name}.{uuid4().hex}.draft")
-        stream = self._files.create(draft)
+        draft = f"{name}.{uuid4().hex}.draft"
+        stream = self._files.create(self._child(draft))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._files.rename(draft, self._child(name)):
+        self.put_in_place(draft, name)
+
+    def put_in_place(self, draft: str, name: str) -> None:
+        """Give a finished file or folder its name, which must still be free."""
+        if self.exists(name) or not self._files.rename(self._child(draft), self._child(name)):
             raise FileExistsError(f"Another writer created {self.path}/{name} first.")
 
+    def create_folder(self, name: str) -> None:
+        self._files.mkdirs(self._child(name))
+
     def _child(self, name: str):
         return self._path_class(self._location, name)
 

@@ -1,6 +1,9 @@
 """The input tables and their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from quotemill.sources.warehouse import Warehouse
 
 BAR_KEY = ("stock", "date")
 BAR_VALUES = ("open", "high", "low", "close", "volume")
@@ -38,5 +41,12 @@ SCHEMAS = {
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table stored at ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
+    """An input table with its declared schema.
+
+    If a job has published the table in ``data_dir``, that is read, so one job's output can be the
+    next one's input. Otherwise it is the file or folder ``<data_dir>/<name>.parquet``.
+    """
+    published = Warehouse(spark, data_dir)
+    if published.exists(name):
+        return published.read(name).to(StructType.fromDDL(SCHEMAS[name]))
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

@@ -137,13 +137,16 @@ class Warehouse:
         ``route`` is an SQL expression that names each row's table, and ``tables`` lists the columns
         of each. The tables are replaced or, given a ``label``, appended to as by ``append``.
         """
+        states = {name: self.state(name) for name in tables}
         written = self._write("-".join(tables), rows, route)
-        for name, columns in tables.items():
-            before = self.state(name)
-            parts = {key: folder for key, folder in before.parts.items() if label and key != label}
+        if strays := sorted(written.keys() - tables.keys()):
+            raise ValueError(f"Rows were routed to {strays}, which are not among the tables.")
+        for name, before in states.items():
+            parts = dict(before.parts) if label else {}
+            parts.pop(label, None)
             if name in written:
                 parts[label or _ONLY_PART] = written[name]
-            schema = StructType([rows.schema[column] for column in columns])
+            schema = StructType([rows.schema[column] for column in tables[name]])
             self._publish(name, before, schema, parts)
 
     def unused_folders(self) -> list[str]:

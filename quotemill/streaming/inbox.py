@@ -2,9 +2,9 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, nullcontext
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotemill.sources.files import Folder
 from quotemill.sources.inputs import SCHEMAS, read_input
@@ -52,15 +52,23 @@ def replay(
 ) -> None:
     """Feed all rows of an input table to a stream in waves, stopping and resuming it for each.
 
-    Rows are dealt out by a hash of their id, so they arrive with no regard to time.
+    Rows are dealt out by a hash, so they arrive with no regard to time. Replaying into the same
+    warehouse again only delivers the waves that the first replay didn't get to.
     """
     rows = read_input(warehouse.spark, data_dir, table)
-    inbox = Folder(warehouse.spark, f"{warehouse.root}/inbox/{table}")
-    wave_of_row = F.pmod(F.xxhash64(rows.columns[0]), F.lit(waves))
+    root = Folder(warehouse.spark, warehouse.root)
+    outbox, inbox = f"outbox/{uuid4().hex}", f"inbox/{table}"
+    dealt = rows.selectExpr("*", f"pmod(xxhash64(*), {waves}) AS wave")
+    dealt.write.partitionBy("wave").parquet(f"{root.path}/{outbox}")
+    root.create_folder(inbox)
     for wave in range(waves):
-        if not inbox.exists(f"wave-{wave}/_SUCCESS"):
-            rows.where(wave_of_row == wave).write.parquet(f"{inbox.path}/wave-{wave}", "append")
-        follow(warehouse, inbox.path)
+        waiting, arrived = f"{outbox}/wave={wave}", f"{inbox}/wave-{wave}"
+        if not root.exists(waiting):
+            # An empty wave arrives as well, so that even an empty table gets its outputs.
+            rows.limit(0).write.parquet(f"{root.path}/{waiting}")
+        if not root.exists(arrived):
+            root.put_in_place(waiting, arrived)
+        follow(warehouse, f"{root.path}/{inbox}")
 
 
 @contextmanager

@@ -11,7 +11,8 @@ from tests.support import settings
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[*]",
+        # A failed task gets a second attempt, as on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

@@ -67,6 +67,8 @@ def test_only_checks_declared_blocking_stop_the_job(spark, warehouse):
     publish_report(warehouse, bars, date(2025, 1, 1), blocking=["unique_stock_date"])
     with pytest.raises(ChecksFailed, match="close_positive"):
         publish_report(warehouse, bars, date(2025, 1, 1), blocking=["close_positive"])
+    with pytest.raises(ValueError, match="misspelt"):
+        publish_report(warehouse, bars, date(2025, 1, 1), blocking=["misspelt"])
     assert warehouse.read(tables.QUALITY_REPORT).count() == 14
 
 

@@ -7,9 +7,10 @@ import pytest
 
 from quotemill.operators.quotes import ENTRY_FIELDS, SERIES_MEMBER
 from quotemill.plans import ingest, tables
+from quotemill.plans.quality import check_return_range
 from quotemill.sources.feeds import download, fetch_documents
 from quotemill.sources.landing import land_documents, read_landed
-from tests.support import assert_rows, frame, rows_of, write_inputs
+from tests.support import assert_rows, day, frame, rows_of, series, write_inputs
 
 
 def document(number: int, run_id: int, *closes, **overrides) -> dict:
@@ -53,6 +54,15 @@ def test_a_strict_load_keeps_the_last_sound_run(spark, warehouse):
     assert_rows(warehouse.read(tables.RAW).select("close"), [(5,), (6,)])
 
 
+def test_later_jobs_read_the_published_table_in_place_of_the_file(spark, tmp_path):
+    data = write_inputs(
+        tmp_path, market_data=series("old", [1]), quote_documents=[document(1, 1, 100, 200)]
+    )
+    assert_rows(check_return_range(spark, data), [])
+    ingest.ingest_quotes(spark, data, output_dir=data)
+    assert_rows(check_return_range(spark, data), [("A", day(2), 100)])
+
+
 def test_unsound_documents_are_quarantined_with_their_body(spark, warehouse, tmp_path):
     documents = [document(1, 1, 5), document(2, 1), document(3, 1, "x"), document(4, 1, body="{")]
     data = write_inputs(tmp_path, quote_documents=documents)

@@ -79,6 +79,14 @@ def test_a_batch_that_was_applied_but_not_recorded_does_no_harm(
     assert_rows(warehouse.read(table), run_sql(write_inputs(tmp_path, **INPUTS), statement)[1])
 
 
+def test_a_replay_comes_in_several_batches_and_only_once(spark, small_data, warehouse):
+    first = bars.stream_ingest_quotes(spark, small_data, warehouse.root)
+    state = warehouse.state(bars.QUOTED_BARS)
+    assert len(state.parts) == inbox.WAVES
+    assert_rows(bars.stream_ingest_quotes(spark, small_data, warehouse.root), first)
+    assert warehouse.state(bars.QUOTED_BARS) == state
+
+
 def test_an_alert_is_withdrawn_once_when_a_missing_bar_explains_it(spark, warehouse, arrive):
     bars.follow_alerts(warehouse, arrive([delivery(1, on=1, close=100), delivery(2, 3, 150)]))
     assert_rows(warehouse.read(bars.ALERTS), [("A", day(3), 150, 100, 50)])

@@ -70,6 +70,8 @@ def test_one_pass_fills_several_tables_and_empties_those_without_rows(spark, war
     assert_rows(warehouse.read("small"), [(0,), (1,)])
     assert_rows(warehouse.read("large"), [(-2, 2)])
     assert_rows(warehouse.read("huge"), [])
+    with pytest.raises(ValueError, match="elsewhere"):
+        warehouse.distribute(rows, "'elsewhere'", layout)
 
 
 def test_reading_an_unknown_table_says_so(warehouse):
