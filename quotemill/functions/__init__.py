@@ -1 +1,4 @@
-"""Scalar and window expressions, as Spark SQL text for ``selectExpr``, ``where`` and ``expr``."""
+"""Scalar and window expressions, as Spark SQL text for ``selectExpr``, ``where`` and ``expr``.
+
+Text gives the same plans as ``Column`` objects, but reaches the JVM in one call per expression.
+"""

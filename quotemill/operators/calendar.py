@@ -68,16 +68,26 @@ def fill_forward(bars: DataFrame, trading_days: DataFrame, today: date) -> DataF
 
 
 def span_averages(closes: DataFrame, spans: tuple[int, ...] = (7, 30)) -> DataFrame:
-    """For each span of days, the mean and the number of the closes less than that span old."""
-    seconds = seconds_between("TIMESTAMP_NTZ '1970-01-01 00:00:00'", "date")
+    """For each span of days, the mean and the number of the closes less than that span old.
+
+    Spark sums a sliding frame anew for every row, which is quadratic where bars are dense. So a
+    span is the difference of two running totals. Whole units add up exactly, and totalling them
+    apart from the fractions keeps rounding out of that difference.
+    """
+    since_start = "PARTITION BY stock ORDER BY instant RANGE BETWEEN UNBOUNDED PRECEDING"
     measures = {}
     for days in spans:
-        reach = days * _MICROSECONDS_PER_DAY - 1
-        window = f"PARTITION BY stock ORDER BY instant RANGE {reach} PRECEDING"
-        measures[f"avg_{days}_days"] = f"avg(close) OVER ({window})"
-        measures[f"bars_{days}_days"] = f"count(*) OVER ({window})"
-    timed = closes.selectExpr("*", f"CAST({seconds} * 1000000 AS BIGINT) AS instant")
-    return timed.selectExpr(*closes.columns, *aliased(measures))
+        whole, fraction, bars = (
+            f"({total} OVER ({since_start} AND CURRENT ROW) - coalesce("
+            f"{total} OVER ({since_start} AND {days * _MICROSECONDS_PER_DAY} PRECEDING), 0))"
+            for total in ("sum(whole)", "sum(close - whole)", "count(*)")
+        )
+        measures[f"avg_{days}_days"] = f"({whole} + {fraction}) / {bars}"
+        measures[f"bars_{days}_days"] = bars
+    seconds = seconds_between("TIMESTAMP_NTZ '1970-01-01 00:00:00'", "date")
+    return closes.selectExpr(
+        "*", f"CAST({seconds} * 1000000 AS BIGINT) AS instant", "rint(close) AS whole"
+    ).selectExpr(*closes.columns, *aliased(measures))
 
 
 def resample(bars: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from quotemill.plans.history import seed_history, take_snapshot
 from quotemill.plans.ingest import load_documents
 from quotemill.plans.inputs import read_bars, read_newest_documents
 from quotemill.plans.quality import publish_report
+from quotemill.sources.inputs import has_input
 from quotemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -120,9 +121,13 @@ def refresh_all(
     run_at: datetime = defaults.REFRESH_AT,
     blocking_checks: Sequence[str] = (),
 ) -> DataFrame:
-    """Refresh every table from the newest documents, and summarise each as read back."""
+    """Refresh every table from the newest documents, and summarise each as read back.
+
+    Documents are all it needs: without a history to go on from, the snapshot starts one.
+    """
     warehouse = Warehouse(spark, output_dir)
-    seed_history(warehouse, data_dir)
+    if has_input(spark, data_dir, tables.HISTORY):
+        seed_history(warehouse, data_dir)
     run_stages(warehouse, data_dir, run_at, blocking_checks=blocking_checks)
     raw, history = warehouse.read(tables.RAW), warehouse.read(tables.HISTORY)
     outputs = {

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quotemill.sources.files import Folder
 from quotemill.sources.warehouse import Warehouse
 
 BAR_KEY = ("stock", "date")
@@ -40,6 +41,12 @@ SCHEMAS = {
 }
 
 
+def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether ``read_input`` would find the table."""
+    is_published = Warehouse(spark, data_dir).exists(name)
+    return is_published or Folder(spark, data_dir).exists(f"{name}.parquet")
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema.
 

@@ -5,6 +5,7 @@ are applied. Derived rows are recomputed from those bars, so all these batches a
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -108,19 +109,13 @@ def follow_close_history(warehouse: Warehouse, inbox: str) -> None:
     Unchanged reports must be kept too: a late one between two of them makes the second a version.
     """
 
-    def merge(batch: DataFrame, number: int) -> None:
-        reports = batch.where(f"{HAS_BAR_KEY} AND close IS NOT NULL")
-        months = merge_rows(
-            warehouse,
-            CLOSE_REPORTS,
-            reports.select(*CLOSE_COLUMNS, *_PROVENANCE),
-            month_of("date"),
-            lambda rows: current_bars(rows, [*BAR_KEY, "fetched_at"]),
-        )
+    def merge(reports: DataFrame, number: int) -> None:
+        one_per_fetch = partial(current_bars, keys=[*BAR_KEY, "fetched_at"])
+        months = merge_rows(warehouse, CLOSE_REPORTS, reports, month_of("date"), one_per_fetch)
         versions = close_versions(warehouse.read(CLOSE_REPORTS, months))
         rewrite_parts(warehouse, CLOSE_HISTORY, versions, month_of("date"), months)
 
-    drain(warehouse, CLOSE_HISTORY, read_inbox(warehouse, inbox, "bar_deliveries"), merge)
+    drain(warehouse, CLOSE_HISTORY, _closes(warehouse, inbox).where("close IS NOT NULL"), merge)
 
 
 def stream_ingest_quotes(
@@ -186,11 +181,15 @@ def _follow_stocks(
     """Keep the stream's own table of current closes, and pass on those of each batch's stocks."""
     closes_table = f"{name}_closes"
 
-    def merge(batch: DataFrame, number: int) -> None:
-        closes = batch.where(HAS_BAR_KEY).select(*CLOSE_COLUMNS, *_PROVENANCE)
+    def merge(closes: DataFrame, number: int) -> None:
         merge_rows(warehouse, closes_table, closes, month_of("date"), current_bars)
-        stocks = touched_stocks(batch)
+        stocks = touched_stocks(closes)
         stored = warehouse.read(closes_table).select(*CLOSE_COLUMNS)
         refresh(stocks, stored.join(stocks, "stock", "left_semi"), number)
 
-    drain(warehouse, name, read_inbox(warehouse, inbox, "bar_deliveries"), merge)
+    drain(warehouse, name, _closes(warehouse, inbox), merge)
+
+
+def _closes(warehouse: Warehouse, inbox: str) -> DataFrame:
+    deliveries = read_inbox(warehouse, inbox, "bar_deliveries")
+    return deliveries.where(HAS_BAR_KEY).select(*CLOSE_COLUMNS, *_PROVENANCE)

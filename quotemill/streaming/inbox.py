@@ -35,7 +35,7 @@ def drain(
     """Give ``apply`` each batch that the stream called ``name`` hasn't completed, and its number.
 
     A batch that was under way at a stop comes again with the same number and rows, so ``apply``
-    must be safe to repeat.
+    must be safe to repeat. Filters and projections reach the scan only if they are on ``stream``.
     """
     writer = stream.writeStream.foreachBatch(apply).trigger(availableNow=True)
     with _state_defaults(warehouse.spark) if stateful else nullcontext():

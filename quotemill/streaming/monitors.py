@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators import activity, forecasts
-from quotemill.sources.inputs import read_input
+from quotemill.sources.inputs import CLOSE_COLUMNS, read_input
 from quotemill.sources.scratch import cut_lineage, materialize
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming.inbox import drain, read_inbox, replay
@@ -41,12 +41,12 @@ def follow_silences(warehouse: Warehouse, inbox: str, hours: int = activity.SILE
     Any delivery moves the clock for all feeds, so every batch measures all silences anew.
     """
 
-    def refresh(batch: DataFrame, number: int) -> None:
-        moments = activity.as_activity(batch)
+    def refresh(moments: DataFrame, number: int) -> None:
         merge_rows(warehouse, FEED_ACTIVITY, moments, month_of("day"), activity.active_days)
         warehouse.replace(SILENCES, activity.silences(warehouse.read(FEED_ACTIVITY), hours))
 
-    drain(warehouse, SILENCES, read_inbox(warehouse, inbox, "bar_deliveries"), refresh)
+    deliveries = read_inbox(warehouse, inbox, "bar_deliveries")
+    drain(warehouse, SILENCES, activity.as_activity(deliveries), refresh)
 
 
 def follow_breaches(warehouse: Warehouse, inbox: str, intervals: DataFrame) -> None:
@@ -59,7 +59,8 @@ def follow_breaches(warehouse: Warehouse, inbox: str, intervals: DataFrame) -> N
             found = found.join(warehouse.read(BREACHES, earlier), "delivery_id", "left_anti")
         warehouse.append(BREACHES, found, label)
 
-    drain(warehouse, BREACHES, read_inbox(warehouse, inbox, "bar_deliveries"), append)
+    deliveries = read_inbox(warehouse, inbox, "bar_deliveries")
+    drain(warehouse, BREACHES, deliveries.select("delivery_id", *CLOSE_COLUMNS), append)
 
 
 def stream_quality_windows(

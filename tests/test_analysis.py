@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from quotemill.operators import analysis, quality
+from quotemill.operators.calendar import span_averages
 from quotemill.operators.cleaning import judge_bars
 from quotemill.operators.deliveries import upsert
 from quotemill.plans import tables
@@ -54,6 +55,12 @@ def test_analysis_is_the_same_with_and_without_staging_in_any_row_order(spark):
     assert_rows(analysis.analyse_unstaged(reordered, 17), analysis.analyse(staged, 17))
 
 
+def test_calendar_spans_forget_a_huge_close_without_a_trace(spark):
+    averaged = span_averages(closes_of(spark, A=[1e14, *[0.0123] * 9]), spans=(7,))
+    assert column_of(averaged, "bars_7_days") == [1, 2, 3, 4, 5, 6, 7, 7, 7, 7]
+    assert column_of(averaged, "avg_7_days")[7:] == pytest.approx([0.0123] * 3, rel=1e-12)
+
+
 def test_checks_take_their_columns_rules_and_day_as_parameters(spark):
     bars = closes_of(spark, A=[5, None, 5])
     assert_rows(quality.null_values(bars, ["close"]), [("close", "A", day(2), None)])

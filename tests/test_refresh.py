@@ -1,3 +1,4 @@
+import shutil
 from datetime import timedelta
 
 import pytest
@@ -45,6 +46,13 @@ def test_a_resumed_run_leaves_the_tables_of_one_that_never_stopped(spark, small_
     assert versions(warehouse) == published_once
 
 
+def test_a_first_refresh_needs_only_documents(spark, small_data, tmp_path):
+    shutil.copy(f"{small_data}/quote_documents.parquet", tmp_path)
+    summary = refresh_all(spark, str(tmp_path), str(tmp_path))
+    sizes = dict(rows_of(summary, "output_name", "row_count"))
+    assert 0 < sizes["history"] == sizes["open_history"] <= sizes["raw"]
+
+
 def test_a_later_run_that_fails_keeps_its_time_and_all_tables(spark, small_data, warehouse):
     refresh_all(spark, small_data, warehouse.root)
     history = rows_of(warehouse.read(tables.HISTORY))
