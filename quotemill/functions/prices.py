@@ -9,6 +9,12 @@ AVERAGES = ("moving_avg_7d", "moving_avg_30d")
 SHORT_LOOKBACK = 7
 LONG_LOOKBACK = 30
 
+# The trend labels for a close above each average, and for any other close.
+POSITION_LABELS = {
+    "7d": ("ABOVE_7D_MA", "BELOW_7D_MA"),
+    "30d": ("ABOVE_30D_MA", "BELOW_30D_MA"),
+}
+
 # A daily move of more than this many percent, up or down, is suspicious.
 MOVE_LIMIT = 30
 
@@ -57,5 +63,5 @@ def is_above(value: str, level: str) -> str:
 
 def price_position(span: str) -> str:
     """Label of the close against ``moving_avg_<span>``. Ties and nulls count as below."""
-    above = is_above("close", f"moving_avg_{span}")
-    return f"if({above}, 'ABOVE_{span.upper()}_MA', 'BELOW_{span.upper()}_MA')"
+    above, below = POSITION_LABELS[span]
+    return f"if({is_above('close', f'moving_avg_{span}')}, '{above}', '{below}')"

@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame
 from quotemill.functions.prices import (
     BY_DATE,
     LONG_LOOKBACK,
+    POSITION_LABELS,
     SO_FAR,
     is_above,
     moving_averages,
     percent_change,
+    previous_close,
     price_position,
 )
 from quotemill.functions.sql import aliased, named
@@ -97,21 +99,18 @@ def performance(closes: DataFrame) -> DataFrame:
 
 def signal_results(closes: DataFrame) -> DataFrame:
     """Growth from holding a stock only after closes above an average, and from always holding."""
-    signals = ("7d", "30d")
-    before = {
-        f"{name}_{span}": f"lag({is_above('close', f'moving_avg_{span}')}, {back}, false) "
-        f"OVER ({BY_DATE})"
-        for span in signals
-        for name, back in (("held", 1), ("held_before", 2))
-    }
-    per_signal = ", ".join(
-        f"'ABOVE_{span.upper()}_MA', held_{span}, held_before_{span}" for span in signals
-    )
+    earlier, signals = previous_close(BY_DATE), []
+    for span, (label, _) in POSITION_LABELS.items():
+        is_on = is_above("close", f"moving_avg_{span}")
+        earlier[f"held_{span}"] = f"lag({is_on}, 1, false) OVER ({BY_DATE})"
+        earlier[f"held_before_{span}"] = f"lag({is_on}, 2, false) OVER ({BY_DATE})"
+        signals.append(f"'{label}', held_{span}, held_before_{span}")
+    per_signal = f"stack({len(signals)}, {', '.join(signals)})"
     return (
         with_averages(closes)
-        .selectExpr("*", f"lag(close) OVER ({BY_DATE}) AS previous_close", *aliased(before))
+        .selectExpr("*", *aliased(earlier))
         .where("bar_no > 1")
-        .selectExpr("*", f"stack({len(signals)}, {per_signal}) AS (signal, held, held_before)")
+        .selectExpr("*", f"{per_signal} AS (signal, held, held_before)")
         .groupBy("stock", "signal")
         .agg(
             *named(

@@ -9,6 +9,7 @@ those it changes. Each table takes one writer at a time. Nothing is ever deleted
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +21,15 @@ from quotemill.sources.scratch import new_folder
 _PART_COLUMN = "table_part"
 _ONLY_PART = "all"
 
+# Jobs in other threads share the session's views, and must not get in between writing and reading.
+_VIEW_LOCK = Lock()
+
 
 def publish_view(name: str, rows: DataFrame) -> DataFrame:
     """Create or replace a view in the session, evaluated whenever it is read."""
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    with _VIEW_LOCK:
+        rows.createOrReplaceTempView(name)
+        return rows.sparkSession.table(name)
 
 
 @dataclass(frozen=True)
