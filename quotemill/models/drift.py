@@ -3,6 +3,11 @@
 See Hyndman and Athanasopoulos, "Forecasting: Principles and Practice", 3rd edition, chapter 5. For
 closes y[1..n], the drift is (y[n] - y[1]) / (n - 1) and sigma is the sample standard deviation of
 successive differences. One step is one observation, whatever the gap between their dates.
+
+On real prices that baseline follows drifts that are only noise, and its bounds are too narrow where
+moves carry on into the next day. A *tempered* fit corrects both: it shrinks the drift unless that
+stands out from the noise, and widens later bounds by ``persistence``, the correlation of successive
+differences.
 """
 
 from statistics import NormalDist
@@ -26,7 +31,11 @@ LEVEL = 0.95
 
 MIN_TRAINING_ROWS = 3
 
+# A tempered fit keeps half of a drift that is this many standard errors from zero.
+_CONVINCING_DRIFT = 3
+
 _CHANGE = f"close - lag(close) OVER ({BY_DATE})"
+_CHANGE_BEFORE = f"lag(close, 1) OVER ({BY_DATE}) - lag(close, 2) OVER ({BY_DATE})"
 _BARS_AFTER = (
     f"count(*) OVER ({BY_DATE} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) "
     f"- row_number() OVER ({BY_DATE})"
@@ -43,7 +52,11 @@ def training_rows(bars: DataFrame) -> DataFrame:
 
 
 def fit(
-    training: DataFrame, holdout: int = HORIZON, on_error: Literal["skip", "abort"] = "skip"
+    training: DataFrame,
+    holdout: int = HORIZON,
+    *,
+    tempered: bool = False,
+    on_error: Literal["skip", "abort"] = "skip",
 ) -> DataFrame:
     """One row of parameters per stock, from its rows that have a date and a close.
 
@@ -59,14 +72,19 @@ def fit(
             WHEN sum(copies) < {MIN_TRAINING_ROWS} THEN 'TOO_SHORT'
             ELSE 'OK'
         END"""
-    parameters = _parameters()
+    parameters = _parameters(tempered)
     model = (
         _observations(training)
-        .selectExpr("*", f"{_CHANGE} AS change", f"{holdout} - ({_BARS_AFTER}) AS ahead")
+        .selectExpr(
+            "*",
+            f"{_CHANGE} AS change",
+            f"{_CHANGE_BEFORE} AS change_before",
+            f"{holdout} - ({_BARS_AFTER}) AS ahead",
+        )
         .groupBy("stock")
         .agg(
             *named(n="sum(copies)", last_date="max(date)", status=status, **parameters),
-            *named(trial=_trial(holdout)),
+            *named(trial=_trial(holdout, tempered)),
         )
         .selectExpr(
             "stock",
@@ -131,6 +149,7 @@ def backtest(closes: DataFrame, horizon: int = HORIZON, level: float = LEVEL) ->
             f"count(*) OVER ({SO_FAR}) AS n",
             f"{_DRIFT_SO_FAR} AS drift",
             f"stddev_samp(change) OVER ({SO_FAR}) AS sigma",
+            "0D AS persistence",
             f"array({following}) AS actuals",
         )
         .where(f"n >= {MIN_TRAINING_ROWS}")
@@ -200,7 +219,7 @@ def screen(closes: DataFrame, horizon: int = HORIZON, level: float = LEVEL) -> D
                 moving_avg_7d=f"avg(close) FILTER (WHERE age <= {SHORT_LOOKBACK})",
                 moving_avg_30d=f"avg(close) FILTER (WHERE age <= {LONG_LOOKBACK})",
                 step=str(_steps(horizon)[-1]),
-                **_parameters(),
+                **_parameters(tempered=False),
             )
         )
         .selectExpr(
@@ -231,17 +250,21 @@ def _observations(training: DataFrame) -> DataFrame:
     )
 
 
-def _parameters(only: str = "") -> dict[str, str]:
+def _parameters(tempered: bool, only: str = "") -> dict[str, str]:
     """The aggregates that fit a series, optionally under a FILTER clause."""
     first, last = (f"{pick}(close, date) {only}" for pick in ("min_by", "max_by"))
-    return {
-        "last_close": last,
-        "drift": f"try_divide({last} - {first}, count(close) {only} - 1)",
-        "sigma": f"stddev_samp(change) {only}",
-    }
-
-
-def _trial(holdout: int) -> str:
+    steps = f"(count(close) {only} - 1)"
+    drift, sigma = f"try_divide({last} - {first}, {steps})", f"stddev_samp(change) {only}"
+    persistence = "0D"
+    if tempered:
+        signal, noise = f"pow({drift}, 2) * {steps}", f"pow({_CONVINCING_DRIFT} * {sigma}, 2)"
+        drift = f"{drift} * coalesce(try_divide({signal}, {signal} + {noise}), 0)"
+        covariance = f"covar_pop(change, change_before) {only}"
+        persistence = f"greatest(try_divide({covariance}, pow({sigma}, 2)), 0)"
+    return {"last_close": last, "drift": drift, "sigma": sigma, "persistence": persistence}
+
+
+def _trial(holdout: int, tempered: bool) -> str:
     """An aggregate: the fit to the rows that are not ``ahead``, and the ``actuals`` that are.
 
     A series that can't be fitted without them has no actuals.
@@ -250,7 +273,7 @@ def _trial(holdout: int) -> str:
     n = f"count(close) {known}"
     held_out = ", ".join(f"max(close) FILTER (WHERE ahead = {step})" for step in _steps(holdout))
     actuals = f"if(max(copies) = 1 AND {n} >= {MIN_TRAINING_ROWS}, array({held_out}), NULL)"
-    fields = aliased({"n": n, "actuals": actuals, **_parameters(known)})
+    fields = aliased({"n": n, "actuals": actuals, **_parameters(tempered, known)})
     return f"struct({', '.join(fields)})"
 
 
@@ -260,7 +283,8 @@ def _outlook(level: float) -> dict[str, str]:
         raise ValueError(f"The interval level must lie strictly between 0 and 1, not {level}.")
     z = double_literal(NormalDist().inv_cdf((1 + level) / 2))
     forecast = "last_close + step * drift"
-    margin = f"{z} * sigma * sqrt(step * (1 + try_divide(step, n - 1)))"
+    growth = "step * (1 + try_divide(step, n - 1)) + 2 * persistence * (step - 1)"
+    margin = f"{z} * sigma * sqrt({growth})"
     return {
         "forecast": forecast,
         "lower_bound": f"{forecast} - {margin}",

@@ -15,10 +15,12 @@ from quotemill.sources.warehouse import Warehouse, publish_view
 log = logging.getLogger(__name__)
 
 
-def train(warehouse: Warehouse, bars: DataFrame, holdout: int = HORIZON) -> DataFrame:
+def train(
+    warehouse: Warehouse, bars: DataFrame, holdout: int = HORIZON, *, tempered: bool = False
+) -> DataFrame:
     """Publish the training view, and replace the stored model with one fitted to it."""
     training = publish_view(tables.TRAINING, drift.training_rows(bars))
-    return warehouse.replace(tables.MODEL, drift.fit(training, holdout))
+    return warehouse.replace(tables.MODEL, drift.fit(training, holdout, tempered=tempered))
 
 
 def publish_metrics(warehouse: Warehouse, level: float = LEVEL) -> DataFrame:
@@ -42,8 +44,11 @@ def publish_forecast(
 def train_and_forecast(
     warehouse: Warehouse, bars: DataFrame, horizon: int = HORIZON, level: float = LEVEL
 ) -> DataFrame:
-    """Replace the model, its held-out metrics, the forecast table and the table for charts."""
-    train(warehouse, bars, horizon)
+    """Replace the model, its held-out metrics, the forecast table and the table for charts.
+
+    Published forecasts come from the tempered fit, which holds up better than the plain baseline.
+    """
+    train(warehouse, bars, horizon, tempered=True)
     publish_metrics(warehouse, level)
     predictions = publish_forecast(warehouse, horizon, level).withColumnRenamed("series", "stock")
     chart = forecasts.with_actuals(predictions, bars)
@@ -65,7 +70,8 @@ def forecast_market_data(
 
 def forecast_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and store the baseline model of every stock, recording the series that were skipped."""
-    return train(Warehouse(spark, output_dir), read_bars(spark, data_dir)).drop("trial")
+    model = train(Warehouse(spark, output_dir), read_bars(spark, data_dir))
+    return model.drop("persistence", "trial")
 
 
 def forecast_predict(
@@ -76,7 +82,7 @@ def forecast_predict(
     horizon: int = HORIZON,
     level: float = LEVEL,
 ) -> DataFrame:
-    """Forecast with bounds from the stored baseline model, fitting one first if there is none."""
+    """Forecast with bounds from the stored model, fitting the baseline first if there is none."""
     warehouse = Warehouse(spark, output_dir)
     if not warehouse.exists(tables.MODEL):
         train(warehouse, read_bars(spark, data_dir))

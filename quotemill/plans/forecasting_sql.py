@@ -57,7 +57,21 @@ FROM (SELECT *, unnest([1, 2, 3, 4, 5, 6, 7]) AS h FROM ({FORECAST_FIT}) WHERE s
 
 FORECAST_MARKET_DATA = f"""
 {ACTUALS}
-UNION ALL SELECT series, ts, NULL, forecast, lower_bound, upper_bound FROM ({FORECAST_PREDICT})
+UNION ALL
+SELECT stock, last_date + to_days(h), NULL, forecast, forecast - margin, forecast + margin
+FROM (
+    SELECT *, drift * drift * (n - 1) AS signal,
+        last_close + if(drift = 0, 0, h * drift * signal / (signal + 9 * sigma ^ 2)) AS forecast,
+        1.959963984540054 * sqrt(sigma ^ 2 * h * (1 + h / (n - 1)) + 2 * echo * (h - 1)) AS margin
+    FROM (SELECT *, unnest([1, 2, 3, 4, 5, 6, 7]) AS h FROM ({FORECAST_FIT}) WHERE status = 'OK')
+    JOIN (
+        SELECT stock, greatest(covar_pop(change, earlier), 0) AS echo
+        FROM (
+            SELECT *, lag(change) OVER (PARTITION BY stock ORDER BY date) AS earlier
+            FROM {USABLE_CLOSES})
+        GROUP BY stock
+    ) USING (stock)
+)
 """
 
 FORECAST_EVALUATE = f"""

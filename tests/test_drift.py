@@ -11,7 +11,7 @@ from tests.support import assert_rows, closes_of, column_of, day, to_pandas
 
 def test_parameters_forecasts_and_bounds(spark):
     model = drift.fit(closes_of(spark, A=[10, 12, 11, 15, 14]))
-    assert_rows(model.drop("trial"), [("A", 5, day(5), 14, 1, math.sqrt(6), "OK")])
+    assert_rows(model.drop("trial"), [("A", 5, day(5), 14, 1, math.sqrt(6), 0, "OK")])
     forecasts = drift.predict(model)
     assert column_of(forecasts, "forecast", by="ts") == list(range(15, 22))
     lower, upper = (column_of(forecasts, name, by="ts") for name in ("lower_bound", "upper_bound"))
@@ -19,6 +19,14 @@ def test_parameters_forecasts_and_bounds(spark):
     assert (lower[6], upper[6]) == pytest.approx((-0.0639, 42.0639), abs=1e-4)
 
 
+def test_tempering_doubts_a_noisy_drift_but_keeps_a_sure_one(spark):
+    closes = closes_of(spark, noisy=[10, 12, 11, 15, 14], sure=[1, 2, 3], waves=[0, 1, 2, 1, 0])
+    assert_rows(
+        drift.fit(closes, tempered=True).select("stock", "drift", "persistence"),
+        [("noisy", 4 / (4 + 9 * 6), 0), ("sure", 1, 0), ("waves", 0, 1 / 3)],
+    )
+
+
 def test_horizon_and_level_are_parameters(spark):
     model = drift.fit(closes_of(spark, A=[10, 12, 11, 15, 14], B=[1, 2, 3]))
     margin = 0.6744897501960817 * math.sqrt(6 * 1.25)
@@ -62,14 +70,20 @@ def test_the_chart_table_keeps_skipped_stocks_and_quotes_in_symbols(spark, wareh
     assert forecasting.publish_forecast(warehouse, horizon=2).count() == 2
 
 
-def test_the_baseline_holds_up_on_held_out_closes(spark, large_data):
-    model = drift.fit(read_bars(spark, large_data)).where("n >= 30 AND status = 'OK'")
-    trials = to_pandas(model.select("trial.*"))
-    actual, last = np.stack(trials.actuals), trials[["last_close"]].to_numpy()
-    forecast = last + np.arange(1, 8) * trials[["drift"]].to_numpy()
-    error, naive = (
-        np.median(abs(guess - actual)[actual != 0] / abs(actual[actual != 0]))
-        for guess in (forecast, last)
-    )
-    assert error <= 1.2 * naive
-    assert 0.85 <= to_pandas(drift.evaluate(model)).coverage.mean() <= 0.995
+def test_both_fits_hold_up_on_held_out_closes_and_the_tempered_one_better(spark, large_data):
+    def error_and_coverage(tempered: bool) -> tuple[float, float]:
+        model = drift.fit(read_bars(spark, large_data), tempered=tempered)
+        model = model.where("n >= 30 AND status = 'OK'")
+        trials = to_pandas(model.select("trial.*"))
+        actual, last = np.stack(trials.actuals), trials[["last_close"]].to_numpy()
+        forecast = last + np.arange(1, 8) * trials[["drift"]].to_numpy()
+        error, naive = (
+            np.median(abs(guess - actual)[actual != 0] / abs(actual[actual != 0]))
+            for guess in (forecast, last)
+        )
+        return error / naive, to_pandas(drift.evaluate(model)).coverage.mean()
+
+    plain_error, plain_coverage = error_and_coverage(tempered=False)
+    error, coverage = error_and_coverage(tempered=True)
+    assert error < plain_error <= 1.2
+    assert 0.85 <= plain_coverage < coverage <= 0.995
