@@ -25,8 +25,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quotemill", description=__doc__)
     commands = parser.add_subparsers(metavar="job", required=True)
     for name, job in all_jobs().items():
-        purpose = inspect.getdoc(job).splitlines()[0]
-        _add_options(commands.add_parser(name, help=purpose, description=purpose), job)
+        text = inspect.getdoc(job).replace("``", "")
+        _add_options(commands.add_parser(name, help=text.splitlines()[0], description=text), job)
     return parser
 
 

@@ -50,14 +50,22 @@ def update_analysis(warehouse: Warehouse, bars: DataFrame, deliveries: DataFrame
 
 
 def stg_market_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the staging view: every raw bar with its previous close and its return in percent."""
+    """Publish the staging view: every raw bar with its previous close and its return in percent.
+
+    Nothing is dropped or merged, so the checks see the table as it is. A return is null on a
+    stock's first row, next to a null close, and after a close of zero.
+    """
     return publish_staging(read_bars(spark, data_dir))
 
 
 def market_analysis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, count: int = RECENT_BARS
 ) -> DataFrame:
-    """Rebuild the analysis table: return, moving averages and trend of each stock's newest bars."""
+    """Rebuild the analysis table: return, moving averages and trend of each stock's newest bars.
+
+    Each stock keeps its last ``count`` rows. The averages span a row and the 7 or 30 before it,
+    whether or not those are kept.
+    """
     staged = publish_staged_closes(read_bars(spark, data_dir))
     return publish_analysis(Warehouse(spark, output_dir), staged, count)
 
@@ -65,7 +73,12 @@ def market_analysis(
 def market_analysis_incremental(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Update the analysis table after deliveries, recomputing only the stocks that they touch."""
+    """Update the analysis table after deliveries, recomputing only the stocks that they touch.
+
+    The result equals a full rebuild on the raw bars with all deliveries merged in. ``recomputed``
+    marks the rows of touched stocks. If no analysis table is stored yet, it is first built from the
+    raw bars.
+    """
     warehouse, bars = Warehouse(spark, output_dir), read_bars(spark, data_dir)
     if not warehouse.exists(tables.ANALYSIS):
         publish_analysis(warehouse, publish_staged_closes(bars))
@@ -73,7 +86,11 @@ def market_analysis_incremental(
 
 
 def moving_averages_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both moving averages and the recency rank over each stock's whole history."""
+    """Both moving averages and the recency rank over each stock's whole history.
+
+    There is one row per raw bar, for charts and studies that reach back further than the analysis
+    table.
+    """
     return full_averages(read_bars(spark, data_dir)).select(
         "stock", "recency_rank", "date", "close", "moving_avg_7d", "moving_avg_30d"
     )

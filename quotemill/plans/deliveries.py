@@ -10,7 +10,11 @@ from quotemill.sources.warehouse import Warehouse
 
 
 def upsert_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge delivered bars into the raw table, so that old days stay and corrections win."""
+    """Merge delivered bars into the raw table, so that old days stay and corrections win.
+
+    Of a bar's deliveries, the one fetched last counts, whenever it arrived. Each row's ``outcome``
+    is ``KEPT``, ``REPLACED`` or ``INSERTED``.
+    """
     warehouse = Warehouse(spark, output_dir)
     stored = warehouse.seed(tables.RAW, read_bars(spark, data_dir)).select(*BAR_COLUMNS)
     delivered = read_input(spark, data_dir, "bar_deliveries")
@@ -19,15 +23,24 @@ def upsert_bars(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def load_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the bars that each feed's load adds, drops or changes against its previous one."""
+    """Count the bars that each feed's load adds, drops or changes against its previous one.
+
+    There is one row per feed and run. It shows what a full reload would otherwise change unnoticed.
+    """
     return deliveries.load_differences(read_input(spark, data_dir, "bar_deliveries"))
 
 
 def reconcile_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find bars whose close was reported differently, and the value that most reports agree on."""
+    """Find bars whose close was reported differently, and the value that most reports agree on.
+
+    There is one row per disputed stock and date. A resent delivery has only one vote.
+    """
     return deliveries.disputed_closes(read_input(spark, data_dir, "bar_deliveries"))
 
 
 def distinct_bars_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each run's different stocks and bars, and all bars so far, to size the history."""
+    """Estimate each run's different stocks and bars, and all bars so far, to size the history.
+
+    There is one row per run. ``row_count`` is exact; the estimates have a standard error below 1%.
+    """
     return deliveries.distinct_counts(read_input(spark, data_dir, "bar_deliveries"))

@@ -63,13 +63,21 @@ def forecast_market_data(
     horizon: int = HORIZON,
     level: float = LEVEL,
 ) -> DataFrame:
-    """Train on all closes, forecast each trainable stock, and publish it all as one table."""
+    """Train on all closes, forecast each trainable stock, and publish it all as one table.
+
+    Raw bars carry ``actual``; the ``horizon`` days after each stock's last carry ``forecast`` and
+    bounds. Stocks with under three closes or a repeated date get no forecast. The model, its
+    held-out metrics and the bare forecasts are stored as tables too.
+    """
     bars = read_bars(spark, data_dir)
     return train_and_forecast(Warehouse(spark, output_dir), bars, horizon, level)
 
 
 def forecast_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit and store the baseline model of every stock, recording the series that were skipped."""
+    """Fit and store the baseline model of every stock, recording the series that were skipped.
+
+    ``status`` is ``OK``, ``TOO_SHORT`` or ``REPEATED_DATES``. A bad series never affects another.
+    """
     model = train(Warehouse(spark, output_dir), read_bars(spark, data_dir))
     return model.drop("persistence", "trial")
 
@@ -82,7 +90,10 @@ def forecast_predict(
     horizon: int = HORIZON,
     level: float = LEVEL,
 ) -> DataFrame:
-    """Forecast with bounds from the stored model, fitting the baseline first if there is none."""
+    """Forecast with bounds from the stored model, fitting the baseline first if there is none.
+
+    Steps are dated on calendar days, weekends included. Bounds are not clipped at zero.
+    """
     warehouse = Warehouse(spark, output_dir)
     if not warehouse.exists(tables.MODEL):
         train(warehouse, read_bars(spark, data_dir))
@@ -100,12 +111,19 @@ def forecast_evaluate(
 def forecast_backtest(
     spark: SparkSession, data_dir: str, *, horizon: int = HORIZON, level: float = LEVEL
 ) -> DataFrame:
-    """Refit the baseline at every past bar, and measure its error and coverage by step ahead."""
+    """Refit the baseline at every past bar, and measure its error and coverage by step ahead.
+
+    ``naive_mae`` is the error of just repeating the last close, which a model has to beat to be of
+    use.
+    """
     return drift.backtest(read_closes(spark, data_dir), horizon, level)
 
 
 def forecast_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose each stock's simple forecaster with the best record, and predict its next close."""
+    """Choose each stock's simple forecaster with the best record, and predict its next close.
+
+    The candidates are the last close, the drift and the two moving averages.
+    """
     return drift.select_method(read_closes(spark, data_dir))
 
 
@@ -119,14 +137,20 @@ def stock_outlook(
 def union_actual_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish all closes and each stock's latest outside forecasts as one table for charts."""
+    """Publish all closes and each stock's latest outside forecasts as one table for charts.
+
+    Outside forecasts are shown as issued, even with null or crossed bounds.
+    """
     latest = forecasts.latest_issues(read_input(spark, data_dir, "issued_forecasts"))
     chart = forecasts.with_actuals(latest, read_bars(spark, data_dir))
     return Warehouse(spark, output_dir).replace(tables.ACTUALS_AND_FORECASTS, chart)
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score earlier outside forecasts against the closes that followed, by issue and days ahead."""
+    """Score earlier outside forecasts against the closes that followed, by issue and days ahead.
+
+    ``mape`` and ``bias`` are in percent, over the forecasts that were ``matched`` with a close.
+    """
     issued = read_input(spark, data_dir, "issued_forecasts")
     return forecasts.accuracy(issued, read_closes(spark, data_dir))
 
@@ -134,13 +158,20 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_interval_calibration(
     spark: SparkSession, data_dir: str, *, percent: int = 95
 ) -> DataFrame:
-    """Find how much the issued intervals must be widened or narrowed to cover what they claim."""
+    """Find how much the issued intervals must be widened or narrowed to cover what they claim.
+
+    There is one row per number of days ahead. A ``width_factor`` above 1 means too narrow
+    intervals.
+    """
     issued = read_input(spark, data_dir, "issued_forecasts")
     return forecasts.calibration(issued, read_closes(spark, data_dir), percent)
 
 
 def forecast_known_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to each forecast issue the last close known then, free of later corrections."""
+    """Attach to each forecast issue the last close known then, free of later corrections.
+
+    That close is the fair yardstick for a forecast. It is null if the history knew none.
+    """
     return forecasts.known_closes(
         read_input(spark, data_dir, "issued_forecasts"),
         read_input(spark, data_dir, "market_data_snapshot"),

@@ -74,7 +74,11 @@ def snapshot_initial(
     *,
     run_at: datetime = defaults.SNAPSHOT_AT,
 ) -> DataFrame:
-    """Start the price history: every raw bar, with its moving averages, as an open version."""
+    """Start the price history: every raw bar, with its moving averages, as an open version.
+
+    Only a stock's newest 90 bars have averages. Bars that lack an id or share one go to
+    ``untracked_bars``.
+    """
     return take_snapshot(Warehouse(spark, output_dir), read_bars(spark, data_dir), run_at)
 
 
@@ -85,7 +89,11 @@ def snapshot_merge(
     *,
     run_at: datetime = defaults.SNAPSHOT_AT,
 ) -> DataFrame:
-    """Merge the raw bars into the history by timestamp: close outdated versions, add new ones."""
+    """Merge the raw bars into the history by timestamp: close outdated versions, add new ones.
+
+    Every tracked bar gets a new version, changed or not, and ids that left the raw table stay open.
+    The whole history is returned. A retry with the same ``run_at`` changes nothing.
+    """
     warehouse = Warehouse(spark, output_dir)
     seed_history(warehouse, data_dir)
     return take_snapshot(warehouse, read_bars(spark, data_dir), run_at)
@@ -98,7 +106,10 @@ def snapshot_changed_only(
     *,
     run_at: datetime = defaults.SNAPSHOT_AT,
 ) -> DataFrame:
-    """Version only the closes that changed, and end the versions of bars that left the source."""
+    """Version only the closes that changed, and end the versions of bars that left the source.
+
+    The history then grows with corrections rather than with runs. All of it is returned.
+    """
     warehouse = Warehouse(spark, output_dir)
     seed_history(warehouse, data_dir)
     rows = snapshots.snapshot_rows(read_bars(spark, data_dir), run_at)
@@ -112,7 +123,10 @@ def snapshot_changed_only(
 def snapshot_replay_runs(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the whole history from the deliveries, as if a snapshot had followed every run."""
+    """Rebuild the whole history from the deliveries, as if a snapshot had followed every run.
+
+    This recovers a lost or damaged history. Each bar ends with exactly one open version.
+    """
     warehouse = Warehouse(spark, output_dir)
     versions = snapshots.replay_runs(
         read_input(spark, data_dir, "bar_deliveries"), read_input(spark, data_dir, "refresh_runs")
@@ -123,12 +137,19 @@ def snapshot_replay_runs(
 def history_as_of(
     spark: SparkSession, data_dir: str, *, moment: datetime = defaults.LOOK_BACK_AT
 ) -> DataFrame:
-    """Read the bars as they were known at a past moment."""
+    """Read the bars as they were known at a past moment.
+
+    A version that starts at ``moment`` counts; one that ends at it does not.
+    """
     return history.as_of(read_input(spark, data_dir, "market_data_snapshot"), moment)
 
 
 def history_compact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Shrink the history by fusing consecutive versions with equal values."""
+    """Shrink the history by fusing consecutive versions with equal values.
+
+    What was valid at any moment stays the same. Rows without an id or with an empty period go to
+    ``discarded_versions``.
+    """
     warehouse = Warehouse(spark, output_dir)
     seed_history(warehouse, data_dir)
     return compact_versions(warehouse).drop("updated_at")
@@ -141,7 +162,10 @@ def history_retention(
     *,
     cutoff: datetime = defaults.ARCHIVE_CUTOFF,
 ) -> DataFrame:
-    """Move long-closed versions to an archive, and return both tables with each row's tier."""
+    """Move long-closed versions to an archive, and return both tables with each row's tier.
+
+    Whatever was valid at or after ``cutoff`` stays ``LIVE``; the rest is ``ARCHIVE``.
+    """
     warehouse = Warehouse(spark, output_dir)
     seed_history(warehouse, data_dir)
     archive_versions(warehouse, cutoff)
@@ -151,7 +175,10 @@ def history_retention(
 
 
 def history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the history for ids with several or no open versions, overlaps, gaps, empty periods."""
+    """Audit the history for ids with several or no open versions, overlaps, gaps, empty periods.
+
+    There is one row per faulty id, so a sound history gives none.
+    """
     return history.faulty_ids(read_input(spark, data_dir, "market_data_snapshot"))
 
 

@@ -79,7 +79,11 @@ def ingest_quotes(
     *,
     share: int = ENTRIES_PER_DOCUMENT,
 ) -> DataFrame:
-    """Replace the raw table with the bars of the newest run, within the shared row budget."""
+    """Replace the raw table with the bars of the newest run, within the shared row budget.
+
+    Unreadable documents and invalid entries don't stop the load; they go to ``rejected_quotes``
+    with their fault. An invalid entry still uses up room.
+    """
     documents = read_newest_documents(spark, data_dir)
     return load_documents(Warehouse(spark, output_dir), documents, share)
 
@@ -91,7 +95,11 @@ def load_all_or_nothing(
     *,
     share: int = ENTRIES_PER_DOCUMENT,
 ) -> DataFrame:
-    """Load each run as one transaction; a single fault leaves the previous raw table in place."""
+    """Load each run as one transaction; a single fault leaves the previous raw table in place.
+
+    There is one row per run, with its faults, its status and the load that readers saw afterwards.
+    The table ``load_log`` also holds each error.
+    """
     documents = read_input(spark, data_dir, "quote_documents")
     return load_runs_strictly(Warehouse(spark, output_dir), documents, share).drop("error")
 
@@ -99,7 +107,11 @@ def load_all_or_nothing(
 def backfill_from_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the longest history that all documents allow, the last report of each day winning."""
+    """Rebuild the longest history that all documents allow, the last report of each day winning.
+
+    No row budget applies. A broken document or entry is set aside and never hides an older, valid
+    report.
+    """
     warehouse = Warehouse(spark, output_dir)
     entries = materialize(quotes.read_entries(read_input(spark, data_dir, "quote_documents")))
     rejected = entries.where("fault IS NOT NULL").select(*REJECT_COLUMNS)
@@ -110,7 +122,11 @@ def backfill_from_documents(
 def scan_quote_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Land the newest run as one file per document, and read back each file's size and digest."""
+    """Land the newest run as one file per document, and read back each file's size and digest.
+
+    Id and symbol are recovered from the path alone, so the result proves that the files are
+    complete.
+    """
     documents = read_input(spark, data_dir, "quote_documents")
     run_id = newest_run_id(documents)
     root = f"{Warehouse(spark, output_dir).root}/landing/run-{run_id}"
@@ -124,7 +140,10 @@ def scan_quote_documents(
 
 
 def flatten_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every entry of every readable document as a typed row; a bad field becomes null."""
+    """Every entry of every readable document as a typed row; a bad field becomes null.
+
+    ``entry_no`` is the entry's place in its document, which is what the row budget goes by.
+    """
     entries = quotes.read_entries(read_input(spark, data_dir, "quote_documents"))
     return entries.where("entry_no IS NOT NULL").select(
         "document_id", "entry_no", "entry_key", *BAR_COLUMNS
@@ -134,7 +153,11 @@ def flatten_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_quote_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Judge every document, and quarantine those that can't be loaded whole, with their body."""
+    """Judge every document, and quarantine those that can't be loaded whole, with their body.
+
+    A document is ``EMPTY_BODY``, ``MALFORMED``, ``NO_SERIES``, ``EMPTY_SERIES``, ``BAD_ENTRIES`` or
+    ``OK``, whichever applies first.
+    """
     documents = read_input(spark, data_dir, "quote_documents")
     verdicts = materialize(quotes.judge_documents(documents.select("document_id", "body")))
     unsound = verdicts.where("status NOT IN ('OK', 'EMPTY_SERIES')").select("document_id", "status")
@@ -144,14 +167,21 @@ def validate_quote_documents(
 
 
 def quote_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the JSON members and value types of each run, to see format changes coming."""
+    """Count the JSON members and value types of each run, to see format changes coming.
+
+    Members that loading doesn't use have ``known`` false. A renamed field shows up as one of them.
+    """
     return quotes.member_census(read_input(spark, data_dir, "quote_documents"))
 
 
 def feed_freshness(
     spark: SparkSession, data_dir: str, *, today: date = defaults.REFRESH_DAY
 ) -> DataFrame:
-    """Show when each configured feed last answered well and how many trading days it lags."""
+    """Show when each configured feed last answered well and how many trading days it lags.
+
+    A good answer is a document with at least one valid entry. Feeds that never gave one keep their
+    row.
+    """
     documents = read_input(spark, data_dir, "quote_documents").drop("run_id", "stock")
     return feed_delays(
         read_input(spark, data_dir, "quote_feeds"),

@@ -45,7 +45,11 @@ def forecast_pooled_model(
     *,
     cutoff: datetime = defaults.POOLED_TRAINING_CUTOFF,
 ) -> DataFrame:
-    """Train and store one forecast model for all stocks, and try it on the bars that followed."""
+    """Train and store one forecast model for all stocks, and try it on the bars that followed.
+
+    Each stock's first seven bars from ``cutoff`` on are returned beside forecasts that never saw
+    them.
+    """
     closes = read_closes(spark, data_dir)
     origins = materialize(pooled.origins(closes, cutoff))
     model = Warehouse(spark, output_dir).replace(tables.POOLED_MODEL, pooled.fit(origins))
@@ -59,7 +63,10 @@ def direction_classifier(
     *,
     cutoff: datetime = defaults.TRAINING_CUTOFF,
 ) -> DataFrame:
-    """Learn and store the chance that a stock's next close is higher, and score the later bars."""
+    """Learn and store the chance that a stock's next close is higher, and score the later bars.
+
+    Each bar from ``cutoff`` on gets ``probability_up`` beside what then happened, ``went_up``.
+    """
     warehouse = Warehouse(spark, output_dir)
     examples = materialize(direction.examples(read_closes(spark, data_dir)))
     model = warehouse.replace(tables.DIRECTION_MODEL, direction.fit(examples, cutoff))
@@ -73,7 +80,11 @@ def volatility_forecast(
     *,
     cutoff: datetime = defaults.TRAINING_CUTOFF,
 ) -> DataFrame:
-    """Learn and store how large each stock's next move will be, and score the later returns."""
+    """Learn and store how large each stock's next move will be, and score the later returns.
+
+    Each return from ``cutoff`` on gets ``sigma``, the standard deviation predicted from earlier
+    bars.
+    """
     warehouse = Warehouse(spark, output_dir)
     examples = materialize(volatility.examples(read_closes(spark, data_dir)))
     model = warehouse.replace(tables.VOLATILITY_MODEL, volatility.fit(examples, cutoff))
@@ -93,7 +104,11 @@ def return_factors(
 
 
 def adaptive_return_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find limits of each stock's own for a daily return, in place of one fixed limit for all."""
+    """Find limits of each stock's own for a daily return, in place of one fixed limit for all.
+
+    A move that is routine for a wild stock is a fault in a calm one. Outliers beyond three standard
+    deviations are removed until none is left, so that they don't widen their own limits.
+    """
     return limits.return_limits(read_closes(spark, data_dir))
 
 
@@ -104,7 +119,13 @@ def bar_anomaly_scores(
     *,
     threshold: float = anomalies.ANOMALY_SCORE,
 ) -> DataFrame:
-    """Learn and store each stock's normal moves, range and volume, and score every raw bar."""
+    """Learn and store each stock's normal moves, range and volume, and score every raw bar.
+
+    This finds faults that pass the fixed checks, such as a 20% bad print, an unadjusted split or a
+    day without volume. ``anomaly_score`` runs from 0 to 100 in units of the stock's own scatter,
+    ``cause`` names the measure that is furthest off, and ``is_anomaly`` marks scores above
+    ``threshold``.
+    """
     measured = materialize(anomalies.measure_bars(read_bars(spark, data_dir)))
     norms = Warehouse(spark, output_dir).replace(tables.BAR_NORMS, anomalies.fit_norms(measured))
     return anomalies.score_bars(measured, norms, threshold)

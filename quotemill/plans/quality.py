@@ -42,7 +42,11 @@ def publish_report(
 def quality_report(
     spark: SparkSession, data_dir: str, *, today: date = defaults.TABLE_DAY
 ) -> DataFrame:
-    """Run every declared check on the raw and staged bars, and count the failures of each."""
+    """Run every declared check on the raw and staged bars, and count the failures of each.
+
+    There is one row per check. A null value fails only the check for nulls, and no failure stops
+    the job.
+    """
     bars = read_bars(spark, data_dir)
     return quality.report(bars, stage_closes(bars), today)
 
@@ -57,7 +61,11 @@ def check_not_null(
 def check_unique(
     spark: SparkSession, data_dir: str, *, keys: Sequence[Sequence[str]] = quality.UNIQUE_KEYS
 ) -> DataFrame:
-    """List the values that occur more than once in columns declared unique."""
+    """List the values that occur more than once in columns declared unique.
+
+    There is one row per check and value, with the number of its ``occurrences``. Nulls are not
+    values.
+    """
     return quality.repeated_values(read_bars(spark, data_dir), keys)
 
 
@@ -68,7 +76,10 @@ def check_expression(
     rules: Mapping[str, str] = quality.ROW_RULES,
     today: date = defaults.TABLE_DAY,
 ) -> DataFrame:
-    """List the raw bars that break a named row rule, once for each rule."""
+    """List the raw bars that break a named row rule, once for each rule.
+
+    ``rules`` maps names to SQL predicates, which may use ``today``. Only a false one is broken.
+    """
     return quality.broken_rules(read_bars(spark, data_dir), today, rules)
 
 
@@ -98,7 +109,11 @@ def clean_bars(
     *,
     today: date = defaults.TABLE_DAY,
 ) -> DataFrame:
-    """Split the raw bars into a clean table, one per stock and date, and a quarantine."""
+    """Split the raw bars into a clean table, one per stock and date, and a quarantine.
+
+    Symbols are trimmed and put in capitals first. Both tables are returned, each row with its
+    ``verdict``: ``KEPT``, ``DUPLICATE`` or the name of its first fault.
+    """
     warehouse = Warehouse(spark, output_dir)
     warehouse.distribute(
         judge_bars(read_bars(spark, data_dir), today),
@@ -112,7 +127,10 @@ def clean_bars(
 def missing_trading_days(
     spark: SparkSession, data_dir: str, *, today: date = defaults.TABLE_DAY
 ) -> DataFrame:
-    """Find the stretches of trading days for which a stock has no close, to fetch them again."""
+    """Find the stretches of trading days for which a stock has no close, to fetch them again.
+
+    There is one row per gap. Weekends and holidays neither count as missing nor split a gap.
+    """
     trading_days = read_input(spark, data_dir, "trading_days")
     return calendar.gaps(read_bars(spark, data_dir), trading_days, today)
 
@@ -120,23 +138,38 @@ def missing_trading_days(
 def fill_trading_days(
     spark: SparkSession, data_dir: str, *, today: date = defaults.TABLE_DAY
 ) -> DataFrame:
-    """Give each stock a close on every trading day, carrying the last one over missing days."""
+    """Give each stock a close on every trading day, carrying the last one over missing days.
+
+    ``observed_on`` is the day a close really comes from. Later closes never fill earlier days.
+    """
     trading_days = read_input(spark, data_dir, "trading_days")
     return calendar.fill_forward(read_bars(spark, data_dir), trading_days, today)
 
 
 def stale_price_runs(spark: SparkSession, data_dir: str, *, min_bars: int = 5) -> DataFrame:
-    """Find frozen prices: runs of bars with exactly the same close."""
+    """Find frozen prices: runs of bars with exactly the same close.
+
+    Such a run usually means a halted stock or a stuck feed. It is ``ongoing`` if it includes the
+    last bar.
+    """
     return faults.frozen_spells(read_closes(spark, data_dir), min_bars)
 
 
 def classify_return_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort suspicious moves into one-day bad prints, their rebounds, and lasting level shifts."""
+    """Sort suspicious moves into one-day bad prints, their rebounds, and lasting level shifts.
+
+    A spike calls for fetching the bar again, a level shift for looking up a split.
+    """
     return faults.classify_large_moves(read_closes(spark, data_dir))
 
 
 def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer stock splits from lasting price jumps, and restate earlier closes in today's shares."""
+    """Infer stock splits from lasting price jumps, and restate earlier closes in today's shares.
+
+    There is one row per stock and date. ``split_ratio`` is the new shares per old one on a split's
+    first bar, else 1, and ``adjusted_close`` is ``close`` times ``adjustment_factor``. Bad prints,
+    and jumps that match no customary ratio, are left as they are.
+    """
     return faults.adjust_for_splits(read_closes(spark, data_dir))
 
 

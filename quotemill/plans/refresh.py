@@ -150,7 +150,10 @@ def refresh_resume(
     *,
     run_at: datetime = defaults.SNAPSHOT_AT,
 ) -> DataFrame:
-    """Rehearse a recovery: stop a run inside its snapshot, then finish it from what is stored."""
+    """Rehearse a recovery: stop a run inside its snapshot, then finish it from what is stored.
+
+    There is one row per stage, with the attempt that completed it and the rows of its table.
+    """
     warehouse = Warehouse(spark, output_dir)
     warehouse.seed(tables.RAW, read_bars(spark, data_dir))
     seed_history(warehouse, data_dir)

@@ -16,7 +16,10 @@ def calendar_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resample_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll daily bars up to weekly and monthly bars."""
+    """Roll daily bars up to weekly and monthly bars.
+
+    Weeks start on Monday. Incomplete periods count, and ``bars`` says how many days each holds.
+    """
     return calendar.resample(read_bars(spark, data_dir))
 
 
@@ -31,12 +34,19 @@ def trend_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trend_signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether the trend labels pay, against always holding the stock."""
+    """Test whether the trend labels pay, against always holding the stock.
+
+    A signal holds the stock from one bar to the next only after a close above its average. Costs
+    and splits are ignored.
+    """
     return trends.signal_results(read_closes(spark, data_dir))
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str, *, span: int = 30) -> DataFrame:
-    """Measure each stock's recent volatility at every bar, and how unusual the bar's return is."""
+    """Measure each stock's recent volatility at every bar, and how unusual the bar's return is.
+
+    ``return_score`` is the return divided by the volatility known before it.
+    """
     return trends.trailing_volatility(read_closes(spark, data_dir), span)
 
 
@@ -46,7 +56,10 @@ def stock_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each day across all stocks: risers, fallers, median return and trend."""
+    """Summarise each day across all stocks: risers, fallers, median return and trend.
+
+    ``advance_decline_line`` adds up risers minus fallers since the first date.
+    """
     return market.breadth(read_closes(spark, data_dir))
 
 
@@ -64,12 +77,18 @@ def equal_weight_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_beta(
     spark: SparkSession, data_dir: str, *, benchmark: str = defaults.BENCHMARK
 ) -> DataFrame:
-    """Measure how strongly each stock's returns follow the benchmark's."""
+    """Measure how strongly each stock's returns follow the benchmark's.
+
+    Stocks with fewer than 20 returns in common with the benchmark get no row.
+    """
     return market.betas(read_closes(spark, data_dir), benchmark)
 
 
 def return_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the middle and the tails of all daily returns, per month and overall."""
+    """Estimate the middle and the tails of all daily returns, per month and overall.
+
+    This shows how far out the limit of the range check lies. Ranks are right to one part in 10,000.
+    """
     return market.return_quantiles(read_closes(spark, data_dir))
 
 
@@ -80,7 +99,10 @@ def correlated_pairs_approx(
     today: date = defaults.TABLE_DAY,
     threshold: float = comovement.MIN_CORRELATION,
 ) -> DataFrame:
-    """Find nearly all pairs of stocks whose recent returns are highly correlated."""
+    """Find nearly all pairs of stocks whose recent returns are highly correlated.
+
+    Stocks need all of the last 60 trading days' returns. No pair below ``threshold`` is returned.
+    """
     return comovement.correlated_pairs(read_profiles(spark, data_dir, today), threshold)
 
 
@@ -91,5 +113,9 @@ def comovement_groups(
     today: date = defaults.TABLE_DAY,
     threshold: float = comovement.MIN_CORRELATION,
 ) -> DataFrame:
-    """Group stocks that move almost alike, directly or through others, such as double listings."""
+    """Group stocks that move almost alike, directly or through others, such as double listings.
+
+    Each stock with all of the last 60 trading days' returns gets its group's smallest symbol and
+    size.
+    """
     return comovement.correlated_groups(read_profiles(spark, data_dir, today), threshold)

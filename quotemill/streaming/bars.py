@@ -121,7 +121,11 @@ def follow_close_history(warehouse: Warehouse, inbox: str) -> None:
 def stream_ingest_quotes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Append the bars of quote documents to a table as they land, each document exactly once."""
+    """Append the bars of quote documents to a table as they land, each document exactly once.
+
+    Each document gives its first 90 entries. Unused room is not passed on, so batching has no
+    effect.
+    """
     warehouse = Warehouse(spark, output_dir)
     replay(warehouse, data_dir, "quote_documents", follow_quotes)
     return warehouse.read(QUOTED_BARS)
@@ -157,7 +161,11 @@ def stream_forecast_refresh(
 def stream_return_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Raise alerts for suspicious moves, and withdraw them when a later delivery explains them."""
+    """Raise alerts for suspicious moves, and withdraw them when a later delivery explains them.
+
+    The alerts still standing are returned. ``live_alert_events`` logs each one raised and
+    withdrawn.
+    """
     warehouse = Warehouse(spark, output_dir)
     replay(warehouse, data_dir, "bar_deliveries", follow_alerts)
     return warehouse.read(ALERTS)

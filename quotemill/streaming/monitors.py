@@ -79,7 +79,11 @@ def stream_silent_feeds(
     *,
     hours: int = activity.SILENCE_HOURS,
 ) -> DataFrame:
-    """Detect feeds that deliver nothing for days, including those that are still silent."""
+    """Detect feeds that deliver nothing for days, including those that are still silent.
+
+    A silence is more than ``hours`` between two fetches. One that still lasts has no
+    ``resumed_at``.
+    """
     warehouse = Warehouse(spark, output_dir)
     replay(warehouse, data_dir, "bar_deliveries", partial(follow_silences, hours=hours))
     return warehouse.read(SILENCES)
@@ -88,7 +92,10 @@ def stream_silent_feeds(
 def stream_forecast_breaches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Flag incoming closes outside the prediction interval last issued for their stock and day."""
+    """Flag incoming closes outside the prediction interval last issued for their stock and day.
+
+    Each delivery is flagged once, and a later correction doesn't withdraw the flag.
+    """
     warehouse = Warehouse(spark, output_dir)
     issued = read_input(spark, data_dir, "issued_forecasts")
     intervals = materialize(forecasts.standing_intervals(issued))

@@ -12,9 +12,13 @@ def shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
 
 
-def test_help_lists_every_job():
-    text = cli.build_parser().format_help()
-    assert all(name in text for name in all_jobs())
+def test_every_job_is_listed_and_explains_itself(capsys):
+    parser = cli.build_parser()
+    for name in all_jobs():
+        assert name in parser.format_help()
+        with pytest.raises(SystemExit, match="0"):
+            parser.parse_args([name, "--help"])
+        assert "data_dir" in capsys.readouterr().out
 
 
 def test_options_are_read_by_their_type():
