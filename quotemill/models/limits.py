@@ -6,10 +6,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from quotemill.functions.prices import BY_DATE
 from quotemill.functions.sql import named
 from quotemill.operators.series import with_returns
+from quotemill.operators.skew import max_group_rows
+from quotemill.sources.scratch import materialize
 
 _SCHEMA = pa.schema(
     {
@@ -26,16 +30,62 @@ _SCHEMA = pa.schema(
 def return_limits(closes: DataFrame, sigmas: float = 3, min_returns: int = 20) -> DataFrame:
     """Per stock, the limits that remain once returns beyond them are removed until none is left.
 
-    Limits lie ``sigmas`` standard deviations from the mean of the remaining returns. The passes run
-    over one array per stock, which holds a number for each trading day.
+    Limits lie ``sigmas`` standard deviations from the mean of the remaining returns. Returns are
+    packed into arrays of bounded size. A stock that fits into one is clipped in memory, and a
+    longer one with an aggregation for each pass.
     """
-    return (
+    size = max_group_rows(closes.sparkSession)
+    chunks = materialize(
         with_returns(closes)
-        .groupBy("stock")
+        .where("daily_return IS NOT NULL")
+        .selectExpr(
+            "*",
+            "count(*) OVER (PARTITION BY stock) AS return_count",
+            f"(row_number() OVER ({BY_DATE}) - 1) DIV {size} AS chunk",
+        )
+        .where(f"return_count >= {min_returns}")
+        .groupBy("stock", "return_count", "chunk")
         .agg(*named(moves="collect_list(daily_return)"))
-        .where(f"size(moves) >= {min_returns}")
-        .mapInArrow(partial(_clip_batches, sigmas), from_arrow_schema(_SCHEMA))
     )
+    short, long = chunks.where(f"return_count <= {size}"), chunks.where(f"return_count > {size}")
+    limits = short.mapInArrow(partial(_clip_batches, sigmas), from_arrow_schema(_SCHEMA))
+    return limits if long.isEmpty() else limits.unionByName(_clip_across_tasks(long, sigmas))
+
+
+def _clip_across_tasks(chunks: DataFrame, sigmas: float) -> DataFrame:
+    """The returns still in play lie from ``lowest`` to ``highest``, which only ever narrow."""
+    stock = ("stock", "return_count")
+    state = chunks.selectExpr(
+        *stock, "0 AS rounds", "double('-inf') AS lowest", "double('inf') AS highest"
+    ).distinct()
+    centre = "if(min(move) = max(move), min(move), avg(move))"
+    reach = f"if(min(move) = max(move), 0, {sigmas} * stddev_samp(move))"
+    while True:
+        state = materialize(
+            chunks.join(state, list(stock))
+            .selectExpr("*", "explode(moves) AS move")
+            .where("move BETWEEN lowest AND highest")
+            .groupBy(*stock, "rounds")
+            .agg(
+                *named(
+                    outliers="return_count - count(*)",
+                    lower_limit=f"{centre} - {reach}",
+                    upper_limit=f"{centre} + {reach}",
+                    lowest="min(move)",
+                    highest="max(move)",
+                )
+            )
+            .selectExpr("*", "lowest < lower_limit OR highest > upper_limit AS removes")
+            .withColumns(
+                {
+                    "rounds": F.expr("rounds + int(removes)"),
+                    "lowest": F.greatest("lowest", "lower_limit"),
+                    "highest": F.least("highest", "upper_limit"),
+                }
+            )
+        )
+        if state.where("removes").isEmpty():
+            return state.select(*_SCHEMA.names)
 
 
 def _clip_batches(sigmas: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -89,9 +89,12 @@ def mark_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 
 
 def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Spread a scan with fewer splits than cores ahead of costly per-row work; leave others be."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+    """Even out a scan of few splits ahead of costly per-row work; leave larger ones be.
+
+    With about one split per core, each that a filter or large row group leaves empty idles a core.
+    """
+    cores, splits = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    return rows.repartition(max(cores, splits), key) if splits < 2 * cores else rows
 
 
 def _with_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

@@ -6,8 +6,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from quotemill.models import anomalies, direction, pooled, segments, smoothing, volatility
+from quotemill.models import anomalies, direction, limits, pooled, segments, smoothing, volatility
 from quotemill.operators.faults import adjust_for_splits
+from quotemill.operators.skew import MAX_GROUP_ROWS_SETTING
 from quotemill.plans import defaults, deliveries, learning, studies
 from tests.support import (
     assert_rows,
@@ -72,6 +73,15 @@ def test_smoothing_weights_are_the_best_on_the_grid(spark):
         assert outcome[0] == pytest.approx(min(run(SERIES[stock], *pair)[0] for pair in grid))
 
 
+def test_limits_of_a_series_too_long_for_one_array_are_the_same(spark):
+    moves = np.random.default_rng(6).standard_t(2, 150) / 200
+    closes = closes_of(spark, wild=np.exp(moves.cumsum()), stuck=[5] * 60 + [6], short=walk(25))
+    in_memory = rows_of(limits.return_limits(closes))
+    assert ("stuck", 60, 1, 1, 0, 0) in in_memory and max(row[2] for row in in_memory) > 1
+    with settings(spark, {MAX_GROUP_ROWS_SETTING: 30}):
+        assert_rows(limits.return_limits(closes), in_memory)
+
+
 def test_autoregression_equals_least_squares(spark, medium_data):
     expected = []
     for stock, bars in daily_frame(medium_data).groupby("stock"):
