@@ -1,6 +1,6 @@
 """All stocks side by side. The operators take ``series.daily_closes``.
 
-Running totals over the whole market are taken only after aggregating to one row per date.
+Running totals over the whole market are taken only after aggregating to one row per day.
 """
 
 from pyspark.sql import DataFrame
@@ -34,10 +34,21 @@ def breadth(closes: DataFrame) -> DataFrame:
         )
     )
     middles = exact_percentile(moves, ["date"], "daily_return", 50)
-    return counts.join(middles, "date", "left").selectExpr(
-        *counts.columns,
-        "(lower + upper) / 2 AS median_return",
-        "sum(advancers - decliners) OVER (ORDER BY date) AS advance_decline_line",
+    # Stray times of day can make any number of dates, so the line runs over days and within each.
+    openings = (
+        moves.groupBy(*named(day="CAST(date AS DATE)"))
+        .agg(*named(net="count_if(daily_return > 0) - count_if(daily_return < 0)"))
+        .selectExpr("day", "sum(net) OVER (ORDER BY day) - net AS opening")
+    )
+    within_day = "sum(advancers - decliners) OVER (PARTITION BY day ORDER BY date)"
+    return (
+        counts.join(middles, "date", "left")
+        .join(openings, F.expr("day = CAST(date AS DATE)"))
+        .selectExpr(
+            *counts.columns,
+            "(lower + upper) / 2 AS median_return",
+            f"opening + {within_day} AS advance_decline_line",
+        )
     )
 
 
