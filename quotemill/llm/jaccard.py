@@ -107,19 +107,10 @@ class JaccardJoin:
         # Frequencies are counted under shortened hashes. One that comes out too high by a clash
         # still gives a valid order, and the length keeps that to under one shingle in a hundred.
         shift = max(0, 59 - (blocks.count * self.block_bytes).bit_length())
-
-        def count(batch: pa.RecordBatch) -> Iterator[Tally]:
-            yield count_values(np.concatenate(self._shingles(batch)) >> shift)
-
-        def describe(batch: pa.RecordBatch, lookup: Lookup) -> pa.RecordBatch:
-            sets = self._shingles(batch)
-            found = lookup(np.concatenate(sets) >> shift)
-            frequencies = np.split(found, np.cumsum([len(shingles) for shingles in sets[:-1]]))
-            rows = map(self._profile, batch["doc_id"].to_pylist(), sets, frequencies)
-            return pa.RecordBatch.from_pylist(list(rows), _PROFILE)
-
-        answers = blocks.answer_totals(blocks.tally(count), at_least=2)
-        profiles = store(blocks.apply(answers, describe, from_arrow_schema(_PROFILE).toDDL()))
+        profiler = _Profiler(self.shingle_words, self._ratio, self.orders, shift)
+        answers = blocks.answer_totals(blocks.tally(profiler.count), at_least=2)
+        schema = from_arrow_schema(_PROFILE).toDDL()
+        profiles = store(blocks.apply(answers, profiler.describe, schema))
         sets = keep_first(profiles.where("digest IS NOT NULL"), ["digest"], "doc_id")
         sets = store(sets.withColumnRenamed("doc_id", "set_id"))
         rows = profiles.selectExpr("doc_id", "size AS n_shingles", "digest")
@@ -128,41 +119,6 @@ class JaccardJoin:
         members = shared.unionByName(rows.where("digest IS NULL"), allowMissingColumns=True)
         return store(members.drop("digest")), sets
 
-    def _shingles(self, batch: pa.RecordBatch) -> list[np.ndarray]:
-        """Each text's distinct shingles, in order of their hashes."""
-        words = Words.split(pc.ascii_lower(batch["text"]))
-        hashes = words.hashes()
-        runs = run_hashes(hashes, self.shingle_words)
-        sets = []
-        for first, end in zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist(), strict=True):
-            if end - first < self.shingle_words:
-                sets.append(run_hashes(hashes[first:end], max(end - first, 1)))
-            else:
-                shingles = np.sort(runs[first : end - self.shingle_words + 1])
-                sets.append(shingles[run_starts(shingles)])
-        return sets
-
-    def _profile(self, doc_id: int, shingles: np.ndarray, frequencies: np.ndarray) -> dict:
-        """Shingles that no other document has lead every order, and are left out of the prefixes."""
-        size, is_shared = len(shingles), frequencies > 0
-        shared, frequencies = shingles[is_shared], frequencies[is_shared]
-        length = len(shared) - math.ceil(self._ratio * size) + 1
-        if not size or length < 1:
-            return {"doc_id": doc_id, "size": size}
-        ranks = [(shared, frequencies)]
-        for order in range(1, self.orders):
-            ranks.append((scramble(shared + np.uint64(order)), np.frexp(frequencies)[1] // order))
-        prefix, *others = (shared[np.lexsort(rank)[:length]].view(np.int64) for rank in ranks)
-        return {
-            "doc_id": doc_id,
-            "size": size,
-            "digest": xxhash.xxh3_128_digest(shingles),
-            "n_private": size - len(shared),
-            "prefix": prefix,
-            "other_prefixes": others,
-            "shingles": shared.view(np.int64),
-        }
-
     def _postings(self, sets: DataFrame) -> DataFrame:
         """A row for each prefix ``shingle`` that could be the first one shared with a partner.
 
@@ -217,6 +173,61 @@ class JaccardJoin:
         return store(self._similarities(pairs, sets).select("one", "other"))
 
 
+@dataclass(frozen=True)
+class _Profiler:
+    """What tasks do with texts: count their shingles, and later describe each text's set."""
+
+    shingle_words: int
+    threshold: Fraction
+    orders: int
+    shift: int
+
+    def count(self, batch: pa.RecordBatch) -> Iterator[Tally]:
+        yield count_values(np.concatenate(self._shingles(batch)) >> self.shift)
+
+    def describe(self, batch: pa.RecordBatch, lookup: Lookup) -> pa.RecordBatch:
+        sets = self._shingles(batch)
+        found = lookup(np.concatenate(sets) >> self.shift)
+        frequencies = np.split(found, np.cumsum([len(shingles) for shingles in sets[:-1]]))
+        rows = map(self._profile, batch["doc_id"].to_pylist(), sets, frequencies)
+        return pa.RecordBatch.from_pylist(list(rows), _PROFILE)
+
+    def _shingles(self, batch: pa.RecordBatch) -> list[np.ndarray]:
+        """Each text's distinct shingles, in order of their hashes."""
+        words = Words.split(pc.ascii_lower(batch["text"]))
+        hashes = words.hashes()
+        runs = run_hashes(hashes, self.shingle_words)
+        sets = []
+        for first, end in zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist(), strict=True):
+            if end - first < self.shingle_words:
+                sets.append(run_hashes(hashes[first:end], max(end - first, 1)))
+            else:
+                shingles = np.sort(runs[first : end - self.shingle_words + 1])
+                sets.append(shingles[run_starts(shingles)])
+        return sets
+
+    def _profile(self, doc_id: int, shingles: np.ndarray, frequencies: np.ndarray) -> dict:
+        """Shingles that no other document has lead every order, and are left out of the prefixes."""
+        size, is_shared = len(shingles), frequencies > 0
+        shared, frequencies = shingles[is_shared], frequencies[is_shared]
+        length = len(shared) - math.ceil(self.threshold * size) + 1
+        if not size or length < 1:
+            return {"doc_id": doc_id, "size": size}
+        ranks = [(shared, frequencies)]
+        for order in range(1, self.orders):
+            ranks.append((scramble(shared + np.uint64(order)), np.frexp(frequencies)[1] // order))
+        prefix, *others = (shared[np.lexsort(rank)[:length]].view(np.int64) for rank in ranks)
+        return {
+            "doc_id": doc_id,
+            "size": size,
+            "digest": xxhash.xxh3_128_digest(shingles),
+            "n_private": size - len(shared),
+            "prefix": prefix,
+            "other_prefixes": others,
+            "shingles": shared.view(np.int64),
+        }
+
+
 def _pairs_with_leaders(postings: DataFrame) -> DataFrame:
     """One candidate per set: of the sets it meets, that with the most overlap to spare."""
     spare = (F.col("reach") / F.col("size")).alias("spare")
