@@ -55,23 +55,17 @@ class MinHash:
         """The estimated Jaccard similarity of two fingerprints' shingles, from 0 to 1."""
         lowest_bits = sum(1 << place for place in range(0, _GROUP_BITS, self.bits))
 
-        def differing(start: Column) -> Column:
-            first, second = (
-                F.conv(F.substring(digits, start, _GROUP_DIGITS), 16, 10).cast("long")
-                for digits in (one, other)
-            )
-            return evaluated_once(first.bitwiseXOR(second), count_bins)
-
-        def count_bins(changed: Column) -> Column:
-            folded = changed
+        def differing_bins(first: Column, second: Column) -> Column:
+            folded = changed = first.bitwiseXOR(second)
             for shift in range(1, self.bits):
                 folded = folded.bitwiseOR(F.shiftright(changed, shift))
             return F.bit_count(folded.bitwiseAND(lowest_bits))
 
-        starts = F.sequence(F.lit(1), F.lit(self.bins * self.bits // 4), F.lit(_GROUP_DIGITS))
-        unequal = F.aggregate(starts, F.lit(0), lambda total, start: total + differing(start))
-        estimate = 1 - unequal / (self.bins * (1 - 0.5**self.bits))
-        return evaluated_once(estimate, lambda value: F.when(value < 0, 0.0).otherwise(value))
+        def corrected(unequal: Column) -> Column:
+            return F.greatest(1 - unequal / (self.bins * (1 - 0.5**self.bits)), F.lit(0.0))
+
+        counts = F.zip_with(_groups(one), _groups(other), differing_bins)
+        return F.aggregate(counts, F.lit(0), lambda total, count: total + count, corrected)
 
     def _bin(self, value: Column) -> Column:
         return (F.shiftright(value, 65 - self.bins.bit_length()) + self.bins // 2).cast("int")
@@ -124,3 +118,8 @@ class MinHash:
 
         starts = F.sequence(F.lit(1), F.lit(self.bins), F.lit(per_group))
         return F.lower(F.array_join(F.transform(starts, digits), ""))
+
+
+def _groups(fingerprint: Column) -> Column:
+    digits = F.regexp_extract_all(fingerprint, F.lit(f".{{{_GROUP_DIGITS}}}"), 0)
+    return F.transform(digits, lambda group: F.conv(group, 16, 10).cast("long"))
