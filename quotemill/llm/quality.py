@@ -40,6 +40,7 @@ STATISTICS = (
 )
 
 THRESHOLD = 0.7
+PENALTY = 0.03
 
 _FOLDS = 5
 # Raw scores are rounded to this step and kept within [-1, 2], which bounds the calibration table.
@@ -105,7 +106,7 @@ def fit(
     label: str = "quality",
     n_features: int = 256,
     bandwidth: float = 1.5,
-    penalty: float = 0.03,
+    penalty: float = PENALTY,
     seed: int = 0,
 ) -> QualityModel:
     """Learn from every document that has words and a ``label`` of 0 or 1 under its ``doc_id``.

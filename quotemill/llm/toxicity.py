@@ -2,20 +2,21 @@
 
 Toxic and ordinary texts are mostly the same language, and dictionaries of their commonest strings
 differ by more noise than an insult saves. So each is trained on what sets its class apart. The toxic
-one takes, greedily, the words that cover most toxic documents and hardly any ordinary ones. The
-ordinary one takes the ordinary words that resemble those, which cancels the accidental matches.
+one takes, greedily, the families of words that cover most toxic documents and are rare elsewhere. The
+ordinary one takes the ordinary words that begin like those, which cancels the accidental matches.
+Texts and dictionaries are recoded so that words can match only from their first letter on.
 
 Every window of a text is compressed with both. Its *advantage* is the number of bytes that the toxic
 dictionary saves over the other. Which advantage marks a window, and how the marked windows translate
 into a chance, is calibrated on documents that the dictionaries were not trained on.
 """
 
-from collections import Counter
-from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +27,9 @@ from quotemill.llm.words import (
     SPACE,
     Words,
     count_values,
-    low_bytes,
     places_within,
     run_hashes,
+    scramble,
     sums_between,
     text_slices,
 )
@@ -39,35 +40,31 @@ OVERLAP_BYTES = 16
 
 # The advantages, in bytes, among which the calibration picks the one that marks a window.
 _CUTOFFS = range(1, 7)
-# A stem is the start of a word, with the space before it. It is also the shortest match.
+# A stem is the start of a word that has a space on either side.
 _STEM_BYTES = range(5, 9)
+_SHORTEST_MATCH = 4
 # A toxic stem is at least this many times as common in toxic documents as in ordinary ones.
-_LEAST_LIFT = 12
+_LEAST_LIFT = 5
 _LEAST_GAIN = 2.0
-_MAX_STEMS, _WORDS_PER_STEM, _MAX_LOOKALIKES = 256, 48, 1024
+# One text's repeats of a stem count up to this number.
+_MAX_REPEATS = 4
+_MAX_STEMS, _WORDS_PER_STEM = 256, 48
 _FOLDS = 4
 # Zstandard stores a block raw unless it shrinks by several bytes, which would hide small savings.
 _LEAD_IN_BYTES = 32
+_PAIR_CODES = scramble(np.arange(1 << 16, dtype=np.uint64)).astype(np.uint32)
+# Bytes that match nothing. They fill up a short window, and follow each one because Zstandard looks
+# for no match in the last eight.
+_FILLER = _PAIR_CODES[-WINDOW_BYTES - 8 :].astype(np.uint8)
 
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """The contents of the two dictionaries."""
+    """The contents of the two dictionaries: words, each with a space on either side."""
 
     toxic: bytes
     ordinary: bytes
 
-    @classmethod
-    def train(cls, toxic: Sequence[bytes], ordinary: Sequence[bytes]) -> "Dictionaries":
-        """Train on texts of lower-case words between single spaces."""
-        stems = _distinctive_stems(toxic, ordinary)
-        words = _padded_words(toxic)
-        chosen = [word for word in words if word.startswith(stems)]
-        by_stem = ([w for w in chosen if w.startswith(stem)][:_WORDS_PER_STEM] for stem in stems)
-        content = b"".join(dict.fromkeys(word for group in by_stem for word in group))
-        innocent = [word for word in _padded_words(ordinary) if not word.startswith(stems)]
-        return cls(content, b"".join(_lookalikes(innocent, content)))
-
     def marked_windows(self, texts: pa.Array) -> np.ndarray:
         """For each text, the number of its windows and then of those that reach each cutoff."""
         toxic, ordinary = _compressor(self.toxic), _compressor(self.ordinary)
@@ -129,22 +126,26 @@ def fit(
     sample = documents.select(lot, "text").join(wanted, "lot", "semi").distinct()
     sample = sample.withColumn("text", F.make_valid_utf8("text")).toArrow().sort_by("lot")
     is_toxic = np.array([classes[lot] for lot in sample["lot"].to_pylist()], bool)
-    return _train(sample["text"].combine_chunks(), is_toxic)
+    share = labelled.agg(F.avg("label")).first()[0] or 0.0
+    return _train(sample["text"].combine_chunks(), is_toxic, share)
 
 
-def _train(texts: pa.Array, is_toxic: np.ndarray) -> ToxicityModel:
+def _train(texts: pa.Array, is_toxic: np.ndarray, share: float) -> ToxicityModel:
+    """``share`` of all labelled texts are toxic, whatever their share of the sample."""
     plain = _without_near_copies(texts)
-    is_toxic, plain = is_toxic[list(plain)], np.array(list(plain.values()), object)
-    folds = np.arange(len(plain)) % _FOLDS
-    counts = np.empty((len(plain), len(_CUTOFFS) + 1))
+    is_toxic, texts = is_toxic[list(plain)], pa.array(plain.values(), pa.string())
+    trainer, folds = _Trainer(texts), np.arange(len(texts)) % _FOLDS
+    counts = np.empty((len(texts), len(_CUTOFFS) + 1))
     for fold in range(_FOLDS):
         seen = folds != fold
-        others = Dictionaries.train(plain[seen & is_toxic], plain[seen & ~is_toxic])
-        counts[~seen] = others.marked_windows(pa.array(list(plain[~seen]), pa.string()))
+        others = trainer.train(seen & is_toxic, seen & ~is_toxic)
+        counts[~seen] = others.marked_windows(texts.filter(~seen))
     fits = {cutoff: _fit_curve(_evidence(counts, cutoff), is_toxic) for cutoff in _CUTOFFS}
     cutoff = min(fits, key=lambda cutoff: fits[cutoff][1])
-    dictionaries = Dictionaries.train(plain[is_toxic], plain[~is_toxic])
-    return ToxicityModel(dictionaries, cutoff, fits[cutoff][0])
+    weights = fits[cutoff][0]
+    if 0 < is_toxic.sum() < len(is_toxic):
+        weights[0] += np.log(share / (1 - share) * (~is_toxic).sum() / is_toxic.sum())
+    return ToxicityModel(trainer.train(is_toxic, ~is_toxic), cutoff, weights)
 
 
 def _without_near_copies(texts: pa.Array) -> dict[int, bytes]:
@@ -158,72 +159,99 @@ def _without_near_copies(texts: pa.Array) -> dict[int, bytes]:
         sketch = count_values(run_hashes(words.hashes(), 5))[0][:8].tolist()
         if 2 * len(seen.intersection(sketch)) < max(len(sketch), 1):
             seen.update(sketch)
-            plain[row] = words.joined()[0].tobytes()
+            plain[row] = words.joined()[0][:-1].tobytes()
     return plain
 
 
-def _padded_words(texts: Sequence[bytes]) -> list[bytes]:
-    """The words with a space on either side, those in most texts first."""
-    spread = Counter(word for text in texts for word in dict.fromkeys(text.split()))
-    return [b" %s " % word for word, _ in spread.most_common()]
-
-
-def _stem_counts(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's row, its distinct stems as numbers, and how often it has them."""
-    parts = [(np.empty(0, np.int32), np.empty(0, np.uint64), np.empty(0, np.int32))]
-    for row, text in enumerate(texts):
-        heads = np.array([b" %s " % word for word in text.split()], "S8")
-        lengths, heads = np.strings.str_len(heads), heads.view("<u8")
-        stems = [heads[lengths >= size] & low_bytes(size) for size in _STEM_BYTES]
-        stems, counts = count_values(np.concatenate(stems))
-        parts.append((np.full(len(stems), row, np.int32), stems, counts.astype(np.int32)))
-    return tuple(map(np.concatenate, zip(*parts, strict=True)))
-
-
-def _distinctive_stems(toxic: Sequence[bytes], ordinary: Sequence[bytes]) -> tuple[bytes, ...]:
-    """A greedy cover of the toxic texts, in which a text counts less each time it is covered."""
-    rows, found, repeats = _stem_counts(toxic)
-    stems, in_toxic = count_values(found)
-    elsewhere = np.sort(_stem_counts(ordinary)[1])
-    in_ordinary = np.searchsorted(elsewhere, stems, "right") - np.searchsorted(elsewhere, stems)
-    lifted = in_toxic * len(ordinary) >= _LEAST_LIFT * (in_ordinary + 0.5) * len(toxic)
-    stems = stems[lifted & (in_toxic > 1)]
-    useful = np.isin(found, stems)
-    rows, columns = rows[useful], np.searchsorted(stems, found[useful])
-    strengths, covered, chosen = np.sqrt(np.minimum(repeats[useful], 4)), np.zeros(len(toxic)), []
-    while len(chosen) < _MAX_STEMS:
-        gains = np.bincount(columns, strengths * 0.7 ** covered[rows], 1)
-        if gains.max() <= _LEAST_GAIN:
-            break
-        best = gains.argmax()
-        chosen.append(stems[best].tobytes().rstrip(b"\0"))
-        covered[rows[columns == best]] += 1
-        strengths[(stems & low_bytes(len(chosen[-1])) == stems[best])[columns]] = 0
-    return tuple(chosen)
-
-
-def _lookalikes(words: list[bytes], content: bytes) -> list[bytes]:
-    """For each string of ``content`` that could be matched, the first of the words that has it."""
-    shortest, explained, chosen = _STEM_BYTES[0], set(), []
-    seeds = {content[at : at + shortest] for at in range(len(content) - shortest + 1)}
-    for word in words:
-        starts = [at for at in range(len(word) - shortest + 1) if word[at : at + shortest] in seeds]
-        pieces = (word[at : at + size] for at in starts for size in range(shortest, OVERLAP_BYTES))
-        shared = {piece for piece in pieces if piece in content}
-        if not shared <= explained and len(chosen) < _MAX_LOOKALIKES:
-            explained |= shared
-            chosen.append(word)
-    return chosen
+class _Trainer:
+    """The words and stems of plain texts, indexed once to train on any choice of those texts."""
+
+    def __init__(self, texts: pa.Array):
+        split = pc.split_pattern(texts, " ")
+        coded = split.flatten().cast(pa.binary()).dictionary_encode()
+        self._vocabulary = [b" %s " % word for word in coded.dictionary.to_pylist()]
+        self._rows, self._words = pc.list_parent_indices(split).to_numpy(), coded.indices.to_numpy()
+        numbers, parts = {}, []
+        for size in _STEM_BYTES:
+            heads = (word[:size] for word in self._vocabulary)
+            stems = [numbers.setdefault(h, len(numbers)) if len(h) == size else -1 for h in heads]
+            stems = np.array(stems, np.int64)[self._words]
+            parts.append(count_values((self._rows << 32 | stems)[stems >= 0]))
+        uses, repeats = map(np.concatenate, zip(*parts, strict=True))
+        self._stems = list(numbers)
+        # One entry for each text and stem in it.
+        self._users, self._used = np.int32(uses >> 32), np.int32(uses & 0xFFFFFFFF)
+        self._repeats = np.int8(np.minimum(repeats, _MAX_REPEATS))
+
+    def train(self, toxic: np.ndarray, ordinary: np.ndarray) -> Dictionaries:
+        """Dictionaries from the texts that the two masks choose."""
+        stems = self._distinctive_stems(toxic, ordinary)
+        words = [word for word in self._commonest_words(toxic) if word.startswith(stems)]
+        families = ([w for w in words if w.startswith(stem)][:_WORDS_PER_STEM] for stem in stems)
+        chosen = dict.fromkeys(word for family in families for word in family)
+        starts = {word[:size] for word in chosen for size in range(_SHORTEST_MATCH, len(word))}
+        lookalikes = {}
+        for word in self._commonest_words(ordinary):
+            if word[:_SHORTEST_MATCH] in starts and not word.startswith(stems):
+                shared = max(size for size in range(len(word) + 1) if word[:size] in starts)
+                lookalikes.setdefault(word[:shared], word)
+        return Dictionaries(b"".join(chosen), b"".join(lookalikes.values()))
+
+    def _commonest_words(self, texts: np.ndarray) -> list[bytes]:
+        words, counts = count_values(self._words[texts[self._rows]])
+        return [self._vocabulary[word] for word in words[np.argsort(-counts, stable=True)].tolist()]
+
+    def _distinctive_stems(self, toxic: np.ndarray, ordinary: np.ndarray) -> tuple[bytes, ...]:
+        """A greedy cover of the toxic texts, in which a text counts less each time it is covered."""
+        in_toxic, in_ordinary = (
+            np.bincount(self._used, self._repeats * texts[self._users], 1)
+            for texts in (toxic, ordinary)
+        )
+        lifts = in_toxic * ordinary.sum() / ((in_ordinary + 0.5) * max(toxic.sum(), 1))
+        # Of so many stems, some lean towards the toxic texts by chance alone.
+        evidence = _log_likelihood_ratio(in_toxic, in_ordinary)
+        convincing = (lifts >= _LEAST_LIFT) & (evidence >= np.log(len(lifts)))
+        useful = toxic[self._users] & convincing[self._used]
+        rows, stems = self._users[useful], self._used[useful]
+        worth = np.sqrt(self._repeats[useful], dtype=float) * (1 - _LEAST_LIFT / 2 / lifts[stems])
+        stems, columns = np.unique(stems, return_inverse=True)
+        names = np.array([self._stems[stem] for stem in stems], bytes)
+        covered, chosen = np.zeros(len(toxic)), []
+        while len(chosen) < _MAX_STEMS:
+            gains = np.bincount(columns, worth * 0.7 ** covered[rows], 1)
+            if gains.max() <= _LEAST_GAIN:
+                break
+            chosen.append(bytes(names[gains.argmax()]))
+            covered[rows[columns == gains.argmax()]] += 1
+            # Longer forms add nothing any more, and shorter ones only words that lost out.
+            longer, shorter = (np.strings.startswith(*p) for p in permutations((names, chosen[-1])))
+            worth[(longer | shorter)[columns]] = 0
+        return tuple(chosen)
+
+
+def _log_likelihood_ratio(*classes: np.ndarray) -> np.ndarray:
+    """For each stem's counts: how much better a rate per class explains them than one for both."""
+    counts = np.stack(classes) + 1e-9
+    expected = counts.sum(axis=0) * counts.sum(axis=1, keepdims=True) / counts.sum()
+    return (counts * np.log(counts / expected)).sum(axis=0)
+
+
+def _recoded(data: np.ndarray) -> np.ndarray:
+    """Each byte as a hash of its word up to there, given that ``data`` begins with a space."""
+    sums = np.cumsum(_PAIR_CODES[data[:-1].astype(np.uint16) << 8 | data[1:]], dtype=np.uint32)
+    sums, spaces = np.insert(sums, 0, 0), np.flatnonzero(data == SPACE)
+    sums -= np.repeat(sums[spaces] - np.uint32(1), np.diff(spaces, append=len(data)))
+    return ((sums ^ sums >> 15) * np.uint32(0x9E3779B1) >> 24).astype(np.uint8)
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    """The fastest strategy with a target length leaves literals raw, so only matches save bytes."""
+    """It searches deeply enough to find the longest match within a whole family of words."""
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=_STEM_BYTES[0], hash_log=16
-    )
-    dictionary = zstandard.ZstdCompressionDict(
-        b"\1" * 8192 + content + b"\1" * 8, dict_type=zstandard.DICT_TYPE_RAWCONTENT
+        strategy=zstandard.STRATEGY_GREEDY, search_log=6, min_match=_SHORTEST_MATCH, hash_log=16
     )
+    # From this far back, a match costs the same whichever dictionary and word it comes from.
+    padded = _recoded(np.frombuffer(b" " + content, np.uint8)).tobytes() + b"\1" * (1 << 16)
+    dictionary = zstandard.ZstdCompressionDict(padded, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
@@ -234,13 +262,12 @@ def _windows(texts: pa.Array) -> tuple[list[bytes], np.ndarray]:
     stride = WINDOW_BYTES - OVERLAP_BYTES
     counts = np.maximum(-((OVERLAP_BYTES - np.diff(offsets) - 1) // stride), 1)
     starts = np.repeat(offsets[:-1], counts) + places_within(counts) * stride
-    padded = np.pad(np.where(data == NEWLINE, SPACE, data), (1, WINDOW_BYTES), constant_values=SPACE)
-    windows = np.lib.stride_tricks.sliding_window_view(padded, WINDOW_BYTES)[starts]
-    bounds = np.append(0, np.cumsum(counts))
-    last = bounds[1:] - 1
-    windows[last] *= np.arange(WINDOW_BYTES) <= (offsets[1:] - starts[last])[:, None]
-    windows = np.pad(windows, ((0, 0), (_LEAD_IN_BYTES, 8)))
-    return windows.view(f"V{windows.shape[1]}").ravel().tolist(), bounds
+    spaced = np.pad(np.where(data == NEWLINE, SPACE, data), (1, len(_FILLER)), constant_values=SPACE)
+    windows = np.lib.stride_tricks.sliding_window_view(_recoded(spaced), len(_FILLER))[starts]
+    lengths = np.minimum(np.repeat(offsets[1:], counts) + 1 - starts, WINDOW_BYTES)
+    windows = np.where(np.arange(len(_FILLER)) < lengths[:, None], windows, _FILLER)
+    windows = np.pad(windows, ((0, 0), (_LEAD_IN_BYTES, 0)))
+    return windows.view(f"V{windows.shape[1]}").ravel().tolist(), np.append(0, np.cumsum(counts))
 
 
 def _compressed_sizes(compressor: zstandard.ZstdCompressor, windows: list[bytes]) -> np.ndarray:
