@@ -4,6 +4,8 @@ Left to itself, ``from_json`` ignores text after the first value, keeps both mem
 name, rewrites bare numbers and can't tell ``"1"`` from ``1``. These expressions close those gaps.
 """
 
+from uuid import uuid4
+
 _STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
     "'columnNameOfCorruptRecord', 'unparsed')"
@@ -12,6 +14,8 @@ _STRICT_OPTIONS = (
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _STRING_MARK = "~"
+# Feeds are outside input. A text that can't know this can't imitate the envelope around it.
+_SECRET = f"sealed_{uuid4().hex}"
 
 
 def parse(text: str, schema: str) -> str:
@@ -19,26 +23,30 @@ def parse(text: str, schema: str) -> str:
     return f"from_json({text}, '{schema}', {_STRICT_OPTIONS})"
 
 
-def parse_enveloped(text: str, schema: str) -> str:
+def parse_enveloped(text: str, schema: str, member: str = "seal") -> str:
     """Parse ``text`` inside an envelope that only survives if the text is exactly one value.
 
-    Test the result with ``is_intact`` and take the value out with ``content``.
+    The envelope is a list of the text and a seal. The seal is read with the same schema, so for a
+    struct, ``member`` must name one of its maps. Test the result with ``is_intact`` and take the
+    value out with ``content``.
     """
-    envelope = f"""concat('{{"enveloped":[', {text}, ',null],"sealed":true}}')"""
-    return parse(envelope, f"enveloped ARRAY<{schema}>, sealed BOOLEAN, unparsed STRING")
+    seal = f'{{"{member}":{{"{_SECRET}":null}}}}'
+    envelope = f"""concat('{{"{_SECRET}":[', {text}, ',{seal}]}}')"""
+    return parse(envelope, f"{_SECRET} ARRAY<{schema}>, unparsed STRING")
 
 
 def is_intact(envelope: str) -> str:
     """True if the envelope held one complete JSON value that fits the schema throughout."""
+    items = f"{envelope}.{_SECRET}"
     return (
-        f"coalesce({envelope}.sealed AND {envelope}.unparsed IS NULL "
-        f"AND array_size({envelope}.enveloped) = 2, false)"
+        f"coalesce({envelope}.unparsed IS NULL AND array_size({items}) = 2 "
+        f"AND contains(CAST(get({items}, 1) AS STRING), '{_SECRET}'), false)"
     )
 
 
 def content(envelope: str) -> str:
     """The value in an envelope; null unless the envelope is intact."""
-    return f"if({is_intact(envelope)}, get({envelope}.enveloped, 0), NULL)"
+    return f"if({is_intact(envelope)}, get({envelope}.{_SECRET}, 0), NULL)"
 
 
 def parse_object(text: str, schema: str = "MAP<STRING, STRING>") -> str:

@@ -36,7 +36,7 @@ def parse_documents(documents: DataFrame) -> DataFrame:
 
     A body is parsed once against ``DOCUMENT_SCHEMA``. Only the few that don't fit are read again.
     """
-    declared = json_text.parse_enveloped(_EXACT_BODY, DOCUMENT_SCHEMA)
+    declared = json_text.parse_enveloped(_EXACT_BODY, DOCUMENT_SCHEMA, SERIES_MEMBER)
     series = f"coalesce({json_text.content('declared')}.`{SERIES_MEMBER}`, salvaged)"
     unreadable = r"""
         CASE

@@ -37,6 +37,8 @@ KEYS = ["2024-02-29", "2023-02-29", "2024-1-2", "2024-01-02 ", "2024-01-02T00",
 BODIES = [
     *(None, "", " \t\r\n", "\x0b", "﻿" + SOUND, "<html></html>", "null", "7", '"text"', "[]"),
     *(SOUND, f"\n{SOUND}\n", SOUND[:-1], SOUND + "}", SOUND + "]}", SOUND * 2, f"{SOUND},{SOUND}"),
+    *(SOUND + ',null],"x":[1', f'1],"enveloped":[{SOUND}', SOUND + ',null],"sealed":true}'),
+    *(SOUND + ",{}]}", SOUND + ",[1", f'{SOUND},{with_series("")}],"x":[1'),
     *(f"[{SOUND}]", json.dumps(SOUND), SOUND.replace('"', "'"), SOUND.replace("1.5", "1\t5")),
     *(SOUND.replace("Daily", "daily"), SOUND[:-1] + ",}", SOUND[:-1] + ', "a": ":1, \\"b\\":2"}'),
     *(f'{{"{SERIES_MEMBER}": {value}}}' for value in ("{}", "[]", "null", '""', '"{}"', "1")),
