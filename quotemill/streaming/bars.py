@@ -2,9 +2,13 @@
 
 Keeping the latest report of a bar gives the same result however often and in whatever order reports
 are applied. Derived rows are recomputed from those bars, so all these batches are safe to repeat.
+
+Tables are stored in ``buckets`` by a hash of the stock, and those of single bars by month as well.
+A batch reads and rewrites only the parts that its own rows fall in.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +27,7 @@ from quotemill.sources.inputs import BAR_COLUMNS, BAR_KEY, CLOSE_COLUMNS
 from quotemill.sources.scratch import materialize
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming.inbox import drain, read_inbox, replay
-from quotemill.streaming.merging import merge_rows, month_of, replace_stocks, rewrite_parts
+from quotemill.streaming.merging import bar_part, merge_rows, replace_keys, stock_bucket
 
 QUOTED_BARS = "live_quoted_bars"
 REJECTED_QUOTES = "live_rejected_quotes"
@@ -39,6 +43,21 @@ CLOSE_HISTORY = "live_close_history"
 _PROVENANCE = ("delivery_id", "fetched_at")
 
 
+@dataclass(frozen=True)
+class _Touched:
+    """The stocks of one batch with all their current closes, and the parts that they lie in."""
+
+    warehouse: Warehouse
+    stocks: DataFrame
+    closes: DataFrame
+    part: str
+    parts: list[str]
+
+    def replace_in(self, table: str, rows: DataFrame) -> None:
+        """Make ``rows`` all that the table holds of these stocks."""
+        replace_keys(self.warehouse, table, self.stocks, rows, self.part, self.parts)
+
+
 def follow_quotes(warehouse: Warehouse, inbox: str) -> None:
     """Append the valid bars within each new document's share, and set the rest aside."""
 
@@ -54,66 +73,70 @@ def follow_quotes(warehouse: Warehouse, inbox: str) -> None:
     drain(warehouse, QUOTED_BARS, read_inbox(warehouse, inbox, "quote_documents"), append)
 
 
-def follow_bars(warehouse: Warehouse, inbox: str) -> None:
+def follow_bars(warehouse: Warehouse, inbox: str, buckets: int | None = None) -> None:
     """Keep the latest report of each bar, and set deliveries without stock or date aside."""
+    part = bar_part(warehouse, CURRENT_BARS, buckets)
 
     def merge(batch: DataFrame, number: int) -> None:
         warehouse.append(REJECTED_DELIVERIES, unplaceable(batch), f"batch-{number}")
         bars = batch.where(HAS_BAR_KEY).select(*BAR_COLUMNS, *_PROVENANCE)
-        merge_rows(warehouse, CURRENT_BARS, bars, month_of("date"), current_bars)
+        merge_rows(warehouse, CURRENT_BARS, bars, part, current_bars)
 
     drain(warehouse, CURRENT_BARS, read_inbox(warehouse, inbox, "bar_deliveries"), merge)
 
 
-def follow_analysis(warehouse: Warehouse, inbox: str) -> None:
+def follow_analysis(warehouse: Warehouse, inbox: str, buckets: int | None = None) -> None:
     """Recompute the analysis rows of each stock that has a new or corrected bar."""
 
-    def refresh(stocks: DataFrame, closes: DataFrame, number: int) -> None:
-        replace_stocks(warehouse, ANALYSIS, stocks, analyse_unstaged(closes))
+    def refresh(touched: _Touched, number: int) -> None:
+        touched.replace_in(ANALYSIS, analyse_unstaged(touched.closes))
 
-    _follow_stocks(warehouse, inbox, ANALYSIS, refresh)
+    _follow_stocks(warehouse, inbox, ANALYSIS, buckets, refresh)
 
 
-def follow_forecasts(warehouse: Warehouse, inbox: str) -> None:
+def follow_forecasts(warehouse: Warehouse, inbox: str, buckets: int | None = None) -> None:
     """Refit and forecast each stock that has a new or corrected bar."""
 
-    def refresh(stocks: DataFrame, closes: DataFrame, number: int) -> None:
-        predictions = drift.predict(drift.fit(closes)).withColumnRenamed("series", "stock")
-        replace_stocks(warehouse, FORECAST, stocks, predictions)
+    def refresh(touched: _Touched, number: int) -> None:
+        predictions = drift.predict(drift.fit(touched.closes)).withColumnRenamed("series", "stock")
+        touched.replace_in(FORECAST, predictions)
 
-    _follow_stocks(warehouse, inbox, FORECAST, refresh)
+    _follow_stocks(warehouse, inbox, FORECAST, buckets, refresh)
 
 
-def follow_alerts(warehouse: Warehouse, inbox: str) -> None:
+def follow_alerts(warehouse: Warehouse, inbox: str, buckets: int | None = None) -> None:
     """Keep the standing alerts for suspicious moves, and a log of those raised and withdrawn."""
 
-    def refresh(stocks: DataFrame, closes: DataFrame, number: int) -> None:
-        alerts = materialize(with_returns(closes).where(is_large("daily_return")))
+    def refresh(touched: _Touched, number: int) -> None:
+        alerts = materialize(with_returns(touched.closes).where(is_large("daily_return")))
         # The log goes first and only once: after the update, a repeat would find no difference.
         label = f"batch-{number}"
         if label not in warehouse.state(ALERT_EVENTS).parts:
-            stored = warehouse.read(ALERTS) if warehouse.exists(ALERTS) else alerts.limit(0)
-            standing = stored.join(stocks, "stock", "left_semi")
+            is_first = not warehouse.exists(ALERTS)
+            stored = alerts.limit(0) if is_first else warehouse.read(ALERTS, touched.parts)
+            standing = stored.join(touched.stocks, "stock", "left_semi")
             raised = alerts.subtract(standing).selectExpr("*", "'RAISED' AS event")
             withdrawn = standing.subtract(alerts).selectExpr("*", "'WITHDRAWN' AS event")
             events = raised.unionByName(withdrawn).selectExpr("*", f"{number}L AS batch")
             warehouse.append(ALERT_EVENTS, events, label)
-        replace_stocks(warehouse, ALERTS, stocks, alerts)
+        touched.replace_in(ALERTS, alerts)
 
-    _follow_stocks(warehouse, inbox, ALERTS, refresh)
+    _follow_stocks(warehouse, inbox, ALERTS, buckets, refresh)
 
 
-def follow_close_history(warehouse: Warehouse, inbox: str) -> None:
-    """Keep every report of a close, and rebuild the versions of the months that get new ones.
+def follow_close_history(warehouse: Warehouse, inbox: str, buckets: int | None = None) -> None:
+    """Keep every report of a close, and rebuild the versions of the bars that get new ones.
 
     Unchanged reports must be kept too: a late one between two of them makes the second a version.
     """
+    part = bar_part(warehouse, CLOSE_HISTORY, buckets)
 
     def merge(reports: DataFrame, number: int) -> None:
         one_per_fetch = partial(current_bars, keys=[*BAR_KEY, "fetched_at"])
-        months = merge_rows(warehouse, CLOSE_REPORTS, reports, month_of("date"), one_per_fetch)
-        versions = close_versions(warehouse.read(CLOSE_REPORTS, months))
-        rewrite_parts(warehouse, CLOSE_HISTORY, versions, month_of("date"), months)
+        parts = merge_rows(warehouse, CLOSE_REPORTS, reports, part, one_per_fetch)
+        keys = materialize(reports.select(*BAR_KEY).distinct())
+        reported = warehouse.read(CLOSE_REPORTS, parts).join(keys, keys.columns, "left_semi")
+        replace_keys(warehouse, CLOSE_HISTORY, keys, close_versions(reported), part, parts)
 
     drain(warehouse, CLOSE_HISTORY, _closes(warehouse, inbox).where("close IS NOT NULL"), merge)
 
@@ -132,34 +155,34 @@ def stream_ingest_quotes(
 
 
 def stream_upsert_bars(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, buckets: int | None = None
 ) -> DataFrame:
     """Keep the current bar per stock and date as deliveries come late, repeated and corrected."""
     warehouse = Warehouse(spark, output_dir)
-    replay(warehouse, data_dir, "bar_deliveries", follow_bars)
+    replay(warehouse, data_dir, "bar_deliveries", partial(follow_bars, buckets=buckets))
     return warehouse.read(CURRENT_BARS)
 
 
 def stream_market_analysis(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, buckets: int | None = None
 ) -> DataFrame:
     """Keep the analysis table current, revising returns and averages when bars are corrected."""
     warehouse = Warehouse(spark, output_dir)
-    replay(warehouse, data_dir, "bar_deliveries", follow_analysis)
+    replay(warehouse, data_dir, "bar_deliveries", partial(follow_analysis, buckets=buckets))
     return warehouse.read(ANALYSIS)
 
 
 def stream_forecast_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, buckets: int | None = None
 ) -> DataFrame:
     """Keep each stock's drift forecast current as new and corrected bars arrive."""
     warehouse = Warehouse(spark, output_dir)
-    replay(warehouse, data_dir, "bar_deliveries", follow_forecasts)
+    replay(warehouse, data_dir, "bar_deliveries", partial(follow_forecasts, buckets=buckets))
     return warehouse.read(FORECAST)
 
 
 def stream_return_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, buckets: int | None = None
 ) -> DataFrame:
     """Raise alerts for suspicious moves, and withdraw them when a later delivery explains them.
 
@@ -167,16 +190,16 @@ def stream_return_alerts(
     withdrawn.
     """
     warehouse = Warehouse(spark, output_dir)
-    replay(warehouse, data_dir, "bar_deliveries", follow_alerts)
+    replay(warehouse, data_dir, "bar_deliveries", partial(follow_alerts, buckets=buckets))
     return warehouse.read(ALERTS)
 
 
 def stream_close_history(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, buckets: int | None = None
 ) -> DataFrame:
     """Keep a type-2 history of closes, placing late reports where they belong in time."""
     warehouse = Warehouse(spark, output_dir)
-    replay(warehouse, data_dir, "bar_deliveries", follow_close_history)
+    replay(warehouse, data_dir, "bar_deliveries", partial(follow_close_history, buckets=buckets))
     return warehouse.read(CLOSE_HISTORY)
 
 
@@ -184,16 +207,18 @@ def _follow_stocks(
     warehouse: Warehouse,
     inbox: str,
     name: str,
-    refresh: Callable[[DataFrame, DataFrame, int], None],
+    buckets: int | None,
+    refresh: Callable[[_Touched, int], None],
 ) -> None:
     """Keep the stream's own table of current closes, and pass on those of each batch's stocks."""
-    closes_table = f"{name}_closes"
+    closes_table, part = f"{name}_closes", stock_bucket(warehouse, name, buckets)
 
     def merge(closes: DataFrame, number: int) -> None:
-        merge_rows(warehouse, closes_table, closes, month_of("date"), current_bars)
+        parts = merge_rows(warehouse, closes_table, closes, part, current_bars)
         stocks = touched_stocks(closes)
-        stored = warehouse.read(closes_table).select(*CLOSE_COLUMNS)
-        refresh(stocks, stored.join(stocks, "stock", "left_semi"), number)
+        stored = warehouse.read(closes_table, parts).select(*CLOSE_COLUMNS)
+        own = stored.join(stocks, "stock", "left_semi")
+        refresh(_Touched(warehouse, stocks, own, part, parts), number)
 
     drain(warehouse, name, _closes(warehouse, inbox), merge)
 

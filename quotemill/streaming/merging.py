@@ -1,17 +1,36 @@
 """Bringing a stored table up to date with a batch, rewriting only the parts that it touches."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from quotemill.sources.warehouse import Warehouse
 
+# A batch rewrites whole buckets of stocks. Choose their number so that one takes a few tasks.
+STOCK_BUCKETS = 8
+
+
+def stock_bucket(warehouse: Warehouse, stream: str, buckets: int | None = None) -> str:
+    """A part for each hash bucket of the stock. A stream keeps the number that it started with."""
+    journal = warehouse.journal(f"layouts/{stream}")
+    if not journal.newest()[0]:
+        journal.add(1, {"buckets": buckets or STOCK_BUCKETS})
+    stored = journal.newest()[1]["buckets"]
+    if buckets not in (None, stored):
+        raise ValueError(f"The tables of {stream} have {stored} buckets, not {buckets}.")
+    return f"CAST(pmod(xxhash64(stock), {stored}) AS STRING)"
+
 
 def month_of(column: str) -> str:
     """A part for each calendar month. Feeds resend recent days, so old months are left alone."""
     return f"concat(year({column}), '-', month({column}))"
 
 
+def bar_part(warehouse: Warehouse, stream: str, buckets: int | None = None) -> str:
+    """A part for each month and ``stock_bucket``."""
+    return f"concat({month_of('date')}, '_', {stock_bucket(warehouse, stream, buckets)})"
+
+
 def merge_rows(
     warehouse: Warehouse,
     table: str,
@@ -24,25 +43,26 @@ def merge_rows(
 
     Returns the labels of those parts.
     """
-    touched = _labels(rows, part)
+    touched = labels_of(rows, part)
     if warehouse.exists(table):
         rows = warehouse.read(table, touched).unionByName(rows)
     rewrite_parts(warehouse, table, combine(rows), part, touched, notes)
     return touched
 
 
-def replace_stocks(warehouse: Warehouse, table: str, stocks: DataFrame, rows: DataFrame) -> None:
-    """Make ``rows`` all that the table holds of ``stocks``, and keep the rows of other stocks.
-
-    The table is split by a hash of the stock, into as many parts as there were cores at first.
-    """
-    cores = warehouse.spark.sparkContext.defaultParallelism
-    buckets = warehouse.state(table).notes.get("buckets", cores)
-    part = f"CAST(pmod(xxhash64(stock), {buckets}) AS STRING)"
-    touched = _labels(stocks, part)
+def replace_keys(
+    warehouse: Warehouse,
+    table: str,
+    keys: DataFrame,
+    rows: DataFrame,
+    part: str,
+    touched: Sequence[str],
+) -> None:
+    """Make ``rows`` all that the table holds of ``keys``, which lie in the ``touched`` parts."""
     if warehouse.exists(table):
-        rows = rows.unionByName(warehouse.read(table, touched).join(stocks, "stock", "left_anti"))
-    rewrite_parts(warehouse, table, rows, part, touched, {"buckets": buckets})
+        others = warehouse.read(table, touched).join(keys, keys.columns, "left_anti")
+        rows = rows.unionByName(others)
+    rewrite_parts(warehouse, table, rows, part, touched)
 
 
 def rewrite_parts(
@@ -50,7 +70,7 @@ def rewrite_parts(
     table: str,
     rows: DataFrame,
     part: str,
-    labels: list[str],
+    labels: Sequence[str],
     notes: Mapping | None = None,
 ) -> None:
     """Replace parts with evenly sized files: Spark gathers small parts and splits large ones."""
@@ -58,6 +78,6 @@ def rewrite_parts(
     warehouse.replace_parts(table, balanced, part, labels, notes)
 
 
-def _labels(rows: DataFrame, part: str) -> list[str]:
-    """The parts that the rows fall in; there is at most one per month or bucket."""
+def labels_of(rows: DataFrame, part: str) -> list[str]:
+    """The parts that the rows fall in; there is at most one per month and bucket."""
     return [label for (label,) in rows.selectExpr(part).distinct().collect()]

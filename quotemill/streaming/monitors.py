@@ -9,7 +9,7 @@ from quotemill.sources.inputs import CLOSE_COLUMNS, read_input
 from quotemill.sources.scratch import cut_lineage, materialize
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming.inbox import drain, read_inbox, replay
-from quotemill.streaming.merging import merge_rows, month_of
+from quotemill.streaming.merging import bar_part, merge_rows, month_of
 
 HOURLY_QUALITY = "live_hourly_quality"
 FEED_ACTIVITY = "live_feed_activity"
@@ -50,14 +50,15 @@ def follow_silences(warehouse: Warehouse, inbox: str, hours: int = activity.SILE
 
 
 def follow_breaches(warehouse: Warehouse, inbox: str, intervals: DataFrame) -> None:
-    """Append the deliveries that close outside ``forecasts.standing_intervals``, each only once."""
+    """Append the deliveries that close outside ``forecasts.standing_intervals``, each only once.
+
+    A resent delivery falls in the same part as its first copy, so no other part is read.
+    """
+    part = bar_part(warehouse, BREACHES)
 
     def append(batch: DataFrame, number: int) -> None:
-        label = f"batch-{number}"
-        found = forecasts.breaches(batch, intervals)
-        if earlier := warehouse.state(BREACHES).parts.keys() - {label}:
-            found = found.join(warehouse.read(BREACHES, earlier), "delivery_id", "left_anti")
-        warehouse.append(BREACHES, found, label)
+        found = materialize(forecasts.breaches(batch, intervals))
+        merge_rows(warehouse, BREACHES, found, part, lambda rows: rows.distinct())
 
     deliveries = read_inbox(warehouse, inbox, "bar_deliveries")
     drain(warehouse, BREACHES, deliveries.select("delivery_id", *CLOSE_COLUMNS), append)

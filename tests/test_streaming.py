@@ -116,11 +116,12 @@ def test_a_late_report_splits_a_version(warehouse, arrive):
 
 def test_an_older_report_loses_and_untouched_months_are_not_rewritten(warehouse, arrive):
     bars.follow_bars(warehouse, arrive([delivery(1, 1, 10), delivery(2, on=40, close=20, hour=5)]))
-    january = warehouse.state(bars.CURRENT_BARS).parts["2024-1"]
+    parts = warehouse.state(bars.CURRENT_BARS).parts
+    (january,) = (label for label in parts if label.startswith("2024-1_"))
     stale, nameless = delivery(3, on=40, close=19), delivery(4, on=1, close=1, stock=None)
     bars.follow_bars(warehouse, arrive([stale, nameless]))
     assert_rows(warehouse.read(bars.CURRENT_BARS).select("close"), [(10,), (20,)])
-    assert warehouse.state(bars.CURRENT_BARS).parts["2024-1"] == january
+    assert warehouse.state(bars.CURRENT_BARS).parts[january] == parts[january]
     rejected = warehouse.read(bars.REJECTED_DELIVERIES)
     assert_rows(rejected.select("delivery_id", "reason"), [(4, "MISSING_STOCK")])
 
@@ -130,3 +131,37 @@ def test_bars_that_are_no_longer_among_the_newest_leave_the_analysis(warehouse,
     bars.follow_analysis(warehouse, arrive(first))
     bars.follow_analysis(warehouse, arrive([delivery(91, on=91, close=91)]))
     assert_rows(warehouse.read(bars.ANALYSIS).select("close"), zip([*range(2, 92), 500]))
+
+
+@pytest.mark.parametrize(
+    "table", [bars.CURRENT_BARS, bars.ANALYSIS, bars.FORECAST, bars.ALERTS, bars.CLOSE_HISTORY]
+)
+def test_a_batch_of_one_stock_neither_reads_nor_rewrites_other_buckets(
+    warehouse, arrive, tmp_path, table
+):
+    def folders() -> dict[tuple[str, str], str]:
+        states = {name: warehouse.state(name) for name in warehouse.table_names()}
+        return {
+            (name, label.rpartition("_")[2]): folder
+            for name, state in states.items()
+            for label, folder in state.parts.items()
+            if not label.startswith("batch-")
+        }
+
+    follow, _ = STREAMS[table]
+    rows = [delivery(n, on=n % 3 + 1, close=2**n, stock=f"S{n // 3}") for n in range(48)]
+    follow(warehouse, arrive(rows), buckets=4)
+    own = str(warehouse.spark.sql("SELECT pmod(xxhash64('S0'), 4)").first()[0])
+    before = folders()
+    assert len({bucket for _, bucket in before}) == 4
+    # Deliberately corrupted for the test, so that reading any other bucket would fail.
+    for folder in (folder for (_, bucket), folder in before.items() if bucket != own):
+        for path in (tmp_path / "warehouse" / folder).glob("*.parquet"):
+            path.write_bytes(b"?" * path.stat().st_size)
+
+    folder = arrive([delivery(99, on=4, close=50, stock="S0")])
+    follow(warehouse, folder)
+    changed = {key for key, stored in folders().items() if stored != before[key]}
+    assert changed == {key for key in before if key[1] == own}
+    with pytest.raises(ValueError, match="4 buckets"):
+        follow(warehouse, folder, buckets=5)
