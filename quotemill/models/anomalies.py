@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from quotemill.functions.prices import BY_DATE
 from quotemill.functions.sql import aliased, binned, double_literal, named
-from quotemill.operators.series import daily_closes
+from quotemill.operators.series import daily_closes, with_spell
 from quotemill.operators.skew import salted_join
 from quotemill.sources.inputs import BAR_COLUMNS, BAR_KEY
 from quotemill.sources.scratch import materialize
@@ -38,15 +38,19 @@ _DECILE_SPAN = 2.563
 def measure_bars(bars: DataFrame) -> DataFrame:
     """Every raw bar with the measures that it has the values for.
 
-    At the start of a series, later closes stand in for the earlier ones that are missing.
+    At the start of a series, later closes stand in for the earlier ones that are missing. A bar
+    that repeats the close before it has in ``repeats`` how many in a row do so, later ones
+    included.
     """
-    neighbours = daily_closes(bars.where(_PLAUSIBLE)).selectExpr(
+    spell = "PARTITION BY stock, spell"
+    neighbours = with_spell(daily_closes(bars.where(_PLAUSIBLE)), "close").selectExpr(
         *BAR_KEY,
+        f"if(date > min(date) OVER ({spell}), count(*) OVER ({spell}) - 1, 0) AS repeats",
         f"coalesce(lag(close, 1) OVER ({BY_DATE}), lead(close, 2) OVER ({BY_DATE})) AS neighbour_1",
         f"coalesce(lag(close, 2) OVER ({BY_DATE}), lead(close, 1) OVER ({BY_DATE})) AS neighbour_2",
     )
     in_context = salted_join(bars, neighbours, BAR_KEY, "left")
-    return in_context.selectExpr(*BAR_COLUMNS, *aliased(_MEASURES))
+    return in_context.selectExpr(*BAR_COLUMNS, *aliased(_MEASURES), "repeats")
 
 
 def fit_norms(measured: DataFrame) -> DataFrame:
@@ -54,15 +58,17 @@ def fit_norms(measured: DataFrame) -> DataFrame:
 
     Both come from percentiles, which the faults being looked for hardly move. The scatter is pulled
     towards the market's, so a short or frozen series doesn't make every small move an anomaly.
+    ``repeat_chance`` is how often a new close of the stock is repeated at all, as a cheap one's is.
     """
     deciles = {
         name: f"percentile({binned(name, reach)}, array(0.1, 0.5, 0.9))"
         for name, reach in _REACH.items()
     }
+    repeat_chance = "(coalesce(sum(try_divide(1, repeats)), 0) + 1) / (count_if(repeats = 0) + 30)"
     own = materialize(
         measured.where(f"stock IS NOT NULL AND {_PLAUSIBLE}")
         .groupBy("stock")
-        .agg(*named(bars="count(*)", **deciles))
+        .agg(*named(bars="count(*)", repeat_chance=repeat_chance, **deciles))
     )
     scatters = {name: f"({name}[2] - {name}[0]) / {_DECILE_SPAN}" for name in _MEASURES}
     market = own.selectExpr(*(f"median({binned(scatters[name], _REACH[name])})" for name in _REACH))
@@ -71,7 +77,7 @@ def fit_norms(measured: DataFrame) -> DataFrame:
         pooled = f"bars * {scatter} + {_MARKET_WEIGHT} * {double_literal(typical or 0)}"
         norms[f"{name}_centre"] = f"{name}[1]"
         norms[f"{name}_scatter"] = f"greatest(({pooled}) / (bars + {_MARKET_WEIGHT}), 1e-3)"
-    return own.selectExpr("stock", *aliased(norms))
+    return own.selectExpr("stock", *aliased(norms), "round(repeat_chance, 9) AS repeat_chance")
 
 
 def score_bars(
@@ -79,20 +85,22 @@ def score_bars(
 ) -> DataFrame:
     """Every bar with its ``anomaly_score``, the measure that is its ``cause``, and ``is_anomaly``.
 
-    The score is the bar's greatest distance from its stock's norms, in units of scatter. Impossible
+    The score is the bar's greatest distance from its stock's norms, in units of scatter. For a
+    ``frozen_close`` it is the negative logarithm of the chance of so many repeats. Impossible
     values get ``MAX_SCORE``, and a bar of which nothing can be measured gets 0.
     """
     distances = ", ".join(
         f"struct(abs({name} - {name}_centre) / {name}_scatter AS score, '{name}' AS cause)"
         for name in _MEASURES
     )
+    frozen = "struct(-repeats * ln(repeat_chance) AS score, 'frozen_close' AS cause)"
     fixed = (
         f"if({_IMPOSSIBLE}, struct(double('inf') AS score, 'impossible_values' AS cause), "
         "struct(0D AS score, 'none' AS cause))"
     )
     return (
         salted_join(measured, norms, ["stock"], "left")
-        .selectExpr(*BAR_COLUMNS, f"array_max(array({distances}, {fixed})) AS worst")
+        .selectExpr(*BAR_COLUMNS, f"array_max(array({distances}, {frozen}, {fixed})) AS worst")
         .selectExpr(
             *BAR_COLUMNS,
             f"least(worst.score, {MAX_SCORE}) AS anomaly_score",

@@ -9,11 +9,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.prices import BY_DATE, is_large, percent_change
-from quotemill.functions.sql import aliased, named
+from quotemill.functions.sql import aliased, double_literal, named
 from quotemill.operators.series import with_spell
 
 # New shares per old share in customary splits. Their inverses are the reverse splits.
 SPLIT_RATIOS = (1.5, 2, 2.5, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 25, 30, 40, 50, 100)
+# 5:4 and 4:3, which are not done in reverse.
+SMALL_SPLIT_RATIOS = (5 / 4, 4 / 3)
+
+# The bars on either side of a jump that tell the stock's volatility then.
+_VOLATILITY_BARS = 20
+# In units of that volatility: the least size of a split's jump, and how far it may miss its ratio.
+_LEAST_JUMP, _GREATEST_MISS = 7, 3.5
 
 
 def frozen_spells(closes: DataFrame, min_bars: int = 5) -> DataFrame:
@@ -70,29 +77,39 @@ def adjust_for_splits(closes: DataFrame, tolerance: float = 0.15) -> DataFrame:
 
     A bar starts a split if its jump is near one of ``SPLIT_RATIOS`` or their inverses, and the
     median of three closes before against that of three from it on confirms the new level, which a
-    lone bad print does not. Both may be off by ``tolerance`` in logarithms. The jump gets less room
-    the smaller the split, since a fall by a third is far more often a crash than one by 80% is.
+    lone bad print does not. Both may be off by ``tolerance`` in logarithms. A fall by a third is
+    far more often a crash than one by 80% is, so a small split must also stand out from the stock's
+    own volatility at the time, and miss its ratio by no more than an ordinary day's move.
 
     ``split_ratio`` is 1 on other bars. ``adjustment_factor`` is one over the product of all later
     ratios, and ``adjusted_close`` is the close times that factor.
     """
-    ratios = ", ".join(f"{ratio}D, 1 / {ratio}D" for ratio in SPLIT_RATIOS)
+    customary = (*SMALL_SPLIT_RATIOS, *SPLIT_RATIOS, *(1 / ratio for ratio in SPLIT_RATIOS))
+    ratios = ", ".join(map(double_literal, customary))
     nearest = (
         f"array_min(transform(array({ratios}), "
         "ratio -> struct(abs(jump - ln(ratio)) AS miss, ratio AS ratio))).ratio"
     )
-    smallest_jump = math.log(min(SPLIT_RATIOS)) - tolerance
+    smallest_jump = math.log(min(SMALL_SPLIT_RATIOS)) * 0.8
+    around = f"{BY_DATE} ROWS BETWEEN {_VOLATILITY_BARS} PRECEDING AND {_VOLATILITY_BARS} FOLLOWING"
+    small_move = f"if(abs(jump) < {smallest_jump}, nullif(abs(jump), 0), NULL)"
+    ordinary_move = f"avg({small_move}) OVER ({around})"
+    by_size = f"{tolerance} * least(pow(ln(candidate), 2), 1)"
+    by_volatility = f"least({_GREATEST_MISS} * volatility, {tolerance})"
     old_level = _median("before_1", "before_2", "coalesce(before_3, before_2)")
     new_level = _median("close", "after_1", "coalesce(after_2, after_1)")
     confirmed = f"""
         before_2 IS NOT NULL AND after_1 IS NOT NULL
-        AND abs(jump - ln(candidate)) <= {tolerance} * least(pow(ln(candidate), 2), 1)
-        AND abs(ln({old_level} / {new_level}) - ln(candidate)) <= {tolerance}"""
+        AND abs(jump) >= least({_LEAST_JUMP} * volatility, ln(2) - {tolerance})
+        AND abs(jump - ln(candidate)) <= greatest({by_size}, {by_volatility})
+        AND abs(ln({old_level} / {new_level}) - ln(candidate))
+            <= least({tolerance}, abs(ln(candidate)) / 3)"""
     newest_first = Window.partitionBy("stock").orderBy(F.desc("date"))
     later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     return (
         _with_neighbours(closes, before=3, after=2)
         .selectExpr("*", "ln(before_1 / close) AS jump")
+        .selectExpr("*", f"coalesce({ordinary_move}, 0) * sqrt(pi() / 2) AS volatility")
         .selectExpr("*", f"if(abs(jump) >= {smallest_jump}, {nearest}, NULL) AS candidate")
         .selectExpr(*closes.columns, f"if({confirmed}, candidate, 1) AS split_ratio")
         .withColumn("later_splits", F.product("split_ratio").over(later))

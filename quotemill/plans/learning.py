@@ -121,10 +121,10 @@ def bar_anomaly_scores(
 ) -> DataFrame:
     """Learn and store each stock's normal moves, range and volume, and score every raw bar.
 
-    This finds faults that pass the fixed checks, such as a 20% bad print, an unadjusted split or a
-    day without volume. ``anomaly_score`` runs from 0 to 100 in units of the stock's own scatter,
-    ``cause`` names the measure that is furthest off, and ``is_anomaly`` marks scores above
-    ``threshold``.
+    This finds faults that pass the fixed checks, such as a 20% bad print, an unadjusted split, a
+    frozen price or a day without volume. ``anomaly_score`` runs from 0 to 100 in units of the
+    stock's own scatter, ``cause`` names the measure that is furthest off, and ``is_anomaly`` marks
+    scores above ``threshold``.
     """
     measured = materialize(anomalies.measure_bars(read_bars(spark, data_dir)))
     norms = Warehouse(spark, output_dir).replace(tables.BAR_NORMS, anomalies.fit_norms(measured))
