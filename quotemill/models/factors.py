@@ -1,17 +1,11 @@
-"""Common factors of recent returns: the principal components of ``comovement.return_profiles``."""
+"""Common factors of recent returns: the principal components of ``profiles.return_profiles``."""
 
-from collections.abc import Iterator
-from math import isqrt
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quotemill.functions.sql import double_literal, named
-from quotemill.operators.comovement import profile_matrix
+from quotemill.functions.sql import double_literal
+from quotemill.operators.profiles import principal_axes
 from quotemill.sources.scratch import materialize
 
-_MIN_EIGENVALUE = 1e-9
 _FACTORS_TYPE = "ARRAY<STRUCT<factor: INT, explained_share: DOUBLE, axis: ARRAY<DOUBLE>>>"
 _LOADING = "aggregate(zip_with(profile, axis, (x, y) -> x * y), 0D, (total, x) -> total + x)"
 
@@ -25,39 +19,8 @@ def factor_loadings(profiles: DataFrame, factors: int = 3) -> DataFrame:
     profiles = materialize(profiles)
     found = ", ".join(
         f"struct({number}, {double_literal(share)}, array({', '.join(map(double_literal, axis))}))"
-        for number, (share, axis) in enumerate(_components(profiles)[:factors], start=1)
+        for number, (share, axis) in enumerate(principal_axes(profiles)[:factors], start=1)
     )
     return profiles.selectExpr("*", f"inline(CAST(array({found}) AS {_FACTORS_TYPE}))").selectExpr(
         "stock", "factor", f"{_LOADING} AS loading", "explained_share"
     )
-
-
-def _components(profiles: DataFrame) -> list[tuple[float, np.ndarray]]:
-    """Eigenvalues of the mean outer product, largest first, each with its eigenvector.
-
-    A vector is turned so that its entry of greatest size, the earliest on a tie, is positive.
-    """
-    cells = (
-        profiles.select("profile")
-        .mapInArrow(_outer_products, "cell BIGINT, total DOUBLE, stocks BIGINT")
-        .groupBy("cell")
-        .agg(*named(mean="sum(total) / sum(stocks)"))
-        .collect()
-    )
-    days = isqrt(len(cells))
-    values, vectors = np.linalg.eigh(np.reshape([mean for _, mean in sorted(cells)], (days, days)))
-    return [
-        (value, vector * np.sign(vector[np.abs(vector).round(12).argmax()]))
-        for value, vector in zip(values[::-1], vectors.T[::-1], strict=True)
-        if value >= _MIN_EIGENVALUE
-    ]
-
-
-def _outer_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total, stocks = 0, 0
-    for batch in batches:
-        vectors = profile_matrix(batch["profile"])
-        total, stocks = total + (vectors.T @ vectors).ravel(), stocks + len(vectors)
-    if stocks:
-        cell = np.arange(len(total))
-        yield pa.record_batch({"cell": cell, "total": total, "stocks": np.full_like(cell, stocks)})

@@ -1,116 +1,78 @@
-"""Finding stocks whose recent returns move alike.
+"""Finding stocks whose ``profiles.return_profiles`` point the same way.
 
-Returns become unit vectors whose dot product is their correlation. Random hyperplanes sort those
-into buckets (Charikar, "Similarity Estimation Techniques from Rounding Algorithms", 2002), repeated
-in as many tables as it takes to meet ``miss_chance``. Where hashing would not save work, it is left
-out and nothing can be missed. Buckets of any size are cut into tiles of bounded size, each searched
-with one matrix product, and only the pairs that reach the threshold ever become rows.
+Both searches compare stocks in tiles of bounded size, each with one matrix product, and only what
+reaches the threshold becomes a row. They differ in the tiles they form, at every size:
+
+- ``correlated_pairs`` hashes with random hyperplanes (Charikar, "Similarity Estimation Techniques
+  from Rounding Algorithms", 2002), and may miss a pair.
+- ``correlated_groups`` misses nothing. It leaves out only what is provably too far apart.
 """
 
 import math
-from dataclasses import dataclass
-from datetime import date
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from quotemill.functions.prices import MOVE_LIMIT
-from quotemill.functions.sql import date_literal, named
+from quotemill.functions.sql import double_literal, named
 from quotemill.operators.components import component_roots
-from quotemill.operators.series import with_returns
+from quotemill.operators.ordered import running_totals
+from quotemill.operators.profiles import principal_axes, profile_matrix
 from quotemill.operators.skew import shuffle_partitions
 from quotemill.sources.scratch import materialize
 
-PROFILE_DAYS = 60
 MIN_CORRELATION = 0.9
+TILE_SIDE = 2048
+PLANES = 10
 
-_MIN_TILE_SIDE, _MAX_TILE_SIDE = 256, 2048
-
-
-@dataclass(frozen=True)
-class Search:
-    """Stocks per side of a tile, hyperplanes per table (none: no hashing), and number of tables."""
-
-    tile_side: int
-    planes: int = 0
-    tables: int = 1
-
-    @classmethod
-    def sized_for(cls, stocks: int, cores: int, threshold: float, miss_chance: float) -> "Search":
-        """The search that copies each stock least often while meeting ``miss_chance``.
+_BOUNDED_AXES = 12
+_ROUNDING_SLACK = 1e-9
 
-        Spare cores only make the tiles of a small universe smaller; they never bring on hashing.
-        """
-        slices = math.ceil(stocks / _MAX_TILE_SIDE)
-        if slices > 1 and miss_chance > 0 and 0 < threshold < 1:
-            planes = math.ceil(math.log2(slices)) + 1
-            same_bucket = (1 - math.acos(threshold) / math.pi) ** planes
-            tables = math.ceil(math.log(miss_chance) / math.log1p(-same_bucket))
-            if tables < slices:
-                return cls(_MAX_TILE_SIDE, planes, tables)
-        return cls(min(max(math.ceil(stocks / cores), _MIN_TILE_SIDE), _MAX_TILE_SIDE))
 
-
-def return_profiles(
-    closes: DataFrame, trading_days: DataFrame, today: date, span: int = PROFILE_DAYS
-) -> DataFrame:
-    """Each stock's last ``span`` returns on the trading calendar, centred and scaled to length 1.
-
-    Stocks with a missing day, a suspicious move or no variation in that time get no ``profile``.
-    """
-    past = trading_days.where(f"trade_date <= {date_literal(today)}")
-    days = past.orderBy(F.desc("trade_date")).take(span + 1)
-    midnights = [f"CAST({date_literal(day.trade_date)} AS TIMESTAMP_NTZ)" for day in days]
-    return (
-        with_returns(closes.where(f"date IN ({', '.join(midnights) or 'NULL'})"))
-        .where("daily_return IS NOT NULL")
-        .groupBy("stock")
-        .agg(
-            *named(
-                moves="sort_array(collect_list(struct(date, daily_return))).daily_return",
-                mean="avg(daily_return)",
-                norm="sqrt(var_pop(daily_return) * count(*))",
-                lowest="min(daily_return)",
-                highest="max(daily_return)",
-            )
-        )
-        .where(f"size(moves) = {span} AND lowest < highest")
-        .where(f"greatest(-lowest, highest) <= {MOVE_LIMIT}")
-        .selectExpr("stock", "transform(moves, move -> (move - mean) / norm) AS profile")
-    )
+def tables_for(threshold: float, miss_chance: float, planes: int) -> int:
+    """How many hash tables it takes to miss a pair at the threshold with at most that chance."""
+    same_bucket = (1 - math.acos(threshold) / math.pi) ** planes
+    return math.ceil(math.log(miss_chance) / math.log1p(-same_bucket)) if same_bucket < 1 else 1
 
 
 def correlated_pairs(
     profiles: DataFrame,
     threshold: float = MIN_CORRELATION,
-    miss_chance: float = 0.005,
-    search: Search | None = None,
+    miss_chance: float = 0.001,
+    planes: int = PLANES,
+    tile_side: int = TILE_SIDE,
 ) -> DataFrame:
     """Pairs of stocks with their exact ``correlation``, which is at least ``threshold``.
 
     A pair right at the threshold is missed with at most ``miss_chance``, a closer one with less.
+    Whether it is depends on its two profiles alone. Each further plane halves the comparisons per
+    table and takes a sixth more tables. A pair is given only by the first table that finds it.
     """
-    tiles = _tiles(materialize(profiles), threshold, miss_chance, search)
-    found = tiles.applyInArrow(
+    tables = tables_for(threshold, miss_chance, planes)
+    buckets = F.arrow_udf(lambda column: _buckets(column, planes, tables), "ARRAY<BIGINT>")
+    hashed = materialize(profiles.withColumn("buckets", buckets("profile")))
+    placed = hashed.selectExpr("*", "posexplode(buckets) AS (table_no, bucket)")
+    cuts = placed.groupBy("bucket").count().where("count > 1")
+    cuts = materialize(cuts.selectExpr("bucket", f"ceil(count / {tile_side}) AS slices"))
+    visits = (
+        placed.join(cuts, "bucket")
+        .selectExpr("*", "pmod(xxhash64(stock), slices) AS slice")
+        .selectExpr("*", "explode(sequence(0, slices - 1)) AS partner")
+    )
+    return _tiles(visits, "bucket").applyInArrow(
         lambda tile: _tile_pairs(tile, threshold),
         "stock_a STRING, stock_b STRING, correlation DOUBLE",
     )
-    return found.groupBy("stock_a", "stock_b").agg(*named(correlation="least(max(correlation), 1)"))
 
 
 def correlated_groups(
-    profiles: DataFrame,
-    threshold: float = MIN_CORRELATION,
-    miss_chance: float = 1e-15,
-    search: Search | None = None,
+    profiles: DataFrame, threshold: float = MIN_CORRELATION, tile_side: int = TILE_SIDE
 ) -> DataFrame:
     """Each stock with the smallest symbol and the size of its group of chained correlations.
 
-    Stocks with identical profiles are searched as one, and a tile passes on one link per stock
-    rather than all its pairs. A ``miss_chance`` of 0 rules out hashing at any size.
+    Every link counts. Stocks with identical profiles are searched as one, and a tile passes on one
+    link per stock rather than all its pairs.
     """
     profiles = materialize(profiles)
     distinct = materialize(
@@ -118,7 +80,8 @@ def correlated_groups(
     )
     copied = distinct.where("copies > 1").withColumnRenamed("stock", "peer")
     twins = profiles.join(copied, "profile").select("stock", "peer")
-    links = _tiles(distinct.drop("copies"), threshold, miss_chance, search).applyInArrow(
+    visits = within_reach(distinct.drop("copies"), threshold, tile_side)
+    links = _tiles(visits).applyInArrow(
         lambda tile: _tile_links(tile, threshold), "stock STRING, peer STRING"
     )
     roots = component_roots(links.unionByName(twins))
@@ -131,52 +94,69 @@ def correlated_groups(
     )
 
 
-def profile_matrix(profiles: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty Arrow column of profiles as a matrix with one row for each."""
-    return pc.list_flatten(profiles).to_numpy().reshape(len(profiles), -1)
+def within_reach(profiles: DataFrame, threshold: float, tile_side: int) -> DataFrame:
+    """Each profile with its ``slice``, once for every ``partner`` slice that may hold a link of it.
 
-
-def _tiles(
-    profiles: DataFrame, threshold: float, miss_chance: float, search: Search | None
-) -> GroupedData:
-    """Group the profiles so that any two of one bucket meet in exactly one of its tiles."""
-    spark = profiles.sparkSession
-    stocks = profiles.count()
-    search = search or Search.sized_for(
-        stocks, spark.sparkContext.defaultParallelism, threshold, miss_chance
+    Slices are runs along a Z-order curve through the main axes, so each fits in a small box. A
+    correlation of ``c`` is a squared distance of ``2 - 2c``, and a stock is no nearer to any other
+    than to that one's box. Where stocks have little in common, few boxes are out of reach.
+    """
+    axes = [axis for _, axis in principal_axes(profiles)[:_BOUNDED_AXES]]
+    if not axes:
+        return profiles.selectExpr("*", "0 AS slice", "0 AS partner")
+    locate = F.arrow_udf(lambda column: _locate(column, axes), "point ARRAY<DOUBLE>, cell BIGINT")
+    located = profiles.withColumn("at", locate("profile"))
+    located = materialize(located.select("stock", "profile", "at.*"))
+    numbered = running_totals(
+        located.selectExpr("*", "0 AS whole"), ["whole"], ["cell", "stock"], {"place": ("sum", "1")}
     )
-    if search.planes:
-        buckets = F.arrow_udf(lambda column: _buckets(column, search), "ARRAY<BIGINT>")
-        hashed = materialize(profiles.withColumn("buckets", buckets("profile")))
-        placed = hashed.selectExpr("stock", "profile", "explode(buckets) AS bucket")
-        cuts = placed.groupBy("bucket").agg(*named(slices=f"ceil(count(*) / {search.tile_side})"))
-        placed = placed.join(materialize(cuts.where("slices > 1")), "bucket", "left")
-        placed = placed.fillna(1, "slices")
-    else:
-        slices = max(math.ceil(stocks / search.tile_side), 1)
-        placed = profiles.selectExpr("*", "0 AS bucket", f"{slices} AS slices")
-    return (
-        placed.selectExpr("*", "pmod(xxhash64(stock), slices) AS slice")
-        .selectExpr("*", "explode(sequence(0, slices - 1)) AS partner")
-        .selectExpr(
-            "bucket",
-            "least(slice, partner) * slices + greatest(slice, partner) AS tile",
-            "slice <= partner AS in_rows",
-            "slice >= partner AS in_columns",
-            "stock",
-            "profile",
-        )
-        .repartition(shuffle_partitions(spark), "bucket", "tile")
-        .groupBy("bucket", "tile")
+    sliced = numbered.withColumn("slice", F.expr(f"(place - 1) DIV {tile_side}"))
+    sliced = materialize(sliced.select("stock", "profile", "point", "slice"))
+
+    sides = range(len(axes))
+    low, high = (", ".join(f"{end}(point[{n}])" for n in sides) for end in ("min", "max"))
+    corners = {"low": f"array({low})", "high": f"array({high})"}
+    boxes = sliced.groupBy(*named(partner="slice")).agg(*named(**corners))
+    outside = "pow(greatest(low[{0}] - point[{0}], point[{0}] - high[{0}], 0), 2)"
+    gap = " + ".join(map(outside.format, sides))
+    last = (sliced.count() - 1) // tile_side
+    reachable = (
+        sliced.selectExpr("stock", "point", f"explode(sequence(0, {last}L)) AS partner")
+        .join(materialize(boxes), "partner")
+        .where(f"{gap} <= {double_literal(2 - 2 * threshold + _ROUNDING_SLACK)}")
+    )
+    return sliced.drop("point").join(reachable.select("stock", "partner"), "stock")
+
+
+def _locate(profiles: pa.Array, axes: list[np.ndarray]) -> pa.Array:
+    """Each profile's coordinates on the axes, and their five highest bits interleaved."""
+    points = profile_matrix(profiles) @ np.transpose(axes)
+    steps = np.clip((points + 1) * 16, 0, 31).astype(np.int64)
+    cells = np.zeros(len(points), np.int64)
+    for bit in range(4, -1, -1):
+        for along_axis in steps.T:
+            cells = 2 * cells + (along_axis >> bit & 1)
+    return pa.StructArray.from_arrays([pa.array(list(points)), cells], ["point", "cell"])
+
+
+def _tiles(visits: DataFrame, *scope: str) -> GroupedData:
+    """Group the visits so that those of two slices to each other form one tile."""
+    keys = (*scope, "row_slice", "column_slice")
+    tiled = visits.selectExpr(
+        "*",
+        "least(slice, partner) AS row_slice",
+        "greatest(slice, partner) AS column_slice",
+        "slice <= partner AS in_rows",
+        "slice >= partner AS in_columns",
     )
+    return tiled.repartition(shuffle_partitions(visits.sparkSession), *keys).groupBy(*keys)
 
 
-def _buckets(profiles: pa.Array, search: Search) -> pa.Array:
+def _buckets(profiles: pa.Array, planes: int, tables: int) -> pa.Array:
     """Per profile and table: the table's number, followed by one bit for each side of a plane."""
     vectors = profile_matrix(profiles)
-    normals = np.random.default_rng(0).normal(size=(search.planes, vectors.shape[1], search.tables))
-    buckets = np.tile(np.arange(search.tables), (len(vectors), 1))
-    for plane in normals:
+    buckets = np.tile(np.arange(tables), (len(vectors), 1))
+    for plane in np.random.default_rng(0).normal(size=(planes, vectors.shape[1], tables)):
         buckets = 2 * buckets + (vectors @ plane > 0)
     return pa.array(list(buckets), pa.list_(pa.int64()))
 
@@ -192,12 +172,17 @@ def _tile_pairs(tile: pa.Table, threshold: float) -> pa.Table:
     tile = tile.sort_by("stock")
     matrix, rows, columns = _correlate(tile)
     close = matrix >= threshold
-    row, column = np.nonzero(np.triu(close, 1) if np.array_equal(rows, columns) else close)
+    if np.array_equal(rows, columns):
+        close = np.triu(close, 1)
+    if close.any():
+        for earlier in profile_matrix(tile["buckets"]).T[: tile["table_no"][0].as_py()]:
+            close &= earlier[rows, None] != earlier[columns]
+    row, column = np.nonzero(close)
     return pa.table(
         {
             "stock_a": tile["stock"].take(np.minimum(rows[row], columns[column])),
             "stock_b": tile["stock"].take(np.maximum(rows[row], columns[column])),
-            "correlation": matrix[row, column],
+            "correlation": np.minimum(matrix[row, column], 1),
         }
     )
 

@@ -11,7 +11,7 @@ from quotemill.operators import quotes
 from quotemill.operators.budget import ENTRIES_PER_DOCUMENT, within_shared_budget
 from quotemill.operators.calendar import feed_delays
 from quotemill.plans import defaults, tables
-from quotemill.plans.inputs import newest_run_id, read_newest_documents
+from quotemill.plans.inputs import newest_run_id, read_documents, read_newest_documents
 from quotemill.sources.inputs import BAR_COLUMNS, read_input
 from quotemill.sources.landing import land_documents, read_landed
 from quotemill.sources.scratch import materialize
@@ -48,6 +48,12 @@ def load_documents(
     return warehouse.read(tables.RAW)
 
 
+def batches_by_run(documents: DataFrame, share: int = ENTRIES_PER_DOCUMENT) -> DataFrame:
+    """The entries that each run would load, stored so that reading one run touches no other."""
+    batches = within_shared_budget(materialize(quotes.read_entries(documents)), share)
+    return materialize(batches, split_by="run_id")
+
+
 def load_runs_strictly(
     warehouse: Warehouse, documents: DataFrame, share: int = ENTRIES_PER_DOCUMENT
 ) -> DataFrame:
@@ -56,7 +62,7 @@ def load_runs_strictly(
     All runs are parsed and checked together; only publishing has to go in order. Beside each run,
     the log shows the last of these runs to be committed and its rows as read back.
     """
-    batches = within_shared_budget(materialize(quotes.read_entries(documents)), share)
+    batches = batches_by_run(documents, share)
     published, outcomes = {}, []
     for verdict in _judge_batches(batches).orderBy("run_id").toLocalIterator():
         run_id, error = verdict.run_id, _describe_faults(verdict)
@@ -127,10 +133,9 @@ def scan_quote_documents(
     Id and symbol are recovered from the path alone, so the result proves that the files are
     complete.
     """
-    documents = read_input(spark, data_dir, "quote_documents")
-    run_id = newest_run_id(documents)
+    run_id = newest_run_id(spark, data_dir)
     root = f"{Warehouse(spark, output_dir).root}/landing/run-{run_id}"
-    land_documents(documents.where(documents["run_id"] == run_id), root)
+    land_documents(read_documents(spark, data_dir, run_id), root)
     return read_landed(spark, root).selectExpr(
         "document_id",
         "stock",

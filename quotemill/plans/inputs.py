@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.operators.comovement import return_profiles
+from quotemill.operators.profiles import return_profiles
 from quotemill.operators.series import daily_closes
 from quotemill.sources.inputs import read_input
 
@@ -26,11 +26,15 @@ def read_profiles(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
     return return_profiles(read_closes(spark, data_dir), trading_days, today)
 
 
-def newest_run_id(documents: DataFrame) -> int | None:
-    return documents.selectExpr("max(run_id)").first()[0]
+def newest_run_id(spark: SparkSession, data_dir: str) -> int | None:
+    return read_input(spark, data_dir, "quote_documents").selectExpr("max(run_id)").first()[0]
+
+
+def read_documents(spark: SparkSession, data_dir: str, run_id: int | None) -> DataFrame:
+    """The documents of one run."""
+    return read_input(spark, data_dir, "quote_documents").where(F.col("run_id") == run_id)
 
 
 def read_newest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of the newest run. Its id is looked up first, so the scan can skip the rest."""
-    documents = read_input(spark, data_dir, "quote_documents")
-    return documents.where(F.col("run_id") == newest_run_id(documents))
+    return read_documents(spark, data_dir, newest_run_id(spark, data_dir))

@@ -1,20 +1,27 @@
 """Quote documents as files: ``<root>/shard=<n>/stock=<symbol>/<document_id>.json``.
 
 Symbols are URL-encoded. One that is too long for a folder name goes on in nested ``more=`` folders.
-The shard level keeps any one folder from holding every symbol, and lets Spark list in parallel.
+The shard level keeps any one folder from holding every symbol, and gives each task that reads
+the files a part of the tree to list. Tasks reach the files through PyArrow, with its credentials.
 """
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from itertools import batched
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.operators.skew import shuffle_partitions
 from quotemill.sources.files import Folder
 
 SHARDS = 64
+# Object stores answer slowly but to many requests at once.
+_OPEN_FILES = 16
+_FILES_PER_BATCH = 256
 _NAME_LENGTH = 200
 _FILE_PATTERN = r"/stock=([^/]*(?:/more=[^/]+)*)/(-?\d+)\.json$"
 
@@ -28,7 +35,8 @@ def land_documents(documents: DataFrame, root: str, shards: int = SHARDS) -> int
         "concat(document_id, '.json') AS name",
         "CAST(body AS BINARY) AS content",
     )
-    written = files.mapInArrow(partial(_write_files, folder.uri), "files BIGINT")
+    spread = files.repartition(shuffle_partitions(documents.sparkSession), "name")
+    written = spread.mapInArrow(partial(_write_files, folder.uri), "files BIGINT")
     count = written.selectExpr("coalesce(sum(files), 0)").first()[0]
     if not folder.exists("_SUCCESS"):
         folder.create_text("_SUCCESS", "")
@@ -36,8 +44,15 @@ def land_documents(documents: DataFrame, root: str, shards: int = SHARDS) -> int
 
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
-    """One row per landed file: ``document_id`` and ``stock`` from its path, and its ``body``."""
-    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json")
+    """One row per landed file: ``document_id`` and ``stock`` from its path, and its ``body``.
+
+    Only the shards are listed up front. The files of each are listed by the task that reads them.
+    """
+    folder = Folder(spark, root)
+    shards = [name for name in folder.children(".") if name.startswith("shard=")]
+    numbers = spark.range(0, len(shards), numPartitions=max(len(shards), 1))
+    read = partial(_read_files, folder.uri, shards)
+    files = numbers.mapInArrow(read, "path STRING, content BINARY")
     return files.selectExpr(
         f"CAST(regexp_extract(path, r'{_FILE_PATTERN}', 2) AS BIGINT) AS document_id",
         f"url_decode(replace(regexp_extract(path, r'{_FILE_PATTERN}', 1), '/more=', '')) AS stock",
@@ -45,15 +60,39 @@ def read_landed(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _connect(root_uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(root_uri.replace("s3a://", "s3://", 1))
+
+
 def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each file gets its name only once complete, so a lost or repeated task does no harm."""
-    files, root = FileSystem.from_uri(root_uri.replace("s3a://", "s3://", 1))
-    for batch in batches:
-        for row in batch.to_pylist():
-            folder = f"{root}/{row['folder']}"
-            draft = f"{folder}/.{uuid4().hex}"
-            files.create_dir(folder)
-            with files.open_output_stream(draft) as stream:
-                stream.write(row["content"])
-            files.move(draft, f"{folder}/{row['name']}")
-        yield pa.record_batch({"files": [batch.num_rows]})
+    files, root = _connect(root_uri)
+
+    def write(row: dict) -> None:
+        draft = f"{root}/{row['folder']}/.{uuid4().hex}"
+        with files.open_output_stream(draft) as stream:
+            stream.write(row["content"])
+        files.move(draft, f"{root}/{row['folder']}/{row['name']}")
+
+    with ThreadPoolExecutor(_OPEN_FILES) as pool:
+        for batch in batches:
+            folders = (f"{root}/{name}" for name in batch["folder"].unique().to_pylist())
+            list(pool.map(files.create_dir, folders))
+            yield pa.record_batch({"files": [len(list(pool.map(write, batch.to_pylist())))]})
+
+
+def _read_files(
+    root_uri: str, shards: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    files, root = _connect(root_uri)
+
+    def read(path: str) -> bytes:
+        with files.open_input_file(path) as stream:
+            return stream.read()
+
+    with ThreadPoolExecutor(_OPEN_FILES) as pool:
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            listed = files.get_file_info(FileSelector(f"{root}/{shards[number]}", recursive=True))
+            landed = (entry.path for entry in listed if entry.is_file and entry.extension == "json")
+            for paths in batched(landed, _FILES_PER_BATCH):
+                yield pa.record_batch({"path": paths, "content": list(pool.map(read, paths))})

@@ -29,13 +29,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/quotemill/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into Parquet, for results that are read several times.
 
-    Later reads prune columns and skip row groups, and Spark plans joins with the true size.
+    Later reads prune columns and skip row groups, and Spark plans joins with the true size. A
+    filter on the column ``split_by`` opens only the files of the values it asks for.
     """
     folder = new_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=split_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,13 +1,16 @@
 """Correlated pairs, groups and factors against the full correlation matrix."""
 
-from dataclasses import replace
-
 import numpy as np
 import pandas as pd
 import pytest
 
 from quotemill.models.factors import factor_loadings
-from quotemill.operators.comovement import Search, correlated_groups, correlated_pairs
+from quotemill.operators.comovement import (
+    correlated_groups,
+    correlated_pairs,
+    tables_for,
+    within_reach,
+)
 from quotemill.plans import defaults, learning, studies
 from tests.support import assert_rows, daily_frame, frame, rows_of
 
@@ -63,25 +66,39 @@ def test_pairs_and_groups_of_the_given_stocks(spark, large_data, given):
     assert_rows(studies.comovement_groups(spark, large_data), all_groups(given))
 
 
-def test_tiles_without_hashing_miss_nothing(spark, planted):
-    profiles = as_frame(spark, planted)
-    assert_rows(correlated_pairs(profiles, search=Search(40)), all_pairs(planted))
-    assert_rows(correlated_groups(profiles, search=Search(40)), all_groups(planted))
+@pytest.mark.parametrize("tile_side", [15, 2048])
+def test_groups_miss_no_link_however_they_are_tiled(spark, tiny_groups, planted, tile_side):
+    found = correlated_groups(as_frame(spark, planted), tile_side=tile_side)
+    assert_rows(found, all_groups(planted))
+
+
+def test_stocks_of_unrelated_crowds_never_meet(spark):
+    rng = np.random.default_rng(0)
+    moves = np.repeat(rng.normal(size=(4, 60)), 20, axis=0) + 1e-6 * rng.normal(size=(80, 60))
+    crowds = unit_rows(pd.DataFrame(moves, index=map(str, range(80))))
+    visits = within_reach(as_frame(spark, crowds), 0.9, tile_side=10)
+    assert_rows(visits.selectExpr("slice DIV 2 - partner DIV 2"), [(0,)] * 2 * len(crowds))
 
 
-def test_hashing_finds_nearly_all_pairs_and_no_others(spark, planted):
-    search = replace(Search.sized_for(200_000, 8, 0.9, 0.005), tile_side=25)
-    assert search.planes
-    found = rows_of(correlated_pairs(as_frame(spark, planted), search=search))
+def test_hashing_finds_nearly_all_pairs_once_and_no_others(spark, planted):
+    found = rows_of(correlated_pairs(as_frame(spark, planted), tile_side=25))
     true = {(one, other): correlation for one, other, correlation in all_pairs(planted)}
     assert_rows(found, {(one, other, true[one, other]) for one, other, _ in found})
-    assert len(found) >= 0.95 * len(true)
+    assert len(found) >= 0.99 * len(true)
+
+
+def test_other_stocks_do_not_decide_whether_a_pair_is_found(spark, planted):
+    few = planted[:100]
+    among_all, alone = (
+        rows_of(correlated_pairs(as_frame(spark, stocks), miss_chance=0.5))
+        for stocks in (planted, few)
+    )
+    assert 0 < len(alone) < len(all_pairs(few))
+    assert_rows(alone, [pair for pair in among_all if set(pair[:2]) <= set(few.index)])
 
 
-def test_copies_per_stock_grow_far_slower_than_the_universe():
-    small, large = (Search.sized_for(stocks, 1000, 0.9, 0.005) for stocks in (10**7, 10**9))
-    assert large.tables < 4 * small.tables
-    assert Search.sized_for(10**9, 1000, 0.9, miss_chance=0).planes == 0
+def test_copies_per_stock_grow_far_slower_than_the_buckets():
+    assert tables_for(0.9, 0.001, planes=20) < 4 * tables_for(0.9, 0.001, planes=13)
 
 
 def test_factors_are_the_principal_components(spark, large_data, given):

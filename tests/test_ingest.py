@@ -10,7 +10,7 @@ from quotemill.plans import ingest, tables
 from quotemill.plans.quality import check_return_range
 from quotemill.sources.feeds import download, fetch_documents
 from quotemill.sources.landing import land_documents, read_landed
-from tests.support import assert_rows, day, frame, rows_of, series, write_inputs
+from tests.support import assert_rows, day, frame, largest_share, rows_of, series, write_inputs
 
 
 def document(number: int, run_id: int, *closes, **overrides) -> dict:
@@ -85,6 +85,8 @@ def test_landed_files_give_back_any_symbol_and_body(spark, tmp_path):
         assert land_documents(frame(spark, "quote_documents", rows + blank), str(root)) == len(rows)
     assert_rows(read_landed(spark, str(root)), [row.values() for row in rows])
     assert len({path.parent for path in Path(root).rglob("*.json")}) == len(symbols)
+    assert read_landed(spark, str(root)).inputFiles() == []
+    assert largest_share(read_landed(spark, str(root))) < 0.3
 
 
 def test_every_feed_is_fetched_once_and_a_failure_stops_no_other(spark):

@@ -4,14 +4,13 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from quotemill.operators.components import component_roots
 from quotemill.operators.ordered import running_totals, sliding_window
 from quotemill.operators.quantiles import exact_percentile
 from quotemill.operators.skew import find_crowding, mark_first, salted_join
 from quotemill.sources.scratch import cut_lineage
-from tests.support import assert_rows, frame, rows_of, settings
+from tests.support import assert_rows, frame, largest_share, rows_of
 
 pytestmark = pytest.mark.usefixtures("tiny_groups")
 
@@ -27,13 +26,6 @@ def skewed(spark):
     return cut_lineage(frame(spark, "k STRING, v LONG", rows).repartition(24))
 
 
-def largest_share(rows) -> float:
-    """The share of the rows that the busiest task produces."""
-    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": False}):
-        sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 def test_crowded_keys_are_found_null_included(skewed):
     crowded = find_crowding(skewed, ["k"]).is_crowded
     assert set(rows_of(skewed.where(crowded), "k")) == {("hot",), (None,)}
