@@ -1,4 +1,7 @@
-"""Run a job from the command line. Each of its parameters becomes an option."""
+"""Run a job from the command line. Each of its parameters becomes an option.
+
+A run time or "today" that isn't given is the current one, in UTC.
+"""
 
 import argparse
 import inspect
@@ -8,16 +11,19 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from quotemill.jobs import all_jobs
+from quotemill.plans import defaults
 from quotemill.session import build_session
 
 # How an option's text is read, by the parameter's type. Lists and mappings are given as JSON.
 _READERS = {
     int: int,
+    int | None: int,
     float: float,
     str: str,
     str | None: str,
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
+    datetime | None: datetime.fromisoformat,
 }
 
 
@@ -49,8 +55,15 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             type=_READERS.get(parameter.annotation, json.loads),
-            default=parameter.default,
+            default=_default(parameter),
             help="default: %(default)s",
         )
     command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")
     command.add_argument("--show", metavar="ROWS", type=int, default=20, help="or else print these")
+
+
+def _default(parameter: inspect.Parameter):
+    """A job whose run time may be None reads the clock itself, as it may have a run to resume."""
+    if parameter.name == "run_at":
+        return defaults.now() if parameter.annotation is datetime else None
+    return defaults.now().date() if parameter.name == "today" else parameter.default

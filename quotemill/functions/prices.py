@@ -48,11 +48,12 @@ def moving_average(window: str, preceding: int, value: str = "close") -> str:
     return f"avg({value}) OVER ({window} ROWS {preceding} PRECEDING)"
 
 
-def moving_averages(window: str) -> dict[str, str]:
+def moving_averages(window: str, newest_first: bool = False) -> dict[str, str]:
     """The short and the long moving average of the close, by column name."""
+    frame = "BETWEEN CURRENT ROW AND {} FOLLOWING" if newest_first else "{} PRECEDING"
     return {
-        "moving_avg_7d": moving_average(window, SHORT_LOOKBACK),
-        "moving_avg_30d": moving_average(window, LONG_LOOKBACK),
+        name: f"avg(close) OVER ({window} ROWS {frame.format(lookback)})"
+        for name, lookback in zip(AVERAGES, (SHORT_LOOKBACK, LONG_LOOKBACK), strict=True)
     }
 
 

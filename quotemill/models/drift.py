@@ -30,6 +30,7 @@ HORIZON = 7
 LEVEL = 0.95
 
 MIN_TRAINING_ROWS = 3
+TRAINING_COLUMNS = ("date", "close", "stock")
 
 # A tempered fit keeps half of a drift that is this many standard errors from zero.
 _CONVINCING_DRIFT = 3
@@ -48,7 +49,7 @@ _BOUND_SLACK = "1e-6"
 
 def training_rows(bars: DataFrame) -> DataFrame:
     """All that the model may see: the time, the target and the series."""
-    return bars.select("date", "close", "stock")
+    return bars.select(*TRAINING_COLUMNS)
 
 
 def fit(

@@ -5,7 +5,7 @@ sorts the series, and they stream through NumPy one Arrow batch at a time. Only
 series that a batch ends in is carried to the next, so no series is ever held whole.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -33,9 +33,18 @@ class _Fits(NamedTuple):
 
 def exponential_averages(closes: DataFrame, spans: Sequence[int] = (7, 30)) -> DataFrame:
     """Add ``ema_<span>``, which starts at a stock's first close and has weight 2 / (span + 1)."""
-    ordered = _in_series_order(closes)
-    schema = ", ".join([ordered.schema.toDDL(), *(f"ema_{span} DOUBLE" for span in spans)])
-    return ordered.mapInArrow(partial(_average, tuple(spans)), schema)
+    averages = {f"ema_{span}": ("close", 2 / (span + 1)) for span in spans}
+    return smoothed(_in_series_order(closes), averages)
+
+
+def smoothed(ordered: DataFrame, averages: Mapping[str, tuple[str, float]]) -> DataFrame:
+    """Add exponential averages to rows that are partitioned by stock and sorted by stock and date.
+
+    Each is given by the column it follows and the weight of a new value. It starts at the column's
+    first value, and is null before.
+    """
+    schema = ", ".join([ordered.schema.toDDL(), *(f"{name} DOUBLE" for name in averages)])
+    return ordered.mapInArrow(partial(_average, dict(averages)), schema)
 
 
 def fit_level_and_trend(closes: DataFrame, grid_steps: int = 10, min_bars: int = 10) -> DataFrame:
@@ -61,19 +70,18 @@ def _series_in(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
     return runs.values, np.diff(runs.run_ends.to_numpy(), prepend=0)
 
 
-def _average(spans: Sequence[int], batches: Batches) -> Batches:
+def _average(averages: Mapping[str, tuple[str, float]], batches: Batches) -> Batches:
     last_stock, last_average = None, {}
     for batch in batches:
         stocks, lengths = _series_in(batch)
         series_no = np.repeat(np.arange(len(stocks)), lengths)
-        for span in spans:
-            weight = 2 / (span + 1)
-            values = batch["close"].to_numpy().copy()
-            if stocks[0].as_py() == last_stock:
-                values[0] = last_average[span] + weight * (values[0] - last_average[span])
-            smoothed = pd.Series(values).groupby(series_no).ewm(alpha=weight, adjust=False).mean()
-            batch = batch.append_column(f"ema_{span}", pa.array(smoothed.to_numpy()))
-            last_average[span] = smoothed.iat[-1]
+        for name, (column, weight) in averages.items():
+            values = batch[column].to_numpy(zero_copy_only=False, writable=True)
+            if stocks[0].as_py() == last_stock and not np.isnan(last_average[name]):
+                values[0] = last_average[name] + weight * (values[0] - last_average[name])
+            means = pd.Series(values).groupby(series_no).ewm(alpha=weight, adjust=False).mean()
+            batch = batch.append_column(name, pa.array(means.to_numpy(), from_pandas=True))
+            last_average[name] = means.iat[-1]
         last_stock = stocks[-1].as_py()
         yield batch
 

@@ -1,4 +1,4 @@
-"""From raw bars to the staging view and the analysis table.
+"""From raw or staged bars to the analysis table.
 
 Raw bars are taken as they are: repeats and nulls keep their place, ordered within each stock by
 date and then close, nulls last. A null symbol counts as one stock.
@@ -13,10 +13,9 @@ from quotemill.functions.prices import (
     DAILY_RETURN,
     LONG_LOOKBACK,
     moving_averages,
-    previous_close,
     price_position,
 )
-from quotemill.functions.sql import aliased, descending, named
+from quotemill.functions.sql import aliased, descending
 from quotemill.operators.ordered import sliding_window
 from quotemill.operators.skew import find_crowding, salted_join
 from quotemill.sources.inputs import BAR_KEY, CLOSE_COLUMNS
@@ -25,27 +24,6 @@ from quotemill.sources.inputs import BAR_KEY, CLOSE_COLUMNS
 RECENT_BARS = 90
 
 BAR_ORDER = ("date", "close")
-_OLDEST_FIRST = "PARTITION BY stock ORDER BY recency_rank DESC"
-
-
-def stage_bars(bars: DataFrame) -> DataFrame:
-    """Add ``previous_close`` and ``daily_return`` in percent to every bar.
-
-    Bars of equal date and close are ordered by their other columns, from left to right.
-    """
-    crowding = find_crowding(bars, ["stock"])
-    lagged = sliding_window(
-        bars, ["stock"], BAR_ORDER, previous_close, crowding=crowding, preceding=1
-    )
-    return lagged.selectExpr("*", DAILY_RETURN)
-
-
-def stage_closes(bars: DataFrame) -> DataFrame:
-    """``stage_bars`` on stock, date and close alone.
-
-    The other columns only break ties, which keeps Spark from pruning them from the full view.
-    """
-    return stage_bars(bars.select(*CLOSE_COLUMNS))
 
 
 def full_averages(bars: DataFrame) -> DataFrame:
@@ -66,10 +44,10 @@ def newest_bars(
 ) -> DataFrame:
     """Each stock's ``count`` newest bars, with their ``recency_rank``.
 
-    Spark applies the limit in every input split, so a crowded stock is cut down before the shuffle.
-    That holds for counts up to ``spark.sql.optimizer.windowGroupLimitThreshold``.
+    Spark applies the limit in every task before it gathers a stock's bars, so a crowded stock is
+    cut down first. That holds for counts up to ``spark.sql.optimizer.windowGroupLimitThreshold``.
     """
-    rank = f"row_number() OVER (PARTITION BY stock ORDER BY {descending(order)})"
+    rank = f"row_number() OVER ({_newest_first(order)})"
     return bars.selectExpr("*", f"{rank} AS recency_rank").where(f"recency_rank <= {count}")
 
 
@@ -80,28 +58,33 @@ def analyse(staged: DataFrame, count: int = RECENT_BARS) -> DataFrame:
     """
     # Of several bars with one date and close, the one that carries the move was staged first.
     order = (*BAR_ORDER, "close <=> previous_close")
-    return _label(newest_bars(staged, count + LONG_LOOKBACK, order), count)
+    return _label(newest_bars(staged, count + LONG_LOOKBACK, order), count, order)
 
 
 def analyse_unstaged(bars: DataFrame, count: int = RECENT_BARS) -> DataFrame:
     """What ``analyse`` gives, straight from the bars. They are read once, however skewed."""
     recent = newest_bars(bars.select(*CLOSE_COLUMNS), count + LONG_LOOKBACK)
-    staged = recent.selectExpr("*", *aliased(previous_close(_OLDEST_FIRST)))
-    return _label(staged.selectExpr("*", DAILY_RETURN), count)
+    before = f"lead(close) OVER ({_newest_first(BAR_ORDER)})"
+    staged = recent.selectExpr("*", f"{before} AS previous_close")
+    return _label(staged.selectExpr("*", DAILY_RETURN), count, BAR_ORDER)
 
 
 def attach_averages(bars: DataFrame, analysis: DataFrame) -> DataFrame:
     """Every bar with the averages that ``analysis`` has for its stock and date, if any.
 
-    Where ``analysis`` repeats a date, the mean of those rows counts, so the join adds no rows.
+    Where ``analysis`` repeats a date, the bar comes once with each of those rows.
     """
-    means = analysis.groupBy(*BAR_KEY).agg(*named(**{name: f"avg({name})" for name in AVERAGES}))
-    return salted_join(bars, means, BAR_KEY, "left")
+    return salted_join(bars, analysis.select(*BAR_KEY, *AVERAGES), BAR_KEY, "left")
+
+
+def _newest_first(order: Sequence[str]) -> str:
+    return f"PARTITION BY stock ORDER BY {descending(order)}"
 
 
-def _label(ranked: DataFrame, count: int) -> DataFrame:
+def _label(ranked: DataFrame, count: int, order: Sequence[str]) -> DataFrame:
+    """The averages look ahead in the order that the rows were ranked in, which saves a sort."""
     return (
-        ranked.selectExpr("*", *aliased(moving_averages(_OLDEST_FIRST)))
+        ranked.selectExpr("*", *aliased(moving_averages(_newest_first(order), newest_first=True)))
         .where(f"recency_rank <= {count}")
         .selectExpr(
             *CLOSE_COLUMNS,

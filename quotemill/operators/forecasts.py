@@ -1,10 +1,11 @@
 """Forecasts beside what happened: one table for charts, and scores for those issued earlier."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quotemill.functions.keys import SERIES_STOCK
-from quotemill.functions.sql import all_present, named
+from quotemill.functions.prices import is_large, percent_change
+from quotemill.functions.sql import all_present, named, stack
+from quotemill.operators.ordered import running_totals
 from quotemill.operators.quantiles import exact_percentile
 from quotemill.operators.skew import keep_first, salted_join
 from quotemill.sources.inputs import BAR_KEY
@@ -79,22 +80,45 @@ def calibration(issued: DataFrame, closes: DataFrame, percent: int = 95) -> Data
 def known_closes(issued: DataFrame, history: DataFrame) -> DataFrame:
     """Per stock and issue, the newest close that the history held at the moment of issue.
 
-    Versions that were knowable over the same period are first reduced to the best among them, so
-    the join meets a few rows per stock and run instead of the stock's whole history.
+    A stock's issues are numbered in time, so a version was knowable for one range of numbers. As in
+    a segment tree, that range is cut into a few aligned blocks whose sizes are powers of two, and
+    an issue asks just the blocks that contain it. So issues are never paired with versions.
     """
-    issues = unquoted(issued).where("stock IS NOT NULL").select("stock", "issued_at").distinct()
-    periods = (
+    issues = unquoted(issued).where("stock IS NOT NULL").selectExpr("stock", "issued_at AS moment")
+    ends = (
         history.where(all_present(["stock", "date", "close"]))
-        .selectExpr("*", "stock AS known_stock", "greatest(date, valid_from) AS known_from")
-        .groupBy("known_stock", "known_from", "valid_to")
+        .groupBy("stock", *named(period="struct(greatest(date, valid_from) AS start, valid_to)"))
         .agg(*named(version="max(struct(date, valid_from, close))"))
+        .where("period.valid_to IS NULL OR period.valid_to > period.start")
+        .selectExpr("*", "explode(array(period.start, period.valid_to)) AS moment")
     )
-    was_known = F.expr(
-        "stock = known_stock AND known_from <= issued_at "
-        "AND (valid_to IS NULL OR valid_to > issued_at)"
+    order = "moment NULLS LAST, period IS NULL"
+    in_time = f"PARTITION BY stock ORDER BY {order} ROWS UNBOUNDED PRECEDING"
+    events = materialize(
+        stack([ends, issues.distinct()]).selectExpr(
+            "*",
+            f"count_if(period IS NULL) OVER ({in_time}) AS issued",
+            "count_if(period IS NULL) OVER (PARTITION BY stock) AS issues",
+        )
+    )
+    levels = "explode(sequence(0, length(bin(issues)) - 1)) AS level"
+    odd_ends = "array(if(first % 2 = 1, first, NULL), if(beyond % 2 = 1, beyond - 1, NULL))"
+    blocks = (
+        events.where("period IS NOT NULL")
+        .groupBy("stock", "period", "version", "issues")
+        .agg(*named(low="min(issued)", high="max(issued)"))
+        .selectExpr("*", levels)
+        .selectExpr("*", "-shiftright(-low, level) AS first", "shiftright(high, level) AS beyond")
+        .where("first < beyond")
+        .selectExpr("*", f"explode(array_compact({odd_ends})) AS block")
+        .groupBy("stock", "level", "block")
+        .agg(*named(version="max(version)"))
     )
     return (
-        issues.join(periods, was_known, "left")
+        events.where("period IS NULL")
+        .selectExpr("stock", "moment AS issued_at", "issued", levels)
+        .selectExpr("*", "shiftright(issued - 1, level) AS block")
+        .join(blocks, ["stock", "level", "block"], "left")
         .groupBy("stock", "issued_at")
         .agg(*named(version="max(version)"))
         .selectExpr(
@@ -107,6 +131,63 @@ def known_closes(issued: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def judged_calls(issued: DataFrame, closes: DataFrame) -> DataFrame:
+    """Per stock and issue, the return ``expected`` by its furthest forecast, and that ``realised``.
+
+    Both start from the last close up to the issue. The realised one ends at the last later close up
+    to the day forecast. Calls without either close, or with a suspicious move, are left out.
+    """
+    moments = (
+        unquoted(issued.where(all_present(["series", "ts", "forecast"])))
+        .groupBy("stock", "issued_at")
+        .agg(*named(call="max(struct(ts, forecast))"))
+        .selectExpr("*", "posexplode(array(issued_at, call.ts)) AS (side, date)")
+    )
+    # Sorted in among the closes, each moment finds the last one up to it without a range join.
+    so_far = "PARTITION BY stock ORDER BY date, side NULLS FIRST ROWS UNBOUNDED PRECEDING"
+    return (
+        stack([moments, closes.selectExpr("stock", "date", "struct(date, close) AS bar")])
+        .selectExpr("*", f"last(bar, true) OVER ({so_far}) AS known")
+        .where("side IS NOT NULL")
+        .groupBy("stock", "issued_at")
+        .agg(
+            *named(
+                forecast="max(call.forecast)",
+                entry="max(known.close) FILTER (WHERE side = 0)",
+                exit="max(known.close) FILTER (WHERE side = 1 AND known.date > issued_at)",
+            )
+        )
+        .selectExpr(
+            "stock",
+            "issued_at",
+            f"{percent_change('entry', 'forecast')} AS expected",
+            f"{percent_change('entry', 'exit')} AS realised",
+        )
+        .where(f"NOT {is_large('expected')} AND NOT {is_large('realised')}")
+    )
+
+
+def returns_by_quintile(issued: DataFrame, closes: DataFrame) -> DataFrame:
+    """Per issue and fifth of its ``judged_calls`` by expected return, what was expected and earned.
+
+    An issue covers every stock, so it is ranked in ranges rather than in one task.
+    """
+    calls = materialize(judged_calls(issued, closes))
+    ranked = running_totals(calls, ["issued_at"], ["expected", "stock"], {"place": ("sum", "1")})
+    return (
+        ranked.join(materialize(calls.groupBy("issued_at").count()), "issued_at")
+        .groupBy("issued_at", *named(quintile="CAST(5 * (place - 1) DIV count + 1 AS INT)"))
+        .agg(
+            *named(
+                stocks="count(*)",
+                mean_expected="avg(expected)",
+                mean_realised="avg(realised)",
+                risers="count_if(realised > 0)",
+            )
+        )
+    )
+
+
 def standing_intervals(issued: DataFrame) -> DataFrame:
     """Per stock and date, the bounds of the last complete forecast whose bounds don't cross."""
     sound = issued.where(f"{all_present(issued.columns)} AND lower_bound <= upper_bound")

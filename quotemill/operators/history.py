@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 
 from quotemill.functions.prices import AVERAGES, percent_change
 from quotemill.functions.sql import named, timestamp_literal
-from quotemill.operators.skew import keep_first
+from quotemill.operators.skew import keep_first, mark_first
 from quotemill.operators.snapshots import TRACKED_COLUMNS
+from quotemill.sources.scratch import materialize
 
 _CAN_FUSE = "id IS NOT NULL AND (valid_to IS NULL OR valid_to > valid_from)"
 
@@ -69,6 +70,25 @@ def unfusable(history: DataFrame) -> DataFrame:
     )
 
 
+def repair_versions(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One unbroken line of versions per id, and the rows that this leaves out with the ``reason``.
+
+    Of an id's rows with one start, that updated last is kept. It ends where the next one starts,
+    whatever was stored, and the last is open.
+    """
+    preference = ("updated_at", "close", *AVERAGES, "stock", "date", "valid_to")
+    order = ", ".join(f"{column} DESC NULLS LAST" for column in preference)
+    marked = materialize(mark_first(history.where("id IS NOT NULL"), ["id", "valid_from"], order))
+    repaired = marked.where("is_first").selectExpr(
+        *TRACKED_COLUMNS,
+        "updated_at",
+        "valid_from",
+        "lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS valid_to",
+    )
+    dropped = marked.where("NOT is_first").drop("is_first").unionByName(history.where("id IS NULL"))
+    return repaired, dropped.selectExpr("*", "if(id IS NULL, 'NULL_ID', 'SAME_START') AS reason")
+
+
 def split_at(history: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     """The versions that had ended by ``cutoff``, and all others."""
     then = timestamp_literal(cutoff)

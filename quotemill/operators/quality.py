@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,12 +61,12 @@ def report(
 ) -> DataFrame:
     """One row per check with its number of ``failures`` and whether it ``passed``.
 
-    All checks on single rows share one scan.
+    All checks on single rows share one scan, and those for uniqueness another.
     """
     row_checks = {f"not_null_{column}": f"{column} IS NULL" for column in required}
     counts = [
         _count_failures(_with_today(bars, today), row_checks | _negated(rules)),
-        *(_count_failures(_repeats(bars, key), {_unique_check(key): "true"}) for key in keys),
+        *([_count_repeats(bars, keys)] if keys else []),
         _count_failures(large_moves(staged, move_limit), {"daily_return_range": "true"}),
     ]
     return stack(counts).selectExpr("*", "failures = 0 AS passed")
@@ -88,6 +89,29 @@ def _repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return counted.where("occurrences > 1")
 
 
+def _count_repeats(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
+    """Count by all the keys' columns together, and add those counts up for each key."""
+    columns = list(dict.fromkeys(column for key in keys for column in key))
+
+    def values_of(number: int, key: Sequence[str]) -> str:
+        wanted = all_present(key) + (" AND count > 1" if set(key) == set(columns) else "")
+        own = (f"if({column in key}, {column}, NULL) AS {column}" for column in columns)
+        return f"struct(if({wanted}, {number}, NULL) AS _key, {', '.join(own)})"
+
+    by_key = f"inline(array({', '.join(starmap(values_of, enumerate(keys)))}))"
+    repeats = (
+        rows.groupBy(columns)
+        .count()
+        .selectExpr("count", by_key)
+        .where("_key IS NOT NULL")
+        .groupBy("_key", *columns)
+        .agg(*named(occurrences="sum(count)"))
+        .where("occurrences > 1")
+    )
+    checks = {_unique_check(key): f"_key = {number}" for number, key in enumerate(keys)}
+    return _count_failures(repeats, checks)
+
+
 def _list_failures(rows: DataFrame, conditions: Mapping[str, str], label: str) -> DataFrame:
     names = F.array(*(F.when(F.expr(condition), name) for name, condition in conditions.items()))
     failing = rows.where(" OR ".join(f"({condition})" for condition in conditions.values()))

@@ -7,6 +7,7 @@ keys are split over many tasks. Whether a key is found crowded changes the plan,
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +22,15 @@ _MAX_SALTS = 4096
 
 @dataclass(frozen=True)
 class Crowding:
-    """A predicate that is true for the rows of crowded keys, and the size of the whole table."""
+    """A predicate that is true for the rows of crowded keys, and the table's rough size."""
 
     is_crowded: Column
     table_rows: int
 
 
+_PROBED: WeakKeyDictionary[DataFrame, dict[tuple, Crowding | None]] = WeakKeyDictionary()
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The number of rows up to which a group is never split."""
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
@@ -39,20 +43,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def find_crowding(rows: DataFrame, keys: Sequence[str]) -> Crowding | None:
     """The crowded values of ``keys``, nulls included; None if there are none.
 
-    This scans the key columns, so ``rows`` should be cheap to read. By their definition there are
-    no more crowded values than shuffle partitions.
+    This scans the key columns, once for as long as the DataFrame lives, so ``rows`` should be cheap
+    to read. By their definition there are no more crowded values than shuffle partitions.
     """
-    limit = max_group_rows(rows.sparkSession)
-    total = rows.count()
-    if total <= limit:
-        return None
-    limit = max(limit, total // shuffle_partitions(rows.sparkSession))
-    fraction = min(1.0, _PROBE_HITS / limit)
-    # The casts make a joined table hash its keys alike, even if it stores them in other types.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    hits = rows.sample(fraction, seed=0).groupBy(key_hash).count()
-    crowded = [value for value, _ in hits.where(f"count > {limit * fraction}").collect()]
-    return Crowding(key_hash.isin(crowded), total) if crowded else None
+    spark, known = rows.sparkSession, _PROBED.setdefault(rows, {})
+    question = (tuple(keys), max_group_rows(spark), shuffle_partitions(spark))
+    if question not in known:
+        known[question] = _probe(rows, *question)
+    return known[question]
+
+
+def mark_crowded(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``is_crowded``, which is a constant if no key is."""
+    crowding = find_crowding(rows, keys)
+    return rows.withColumn("is_crowded", crowding.is_crowded if crowding else F.lit(False))
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -97,6 +101,20 @@ def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(max(cores, splits), key) if splits < 2 * cores else rows
 
 
+def _probe(rows: DataFrame, keys: Sequence[str], limit: int, partitions: int) -> Crowding | None:
+    fraction = min(1.0, _PROBE_HITS / limit)
+    # The casts make a joined table hash its keys alike, even if it stores them in other types.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    sample = rows.select(key_hash.alias("key_hash")).sample(fraction, seed=0)
+    # The first row is the rollup's total.
+    counts = sample.rollup("key_hash").count()
+    hits = counts.orderBy(F.desc("count"), "key_hash").take(partitions + 1)
+    total = round(hits[0]["count"] / fraction) if hits else 0
+    limit = max(limit, total // partitions)
+    crowded = [value for value, count in hits[1:] if count > limit * fraction]
+    return Crowding(key_hash.isin(crowded), total) if crowded else None
+
+
 def _with_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
     return rows.selectExpr("*", f"{place} = 1 AS is_first")

@@ -73,11 +73,14 @@ def as_open_versions(source: DataFrame) -> DataFrame:
     )
 
 
-def merge_by_timestamp(history: DataFrame, source: DataFrame) -> DataFrame:
+def merge_by_timestamp(
+    history: DataFrame, source: DataFrame, since: datetime | None = None
+) -> DataFrame:
     """The history after taking in ``source``, whose ids must be unique and not null.
 
     A source row ends the open versions of its id that have an older ``updated_at``, changed or not,
     and becomes a version unless one is at least as new. Ids missing from the source stay open.
+    If no source row is older than ``since``, saying so lets the scan skip most of the history.
     """
     stamps = source.selectExpr("id", "updated_at AS source_at")
     outdated = "valid_to IS NULL AND updated_at < source_at"
@@ -85,9 +88,9 @@ def merge_by_timestamp(history: DataFrame, source: DataFrame) -> DataFrame:
         *_FIXED_COLUMNS, f"if({outdated}, source_at, valid_to) AS valid_to"
     )
     # Only versions as new as the oldest source row can hold one back, and usually there are none.
+    is_recent = f"updated_at >= {timestamp_literal(since)}" if since else "true"
     rivals = (
-        history.where("valid_to IS NULL")
-        .where(history["updated_at"] >= stamps.selectExpr("min(source_at)").scalar())
+        history.where(f"valid_to IS NULL AND {is_recent}")
         .groupBy("id")
         .agg(*named(stored_at="max(updated_at)"))
     )

@@ -2,30 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.operators.analysis import (
-    RECENT_BARS,
-    analyse,
-    analyse_unstaged,
-    full_averages,
-    stage_bars,
-    stage_closes,
-)
+from quotemill.functions.sql import named
+from quotemill.operators.analysis import RECENT_BARS, analyse, analyse_unstaged, full_averages
 from quotemill.operators.deliveries import current_bars, touched_stocks, undelivered
-from quotemill.plans import tables
-from quotemill.plans.inputs import read_bars
+from quotemill.plans import tables, views
+from quotemill.plans.ingest import load_documents
+from quotemill.plans.inputs import read_bars, read_newest_documents
 from quotemill.sources.inputs import CLOSE_COLUMNS, read_input
-from quotemill.sources.scratch import materialize
-from quotemill.sources.warehouse import Warehouse, publish_view
-
-
-def publish_staging(bars: DataFrame) -> DataFrame:
-    """Create or replace the staging view over the raw bars."""
-    return publish_view(tables.STAGING, stage_bars(bars))
-
-
-def publish_staged_closes(bars: DataFrame) -> DataFrame:
-    """Create or replace the narrow staging view, which reads only stock, date and close."""
-    return publish_view(tables.STAGED_CLOSES, stage_closes(bars))
+from quotemill.sources.scratch import materialize, new_folder
+from quotemill.sources.views import read_view
+from quotemill.sources.warehouse import Warehouse
 
 
 def publish_analysis(
@@ -46,16 +32,37 @@ def update_analysis(warehouse: Warehouse, bars: DataFrame, deliveries: DataFrame
         recomputed.selectExpr("*", "true AS recomputed").unionByName(
             carried.selectExpr(*recomputed.columns, "false AS recomputed")
         ),
+        report=["recomputed"],
     )
 
 
-def stg_market_data(spark: SparkSession, data_dir: str) -> DataFrame:
+def stg_market_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the staging view: every raw bar with its previous close and its return in percent.
 
     Nothing is dropped or merged, so the checks see the table as it is. A return is null on a
-    stock's first row, next to a null close, and after a close of zero.
+    stock's first row, next to a null close, and after a close of zero. The view stores no row and
+    always shows the current raw table: that in ``output_dir``, or else that in ``data_dir``.
     """
-    return publish_staging(read_bars(spark, data_dir))
+    return views.publish(Warehouse(spark, output_dir), tables.STAGING, data_dir)
+
+
+def lasting_views(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the staging and training views once, and show that they follow the next load.
+
+    The raw bars are stored and read through both views as phase ``BEFORE``. Then the newest
+    documents are loaded, and a new session that knows only the folder reads them as ``AFTER``.
+    There is one row per phase and stock.
+    """
+    warehouse, folder = Warehouse(spark, output_dir), new_folder(spark, "phases")
+    warehouse.replace(tables.RAW, read_bars(spark, data_dir))
+    for name in (tables.STAGING, tables.TRAINING):
+        views.define(warehouse, name)
+    before = _describe_views(warehouse, "BEFORE")
+    before.write.parquet(folder)
+    load_documents(warehouse, read_newest_documents(spark, data_dir))
+    after = _describe_views(Warehouse(spark.newSession(), warehouse.root), "AFTER")
+    after.write.parquet(folder, mode="append")
+    return spark.read.schema(before.schema).parquet(folder)
 
 
 def market_analysis(
@@ -66,8 +73,9 @@ def market_analysis(
     Each stock keeps its last ``count`` rows. The averages span a row and the 7 or 30 before it,
     whether or not those are kept.
     """
-    staged = publish_staged_closes(read_bars(spark, data_dir))
-    return publish_analysis(Warehouse(spark, output_dir), staged, count)
+    warehouse = Warehouse(spark, output_dir)
+    staged = views.publish(warehouse, tables.STAGED_CLOSES, data_dir)
+    return publish_analysis(warehouse, staged, count)
 
 
 def market_analysis_incremental(
@@ -81,7 +89,7 @@ def market_analysis_incremental(
     """
     warehouse, bars = Warehouse(spark, output_dir), read_bars(spark, data_dir)
     if not warehouse.exists(tables.ANALYSIS):
-        publish_analysis(warehouse, publish_staged_closes(bars))
+        warehouse.replace(tables.ANALYSIS, analyse_unstaged(bars))
     return update_analysis(warehouse, bars, read_input(spark, data_dir, "bar_deliveries"))
 
 
@@ -94,3 +102,21 @@ def moving_averages_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_averages(read_bars(spark, data_dir)).select(
         "stock", "recency_rank", "date", "close", "moving_avg_7d", "moving_avg_30d"
     )
+
+
+def _describe_views(warehouse: Warehouse, phase: str) -> DataFrame:
+    training = read_view(warehouse, tables.TRAINING).selectExpr("stock", "date", "true AS trains")
+    staging = read_view(warehouse, tables.STAGING).select("stock", "daily_return")
+    return (
+        training.unionByName(staging, allowMissingColumns=True)
+        .groupBy(*named(phase=f"'{phase}'"), "stock")
+        .agg(
+            *named(
+                training_rows="count(trains)",
+                last_date="max(date)",
+                staging_rows="count_if(trains IS NULL)",
+                return_count="count(daily_return)",
+                largest_move="max(abs(daily_return))",
+            )
+        )
+    )

@@ -1,6 +1,7 @@
 """The results of the ``analysis`` jobs in DuckDB SQL."""
 
 from quotemill.plans.deliveries_sql import UPSERT_BARS
+from quotemill.plans.ingest_sql import INGEST_QUOTES
 
 MEASURED_BARS = """(
     SELECT *,
@@ -35,3 +36,15 @@ FROM (WITH market_data AS (FROM merged) FROM ({MARKET_ANALYSIS})) a
 MOVING_AVERAGES_FULL = f"""
 SELECT stock, recency_rank, date, close, moving_avg_7d, moving_avg_30d FROM {MEASURED_BARS}
 """
+
+VIEW_FIGURES = f"""
+SELECT stock, count(*) AS training_rows, max(date) AS last_date, count(*) AS staging_rows,
+    count(daily_return) AS return_count, max(abs(daily_return)) AS largest_move
+FROM ({STG_MARKET_DATA}) GROUP BY stock
+"""
+
+LASTING_VIEWS = f"""
+SELECT 'BEFORE' AS phase, * FROM ({VIEW_FIGURES})
+UNION ALL
+SELECT 'AFTER', * FROM (WITH market_data AS ({INGEST_QUOTES}) {VIEW_FIGURES})
+"""

@@ -1,9 +1,10 @@
 """The moments and the benchmark that jobs use unless they are given others.
 
-No job reads the clock, so a rerun gives the same result. A schedule passes its own values.
+Called from Python with these, a job gives the same result on every run. The command line puts the
+current time in the place of a run time or of today.
 """
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 # The stored raw table: the day it stands at, and the run that takes its snapshot.
 TABLE_DAY = date(2025, 3, 31)
@@ -22,3 +23,8 @@ TRAINING_CUTOFF = datetime(2025, 2, 1)
 POOLED_TRAINING_CUTOFF = datetime(2025, 3, 17)
 
 BENCHMARK = "ZZIDX.XQA"
+
+
+def now() -> datetime:
+    """The current time in UTC, without a zone like all stored times."""
+    return datetime.now(UTC).replace(tzinfo=None)

@@ -19,7 +19,7 @@ def upsert_bars(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     stored = warehouse.seed(tables.RAW, read_bars(spark, data_dir)).select(*BAR_COLUMNS)
     delivered = read_input(spark, data_dir, "bar_deliveries")
     warehouse.replace(tables.REJECTED_DELIVERIES, deliveries.unplaceable(delivered))
-    return warehouse.replace(tables.RAW, deliveries.upsert(stored, delivered))
+    return warehouse.replace(tables.RAW, deliveries.upsert(stored, delivered), report=["outcome"])
 
 
 def load_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,20 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.models import drift
 from quotemill.models.drift import HORIZON, LEVEL
 from quotemill.operators import forecasts
-from quotemill.plans import tables
+from quotemill.plans import tables, views
 from quotemill.plans.inputs import read_bars, read_closes
 from quotemill.sources.inputs import read_input
-from quotemill.sources.warehouse import Warehouse, publish_view
+from quotemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def train(
-    warehouse: Warehouse, bars: DataFrame, holdout: int = HORIZON, *, tempered: bool = False
-) -> DataFrame:
-    """Publish the training view, and replace the stored model with one fitted to it."""
-    training = publish_view(tables.TRAINING, drift.training_rows(bars))
-    return warehouse.replace(tables.MODEL, drift.fit(training, holdout, tempered=tempered))
+def train_baseline(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """Publish the training view, and replace the stored baseline with one fitted to it."""
+    training = views.publish(warehouse, tables.TRAINING, data_dir)
+    return warehouse.replace(tables.BASELINE_MODEL, drift.fit(training))
 
 
 def publish_metrics(warehouse: Warehouse, level: float = LEVEL) -> DataFrame:
@@ -34,24 +32,29 @@ def publish_metrics(warehouse: Warehouse, level: float = LEVEL) -> DataFrame:
 
 
 def publish_forecast(
-    warehouse: Warehouse, horizon: int = HORIZON, level: float = LEVEL
+    warehouse: Warehouse, model: DataFrame, horizon: int = HORIZON, level: float = LEVEL
 ) -> DataFrame:
-    """Replace the forecast table with the predictions of the stored model; no bars are read."""
-    predictions = drift.predict(warehouse.read(tables.MODEL), horizon, level)
-    return warehouse.replace(tables.FORECAST, predictions)
+    """Replace the forecast table with the predictions of a stored model; no bars are read."""
+    return warehouse.replace(tables.FORECAST, drift.predict(model, horizon, level))
 
 
 def train_and_forecast(
-    warehouse: Warehouse, bars: DataFrame, horizon: int = HORIZON, level: float = LEVEL
+    warehouse: Warehouse,
+    training: DataFrame,
+    horizon: int = HORIZON,
+    level: float = LEVEL,
+    on_error: str = "skip",
 ) -> DataFrame:
     """Replace the model, its held-out metrics, the forecast table and the table for charts.
 
     Published forecasts come from the tempered fit, which holds up better than the plain baseline.
+    The two are stored apart, so neither is ever taken for the other.
     """
-    train(warehouse, bars, horizon, tempered=True)
+    model = drift.fit(training, horizon, tempered=True, on_error=on_error)
+    model = warehouse.replace(tables.MODEL, model)
     publish_metrics(warehouse, level)
-    predictions = publish_forecast(warehouse, horizon, level).withColumnRenamed("series", "stock")
-    chart = forecasts.with_actuals(predictions, bars)
+    predictions = publish_forecast(warehouse, model, horizon, level)
+    chart = forecasts.with_actuals(predictions.withColumnRenamed("series", "stock"), training)
     return warehouse.replace(tables.ACTUALS_AND_FORECASTS, chart)
 
 
@@ -62,15 +65,18 @@ def forecast_market_data(
     *,
     horizon: int = HORIZON,
     level: float = LEVEL,
+    on_error: str = "skip",
 ) -> DataFrame:
     """Train on all closes, forecast each trainable stock, and publish it all as one table.
 
     Raw bars carry ``actual``; the ``horizon`` days after each stock's last carry ``forecast`` and
-    bounds. Stocks with under three closes or a repeated date get no forecast. The model, its
-    held-out metrics and the bare forecasts are stored as tables too.
+    bounds. Stocks with under three closes or a repeated date get no forecast, or stop the job if
+    ``on_error`` is ``abort``. The model, its held-out metrics and the bare forecasts are stored
+    too.
     """
-    bars = read_bars(spark, data_dir)
-    return train_and_forecast(Warehouse(spark, output_dir), bars, horizon, level)
+    warehouse = Warehouse(spark, output_dir)
+    training = views.publish(warehouse, tables.TRAINING, data_dir)
+    return train_and_forecast(warehouse, training, horizon, level, on_error)
 
 
 def forecast_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -78,8 +84,7 @@ def forecast_fit(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
     ``status`` is ``OK``, ``TOO_SHORT`` or ``REPEATED_DATES``. A bad series never affects another.
     """
-    model = train(Warehouse(spark, output_dir), read_bars(spark, data_dir))
-    return model.drop("persistence", "trial")
+    return train_baseline(Warehouse(spark, output_dir), data_dir).drop("persistence", "trial")
 
 
 def forecast_predict(
@@ -90,14 +95,14 @@ def forecast_predict(
     horizon: int = HORIZON,
     level: float = LEVEL,
 ) -> DataFrame:
-    """Forecast with bounds from the stored model, fitting the baseline first if there is none.
+    """Forecast with bounds from the stored baseline, fitting it first if there is none.
 
     Steps are dated on calendar days, weekends included. Bounds are not clipped at zero.
     """
     warehouse = Warehouse(spark, output_dir)
-    if not warehouse.exists(tables.MODEL):
-        train(warehouse, read_bars(spark, data_dir))
-    return publish_forecast(warehouse, horizon, level)
+    if not warehouse.exists(tables.BASELINE_MODEL):
+        train_baseline(warehouse, data_dir)
+    return publish_forecast(warehouse, warehouse.read(tables.BASELINE_MODEL), horizon, level)
 
 
 def forecast_evaluate(
@@ -176,3 +181,13 @@ def forecast_known_close(spark: SparkSession, data_dir: str) -> DataFrame:
         read_input(spark, data_dir, "issued_forecasts"),
         read_input(spark, data_dir, "market_data_snapshot"),
     )
+
+
+def forecast_ranking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether forecasts pick winners: rank each issue's stocks into fifths by expected return.
+
+    There is one row per issue and ``quintile``, 5 being the most promising. If the forecasts are of
+    use, ``mean_realised`` rises with it. Returns are in percent, and suspicious ones are left out.
+    """
+    issued = read_input(spark, data_dir, "issued_forecasts")
+    return forecasts.returns_by_quintile(issued, read_closes(spark, data_dir))

@@ -163,3 +163,29 @@ LEFT JOIN market_data_snapshot h ON h.stock = i.stock AND close IS NOT NULL AND
 QUALIFY row_number() OVER (
     PARTITION BY i.stock, issued_at ORDER BY date DESC, valid_from DESC, close DESC) = 1
 """
+
+FORECAST_RANKING_BACKTEST = f"""
+WITH closes AS MATERIALIZED {DAILY_CLOSES}, calls AS (
+    SELECT DISTINCT ON (1, 2) replace(series, '"', '') AS stock, issued_at, ts, forecast
+    FROM issued_forecasts WHERE series IS NOT NULL AND ts IS NOT NULL AND forecast IS NOT NULL
+    ORDER BY ts DESC, forecast DESC
+), prices AS (
+    SELECT stock, issued_at, forecast,
+        arg_max(close, date) FILTER (date <= issued_at) AS bought,
+        arg_max(close, date) FILTER (date > issued_at AND date <= ts) AS sold
+    FROM calls JOIN closes USING (stock) GROUP BY stock, issued_at, forecast
+), returns AS (
+    SELECT *, (forecast - bought) / bought * 100 AS expected,
+        (sold - bought) / bought * 100 AS realised
+    FROM prices WHERE abs(expected) <= 30 AND abs(realised) <= 30
+)
+SELECT issued_at, quintile, count(*) AS stocks, avg(expected) AS mean_expected,
+    avg(realised) AS mean_realised, count(*) FILTER (realised > 0) AS risers
+FROM (
+    SELECT *, CAST(
+        5 * (row_number() OVER (PARTITION BY issued_at ORDER BY expected, stock) - 1)
+        // count(*) OVER (PARTITION BY issued_at) + 1 AS INT) AS quintile
+    FROM returns
+)
+GROUP BY issued_at, quintile
+"""

@@ -34,7 +34,7 @@ def take_snapshot(warehouse: Warehouse, bars: DataFrame, run_at: datetime) -> Da
     if not warehouse.exists(tables.HISTORY):
         return _store_trackable(warehouse, snapshots.as_open_versions(rows), tables.HISTORY)
     source = _store_trackable(warehouse, rows, tables.SNAPSHOT_SOURCE)
-    merged = snapshots.merge_by_timestamp(_open_versions(warehouse), source)
+    merged = snapshots.merge_by_timestamp(_open_versions(warehouse), source, run_at)
     return _replace_open_versions(warehouse, merged)
 
 
@@ -63,8 +63,19 @@ def compact_versions(warehouse: Warehouse) -> DataFrame:
     number = warehouse.state(tables.HISTORY).notes.get("compactions", 0) + 1
     stored = warehouse.read(tables.HISTORY).select(*snapshots.HISTORY_COLUMNS)
     warehouse.append(tables.DISCARDED_VERSIONS, history.unfusable(stored), f"compaction-{number}")
-    fused = history.fuse_versions(stored)
-    return warehouse.replace(tables.HISTORY, fused, _next_parts(warehouse), {"compactions": number})
+    fused, notes = history.fuse_versions(stored), {"compactions": number}
+    return warehouse.replace(tables.HISTORY, fused, _next_parts(warehouse), notes, ["versions"])
+
+
+def repair_history(warehouse: Warehouse) -> DataFrame:
+    """Mend the stored history, keeping the rows that it drops in another table.
+
+    Repairs are numbered like the moves of ``archive_versions``, and for the same reason.
+    """
+    number = warehouse.state(tables.HISTORY).notes.get("repairs", 0) + 1
+    repaired, dropped = history.repair_versions(warehouse.read(tables.HISTORY))
+    warehouse.append(tables.DISCARDED_VERSIONS, dropped, f"repair-{number}")
+    return warehouse.replace(tables.HISTORY, repaired, _next_parts(warehouse), {"repairs": number})
 
 
 def snapshot_initial(
@@ -182,6 +193,18 @@ def history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.faulty_ids(read_input(spark, data_dir, "market_data_snapshot"))
 
 
+def history_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Mend a damaged history, so that every bar has an unbroken line of versions and one open one.
+
+    Gaps are closed and overlaps cut; no id is lost and no version invented. Rows without an id, or
+    that share their start with a better one, go to ``discarded_versions``. The whole history is
+    returned, and repairing it again changes nothing.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    seed_history(warehouse, data_dir)
+    return repair_history(warehouse)
+
+
 def history_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every correction of a close that the history recorded, with its size."""
     return history.restatements(read_input(spark, data_dir, "market_data_snapshot"))

@@ -124,3 +124,12 @@ WHERE id IS NOT NULL
 WINDOW versions AS (PARTITION BY id ORDER BY valid_from)
 QUALIFY previous_at IS NOT NULL AND old_close IS DISTINCT FROM new_close
 """
+
+HISTORY_REPAIR = """
+SELECT * REPLACE (lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS valid_to)
+FROM (
+    SELECT DISTINCT ON (id, valid_from) * FROM market_data_snapshot WHERE id IS NOT NULL
+    ORDER BY updated_at DESC, close DESC, moving_avg_7d DESC, moving_avg_30d DESC, stock DESC,
+        date DESC
+)
+"""

@@ -3,30 +3,49 @@
 import logging
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.functions.prices import MOVE_LIMIT
 from quotemill.operators import calendar, faults, quality
-from quotemill.operators.analysis import stage_closes
 from quotemill.operators.cleaning import judge_bars
+from quotemill.operators.declared import Check, run_checks
+from quotemill.operators.staging import stage_closes
 from quotemill.plans import defaults, tables
 from quotemill.plans.inputs import read_bars, read_closes
-from quotemill.sources.inputs import BAR_COLUMNS, read_input
+from quotemill.sources.inputs import BAR_COLUMNS, read_any, read_input
 from quotemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# What ``declared_checks`` runs unless it is given others. Raw bars that come without a ``vwap``
+# column report an error for that check.
+STANDARD_CHECKS = (
+    Check("range_ordered", "market_data", "condition", "low <= high"),
+    Check("known_stock", "market_data", "occurs_in", "stock", "quote_feeds.stock"),
+    Check("vwap_filled", "market_data", "not_null", "vwap"),
+    Check("close_filled", "bar_deliveries", "not_null", "close"),
+    Check("delivery_once", "bar_deliveries", "unique", "delivery_id"),
+    Check("known_run", "bar_deliveries", "occurs_in", "run_id", "refresh_runs.run_id"),
+    Check("one_open_version", "market_data_snapshot", "unique", "id", where="valid_to IS NULL"),
+    Check("bounds_ordered", "issued_forecasts", "condition", "lower_bound <= upper_bound"),
+)
+
 
 class ChecksFailed(Exception):
     """A check that was declared blocking has failures."""
 
 
 def publish_report(
-    warehouse: Warehouse, bars: DataFrame, today: date, blocking: Sequence[str] = ()
+    warehouse: Warehouse,
+    bars: DataFrame,
+    today: date,
+    blocking: Sequence[str] = (),
+    checks: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Run every check, store the report and log what failed. Only ``blocking`` checks raise."""
-    report = quality.report(bars, stage_closes(bars), today)
+    report = _report(bars, today, checks)
     report = warehouse.replace(tables.QUALITY_REPORT, report)
     failures = dict(report.select("check_name", "failures").collect())
     if unknown := sorted(set(blocking) - failures.keys()):
@@ -40,15 +59,38 @@ def publish_report(
 
 
 def quality_report(
-    spark: SparkSession, data_dir: str, *, today: date = defaults.TABLE_DAY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    today: date = defaults.TABLE_DAY,
+    checks: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Run every declared check on the raw and staged bars, and count the failures of each.
 
     There is one row per check. A null value fails only the check for nulls, and no failure stops
-    the job.
+    the job. ``checks`` adds rules for raw rows, as SQL predicates by name.
     """
-    bars = read_bars(spark, data_dir)
-    return quality.report(bars, stage_closes(bars), today)
+    return _report(read_bars(spark, data_dir), today, checks)
+
+
+def declared_checks(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    checks: Sequence[Check | Mapping] = STANDARD_CHECKS,
+) -> DataFrame:
+    """Run checks declared for any table, links between tables too, and report each one's status.
+
+    A check is a ``declared.Check`` or a mapping of its fields. One that can't be evaluated stops no
+    other. Its error is logged, and stored with the report in the table ``declared_checks``.
+    """
+    checks = [check if isinstance(check, Check) else Check(**check) for check in checks]
+    outcomes = run_checks(spark, checks, partial(read_any, spark, data_dir))
+    for outcome in outcomes.where("status = 'ERROR'").collect():
+        log.error("Check %s can't be evaluated: %s", outcome.check_name, outcome.error)
+    stored = Warehouse(spark, output_dir).replace(tables.DECLARED_CHECKS, outcomes.coalesce(1))
+    return stored.drop("error")
 
 
 def check_not_null(
@@ -175,3 +217,8 @@ def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _only(rule: str) -> dict[str, str]:
     return {rule: quality.ROW_RULES[rule]}
+
+
+def _report(bars: DataFrame, today: date, checks: Mapping[str, str] | None) -> DataFrame:
+    rules = {**quality.ROW_RULES, **(checks or {})}
+    return quality.report(bars, stage_closes(bars), today, rules=rules)

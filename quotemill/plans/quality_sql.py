@@ -128,3 +128,38 @@ SELECT stock, date, daily_return,
     END AS kind
 FROM moves WHERE abs(daily_return) > 30
 """
+
+DECLARED_CHECKS = """
+SELECT *,
+    CASE WHEN failures = 0 THEN 'PASS' WHEN failures > 0 THEN 'FAIL' ELSE 'ERROR' END AS status
+FROM (
+    SELECT 'range_ordered' AS check_name, 'market_data' AS table_name, count(*) AS tested,
+        count(*) FILTER (low > high) AS failures
+    FROM market_data
+    UNION ALL
+    SELECT 'known_stock', 'market_data', count(*),
+        count(stock) FILTER (stock NOT IN (SELECT stock FROM quote_feeds))
+    FROM market_data
+    UNION ALL
+    SELECT 'vwap_filled', 'market_data', NULL, NULL
+    UNION ALL
+    SELECT 'close_filled', 'bar_deliveries', count(*), count(*) - count(close) FROM bar_deliveries
+    UNION ALL
+    SELECT 'delivery_once', 'bar_deliveries', count(*), count(*) FILTER (copy = 2)
+    FROM (SELECT row_number() OVER (PARTITION BY delivery_id) AS copy FROM bar_deliveries)
+    UNION ALL
+    SELECT 'known_run', 'bar_deliveries', count(*),
+        count(*) FILTER (run_id NOT IN (SELECT run_id FROM refresh_runs))
+    FROM bar_deliveries
+    UNION ALL
+    SELECT 'one_open_version', 'market_data_snapshot', count(*), count(id) FILTER (copy = 2)
+    FROM (
+        SELECT id, row_number() OVER (PARTITION BY id) AS copy
+        FROM market_data_snapshot WHERE valid_to IS NULL
+    )
+    UNION ALL
+    SELECT 'bounds_ordered', 'issued_forecasts', count(*),
+        count(*) FILTER (lower_bound > upper_bound)
+    FROM issued_forecasts
+)
+"""

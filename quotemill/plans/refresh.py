@@ -1,21 +1,23 @@
 """The whole chain from landed documents to forecasts, as a run that can be resumed."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.functions.sql import stack
-from quotemill.plans import defaults, tables
-from quotemill.plans.analysis import publish_analysis, publish_staging
+from quotemill.functions.sql import named, stack, timestamp_literal
+from quotemill.models.drift import HORIZON, LEVEL
+from quotemill.plans import defaults, tables, views
+from quotemill.plans.analysis import publish_analysis
 from quotemill.plans.forecasting import train_and_forecast
 from quotemill.plans.history import seed_history, take_snapshot
 from quotemill.plans.ingest import load_documents
-from quotemill.plans.inputs import read_bars, read_newest_documents
+from quotemill.plans.inputs import newest_run_id, read_bars, read_documents
 from quotemill.plans.quality import publish_report
-from quotemill.sources.inputs import has_input
+from quotemill.sources.inputs import has_input, read_input
+from quotemill.sources.views import read_view
 from quotemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,30 +35,59 @@ STAGE_TABLES = {
     "forecast": tables.ACTUALS_AND_FORECASTS,
 }
 
+_DAILY_FIGURES = (
+    "raw_rows analysis_rows checks failures history_rows opened closed forecast_rows".split()
+)
+
+
+@dataclass(frozen=True)
+class Settings:
+    """What a caller may choose about a run.
+
+    ``checks`` are further rules for raw rows, as SQL predicates by name. Failed checks stop the run
+    only if they are among ``blocking_checks``. Forecasts reach ``horizon`` days ahead with bounds
+    at ``level``. A series that can't be trained is skipped, or stops the run if ``on_error`` is
+    ``abort``.
+    """
+
+    checks: Mapping[str, str] | None = None
+    blocking_checks: Sequence[str] = ()
+    horizon: int = HORIZON
+    level: float = LEVEL
+    on_error: str = "skip"
+
+
+USUAL_SETTINGS = Settings()
+# The settings that ``refresh_daily`` gives the last of its runs.
+LAST_RUN_SETTINGS = {"checks": {"volume_positive": "volume > 0"}, "horizon": 14, "level": 0.9}
+
 
 @dataclass(frozen=True)
 class Stages:
     """The stages of one run. They share nothing but stored tables, and each is safe to repeat."""
 
     warehouse: Warehouse
-    data_dir: str
+    documents: DataFrame
     run_at: datetime
-    blocking_checks: Sequence[str] = ()
+    settings: Settings
 
     def load(self) -> None:
-        load_documents(self.warehouse, read_newest_documents(self.warehouse.spark, self.data_dir))
+        load_documents(self.warehouse, self.documents)
 
     def models(self) -> None:
-        publish_analysis(self.warehouse, publish_staging(self._bars))
+        views.define(self.warehouse, tables.STAGING)
+        publish_analysis(self.warehouse, views.publish(self.warehouse, tables.STAGED_CLOSES))
 
     def checks(self) -> None:
-        publish_report(self.warehouse, self._bars, self.run_at.date(), self.blocking_checks)
+        today, chosen = self.run_at.date(), self.settings
+        publish_report(self.warehouse, self._bars, today, chosen.blocking_checks, chosen.checks)
 
     def snapshot(self) -> None:
         take_snapshot(self.warehouse, self._bars, self.run_at)
 
     def forecast(self) -> None:
-        train_and_forecast(self.warehouse, self._bars)
+        training, chosen = views.publish(self.warehouse, tables.TRAINING), self.settings
+        train_and_forecast(self.warehouse, training, chosen.horizon, chosen.level, chosen.on_error)
 
     @property
     def _bars(self) -> DataFrame:
@@ -72,20 +103,25 @@ def run_stages(
     data_dir: str,
     run_at: datetime | None = None,
     order: Sequence[str] = LOAD_FIRST,
-    blocking_checks: Sequence[str] = (),
+    settings: Settings = USUAL_SETTINGS,
+    run_id: int | None = None,
 ) -> dict[str, int]:
     """Run the stages that this run hasn't completed; return the attempt that completed each.
 
-    The run time, the order and each completed stage are recorded in the warehouse. Without
-    ``run_at``, or with that of the last run, that run goes on where it stopped; if it had finished,
-    nothing changes. An error stops the run and leaves every published table readable.
+    The run time, the documents' ``run_id`` (by default the newest), the order and each completed
+    stage are recorded in the warehouse. Without ``run_at``, or with that of the last run, that run
+    goes on where it stopped; if it had finished, nothing changes. An error stops the run and leaves
+    every published table readable.
     """
     journal = warehouse.journal("refresh")
     number, run = journal.newest()
     if run_at is not None and (run is None or run["run_at"] != run_at.isoformat()):
         run = {"run_at": run_at.isoformat(), "order": list(order), "attempt": 0, "completed": {}}
+        run["run_id"] = newest_run_id(warehouse.spark, data_dir) if run_id is None else run_id
     if run is None:
         raise LookupError(f"There is no run to resume in {warehouse.root}.")
+    if run_id not in (None, run["run_id"]):
+        raise ValueError(f"The run of {run['run_at']} had other documents; give a later time.")
 
     pending = [stage for stage in run["order"] if stage not in run["completed"]]
     if not pending:
@@ -94,7 +130,8 @@ def run_stages(
 
     run = {**run, "attempt": run["attempt"] + 1}
     journal.add(number + 1, run)
-    stages = Stages(warehouse, data_dir, datetime.fromisoformat(run["run_at"]), blocking_checks)
+    documents = read_documents(warehouse.spark, data_dir, run["run_id"])
+    stages = Stages(warehouse, documents, datetime.fromisoformat(run["run_at"]), settings)
     for record_no, stage in enumerate(pending, start=number + 2):
         log.info("Run of %s, attempt %s: %s", run["run_at"], run["attempt"], stage)
         getattr(stages, stage)()
@@ -103,6 +140,28 @@ def run_stages(
     return run["completed"]
 
 
+def refresh(
+    warehouse: Warehouse,
+    data_dir: str,
+    settings: Settings = USUAL_SETTINGS,
+    run_id: int | None = None,
+    run_at: datetime | None = None,
+) -> datetime:
+    """Run the whole chain on the documents of one run, by default the newest; return the run time.
+
+    That is the current time unless one is given, and then always later than the last. Only a run
+    that stopped midway through the same documents is resumed instead, at the time it had.
+    """
+    if run_id is None:
+        run_id = newest_run_id(warehouse.spark, data_dir)
+    if run_at is None:
+        run_at = _next_run_time(warehouse.journal("refresh").newest()[1], run_id)
+    elif run_at.tzinfo:
+        run_at = run_at.astimezone(UTC).replace(tzinfo=None)
+    run_stages(warehouse, data_dir, run_at, settings=settings, run_id=run_id)
+    return run_at
+
+
 def stop_before_publishing(table: str) -> Callable[[str, DataFrame], None]:
     """A warehouse audit that stops the run once new rows of ``table`` are written but not seen."""
 
@@ -118,21 +177,31 @@ def refresh_all(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    run_at: datetime = defaults.REFRESH_AT,
+    run_at: datetime | None = defaults.REFRESH_AT,
+    run_id: int | None = None,
+    checks: Mapping[str, str] | None = None,
     blocking_checks: Sequence[str] = (),
+    horizon: int = HORIZON,
+    level: float = LEVEL,
+    on_error: str = "skip",
 ) -> DataFrame:
     """Refresh every table from the newest documents, and summarise each as read back.
 
-    Documents are all it needs: without a history to go on from, the snapshot starts one.
+    Documents are all it needs: without a history to go on from, the snapshot starts one. With
+    ``run_at`` None it runs at the current time, or resumes a run that stopped on the same
+    documents. ``checks`` adds rules for raw rows, as SQL predicates by name, and only
+    ``blocking_checks`` stop the run. ``on_error`` says whether to ``skip`` a series that can't be
+    trained, or to ``abort``.
     """
     warehouse = Warehouse(spark, output_dir)
     if has_input(spark, data_dir, tables.HISTORY):
         seed_history(warehouse, data_dir)
-    run_stages(warehouse, data_dir, run_at, blocking_checks=blocking_checks)
+    settings = Settings(checks, blocking_checks, horizon, level, on_error)
+    refresh(warehouse, data_dir, settings, run_id, run_at)
     raw, history = warehouse.read(tables.RAW), warehouse.read(tables.HISTORY)
     outputs = {
         "raw": raw,
-        "staging": publish_staging(raw),
+        "staging": read_view(warehouse, tables.STAGING),
         "analysis": warehouse.read(tables.ANALYSIS),
         "failed_checks": warehouse.read(tables.QUALITY_REPORT).where("NOT passed"),
         "history": history,
@@ -140,7 +209,32 @@ def refresh_all(
         "forecast": warehouse.read(tables.FORECAST).selectExpr("series AS stock", "ts AS date"),
         "final": warehouse.read(tables.ACTUALS_AND_FORECASTS),
     }
-    return stack(_summary(name, rows) for name, rows in outputs.items())
+    return _summaries(outputs)
+
+
+def refresh_daily(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    last_settings: Mapping = LAST_RUN_SETTINGS,
+) -> DataFrame:
+    """Run the whole chain for one load after another, on the clock: the history accumulates.
+
+    Every run of documents is refreshed in turn, the last with ``last_settings``, the fields of
+    ``Settings``. There is one row per run with the sizes of the tables right after it, and the
+    versions that it ``opened`` and ``closed``.
+    """
+    root, figures = Warehouse(spark, output_dir).root, []
+    runs = read_input(spark, data_dir, "quote_documents").select("run_id").distinct()
+    run_ids = sorted(run_id for (run_id,) in runs.collect())
+    for run_id in run_ids:
+        warehouse = Warehouse(spark, root)
+        settings = Settings(**last_settings) if run_id == run_ids[-1] else USUAL_SETTINGS
+        run_at = refresh(warehouse, data_dir, settings, run_id)
+        figures.append((run_id, *_daily_figures(warehouse, run_at).first()))
+    schema = ", ".join(f"{name} BIGINT" for name in ("run_id", *_DAILY_FIGURES))
+    return spark.createDataFrame(figures, schema)
 
 
 def refresh_resume(
@@ -176,8 +270,51 @@ def refresh_resume(
     )
 
 
-def _summary(name: str, rows: DataFrame) -> DataFrame:
-    measures = [f"'{name}' AS output_name", "count(*) AS row_count"]
-    if "stock" in rows.columns:
-        measures += ["count(DISTINCT stock) AS stocks", "max(date) AS latest_date"]
-    return rows.selectExpr(*measures)
+def _next_run_time(last: dict | None, run_id: int | None) -> datetime:
+    if last is None:
+        return defaults.now()
+    last_at = datetime.fromisoformat(last["run_at"])
+    if last["run_id"] == run_id and len(last["completed"]) < len(last["order"]):
+        return last_at
+    return max(defaults.now(), last_at + timedelta(microseconds=1))
+
+
+def _summaries(outputs: Mapping[str, DataFrame]) -> DataFrame:
+    """The size, stocks and latest date of every table, in one aggregation for them all."""
+    keys = stack(
+        rows.selectExpr(f"'{name}' AS output_name", *({"stock", "date"} & set(rows.columns)))
+        for name, rows in outputs.items()
+    )
+    by_stock = keys.groupBy("output_name", "stock").agg(*named(size="count(*)", date="max(date)"))
+    # An empty table has its row too, and one without stocks a null for their number.
+    blanks = ", ".join(
+        f"('{name}', 0L, {'0L' if 'stock' in rows.columns else 'NULL'})"
+        for name, rows in outputs.items()
+    )
+    blanks = keys.sparkSession.sql(f"VALUES {blanks} AS blanks(output_name, size, zero)")
+    return (
+        stack([by_stock, blanks])
+        .groupBy("output_name")
+        .agg(
+            *named(
+                row_count="sum(size)", stocks="count(stock) + max(zero)", latest_date="max(date)"
+            )
+        )
+    )
+
+
+def _daily_figures(warehouse: Warehouse, run_at: datetime) -> DataFrame:
+    now = timestamp_literal(run_at)
+    counted = {
+        tables.RAW: ["1 AS raw_rows"],
+        tables.ANALYSIS: ["1 AS analysis_rows"],
+        tables.QUALITY_REPORT: ["1 AS checks", "failures"],
+        tables.HISTORY: [
+            "1 AS history_rows",
+            f"int(valid_from = {now}) AS opened",
+            f"int(valid_to = {now}) AS closed",
+        ],
+        tables.FORECAST: ["1 AS forecast_rows"],
+    }
+    rows = stack(warehouse.read(name).selectExpr(*columns) for name, columns in counted.items())
+    return rows.selectExpr(*(f"coalesce(sum({name}), 0)" for name in _DAILY_FIGURES))

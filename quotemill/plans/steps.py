@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.functions.prices import price_position
 from quotemill.models import drift
-from quotemill.operators import analysis, budget, forecasts, quotes, snapshots
+from quotemill.operators import analysis, budget, forecasts, quotes, snapshots, staging
 from quotemill.operators.analysis import RECENT_BARS
 from quotemill.operators.budget import ENTRIES_PER_DOCUMENT
-from quotemill.plans import defaults, forecasting, tables
-from quotemill.plans.analysis import publish_staged_closes
+from quotemill.plans import defaults, forecasting, tables, views
 from quotemill.plans.ingest import load_documents
 from quotemill.plans.inputs import read_bars, read_newest_documents
 from quotemill.sources.inputs import BAR_COLUMNS, BAR_KEY, CLOSE_COLUMNS, read_input
@@ -76,17 +75,19 @@ def scan_market_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_bars(spark, data_dir)
 
 
-def materialize_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def materialize_view(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish the staged closes as a view, which is computed whenever it is read."""
-    return publish_staged_closes(read_bars(spark, data_dir))
+    return views.publish(Warehouse(spark, output_dir), tables.STAGED_CLOSES, data_dir)
 
 
 def materialize_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the staged bars as a table, rebuilt in full, for readers who query them often."""
-    staged = analysis.stage_bars(read_bars(spark, data_dir))
-    return Warehouse(spark, output_dir).replace(tables.STAGING, staged)
+    staged = staging.stage_bars(read_bars(spark, data_dir))
+    return Warehouse(spark, output_dir).replace(tables.STAGED_BARS, staged)
 
 
 def previous_close(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,8 +195,7 @@ def persist_forecast(
 ) -> DataFrame:
     """Refit the model whether or not one is stored, and capture its predictions as a table."""
     warehouse = Warehouse(spark, output_dir)
-    forecasting.train(warehouse, read_bars(spark, data_dir))
-    return forecasting.publish_forecast(warehouse)
+    return forecasting.publish_forecast(warehouse, forecasting.train_baseline(warehouse, data_dir))
 
 
 def strip_series_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +214,7 @@ def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.stage_closes(read_bars(spark, data_dir))
+    return staging.stage_closes(read_bars(spark, data_dir))
 
 
 def _averaged(spark: SparkSession, data_dir: str) -> DataFrame:

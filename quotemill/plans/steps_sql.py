@@ -80,8 +80,7 @@ SELECT stock, date, close, moving_avg_30d, price_position_30d FROM {MEASURED_BAR
 JOIN_BARS_METRICS = f"""
 SELECT stock, date, m.close, moving_avg_7d, moving_avg_30d
 FROM market_data m LEFT JOIN (
-    SELECT stock, date, avg(moving_avg_7d) AS moving_avg_7d, avg(moving_avg_30d) AS moving_avg_30d
-    FROM {MEASURED_BARS} WHERE recency_rank <= 90 GROUP BY stock, date
+    SELECT stock, date, moving_avg_7d, moving_avg_30d FROM {MEASURED_BARS} WHERE recency_rank <= 90
 ) USING (stock, date)
 """
 

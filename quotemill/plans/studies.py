@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.operators import calendar, comovement, market, trends
+from quotemill.operators import calendar, comovement, indicators, market, trends
 from quotemill.plans import defaults
 from quotemill.plans.inputs import read_bars, read_closes, read_profiles
 from quotemill.sources.inputs import read_input
@@ -50,6 +50,17 @@ def rolling_volatility(spark: SparkSession, data_dir: str, *, span: int = 30) ->
     return trends.trailing_volatility(read_closes(spark, data_dir), span)
 
 
+def technical_indicators(
+    spark: SparkSession, data_dir: str, *, span: int = indicators.INDICATOR_BARS
+) -> DataFrame:
+    """Relative strength, average true range and on-balance volume over each stock's whole history.
+
+    There is one row per stock and date with a sound bar. Relative strength runs from 0, only losses
+    lately, to 100, only gains; a flat series has 50.
+    """
+    return indicators.wilder_indicators(read_bars(spark, data_dir), span)
+
+
 def stock_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each stock's total return and its worst fall from a peak."""
     return trends.performance(read_closes(spark, data_dir))
@@ -98,12 +109,16 @@ def correlated_pairs_approx(
     *,
     today: date = defaults.TABLE_DAY,
     threshold: float = comovement.MIN_CORRELATION,
+    planes: int = comovement.PLANES,
 ) -> DataFrame:
     """Find nearly all pairs of stocks whose recent returns are highly correlated.
 
-    Stocks need all of the last 60 trading days' returns. No pair below ``threshold`` is returned.
+    Stocks need all of the last 60 trading days' returns. No pair below ``threshold`` is returned,
+    and at most one in a thousand is missed. Add one to ``planes`` for each doubling of the stocks
+    beyond a million.
     """
-    return comovement.correlated_pairs(read_profiles(spark, data_dir, today), threshold)
+    profiles = read_profiles(spark, data_dir, today)
+    return comovement.correlated_pairs(profiles, threshold, planes=planes)
 
 
 def comovement_groups(
@@ -116,6 +131,6 @@ def comovement_groups(
     """Group stocks that move almost alike, directly or through others, such as double listings.
 
     Each stock with all of the last 60 trading days' returns gets its group's smallest symbol and
-    size.
+    size. No link is missed, however many stocks there are.
     """
     return comovement.correlated_groups(read_profiles(spark, data_dir, today), threshold)

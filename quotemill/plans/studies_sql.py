@@ -126,3 +126,29 @@ FROM ordinary s JOIN ordinary b USING (date, previous_date)
 WHERE b.stock = 'ZZIDX.XQA' AND s.stock <> b.stock
 GROUP BY s.stock HAVING pairs >= 20 AND count(DISTINCT b.daily_return) > 1
 """
+
+_SMOOTHED = """CASE WHEN n >= 15 THEN list_reduce(
+    list_prepend(list_avg({0}[2:15]), {0}[16:]), lambda mean, move: (13 * mean + move) / 14) END"""
+
+TECHNICAL_INDICATORS = f"""
+WITH bars AS (
+    SELECT DISTINCT ON (stock, date) * FROM market_data
+    WHERE stock IS NOT NULL AND date IS NOT NULL AND low > 0 AND close BETWEEN low AND high
+        AND volume >= 0
+    ORDER BY close DESC, volume DESC, high DESC, low DESC
+), so_far AS (
+    SELECT stock, date, close, count(*) OVER series AS n,
+        list(greatest(close - p, 0)) OVER series AS gains,
+        list(greatest(p - close, 0)) OVER series AS losses,
+        list(greatest(high, p) - least(low, p)) OVER series AS ranges,
+        sum(CASE WHEN close > p THEN volume WHEN close < p THEN -volume ELSE 0 END) OVER series
+            AS balance
+    FROM (SELECT *, lag(close) OVER (PARTITION BY stock ORDER BY date) AS p FROM bars)
+    WINDOW series AS (PARTITION BY stock ORDER BY date)
+)
+SELECT stock, date, close, if(gain + loss = 0, 50, 100 * gain / (gain + loss)) AS rsi_14,
+    {_SMOOTHED.format("ranges")} AS atr_14, CAST(balance AS BIGINT) AS on_balance_volume
+FROM (
+    SELECT *, {_SMOOTHED.format("gains")} AS gain, {_SMOOTHED.format("losses")} AS loss FROM so_far
+)
+"""

@@ -13,9 +13,11 @@ REJECTED_BACKFILL = "rejected_backfill"
 
 STAGING = "stg_market_data"
 STAGED_CLOSES = "stg_market_closes"
+STAGED_BARS = "staged_bars"
 ANALYSIS = "market_analysis"
 
 QUALITY_REPORT = "quality_report"
+DECLARED_CHECKS = "declared_checks"
 CLEAN_BARS = "clean_bars"
 QUARANTINED_BARS = "quarantined_bars"
 
@@ -26,6 +28,7 @@ UNTRACKED_BARS = "untracked_bars"
 DISCARDED_VERSIONS = "discarded_versions"
 
 TRAINING = "forecast_training"
+BASELINE_MODEL = "baseline_model"
 MODEL = "forecast_model"
 MODEL_METRICS = "forecast_metrics"
 FORECAST = "forecast"

@@ -57,3 +57,13 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if published.exists(name):
         return published.read(name).to(StructType.fromDDL(SCHEMAS[name]))
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_any(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_input``, but a table that isn't declared here keeps its stored schema."""
+    if name in SCHEMAS:
+        return read_input(spark, data_dir, name)
+    published = Warehouse(spark, data_dir)
+    if published.exists(name):
+        return published.read(name)
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")

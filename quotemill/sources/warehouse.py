@@ -9,8 +9,9 @@ those it changes. Each table takes one writer at a time. Nothing is ever deleted
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from threading import Lock
+from threading import RLock
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,16 +23,28 @@ _PART_COLUMN = "table_part"
 _ONLY_PART = "all"
 
 # Jobs in other threads share the session's views, and must not get in between writing and reading.
-_VIEW_LOCK = Lock()
+SESSION_VIEWS_LOCK = RLock()
 
 
 def publish_view(name: str, rows: DataFrame) -> DataFrame:
     """Create or replace a view in the session, evaluated whenever it is read."""
-    with _VIEW_LOCK:
+    with SESSION_VIEWS_LOCK:
         rows.createOrReplaceTempView(name)
         return rows.sparkSession.table(name)
 
 
+@dataclass(frozen=True)
+class _Follower:
+    """How a session's view is made from a table, whenever one of these warehouses publishes it."""
+
+    table: str
+    roots: Collection[str | None]
+    derive: Callable[[DataFrame], DataFrame]
+
+
+_FOLLOWERS: WeakKeyDictionary[SparkSession, dict[str, _Follower]] = WeakKeyDictionary()
+
+
 @dataclass(frozen=True)
 class TableState:
     """What a table consists of: its columns, the folder of each part, and notes kept with it."""
@@ -59,6 +72,7 @@ class Warehouse:
         self._folder = Folder(spark, root or new_folder(spark, "warehouse"))
         self._audit = audit
         self._journals: dict[str, Journal] = {}
+        self._newest_scans: dict[str, tuple[int, DataFrame]] = {}
 
     @property
     def root(self) -> str:
@@ -76,32 +90,63 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self.state(name).version > 0
 
+    def journal_names(self, kind: str) -> list[str]:
+        """The names of the journals under ``kind``, such as ``tables``, that hold a record."""
+        names = self._folder.children(kind) if self._folder.exists(kind) else []
+        return sorted(name for name in names if self.journal(f"{kind}/{name}").newest()[0])
+
     def table_names(self) -> list[str]:
-        names = self._folder.children("tables") if self._folder.exists("tables") else []
-        return sorted(filter(self.exists, names))
+        return self.journal_names("tables")
 
     def expose_tables(self) -> None:
-        """Make every table, as it now stands, available to Spark SQL under its name."""
+        """Make every table available to Spark SQL under its name, as by ``follow``."""
         for name in self.table_names():
             publish_view(name, self.read(name))
+            self.follow(name, name)
+
+    def follow(
+        self,
+        table: str,
+        view: str,
+        derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        also_in: str | None = None,
+    ) -> None:
+        """Repoint a view of this session whenever the session publishes a new version of a table.
+
+        That is the table in this warehouse, or in the one whose root is ``also_in``.
+        """
+        _FOLLOWERS.setdefault(self.spark, {})[view] = _Follower(table, {self.root, also_in}, derive)
 
     def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
         """The table, or some parts of it. Later writes don't affect the returned rows."""
         state = self.state(name)
         if not state.version:
             raise LookupError(f"There is no table {name} in {self.root}.")
-        return self._scan(state, parts)
+        if parts is not None:
+            return self._scan(state, parts)
+        # Readers of one version share a DataFrame, so it is listed and probed for skew only once.
+        if self._newest_scans.get(name, (0,))[0] != state.version:
+            self._newest_scans[name] = (state.version, self._scan(state))
+        return self._newest_scans[name][1]
 
     def replace(
-        self, name: str, rows: DataFrame, part: str | None = None, notes: Mapping | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        part: str | None = None,
+        notes: Mapping | None = None,
+        report: Sequence[str] = (),
     ) -> DataFrame:
         """Replace the whole table and return it as read back.
 
         ``part`` is an SQL expression that gives each row the label of its part: letters, digits,
         ``-`` and ``_``. ``notes`` are published together with the rows and outlast later writes.
+        ``report`` names columns that describe this write: they are returned, but not published.
         """
-        before = self.state(name)
-        self._publish(name, before, rows.schema, self._write(name, rows, part), notes)
+        before, parts = self.state(name), self._write(name, rows, part)
+        self._publish(name, before, rows.drop(*report).schema, parts, notes)
+        if report:
+            return self._scan(TableState(schema=rows.schema.jsonValue(), parts=parts))
         return self.read(name)
 
     def seed(self, name: str, rows: DataFrame) -> DataFrame:
@@ -190,6 +235,10 @@ class Warehouse:
         if self._audit:
             self._audit(name, self._scan(after))
         self.journal(f"tables/{name}").add(after.version, asdict(after))
+        with SESSION_VIEWS_LOCK:
+            for view, follower in _FOLLOWERS.get(self.spark, {}).copy().items():
+                if follower.table == name and self.root in follower.roots:
+                    publish_view(view, follower.derive(self.read(name)))
 
     def _scan(self, state: TableState, parts: Collection[str] | None = None) -> DataFrame:
         folders = [

@@ -8,6 +8,7 @@ from quotemill.operators import analysis, quality
 from quotemill.operators.calendar import span_averages
 from quotemill.operators.cleaning import judge_bars
 from quotemill.operators.deliveries import upsert
+from quotemill.operators.staging import stage_bars
 from quotemill.plans import tables
 from quotemill.plans.quality import ChecksFailed, publish_report
 from tests.odd_tables import odd_tables
@@ -15,7 +16,7 @@ from tests.support import assert_rows, closes_of, column_of, day, frame, rows_of
 
 
 def test_returns_and_the_range_check(spark):
-    staged = analysis.stage_bars(closes_of(spark, A=[100, 130, 91, 0, 50, None, 60]))
+    staged = stage_bars(closes_of(spark, A=[100, 130, 91, 0, 50, None, 60]))
     assert column_of(staged, "previous_close") == [None, 100, 130, 91, 0, 50, None]
     assert column_of(staged, "daily_return") == [None, 30, -30, -100, None, None, None]
     assert_rows(quality.large_moves(staged), [("A", day(4), -100)])
@@ -32,7 +33,7 @@ def test_averages_span_8_and_31_rows(spark):
 
 def test_dropped_bars_still_feed_the_averages_of_the_newest_90(spark):
     closes = closes_of(spark, A=range(1, 131))
-    table = analysis.analyse(analysis.stage_bars(closes))
+    table = analysis.analyse(stage_bars(closes))
     assert column_of(table, "close") == list(range(41, 131))
     assert_rows(
         table.where("close = 41"),
@@ -42,6 +43,14 @@ def test_dropped_bars_still_feed_the_averages_of_the_newest_90(spark):
     assert column_of(joined, "moving_avg_30d") == [None] * 40 + list(range(26, 116))
 
 
+def test_a_repeated_date_gets_only_averages_that_the_analysis_has(spark):
+    bars = frame(spark, "market_data", series("A", [10, 20]) + series("A", [None, 60])[1:])
+    closes = bars.select("stock", "date", "close")
+    joined = analysis.attach_averages(closes, analysis.analyse_unstaged(closes))
+    expected = [(10, 10), (20, 15), (20, 30), (60, 15), (60, 30)]
+    assert_rows(joined.select("close", "moving_avg_7d"), expected)
+
+
 def test_a_flat_series_is_never_above_its_average(spark):
     table = analysis.analyse_unstaged(closes_of(spark, A=[0.1] * 40, B=[None, None]))
     labels = set(rows_of(table, "price_position_7d", "price_position_30d"))
@@ -51,7 +60,7 @@ def test_a_flat_series_is_never_above_its_average(spark):
 def test_analysis_is_the_same_with_and_without_staging_in_any_row_order(spark):
     rows = odd_tables()["market_data"]
     reordered = frame(spark, "market_data", rows[::-1]).repartition(5)
-    staged = analysis.stage_bars(frame(spark, "market_data", rows))
+    staged = stage_bars(frame(spark, "market_data", rows))
     assert_rows(analysis.analyse_unstaged(reordered, 17), analysis.analyse(staged, 17))
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from quotemill import cli
 from quotemill.jobs import all_jobs
-from quotemill.plans import tables
+from quotemill.plans import defaults, tables
 
 
 @pytest.fixture(autouse=True)
@@ -29,6 +29,13 @@ def test_options_are_read_by_their_type():
     assert refresh.run_at == datetime(2030, 1, 2, 3)
 
 
+def test_run_times_and_today_default_to_the_clock():
+    start, parse = defaults.now(), cli.build_parser().parse_args
+    assert parse(["snapshot_merge", "in"]).run_at >= start
+    assert parse(["quality_report", "in"]).today >= start.date()
+    assert parse(["refresh_all", "in"]).run_at is None
+
+
 def test_a_job_publishes_its_table_and_saves_its_result(spark, small_data, warehouse, tmp_path):
     result = str(tmp_path / "result")
     options = ["--output-dir", warehouse.root, "--count", "1", "--save", result]

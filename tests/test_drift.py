@@ -6,7 +6,7 @@ import pytest
 from quotemill.models import drift
 from quotemill.plans import forecasting, tables
 from quotemill.plans.inputs import read_bars
-from tests.support import assert_rows, closes_of, column_of, day, to_pandas
+from tests.support import assert_rows, closes_of, column_of, day, series, to_pandas, write_inputs
 
 
 def test_parameters_forecasts_and_bounds(spark):
@@ -61,13 +61,14 @@ def test_held_out_metrics(spark):
     assert_rows(drift.evaluate(model), [("A", 10, 1, math.sqrt(7), 100 / 24, 200 / 41, 6 / 7)])
 
 
-def test_the_chart_table_keeps_skipped_stocks_and_quotes_in_symbols(spark, warehouse):
-    closes = closes_of(spark, **{'A"B': range(12), "short": [5, 6]})
-    chart = forecasting.train_and_forecast(warehouse, closes)
+def test_the_chart_table_keeps_skipped_stocks_and_quotes_in_symbols(spark, warehouse, tmp_path):
+    data = write_inputs(tmp_path, market_data=series('A"B', range(12)) + series("short", [5, 6]))
+    chart = forecasting.forecast_market_data(spark, data, warehouse.root)
     assert_rows(chart.groupBy("stock").count(), [('A"B', 19), ("short", 2)])
     assert_rows(warehouse.read(tables.MODEL_METRICS).select("stock", "mae"), [('A"B', 0)])
     assert spark.table(tables.TRAINING).columns == ["date", "close", "stock"]
-    assert forecasting.publish_forecast(warehouse, horizon=2).count() == 2
+    model = warehouse.read(tables.MODEL)
+    assert forecasting.publish_forecast(warehouse, model, horizon=2).count() == 2
 
 
 def test_both_fits_hold_up_on_held_out_closes_and_the_tempered_one_better(spark, large_data):

@@ -1,12 +1,14 @@
+import random
+
 import pytest
 
-from quotemill.operators import history, snapshots
+from quotemill.operators import forecasts, history, snapshots
 from quotemill.plans import history as jobs
 from quotemill.plans import tables
 from quotemill.plans.refresh import DrillStop, stop_before_publishing
 from quotemill.sources.warehouse import Warehouse
 from tests.odd_tables import RUN_TIMES, odd_tables
-from tests.support import assert_rows, closes_of, day, frame, rows_of, write_inputs
+from tests.support import assert_rows, closes_of, day, frame, plan_of, rows_of, write_inputs
 
 FIRST, SECOND, THIRD = day(10), day(20), day(30)
 
@@ -101,3 +103,42 @@ def test_compaction_keeps_what_was_valid_at_every_moment(odd_data, warehouse):
     assert rows_of(jobs.compact_versions(warehouse), *columns) == after
     fused = compacted.selectExpr("sum(versions)").first()[0]
     assert fused + warehouse.read(tables.DISCARDED_VERSIONS).count() == len(before)
+    assert warehouse.read(tables.HISTORY).columns == list(snapshots.HISTORY_COLUMNS)
+
+
+@pytest.mark.usefixtures("tiny_groups")
+def test_a_repaired_history_is_sound_and_every_row_is_accounted_for(odd_data, warehouse):
+    damaged = jobs.seed_history(warehouse, odd_data)
+    repaired = jobs.repair_history(warehouse)
+    assert history.faulty_ids(repaired).isEmpty() and not history.faulty_ids(damaged).isEmpty()
+    assert_rows(jobs.repair_history(warehouse), repaired)
+    assert repaired.count() + warehouse.read(tables.DISCARDED_VERSIONS).count() == damaged.count()
+
+
+def test_thousands_of_issues_and_versions_of_one_stock_are_never_paired(spark):
+    rng, versions = random.Random(0), []
+    for close in range(3000):
+        start, length = rng.randrange(3000), rng.choice([None, 0, 1, 7, 64, 900])
+        end = None if length is None else day(start + length)
+        period = {"valid_from": day(start), "valid_to": end}
+        versions.append({"date": day(start + rng.randrange(-50, 5)), "close": close} | period)
+    moments = [day(number) for number in range(-3, 3000)]
+
+    def known_at(moment) -> tuple:
+        known = (
+            (version["date"], version["valid_from"], version["close"])
+            for version in versions
+            if version["date"] <= moment >= version["valid_from"]
+            and (version["valid_to"] is None or moment < version["valid_to"])
+        )
+        return max(known, default=(None,) * 3)
+
+    found = forecasts.known_closes(
+        frame(spark, "issued_forecasts", [{"series": "A", "issued_at": at} for at in moments]),
+        frame(spark, "market_data_snapshot", [{"stock": "A"} | version for version in versions]),
+    )
+    assert all("block#" in line for line in plan_of(found).splitlines() if "Join" in line)
+    assert_rows(
+        found.select("issued_at", "known_date", "known_since", "known_close"),
+        [(moment, *known_at(moment)) for moment in moments],
+    )

@@ -17,7 +17,7 @@ STATEMENTS = {name: sql for name, job in JOBS.items() if (sql := statement_for(j
 SETTINGS = {"odd": {MAX_GROUP_ROWS_SETTING: "50"}}
 
 # The reports that have a row per check, table or stage, however few bars there are.
-FIXED_SIZES = {"quality_report": 14, "refresh_all": 8, "refresh_resume": 5}
+FIXED_SIZES = {"quality_report": 14, "refresh_all": 8, "refresh_resume": 5, "declared_checks": 8}
 
 
 @pytest.fixture(scope="module")

@@ -5,8 +5,11 @@ import re
 import pytest
 
 from quotemill.jobs import all_jobs
-from quotemill.operators.analysis import analyse, stage_closes
+from quotemill.operators.analysis import analyse
+from quotemill.operators.staging import stage_closes
+from quotemill.plans.ingest import batches_by_run
 from quotemill.plans.inputs import read_bars, read_newest_documents
+from quotemill.sources.inputs import read_input
 from tests.support import plan_of, settings
 
 JOBS = all_jobs()
@@ -71,3 +74,16 @@ def test_filtering_parsed_documents_does_not_parse_them_again(spark, small_data)
     parsed = JOBS["parse_quote_json"](spark, small_data)
     filtered = parsed.where("unreadable IS NULL AND entry_count > 5")
     assert plan_of(filtered).count("from_json") == plan_of(parsed).count("from_json") > 0
+
+
+def test_the_quality_report_scans_the_bars_three_times(spark, small_data):
+    assert plan_of(JOBS["quality_report"](spark, small_data)).count("FileScan") == 3
+
+
+@pytest.mark.usefixtures("tiny_groups")
+def test_committing_a_run_reads_no_other(spark, small_data):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "128m"}):
+        batches = batches_by_run(read_input(spark, small_data, "quote_documents"))
+    plan = plan_of(batches.where("run_id = 24"))
+    assert shuffles(plan) == 0 and plan.count("FileScan") == 1
+    assert re.search(r"PartitionFilters: \[[^]]*run_id#\d+L = 24", plan)

@@ -10,6 +10,7 @@ from quotemill.models import drift
 from quotemill.operators import analysis, history, snapshots
 from quotemill.sources.landing import land_documents, read_landed
 from quotemill.sources.scratch import cut_lineage
+from quotemill.operators.staging import stage_bars
 from tests.support import assert_rows, day, frame, rows_of
 
 # Each example costs several Spark jobs, so there are few of them, each with many rows.
@@ -39,7 +40,7 @@ any_bars = st.lists(
 def test_stocks_do_not_affect_each_other(spark, bars):
     together = frame(spark, "market_data", bars)
     alone = frame(spark, "market_data", [bar for bar in reversed(bars) if bar["stock"] == "A"])
-    for operator in (analysis.stage_bars, analysis.analyse_unstaged, drift.fit):
+    for operator in (stage_bars, analysis.analyse_unstaged, drift.fit):
         assert_rows(operator(together).where("stock = 'A'"), operator(alone))
 
 

@@ -1,8 +1,11 @@
+import json
+import math
 import shutil
 from datetime import timedelta
 
 import pytest
 
+from quotemill.operators.quotes import ENTRY_FIELDS, SERIES_MEMBER
 from quotemill.plans import (
     analysis_sql,
     defaults,
@@ -11,17 +14,30 @@ from quotemill.plans import (
     quality_sql,
     tables,
 )
+from quotemill.plans.forecasting import forecast_predict
 from quotemill.plans.ingest_sql import INGEST_QUOTES
+from quotemill.plans.quality import ChecksFailed
 from quotemill.plans.refresh import (
     STAGE_TABLES,
     DrillStop,
     refresh_all,
+    refresh_daily,
     refresh_resume,
     run_stages,
     stop_before_publishing,
 )
 from quotemill.sources.warehouse import Warehouse
-from tests.support import assert_rows, rows_of, run_sql
+from tests.support import assert_rows, column_of, day, rows_of, run_sql, write_inputs
+
+
+def document(run_id: int, stock: str, closes: list[float], volume: int = 1) -> dict:
+    """A feed's answer, made up for the test."""
+    entries = {
+        f"{day(number).date()}": dict.fromkeys(ENTRY_FIELDS.values(), close) | {"5. volume": volume}
+        for number, close in enumerate(closes, start=1)
+    }
+    ids = {"document_id": 1000 * run_id + ord(stock), "run_id": run_id, "feed_id": ord(stock)}
+    return ids | {"stock": stock, "body": json.dumps({SERIES_MEMBER: entries})}
 
 
 def versions(warehouse: Warehouse) -> dict[str, int]:
@@ -72,3 +88,44 @@ def test_a_later_run_that_fails_keeps_its_time_and_all_tables(spark, small_data,
 def test_there_must_be_a_run_to_resume(small_data, warehouse):
     with pytest.raises(LookupError, match="no run"):
         run_stages(warehouse, small_data)
+
+
+def test_the_baseline_is_not_replaced_by_the_refreshs_own_model(spark, tmp_path):
+    data = write_inputs(tmp_path, quote_documents=[document(1, "A", [1, 2, 5])])
+    refresh_all(spark, data, data)
+    assert Warehouse(spark, data).read(tables.MODEL).first().drift < 2
+    margin = 1.959963984540054 * math.sqrt(2) * math.sqrt(1.5)
+    expected = [("A", day(4), 7, 7 - margin, 7 + margin)]
+    assert_rows(forecast_predict(spark, data, data, horizon=1), expected)
+
+
+def test_the_history_accumulates_even_if_the_clock_stands(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(defaults, "now", lambda: day(3.5))
+    first = [document(1, "A", [10, 11, 12]), document(1, "B", [5, 6])]
+    data = write_inputs(tmp_path, quote_documents=[*first, document(4, "A", [10, 11, 12, 13], 0)])
+    # The first load repeats two stocks and two dates. The second repeats one stock, has a future
+    # bar, and four without volume.
+    expected = [(1, 5, 5, 14, 4, 5, 5, 0, 7), (4, 4, 4, 15, 6, 9, 4, 3, 14)]
+    assert_rows(refresh_daily(spark, data), expected)
+
+
+def test_a_run_on_the_clock_resumes_its_documents_or_loads_newer_ones(spark, warehouse, tmp_path):
+    documents = [document(1, "A", [10, 11])]
+    data = write_inputs(tmp_path / "data", quote_documents=documents)
+    with pytest.raises(Exception, match="TOO_SHORT"):
+        refresh_all(spark, data, warehouse.root, run_at=None, on_error="abort")
+    refresh_all(spark, data, warehouse.root, run_at=None)
+    assert versions(warehouse)["load"] == 1 and warehouse.read(tables.HISTORY).count() == 2
+
+    write_inputs(tmp_path / "data", quote_documents=[*documents, document(2, "A", [12])])
+    strict = {"checks": {"cheap": "close < 12"}, "blocking_checks": ["cheap"]}
+    with pytest.raises(ChecksFailed, match="cheap"):
+        refresh_all(spark, data, warehouse.root, run_at=None, **strict)
+    assert column_of(warehouse.read(tables.RAW), "close") == [12]
+
+
+def test_newer_documents_are_not_passed_over_under_a_used_run_time(spark, warehouse, tmp_path):
+    data = write_inputs(tmp_path / "data", quote_documents=[document(n, "A", [n]) for n in (1, 2)])
+    refresh_all(spark, data, warehouse.root, run_id=1)
+    with pytest.raises(ValueError, match="later time"):
+        refresh_all(spark, data, warehouse.root)

@@ -74,6 +74,13 @@ def test_one_pass_fills_several_tables_and_empties_those_without_rows(spark, war
         warehouse.distribute(rows, "'elsewhere'", layout)
 
 
+def test_columns_that_report_on_a_write_stay_out_of_the_table(spark, warehouse):
+    rows = spark.range(1).selectExpr("id", "'new' AS how")
+    written = warehouse.replace("t", rows, report=["how"])
+    assert_rows(written, [(0, "new")])
+    assert_rows(warehouse.read("t"), [(0,)])
+
+
 def test_reading_an_unknown_table_says_so(warehouse):
     with pytest.raises(LookupError, match="no table t"):
         warehouse.read("t")
