@@ -1,9 +1,9 @@
 """Language-model scores by context-tree weighting (Willems, Shtarkov and Tjalkens, 1995).
 
 A text is read as its words, with A-Z in lower case, one space between them and a closing newline.
-Each byte is coded as eight binary decisions. Every decision has its own tree of preceding bytes, and
-each node of that tree weighs its Krichevsky-Trofimov estimate against those of its children, by how
-well each explained the training text. The model is frozen while it scores.
+Each byte is coded as eight binary decisions. Every decision has its own tree of preceding bytes,
+and each node of that tree weighs its Krichevsky-Trofimov estimate against those of its children, by
+how well each explained the training text. The model is frozen while it scores.
 
 A *gram* is a byte with its context, as a number whose lowest byte is the predicted one. Grams that
 share their last two context bytes form a subtree, which one task weighs. The two levels above the
@@ -45,14 +45,15 @@ def score_documents(
     """Learn from all documents that are not ``held_out``, and score every document.
 
     Returns one row per input row with ``doc_id``, ``held_out`` and
-    - ``score``: the model's log10 probability of the text, and its ``bits_per_byte`` over ``n_bytes``;
+    - ``score``: the model's log10 probability of the text, and its ``bits_per_byte`` over
+      ``n_bytes``;
     - ``base_score``: the same under add-one smoothed token counts, as a yardstick. Tokens are the
       words and one end mark: ``n_tokens`` in the text, of which ``n_known`` occur among the
       ``train_tokens`` of the training texts.
 
-    A null or empty text is just the end mark. Repeated rows count as often as they occur, and a null
-    in ``held_out`` means training. Without training text every byte costs 8 bits. ``depth`` is the
-    number of context bytes; a subtree holds at most ``256 ** (depth - 1)`` grams.
+    A null or empty text is just the end mark. Repeated rows count as often as they occur, and a
+    null in ``held_out`` means training. Without training text every byte costs 8 bits. ``depth`` is
+    the number of context bytes; a subtree holds at most ``256 ** (depth - 1)`` grams.
     """
     if not SUBTREE_DEPTH <= depth <= 6:
         raise ValueError(f"depth must be from {SUBTREE_DEPTH} to 6, not {depth}.")

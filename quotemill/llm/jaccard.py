@@ -46,8 +46,8 @@ class JaccardJoin:
 
     Words are the runs between ASCII white space, with A-Z in lower case. A text with fewer than
     ``shingle_words`` has them all as its one shingle. A text without words, or a null one, has an
-    empty set and is linked with nothing. Rows without a ``doc_id`` take no part. Rows that share one
-    are a single document, linked through any of its texts. Other columns are ignored.
+    empty set and is linked with nothing. Rows without a ``doc_id`` take no part. Rows that share
+    one are a single document, linked through any of its texts. Other columns are ignored.
 
     ``orders``, ``tile_rows`` and ``block_bytes`` change the cost, never the result.
     """
@@ -163,7 +163,8 @@ class JaccardJoin:
         filtered = _with_both(store(pairs), sets, "other_prefixes")
         filtered = filtered.where(~F.array_contains(overlaps, False)).select("one", "other")
         common = F.size(F.array_intersect("one_shingles", "other_shingles")).cast("long")
-        compared = _with_both(store(filtered), sets, "size", "shingles").withColumn("common", common)
+        compared = _with_both(store(filtered), sets, "size", "shingles")
+        compared = compared.withColumn("common", common)
         union = F.col("one_size") + F.col("other_size") - F.col("common")
         part, whole = self._ratio.as_integer_ratio()
         similar = compared.where(F.col("common") * whole >= union * part)
@@ -207,7 +208,7 @@ class _Profiler:
         return sets
 
     def _profile(self, doc_id: int, shingles: np.ndarray, frequencies: np.ndarray) -> dict:
-        """Shingles that no other document has lead every order, and are left out of the prefixes."""
+        """Shingles that no other document has lead every order, and are left out of prefixes."""
         size, is_shared = len(shingles), frequencies > 0
         shared, frequencies = shingles[is_shared], frequencies[is_shared]
         length = len(shared) - math.ceil(self.threshold * size) + 1
@@ -232,7 +233,8 @@ def _pairs_with_leaders(postings: DataFrame) -> DataFrame:
     """One candidate per set: of the sets it meets, that with the most overlap to spare."""
     spare = (F.col("reach") / F.col("size")).alias("spare")
     leader = F.max(F.struct(spare, -F.col("set_id"), "set_id", "size", "reach")).alias("leader")
-    met = salted_join(postings, store(postings.groupBy("shingle").agg(leader)), ["shingle"], "inner")
+    leaders = store(postings.groupBy("shingle").agg(leader))
+    met = salted_join(postings, leaders, ["shingle"], "inner")
     met = met.where("set_id != leader.set_id AND size <= leader.reach AND leader.size <= reach")
     best = met.groupBy("set_id").agg(F.max("leader").alias("leader"))
     return _distinct_pairs(best, F.col("set_id"), F.col("leader.set_id"))

@@ -26,8 +26,9 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words each document loses to repeats of 35 or more, and a digest of those it keeps."""
-    cleaned = repeats.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """How many words each document loses to repeats of 35 or more, and a digest of the rest."""
+    texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cleaned = repeats.remove_repeats(texts)
     spaced = F.regexp_replace(F.nvl("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
     digest = F.sha2(F.trim(spaced), 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
@@ -53,7 +54,7 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log probability under context trees learnt from six sevenths of the corpus."""
+    """Each document's log probability under context trees learnt from six sevenths of them."""
     return context_trees.score_documents(read_table(spark, data_dir, "documents"), held_out(7, 2))
 
 
@@ -72,6 +73,6 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row for each document and benchmark item in it, with up to a fifth of its words edited."""
+    """One row per document and benchmark item in it, with up to a fifth of its words edited."""
     documents = read_table(spark, data_dir, "documents")
     return Decontaminator().matches(documents, read_table(spark, data_dir, "benchmark"))

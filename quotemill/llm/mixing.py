@@ -29,8 +29,8 @@ class TemperatureMix:
     """Flattens the mixture until it has the target entropy or reaches the repetition limit.
 
     - ``token_budget``: the tokens to draw; by default as many as there are.
-    - ``target_entropy``: of the weights, in bits. By default it lies ``evenness`` of the way from the
-      natural mixture's to that of equal weights. The mixture is never sharpened to meet it.
+    - ``target_entropy``: of the weights, in bits. By default it lies ``evenness`` of the way from
+      the natural mixture's to that of equal weights. The mixture is never sharpened to meet it.
     - ``max_epochs``: how often any source may be read.
 
     A null source is a source of its own. Documents without tokens are never drawn, and a source of
@@ -45,7 +45,7 @@ class TemperatureMix:
     seed: int = 0
 
     def weights(self, documents: DataFrame) -> DataFrame:
-        """Each ``source`` with its ``tokens``, the ``exponent``, its ``weight`` and token ``quota``."""
+        """Each ``source`` with its ``tokens``, the ``exponent``, its ``weight`` and ``quota``."""
         return self._weights(self._counted(documents)).drop("name")
 
     def draw(self, documents: DataFrame) -> DataFrame:

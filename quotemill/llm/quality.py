@@ -179,7 +179,7 @@ def _matrix(statistics: pa.Array) -> np.ndarray:
 
 
 def _normal_equations(rows: DataFrame, features: FourierFeatures) -> np.ndarray:
-    """For each fold, the features' products with each other and, in a last column, with the label."""
+    """For each fold, the features' products with each other and, last, with the label."""
     size = 2 * features.frequencies.shape[1] + 1
     shape = (_FOLDS, size, size + 1)
 
@@ -193,7 +193,8 @@ def _normal_equations(rows: DataFrame, features: FourierFeatures) -> np.ndarray:
         yield pa.record_batch({"sums": [sums.tobytes()]})
 
     partial_sums = rows.mapInArrow(sum_partition, "sums BINARY").rdd
-    total = partial_sums.map(lambda row: np.frombuffer(row.sums)).treeAggregate(0, np.add, np.add, 3)
+    vectors = partial_sums.map(lambda row: np.frombuffer(row.sums))
+    total = vectors.treeAggregate(0, np.add, np.add, depth=3)
     return np.broadcast_to(total, np.prod(shape)).reshape(shape)
 
 

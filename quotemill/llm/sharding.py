@@ -1,9 +1,9 @@
 """Placing documents on shards by weighted hash draws down a tree of regions, racks and shards.
 
 At each level, every child draws a waiting time from the document's id and its own number, at a rate
-that is its weight, and the earliest wins (Weil et al., "CRUSH", 2006). A child's draw doesn't depend
-on its siblings, so after a change of weights no document moves between two unchanged siblings, or
-within an unchanged subtree. It is all Spark SQL.
+that is its weight, and the earliest wins (Weil et al., "CRUSH", 2006). A child's draw doesn't
+depend on its siblings, so after a change of weights no document moves between two unchanged
+siblings, or within an unchanged subtree. It is all Spark SQL.
 """
 
 import json

@@ -1,9 +1,9 @@
 """Counting keys over the whole corpus, and handing the counts back to the documents.
 
 A corpus has too many words and n-grams to shuffle one row for each, and too many distinct ones to
-broadcast. So documents are dealt into *blocks* of bounded size. A block sums its keys and sends each
-*shard* of the key space one packed row. A shard adds up what it got and answers in the same form.
-However frequent a key is, it reaches its shard once per block.
+broadcast. So documents are dealt into *blocks* of bounded size. A block sums its keys and sends
+each *shard* of the key space one packed row. A shard adds up what it got and answers in the same
+form. However frequent a key is, it reaches its shard once per block.
 """
 
 import math
@@ -59,7 +59,7 @@ class Blocks:
         return store(self._by(self.documents, "block").applyInArrow(send, _PACKED))
 
     def totals(self, tallies: DataFrame) -> DataFrame:
-        """One row per ``key``, as a signed number, with its ``count`` in the corpus and ``shard``."""
+        """One row per ``key``, as a signed number, with its total ``count`` and its ``shard``."""
 
         def add(key: tuple, rows: pa.Table) -> pa.Table:
             keys, counts = _add_up(_unpacked(rows, np.int64))
@@ -94,7 +94,7 @@ class Blocks:
         function: Callable[[pa.RecordBatch, Lookup], pa.RecordBatch],
         schema: str,
     ) -> DataFrame:
-        """Map batches of documents with a lookup of their keys, which gives 0 for the unanswered."""
+        """Map batches of documents with a lookup of their keys; unanswered ones give 0."""
 
         def run(documents: pa.Table, rows: pa.Table) -> pa.Table:
             lookup = _lookup(*_concatenated(_unpacked(rows, np.float64)))

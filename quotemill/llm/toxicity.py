@@ -1,14 +1,15 @@
 """A toxicity classifier that compares how well two Zstandard dictionaries compress a text.
 
 Toxic and ordinary texts are mostly the same language, and dictionaries of their commonest strings
-differ by more noise than an insult saves. So each is trained on what sets its class apart. The toxic
-one takes, greedily, the families of words that cover most toxic documents and are rare elsewhere. The
-ordinary one takes the ordinary words that begin like those, which cancels the accidental matches.
-Texts and dictionaries are recoded so that words can match only from their first letter on.
-
-Every window of a text is compressed with both. Its *advantage* is the number of bytes that the toxic
-dictionary saves over the other. Which advantage marks a window, and how the marked windows translate
-into a chance, is calibrated on documents that the dictionaries were not trained on.
+differ by more noise than an insult saves. So each is trained on what sets its class apart. The
+toxic one takes, greedily, the families of words that cover most toxic documents and are rare
+elsewhere. The ordinary one takes the ordinary words that begin like those, which cancels the
+accidental matches. Texts and dictionaries are recoded so that words can match only from their first
+letter on.
+
+Every window of a text is compressed with both. Its *advantage* is the number of bytes that the
+toxic dictionary saves over the other. Which advantage marks a window, and how the marked windows
+translate into a chance, is calibrated on documents that the dictionaries were not trained on.
 """
 
 from dataclasses import dataclass
@@ -202,7 +203,7 @@ class _Trainer:
         return [self._vocabulary[word] for word in words[np.argsort(-counts, stable=True)].tolist()]
 
     def _distinctive_stems(self, toxic: np.ndarray, ordinary: np.ndarray) -> tuple[bytes, ...]:
-        """A greedy cover of the toxic texts, in which a text counts less each time it is covered."""
+        """A greedy cover of the toxic texts, in which each counts less once it is covered."""
         in_toxic, in_ordinary = (
             np.bincount(self._used, self._repeats * texts[self._users], 1)
             for texts in (toxic, ordinary)
@@ -262,7 +263,8 @@ def _windows(texts: pa.Array) -> tuple[list[bytes], np.ndarray]:
     stride = WINDOW_BYTES - OVERLAP_BYTES
     counts = np.maximum(-((OVERLAP_BYTES - np.diff(offsets) - 1) // stride), 1)
     starts = np.repeat(offsets[:-1], counts) + places_within(counts) * stride
-    spaced = np.pad(np.where(data == NEWLINE, SPACE, data), (1, len(_FILLER)), constant_values=SPACE)
+    spaced = np.where(data == NEWLINE, SPACE, data)
+    spaced = np.pad(spaced, (1, len(_FILLER)), constant_values=SPACE)
     windows = np.lib.stride_tricks.sliding_window_view(_recoded(spaced), len(_FILLER))[starts]
     lengths = np.minimum(np.repeat(offsets[1:], counts) + 1 - starts, WINDOW_BYTES)
     windows = np.where(np.arange(len(_FILLER)) < lengths[:, None], windows, _FILLER)

@@ -29,9 +29,10 @@ def write_archives(
 ) -> None:
     """Write every row of ``page_id``, ``url`` and ``html`` as a resource record in a new folder.
 
-    Pages are dealt by hash into archives of about ``archive_bytes`` before compression, each the one
-    file in ``archive=<number>/``. The same pages always give the same bytes. Null html is an empty
-    block, a null url is left empty, and repeated rows are repeated records. ``fetched_at`` is UTC.
+    Pages are dealt by hash into archives of about ``archive_bytes`` before compression, each the
+    one file in ``archive=<number>/``. The same pages always give the same bytes. Null html is an
+    empty block, a null url is left empty, and repeated rows are repeated records. ``fetched_at`` is
+    UTC.
     """
     records = pages.select(_record(fetched_at).alias("record"))
     size = records.agg(F.sum(F.octet_length("record"))).first()[0] or 1

@@ -22,8 +22,8 @@ _IS_LETTER = np.array([code >= 0x80 or chr(code).isalnum() for code in range(256
 class Words:
     """Texts laid end to end in ``data``, each followed by a newline.
 
-    Text ``t`` begins at byte ``offsets[t]`` and has the words ``bounds[t]`` up to ``bounds[t + 1]``.
-    Word ``w`` is the bytes ``starts[w]`` up to ``ends[w]``.
+    Text ``t`` begins at byte ``offsets[t]`` and has the words ``bounds[t]`` up to
+    ``bounds[t + 1]``. Word ``w`` is the bytes ``starts[w]`` up to ``ends[w]``.
     """
 
     data: np.ndarray
