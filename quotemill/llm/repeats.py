@@ -1,20 +1,22 @@
 """Finding and removing repeated passages by seed and extend.
 
-*Seed.* Winnowing (Schleimer, Wilkerson and Aiken, 2003) gives every window of ``min_words`` words an
-*anchor*: its short run of words with the lowest hash. Equal windows have the same anchor in the same
-place, and neighbouring windows mostly share theirs, so only about one word in twelve makes a row.
-Documents are joined on anchors, and an occurrence of a shared one is a *seed*.
-
-*Extend.* A seed brings its *context*, the windows that chose it. All seeds of an anchor are extended
-together, word by word to the left and to the right, and stay in one class while their words agree.
-That finds what comparing every pair would, at a cost that is linear in the seeds. Matches that reach
-``min_words`` are chained into maximal repeats.
-
-Words are compared by 64-bit hashes, and only among the seeds of one anchor.
+*Seed.* Winnowing (Schleimer, Wilkerson and Aiken, 2003) gives every window of ``min_words`` words
+an *anchor*: its short run of words with the lowest hash. Equal windows have the same anchor in the
+same place, and neighbouring windows mostly share theirs, so only about one word in twelve makes a
+row. Documents are joined on anchors, and an occurrence of a shared one is a *seed*.
+
+*Extend.* A seed brings its *context*, the windows that chose it. All seeds of an anchor are
+extended together, word by word to the left and to the right, and stay in one class while their
+words agree. That finds what comparing every pair would, at a cost that is linear in the seeds.
+Matches that reach ``min_words`` are chained into maximal repeats.
+
+An anchor with too many different contexts for one group is split: those contexts are seeded again
+with longer anchors, and in the end with whole windows. Words are compared by 64-bit hashes.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.functions.sql import stack
 from quotemill.llm.tables import evaluated_once, store, unwrap, wrapped
 from quotemill.llm.words import (
     Words,
@@ -42,6 +45,7 @@ _ROW = ["row_id", "text_hash"]
 _SPAN = [*_ROW, "start", "n_words"]
 _SPANS = "row_id BIGINT, text_hash INT, start INT, n_words INT"
 _ANCHORS = f"{_SPANS}, anchor BIGINT, lead INT, first_byte INT, n_bytes INT"
+_SEEDS = f"{_SPANS}, anchor BIGINT, lead INT, context BINARY, copies BIGINT"
 _EXTENDED_AT_ONCE = 256
 
 
@@ -52,8 +56,9 @@ def find_repeats(
 
     A word is in a repeat if it lies in a window of ``min_words`` words that also starts anywhere
     else, in the same document or another. All occurrences count, the first too. Words are the runs
-    between ASCII white space, unchanged. Null and short texts have no repeats, and a repeated row is
-    a copy like any other. ``max_contexts`` bounds a group in memory and never changes the result.
+    between ASCII white space, unchanged. Null and short texts have no repeats, and a repeated row
+    is a copy like any other. ``max_contexts`` bounds a group in memory and never changes the
+    result.
     """
     rows = _keyed(documents)
     repeats = _maximal_repeats(rows, min_words, max_contexts)
@@ -86,34 +91,29 @@ def _keyed(documents: DataFrame) -> DataFrame:
 def _maximal_repeats(rows: DataFrame, min_words: int, max_contexts: int) -> DataFrame:
     if min_words < 1:
         raise ValueError(f"min_words must be positive, not {min_words}.")
-    sizes = {"min_words": min_words, "anchor_words": (min_words + 2) // 3}
-    seeds = _seeds(rows.select(*_ROW, "document.text"), partial(_winnow, **sizes))
-
-    # Seeds with the very same context match in full, and one of them stands for all from here on.
-    contexts = store(
-        seeds.groupBy("anchor", "digest", "lead", "n_words", "context").agg(
-            F.count("*").alias("copies"), *(F.min(name).alias(name) for name in [*_ROW, "start"])
-        )
-    )
-    copied = _occurrences(seeds, contexts.where("copies > 1"))
-    rivals = store(contexts.groupBy("anchor").count().where("count > 1"))
-    contexts = salted_join(contexts, rivals, ["anchor"], "inner")
-    seed = F.struct(*_ROW, "start", "lead", "context", "copies")
-    groups = contexts.where(F.col("count") <= max_contexts).groupBy("anchor")
-    groups = groups.agg(F.collect_list(seed).alias("seeds"))
-    extended = groups.mapInArrow(partial(_extend, **sizes), _SPANS)
-
-    # An anchor with more contexts is split by its extensions, whose copies are counted map-side.
-    crowded = contexts.where(F.col("count") > max_contexts)
-    schema = f"{_SPANS}, anchor BIGINT, digest BIGINT, copies BIGINT"
-    windows = store(crowded.mapInArrow(partial(_all_extensions, min_words=min_words), schema))
-    shared = store(windows.groupBy("anchor", "digest").count().where("count > 1"))
-    split = _occurrences(windows.where("copies = 1"), shared)
-    return _chained(copied.unionByName(extended).unionByName(split))
+    lengths = sorted({(min_words + 2) // 3, min_words - min_words // 6, min_words})
+    steps = [{"min_words": min_words, "anchor_words": length} for length in lengths]
+    seeds, spans = _seeds(rows.select(*_ROW, "document.text"), partial(_winnow, **steps[0])), []
+    for sizes, longer in zip_longest(steps, steps[1:]):
+        copied, contexts = _merge_copies(seeds)
+        rivals = store(contexts.groupBy("anchor").count().where("count > 1"))
+        contexts = salted_join(contexts, rivals, ["anchor"], "inner")
+        if longer is None:
+            spans += [copied, contexts.where("copies = 1").select(_SPAN)]
+            break
+        is_crowded = F.col("count") > max_contexts
+        seed = F.struct(*_ROW, "start", "lead", "context", "copies")
+        groups = contexts.where(~is_crowded).groupBy("anchor")
+        groups = groups.agg(F.collect_list(seed).alias("seeds"))
+        spans += [copied, groups.mapInArrow(partial(_extend, **sizes), _SPANS)]
+        if rivals.where(is_crowded).isEmpty():
+            break
+        seeds = store(contexts.where(is_crowded).mapInArrow(partial(_reseed, **longer), _SEEDS))
+    return _chained(stack(spans))
 
 
 def _seeds(texts: DataFrame, winnow: partial) -> DataFrame:
-    """The occurrences of shared anchors, each with its context and a digest of that."""
+    """The occurrences of shared anchors, each with its context."""
     anchors = store(texts.mapInArrow(winnow, _ANCHORS))
     shared = store(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
     seed = F.struct(*(name for name in anchors.columns if name not in _ROW))
@@ -128,12 +128,22 @@ def _seeds(texts: DataFrame, winnow: partial) -> DataFrame:
 
     contexts = evaluated_once(F.col("text").cast("binary"), with_contexts)
     seeds = texts.join(by_row, _ROW).select(*_ROW, F.inline(contexts)).drop("first_byte", "n_bytes")
-    return store(seeds.withColumn("digest", F.xxhash64("context")))
+    return store(seeds.selectExpr("*", "1L AS copies"))
 
 
-def _occurrences(spans: DataFrame, wanted: DataFrame) -> DataFrame:
-    keys = ["anchor", "digest"]
-    return salted_join(spans.select(*_SPAN, *keys), wanted.select(keys), keys, "semi").select(_SPAN)
+def _merge_copies(seeds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The spans of seeds whose very context recurs, and each context with its ``copies``.
+
+    A row with several copies only serves as a partner for others; its own place means nothing.
+    """
+    places = (F.min(name).alias(name) for name in [*_ROW, "start"])
+    contexts = seeds.groupBy("anchor", "lead", "n_words", "context")
+    contexts = store(contexts.agg(F.sum("copies").alias("copies"), *places))
+    keys = ["anchor", F.xxhash64("context").alias("digest")]
+    spans = seeds.where("copies = 1").select(*_SPAN, *keys)
+    recurring = contexts.where("copies > 1").select(keys)
+    copied = salted_join(spans, recurring, recurring.columns, "semi")
+    return copied.select(_SPAN), contexts
 
 
 def _chained(spans: DataFrame) -> DataFrame:
@@ -151,32 +161,54 @@ def _chained(spans: DataFrame) -> DataFrame:
 def _winnow(
     batches: Iterator[pa.RecordBatch], min_words: int, anchor_words: int
 ) -> Iterator[pa.RecordBatch]:
-    """One row for each run of windows with the same anchor, which ``lead`` words precede."""
     for batch in (small for whole in batches for small in small_batches(whole)):
-        words = Words.split(batch["text"])
-        runs = run_hashes(words.hashes(), anchor_words)
-        owners, windows = _windows(words, min_words)
-        chosen = _leftmost_minima(runs, min_words - anchor_words + 1)[windows]
-        firsts = run_starts(chosen)
-        lengths = np.diff(firsts, append=len(chosen)) + min_words - 1
-        owners, starts, anchors = owners[firsts], windows[firsts], chosen[firsts]
+        yield _anchors(batch, batch["text"], min_words, anchor_words)[1]
+
+
+def _reseed(
+    batches: Iterator[pa.RecordBatch], min_words: int, anchor_words: int
+) -> Iterator[pa.RecordBatch]:
+    """Cut contexts into the smaller ones of longer anchors."""
+    for batch in (small for whole in batches for small in small_batches(whole, "context")):
+        owners, found = _anchors(batch, batch["context"], min_words, anchor_words)
+        wholes = batch.take(owners)
+        cuts = (wholes["context"], found["first_byte"], found["n_bytes"])
+        cuts = zip(*(column.to_pylist() for column in cuts), strict=True)
         yield _spans(
             batch,
             owners,
-            starts - words.bounds[owners],
-            lengths,
-            anchor=runs[anchors].view(np.int64),
-            lead=np.int32(anchors - starts),
-            first_byte=np.int32(words.starts[starts] - words.offsets[owners]),
-            n_bytes=np.int32(words.ends[starts + lengths - 1] - words.starts[starts]),
+            pc.add(wholes["start"], found["start"]).to_numpy(),
+            found["n_words"].to_numpy(),
+            anchor=found["anchor"],
+            lead=found["lead"],
+            context=pa.array([text[first : first + size] for text, first, size in cuts]),
+            copies=wholes["copies"],
         )
 
 
-def _windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The text and first word of every window that lies within one text."""
-    counts = np.maximum(words.counts() - length + 1, 0)
+def _anchors(
+    rows: pa.RecordBatch, texts: pa.Array, min_words: int, anchor_words: int
+) -> tuple[np.ndarray, pa.RecordBatch]:
+    """Each run of windows with one anchor, which ``lead`` words precede, and the row it is in."""
+    words = Words.split(texts)
+    runs = run_hashes(words.hashes(), anchor_words)
+    counts = np.maximum(words.counts() - min_words + 1, 0)
     owners = np.repeat(np.arange(len(counts)), counts)
-    return owners, words.bounds[owners] + places_within(counts)
+    windows = words.bounds[owners] + places_within(counts)
+    chosen = _leftmost_minima(runs, min_words - anchor_words + 1)[windows]
+    firsts = run_starts(chosen)
+    lengths = np.diff(firsts, append=len(chosen)) + min_words - 1
+    owners, starts, anchors = owners[firsts], windows[firsts], chosen[firsts]
+    return owners, _spans(
+        rows,
+        owners,
+        starts - words.bounds[owners],
+        lengths,
+        anchor=runs[anchors].view(np.int64),
+        lead=np.int32(anchors - starts),
+        first_byte=np.int32(words.starts[starts] - words.offsets[owners]),
+        n_bytes=np.int32(words.ends[starts + lengths - 1] - words.starts[starts]),
+    )
 
 
 def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -229,22 +261,6 @@ def _refine(
     return np.stack(refined, axis=1)
 
 
-def _all_extensions(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """One row with a digest for each way of extending a seed to ``min_words``."""
-    for seeds in (small for whole in batches for small in small_batches(whole, "context")):
-        words = Words.split(seeds["context"])
-        owners, windows = _windows(words, min_words)
-        yield _spans(
-            seeds,
-            owners,
-            seeds["start"].to_numpy()[owners] + windows - words.bounds[owners],
-            np.full(len(owners), min_words),
-            anchor=seeds["anchor"].take(owners),
-            digest=run_hashes(words.hashes(), min_words)[windows].view(np.int64),
-            copies=seeds["copies"].take(owners),
-        )
-
-
 def _spans(
     rows: pa.RecordBatch, owners: np.ndarray, starts: np.ndarray, lengths: np.ndarray, **more
 ) -> pa.RecordBatch:
