@@ -17,15 +17,21 @@ def within_shared_budget(entries: DataFrame, share: int = ENTRIES_PER_DOCUMENT)
     """The entries that each run loads when room that a document leaves unused passes to the next.
 
     By feed and document id, a run's i-th readable document may fill the batch to ``share * i``.
-    Only entries beyond their own document's share need the join. ``entries`` is read several times.
     """
-    inherited = (
+    return within_own_share(entries, share).unionByName(within_inherited_room(entries, share))
+
+
+def within_inherited_room(entries: DataFrame, share: int = ENTRIES_PER_DOCUMENT) -> DataFrame:
+    """The entries beyond their document's share that fit in the room left by earlier documents.
+
+    Only these few need a join. ``entries`` is read several times, mostly for a few columns.
+    """
+    return (
         entries.where(f"entry_no > {share}")
         .join(_rooms(entries, share).where(f"room > {share}"), "document_id")
         .where("entry_no <= room")
         .drop("room")
     )
-    return within_own_share(entries, share).unionByName(inherited)
 
 
 def _rooms(entries: DataFrame, share: int) -> DataFrame:

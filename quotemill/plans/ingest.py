@@ -5,17 +5,22 @@ from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from quotemill.functions.sql import named
 from quotemill.operators import quotes
-from quotemill.operators.budget import ENTRIES_PER_DOCUMENT, within_shared_budget
+from quotemill.operators.budget import (
+    ENTRIES_PER_DOCUMENT,
+    within_inherited_room,
+    within_shared_budget,
+)
 from quotemill.operators.calendar import feed_delays
 from quotemill.plans import defaults, tables
 from quotemill.plans.inputs import newest_run_id, read_documents, read_newest_documents
 from quotemill.sources.inputs import BAR_COLUMNS, read_input
 from quotemill.sources.landing import land_documents, read_landed
 from quotemill.sources.scratch import materialize
-from quotemill.sources.warehouse import Warehouse
+from quotemill.sources.warehouse import HELD_BACK, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -38,12 +43,18 @@ _LOAD_LOG_SCHEMA = pa.schema(
 def load_documents(
     warehouse: Warehouse, documents: DataFrame, share: int = ENTRIES_PER_DOCUMENT
 ) -> DataFrame:
-    """Replace the raw table with the documents' valid bars; set the rest aside with its fault."""
-    batch = within_shared_budget(materialize(quotes.read_entries(documents)), share)
+    """Replace the raw table with the documents' valid bars; set the rest aside with its fault.
+
+    Entries within their document's share go straight from the parser to their table. Only those
+    beyond it wait until the sizes of all documents are known.
+    """
+    is_due = f"coalesce(entry_no <= {share}, fault IS NOT NULL) AS is_due"
     warehouse.distribute(
-        batch.where("entry_no IS NOT NULL OR fault IS NOT NULL"),
-        f"if(fault IS NULL, '{tables.RAW}', '{tables.REJECTED_QUOTES}')",
+        quotes.read_entries(documents).selectExpr("*", is_due),
+        f"""CASE WHEN NOT is_due THEN '{HELD_BACK}' WHEN fault IS NULL THEN '{tables.RAW}'
+            ELSE '{tables.REJECTED_QUOTES}' END""",
         {tables.REJECTED_QUOTES: REJECT_COLUMNS, tables.RAW: BAR_COLUMNS},
+        then=lambda rows: within_inherited_room(rows, share).withColumn("is_due", F.lit(True)),
     )
     return warehouse.read(tables.RAW)
 

@@ -6,12 +6,12 @@ from quotemill.models.drift import TRAINING_COLUMNS
 from quotemill.operators.staging import staging_sql
 from quotemill.plans import tables
 from quotemill.sources.inputs import BAR_COLUMNS, CLOSE_COLUMNS
-from quotemill.sources.views import RAW_BARS, define_view, read_view
+from quotemill.sources.views import MARKED_BARS, RAW_BARS, define_view, read_view
 from quotemill.sources.warehouse import Warehouse
 
 STATEMENTS = {
-    tables.STAGING: staging_sql(RAW_BARS, BAR_COLUMNS),
-    tables.STAGED_CLOSES: staging_sql(RAW_BARS, CLOSE_COLUMNS),
+    tables.STAGING: staging_sql(MARKED_BARS, BAR_COLUMNS),
+    tables.STAGED_CLOSES: staging_sql(MARKED_BARS, CLOSE_COLUMNS),
     tables.TRAINING: f"SELECT {', '.join(TRAINING_COLUMNS)} FROM {RAW_BARS}",
 }
 

@@ -1,18 +1,21 @@
 """Views of the raw bars that outlive the session which defined them.
 
 A view is a SQL statement, stored in the warehouse beside the tables. It holds no rows and names no
-files: it selects from ``raw_bars``, a name that follows the raw table from load to load.
+files: it selects from ``raw_bars`` or ``marked_bars``, which follow the raw table
+from load to load.
 """
 
 from pyspark.sql import DataFrame
 
 from quotemill.operators.skew import mark_crowded
-from quotemill.sources.files import Folder
+from quotemill.sources.files import Folder, Journal
 from quotemill.sources.inputs import BAR_COLUMNS, read_input
 from quotemill.sources.warehouse import SESSION_VIEWS_LOCK, Warehouse
 
-# The raw table, with ``is_crowded`` true for the bars of stocks that must be split over tasks.
 RAW_BARS = "raw_bars"
+# The same, with ``is_crowded`` true for the bars of stocks that must be split over tasks.
+MARKED_BARS = "marked_bars"
+
 _RAW_TABLE = "market_data"
 
 
@@ -33,8 +36,10 @@ def read_view(warehouse: Warehouse, name: str) -> DataFrame:
     fallback = None if warehouse.exists(_RAW_TABLE) else record["data_dir"]
     bars = read_input(spark, fallback, _RAW_TABLE) if fallback else warehouse.read(_RAW_TABLE)
     with SESSION_VIEWS_LOCK:
-        _marked(bars).createOrReplaceTempView(RAW_BARS)
-        warehouse.follow(_RAW_TABLE, RAW_BARS, _marked, also_in=fallback)
+        for source, derive in {RAW_BARS: _plain, MARKED_BARS: _marked}.items():
+            if source in record["statement"].lower():
+                derive(bars).createOrReplaceTempView(source)
+                warehouse.follow(_RAW_TABLE, source, derive, also_in=fallback)
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {record['statement']}")
         return spark.table(name)
 
@@ -46,9 +51,13 @@ def expose_all(warehouse: Warehouse) -> None:
         read_view(warehouse, name)
 
 
-def _journal(warehouse: Warehouse, name: str):
+def _journal(warehouse: Warehouse, name: str) -> Journal:
     return warehouse.journal(f"views/{name}")
 
 
+def _plain(bars: DataFrame) -> DataFrame:
+    return bars.select(*BAR_COLUMNS)
+
+
 def _marked(bars: DataFrame) -> DataFrame:
     return mark_crowded(bars, ["stock"]).select(*BAR_COLUMNS, "is_crowded")

@@ -19,6 +19,9 @@ from pyspark.sql.types import StructType
 from quotemill.sources.files import Folder, Journal
 from quotemill.sources.scratch import new_folder
 
+# The route of rows that ``Warehouse.distribute`` writes, but puts in no table.
+HELD_BACK = "held_back"
+
 _PART_COLUMN = "table_part"
 _ONLY_PART = "all"
 
@@ -181,21 +184,27 @@ class Warehouse:
         route: str,
         tables: Mapping[str, Sequence[str]],
         label: str | None = None,
+        then: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         """Fill several tables in one pass over ``rows``, publishing them in the order given.
 
         ``route`` is an SQL expression that names each row's table, and ``tables`` lists the columns
         of each. The tables are replaced or, given a ``label``, appended to as by ``append``.
+
+        Rows whose fate depends on all the others may be routed to ``HELD_BACK``. ``then`` gets all
+        rows as written, and returns further ones that are routed and published with them.
         """
-        states = {name: self.state(name) for name in tables}
-        written = self._write("-".join(tables), rows, route)
-        if strays := sorted(written.keys() - tables.keys()):
+        states, folder = {name: self.state(name) for name in tables}, "-".join(tables)
+        first_part = label or _ONLY_PART
+        passes = {first_part: self._write(folder, rows, route)}
+        if then:
+            so_far = TableState(schema=rows.schema.jsonValue(), parts=passes[first_part])
+            passes[f"{first_part}-rest"] = self._write(folder, then(self._scan(so_far)), route)
+        if strays := sorted(set().union(*passes.values()) - {*tables, HELD_BACK}):
             raise ValueError(f"Rows were routed to {strays}, which are not among the tables.")
         for name, before in states.items():
-            parts = dict(before.parts) if label else {}
-            parts.pop(label, None)
-            if name in written:
-                parts[label or _ONLY_PART] = written[name]
+            parts = {old: at for old, at in before.parts.items() if label and old not in passes}
+            parts |= {part: written[name] for part, written in passes.items() if name in written}
             schema = StructType([rows.schema[column] for column in tables[name]])
             self._publish(name, before, schema, parts)
 

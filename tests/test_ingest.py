@@ -54,6 +54,15 @@ def test_a_strict_load_keeps_the_last_sound_run(spark, warehouse):
     assert_rows(warehouse.read(tables.RAW).select("close"), [(5,), (6,)])
 
 
+def test_a_body_that_is_more_than_one_value_rolls_its_run_back(spark, warehouse):
+    sound = document(0, 0, 5)["body"]
+    bodies = [sound + ',null],"x":[1', f'1],"enveloped":[{sound}']
+    documents = [document(run_id, run_id, body=body) for run_id, body in enumerate(bodies)]
+    log = ingest.load_runs_strictly(warehouse, frame(spark, "quote_documents", documents))
+    assert_rows(log.select("unreadable_documents", "status"), [(1, "ROLLED_BACK")] * 2)
+    assert not warehouse.exists(tables.RAW)
+
+
 def test_later_jobs_read_the_published_table_in_place_of_the_file(spark, tmp_path):
     data = write_inputs(
         tmp_path, market_data=series("old", [1]), quote_documents=[document(1, 1, 100, 200)]

@@ -40,7 +40,7 @@ def test_a_new_session_needs_only_the_folder(spark, warehouse):
 def test_crowded_stocks_are_staged_from_the_raw_files_alone(spark, tmp_path):
     data = write_inputs(tmp_path, **odd_tables())
     staged = analysis.stg_market_data(spark, data)
-    assert not spark.table("raw_bars").where("is_crowded").isEmpty()
+    assert not spark.table("marked_bars").where("is_crowded").isEmpty()
     assert staged.inputFiles() == [(tmp_path / "market_data.parquet").as_uri()]
     assert_rows(staged, run_sql(data, analysis_sql.STG_MARKET_DATA)[1])
 

@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from quotemill.sources.scratch import CHECKPOINT_SETTING, materialize, shared_root
-from quotemill.sources.warehouse import Warehouse, publish_view
+from quotemill.sources.warehouse import HELD_BACK, Warehouse, publish_view
 from tests.support import assert_rows
 
 
@@ -74,6 +74,19 @@ def test_one_pass_fills_several_tables_and_empties_those_without_rows(spark, war
         warehouse.distribute(rows, "'elsewhere'", layout)
 
 
+def test_rows_held_back_are_published_with_the_others_or_not_at_all(spark, warehouse):
+    def load(rest: str) -> None:
+        route = f"if(id < 2, 't', '{HELD_BACK}')"
+        warehouse.distribute(
+            spark.range(5), route, {"t": ["id"]}, then=lambda rows: rows.selectExpr(rest)
+        )
+
+    load("-sum(id) AS id")
+    with pytest.raises(Exception, match="midway"):
+        load("bigint(raise_error('midway')) AS id")
+    assert ids(warehouse.read("t")) == [-10, 0, 1]
+
+
 def test_columns_that_report_on_a_write_stay_out_of_the_table(spark, warehouse):
     rows = spark.range(1).selectExpr("id", "'new' AS how")
     written = warehouse.replace("t", rows, report=["how"])
