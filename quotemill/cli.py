@@ -7,7 +7,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from quotemill.jobs import all_jobs
@@ -27,17 +27,19 @@ _READERS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quotemill", description=__doc__)
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         text = inspect.getdoc(job).replace("``", "")
         _add_options(commands.add_parser(name, help=text.splitlines()[0], description=text), job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None
+) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, save, show = (options.pop(name) for name in ("job", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("quotemill").setLevel(logging.INFO)

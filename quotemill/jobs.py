@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -36,10 +37,15 @@ _MODULES = (
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of ``(spark, data_dir)`` that the job modules define."""
+    """Every job on stock prices."""
+    return jobs_in(*_MODULES)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of ``(spark, data_dir)`` that the modules define."""
     return {
         name: member
-        for module in _MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
