@@ -13,7 +13,6 @@ translate into a chance, is calibrated on documents that the dictionaries were n
 """
 
 from dataclasses import dataclass
-from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -225,7 +224,8 @@ class _Trainer:
             chosen.append(bytes(names[gains.argmax()]))
             covered[rows[columns == gains.argmax()]] += 1
             # Longer forms add nothing any more, and shorter ones only words that lost out.
-            longer, shorter = (np.strings.startswith(*p) for p in permutations((names, chosen[-1])))
+            longer = np.strings.startswith(names, chosen[-1])
+            shorter = np.strings.startswith(chosen[-1], names)
             worth[(longer | shorter)[columns]] = 0
         return tuple(chosen)
 
