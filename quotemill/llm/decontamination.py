@@ -8,7 +8,7 @@ shuffled.
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -70,8 +70,7 @@ class Decontaminator:
         for group in range(groups):
             own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group)
             index = _PieceIndex(own.toArrow(), self.error_rate, self.min_item_words)
-            shared = benchmark.sparkSession.sparkContext.broadcast(index)
-            yield F.arrow_udf(_searcher(shared), schema)(_valid_text())
+            yield F.arrow_udf(index.search, schema)(_valid_text())
 
 
 def best_match(pattern: Sequence, text: Sequence) -> tuple[int, int]:
@@ -120,8 +119,12 @@ class _PieceIndex:
             for length, found in pieces.items()
         }
 
-    def search(self, texts: pa.Array) -> list[list[tuple]]:
+    def search(self, texts: pa.Array) -> pa.Array:
         """The best match of every item in each text."""
+        found = [row for part in text_slices(texts) for row in self._matches(texts[part])]
+        return pa.array(found, pa.list_(pa.struct(dict.fromkeys(_MATCH_FIELDS, pa.int64()))))
+
+    def _matches(self, texts: pa.Array) -> list[list[tuple]]:
         words = Words.folded(texts)
         hashes, bounds = words.hashes(), words.bounds.tolist()
         matches = [[] for _ in range(len(texts))]
@@ -160,13 +163,5 @@ def _stretches(origins: list[int], before: int, after: int) -> list[list[int]]:
     return stretches
 
 
-def _searcher(index) -> Callable[[pa.Array], pa.Array]:
-    def search(texts: pa.Array) -> pa.Array:
-        found = [row for part in text_slices(texts) for row in index.value.search(texts[part])]
-        return pa.array(found, pa.list_(pa.struct(dict.fromkeys(_MATCH_FIELDS, pa.int64()))))
-
-    return search
-
-
 def _valid_text() -> Column:
     return F.make_valid_utf8("text").alias("text")

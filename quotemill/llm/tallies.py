@@ -22,9 +22,11 @@ from quotemill.llm.words import run_starts, scramble, small_batches
 
 BLOCK_BYTES = 8 << 20
 
-type Tally = tuple[np.ndarray, np.ndarray]
-type Lookup = Callable[[np.ndarray], np.ndarray]
+# Plain aliases travel with a task; one made by ``type`` would need the package on the executor.
+Tally = tuple[np.ndarray, np.ndarray]
+Lookup = Callable[[np.ndarray], np.ndarray]
 
+_MAX_TASKS = 1 << 17
 _PACKED = "block INT, shard INT, keys BINARY, values BINARY"
 
 
@@ -104,8 +106,8 @@ class Blocks:
         return both.applyInArrow(run, schema)
 
     def _by(self, rows: DataFrame, number: str) -> GroupedData:
-        """One task for each block or shard; hashing their numbers would give some tasks several."""
-        return rows.repartitionById(self.count, number).groupBy(number)
+        """Blocks or shards go to the tasks in turn; hashing their numbers would be less even."""
+        return rows.repartitionById(min(self.count, _MAX_TASKS), number).groupBy(number)
 
 
 def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
