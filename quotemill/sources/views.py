@@ -1,8 +1,8 @@
 """Views of the raw bars that outlive the session which defined them.
 
 A view is a SQL statement, stored in the warehouse beside the tables. It holds no rows and names no
-files: it selects from ``raw_bars`` or ``marked_bars``, which follow the raw table
-from load to load.
+files: it selects from ``raw_bars`` or ``marked_bars``, which follow the raw table from load to
+load. In a session that uses several warehouses, those names belong to the one that was read last.
 """
 
 from pyspark.sql import DataFrame
