@@ -5,9 +5,9 @@ Each byte is coded as eight binary decisions. Every decision has its own tree of
 and each node of that tree weighs its Krichevsky-Trofimov estimate against those of its children, by
 how well each explained the training text. The model is frozen while it scores.
 
-A *gram* is a byte with its context, as a number whose lowest byte is the predicted one. Grams that
-share their last two context bytes form a subtree, which one task weighs. The two levels above the
-subtrees have at most 65,535 nodes, whatever the corpus, and are broadcast.
+A *gram* is a byte with its context, as a number whose lowest byte is the predicted one. The trees
+are weighed from the leaves up and mixed from the root down, two levels at a time. What must meet in
+one task differs in just three bytes, so the alphabet bounds it, whatever the corpus and the depth.
 """
 
 import math
@@ -22,14 +22,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.tables import store
-from quotemill.llm.tallies import BLOCK_BYTES, Blocks, Lookup, Tally
+from quotemill.llm.tallies import Blocks, Lookup, Tally
 from quotemill.llm.words import Words, count_values, eight_bytes, low_bytes, sums_between
 
-SUBTREE_DEPTH = 2
+# Grams recur far more than shingles do, so larger blocks than usual pay off.
+BLOCK_BYTES = 24 << 20
+MAX_DEPTH = 6
 
 # Words and grams are counted in one pass. The top bit, which no gram has, marks a word's key.
 _WORD_BIT = np.uint64(1 << 63)
+_GRAMS_PER_BUCKET = 50_000
 _NEWLINES = np.uint64(int.from_bytes(b"\n" * 8))
+_INNER_GRAMS = "key BIGINT, count BIGINT, below ARRAY<DOUBLE>"
+_MIXTURES = "key BIGINT, chance ARRAY<DOUBLE>, left ARRAY<DOUBLE>"
 _SCORES = (
     "doc_id BIGINT, held_out BOOLEAN, n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT, "
     "base_score DOUBLE, score DOUBLE, n_bytes BIGINT, bits_per_byte DOUBLE"
@@ -39,7 +44,7 @@ _SCORES = (
 def score_documents(
     documents: DataFrame,
     held_out: Column | None = None,
-    depth: int = 4,
+    depth: int = 5,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Learn from all documents that are not ``held_out``, and score every document.
@@ -53,10 +58,10 @@ def score_documents(
 
     A null or empty text is just the end mark. Repeated rows count as often as they occur, and a
     null in ``held_out`` means training. Without training text every byte costs 8 bits. ``depth`` is
-    the number of context bytes; a subtree holds at most ``256 ** (depth - 1)`` grams.
+    the number of context bytes.
     """
-    if not SUBTREE_DEPTH <= depth <= 6:
-        raise ValueError(f"depth must be from {SUBTREE_DEPTH} to 6, not {depth}.")
+    if not 0 <= depth <= MAX_DEPTH:
+        raise ValueError(f"depth must be from 0 to {MAX_DEPTH}, not {depth}.")
     is_held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     texts = documents.select(F.col("doc_id").cast("long"), "text", is_held_out.alias("held_out"))
     blocks = Blocks.deal(texts, block_bytes)
@@ -64,7 +69,7 @@ def score_documents(
     totals = store(blocks.totals(tallies))
     tokens = totals.where("key < 0 AND count > 0")
     seen, distinct = tokens.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    values = _gram_scores(totals.where("key >= 0"), depth).unionByName(
+    values = _mixtures(totals.where("key >= 0"), depth).unionByName(
         tokens.selectExpr("shard", "key", "double(count) AS value")
     )
     score = partial(_score, depth=depth, seen=seen, distinct=distinct)
@@ -116,93 +121,101 @@ def _score(
     )
 
 
-def _gram_scores(grams: DataFrame, depth: int) -> DataFrame:
-    """Each gram's ``value``: the log10 probability of its byte after its context."""
-    subtrees = grams.selectExpr("*", "shiftright(key, 8) & 65535 AS subtree").groupBy("subtree")
+def _mixtures(grams: DataFrame, depth: int) -> DataFrame:
+    """What the levels from the root down to ``depth`` predict for the grams of that depth.
 
-    def summarise(rows: pa.Table) -> pa.Table:
-        names, level, _ = _weigh_subtree(rows, depth)
-        sums = {"zeros": level.zeros, "ones": level.ones, "below": level.log_weighted}
-        return pa.table({"node": names & 0xFFFF, **sums})
-
-    sums = subtrees.applyInArrow(summarise, "node BIGINT, zeros DOUBLE, ones DOUBLE, below DOUBLE")
-    sums = sums.groupBy("node").agg(*(F.sum(name).alias(name) for name in sums.columns[1:]))
-    top = grams.sparkSession.sparkContext.broadcast(_weigh_top(sums.toArrow()))
-
-    def finish(rows: pa.Table) -> pa.Table:
-        keys = rows["key"].to_numpy()
-        _, _, chances = _weigh_subtree(rows, depth)
-        for above, level in zip((1, 0), top.value, strict=True):
-            chances = level.mix(_node_names(keys, above), _bits(keys), chances)
-        value = pa.array(np.log10(chances).sum(axis=1))
-        return rows.select(["shard", "key"]).append_column("value", value)
-
-    return subtrees.applyInArrow(finish, "shard INT, key BIGINT, value DOUBLE")
+    Leaves get their ``value``, the log10 probability of the byte. Inner grams, which have a column
+    ``below``, get for each bit the ``chance`` so far and the weight that is ``left`` for deeper
+    levels.
+    """
+    buckets = math.ceil(grams.count() / _GRAMS_PER_BUCKET) or 1
+    shared_context = F.col("key").bitwiseAND(_context_mask(max(depth - 2, 0)))
+    bucket = F.pmod(F.xxhash64(shared_context), F.lit(buckets))
+    own = grams.withColumn("bucket", bucket).groupBy("bucket")
+    if depth < 2:
+        above = grams.sparkSession.createDataFrame([], _MIXTURES).limit(0)
+    else:
+        shorter = own.applyInArrow(lambda rows: _shortened(rows, depth), _INNER_GRAMS)
+        above = _mixtures(store(shorter), depth - 2)
+    both = own.cogroup(above.withColumn("bucket", bucket).groupBy("bucket"))
+    schema = _MIXTURES if "below" in grams.columns else "shard INT, key BIGINT, value DOUBLE"
+    return both.applyInArrow(lambda rows, mixed: _mixed(rows, mixed, depth), schema)
 
 
 @dataclass(frozen=True)
 class _Level:
-    """The nodes of one depth. ``trust`` is the weight of a node's own estimate in its mixture."""
+    """The nodes of one depth, as seen by each bit of each gram.
 
-    zeros: np.ndarray
-    ones: np.ndarray
-    log_weighted: np.ndarray
+    ``estimate`` is the node's own chance of the bit, and ``trust`` the weight of that in its
+    mixture. ``log_weighted`` is the node's log weighted probability at one of its grams and 0 at
+    the others, so that sums over grams count every node once.
+    """
+
+    estimate: np.ndarray
     trust: np.ndarray
+    log_weighted: np.ndarray
+
 
-    @classmethod
-    def weigh(cls, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None) -> "_Level":
-        """``below`` is the sum of the children's log weighted probabilities; None for leaves."""
+def _levels(rows: pa.Table, depth: int) -> list[_Level]:
+    """The level of the grams' own depth, and the one above it if there is any."""
+    grams, counts = (rows[name].to_numpy()[:, None] for name in ("key", "count"))
+    bits = grams >> np.arange(7, -1, -1) & 1
+    # A node is named by its context, followed by a 1 and the bits decided so far.
+    decided = (grams & 0xFF | 0x100) >> np.arange(8, 0, -1)
+    levels, below = [], _per_bit(rows["below"]) if "below" in rows.column_names else None
+    for length in range(depth, max(depth - 2, -1), -1):
+        names = grams & _context_mask(length) | decided
+        _, firsts, nodes = np.unique(names, return_index=True, return_inverse=True)
+        zeros, ones = (np.bincount(nodes.ravel(), (counts * (bits == b)).ravel()) for b in (0, 1))
         own = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1)
         own -= math.log(math.pi)
-        if below is None:
-            return cls(zeros, ones, own, np.ones_like(own))
-        both = np.logaddexp(own, below)
-        return cls(zeros, ones, both - math.log(2), np.exp(own - both))
-
-    def mix(self, nodes: np.ndarray, bits: np.ndarray, deeper: np.ndarray | float) -> np.ndarray:
-        """The chance of each bit at its node, given its chance at the child on its path."""
-        zeros, ones, trust = self.zeros[nodes], self.ones[nodes], self.trust[nodes]
-        estimate = (np.where(bits, ones, zeros) + 0.5) / (zeros + ones + 1)
-        return trust * estimate + (1 - trust) * deeper
-
-
-def _weigh_subtree(rows: pa.Table, depth: int) -> tuple[np.ndarray, _Level, np.ndarray]:
-    """The names and level of a subtree's topmost nodes, and their chances for each gram's bits."""
-    grams, counts = rows["key"].to_numpy(), rows["count"].to_numpy()[:, None]
-    bits = _bits(grams)
-    level, children, chances = None, None, 0.0
-    for length in range(depth, SUBTREE_DEPTH - 1, -1):
-        names, nodes = np.unique(_node_names(grams, length).ravel(), return_inverse=True)
-        below = None
-        if level is not None:
-            parents = np.empty(len(level.zeros), np.int64)
-            parents[children] = nodes
-            below = np.bincount(parents, level.log_weighted)
-        zeros, ones = (np.bincount(nodes, (counts * (bits == bit)).ravel()) for bit in (0, 1))
-        level, children = _Level.weigh(zeros, ones, below), nodes
-        chances = level.mix(nodes.reshape(bits.shape), bits, chances)
-    return names, level, chances
-
-
-def _weigh_top(sums: pa.Table) -> tuple[_Level, _Level]:
-    """The levels with one context byte and with none, indexed by node name."""
-    zeros, ones, below = (
-        np.bincount(sums["node"].to_numpy(), sums[name].to_numpy(), 1 << 16)
-        for name in ("zeros", "ones", "below")
-    )
-    first = _Level.weigh(zeros, ones, below)
-    roots = (values.reshape(256, 256).sum(axis=0) for values in (zeros, ones, first.log_weighted))
-    return first, _Level.weigh(*roots)
+        weighted, trust = own, np.ones_like(own)
+        if below is not None:
+            both = np.logaddexp(own, np.bincount(nodes.ravel(), below.ravel()))
+            weighted, trust = both - math.log(2), np.exp(own - both)
+        below = np.zeros(bits.shape)
+        below.flat[firsts] = weighted
+        estimate = (np.where(bits, ones[nodes], zeros[nodes]) + 0.5) / (zeros + ones + 1)[nodes]
+        levels.append(_Level(estimate, trust[nodes], below))
+    return levels
+
+
+def _shortened(rows: pa.Table, depth: int) -> pa.Table:
+    """The grams without their two oldest context bytes, and what the levels below them weigh."""
+    keys, parents = np.unique(_without_oldest(rows, depth), return_inverse=True)
+    counts, below = np.zeros(len(keys), np.int64), np.zeros((len(keys), 8))
+    np.add.at(counts, parents, rows["count"].to_numpy())
+    np.add.at(below, parents, _levels(rows, depth)[-1].log_weighted)
+    return pa.table({"key": keys, "count": counts, "below": _as_lists(below)})
+
+
+def _mixed(rows: pa.Table, above: pa.Table, depth: int) -> pa.Table:
+    chance, left = 0.0, 1.0
+    if len(above):
+        above = above.take(pc.index_in(_without_oldest(rows, depth), above["key"]))
+        chance, left = _per_bit(above["chance"]), _per_bit(above["left"])
+    for level in reversed(_levels(rows, depth)):
+        chance, left = chance + left * level.trust * level.estimate, left * (1 - level.trust)
+    if "below" in rows.column_names:
+        return pa.table({"key": rows["key"], "chance": _as_lists(chance), "left": _as_lists(left)})
+    value = pa.array(np.log10(chance).sum(axis=1))
+    return rows.select(["shard", "key"]).append_column("value", value)
+
+
+def _context_mask(length: int) -> int:
+    return (256**length - 1) << 8
+
+
+def _without_oldest(rows: pa.Table, depth: int) -> np.ndarray:
+    return rows["key"].to_numpy() & (_context_mask(depth - 2) | 0xFF)
 
 
-def _bits(grams: np.ndarray) -> np.ndarray:
-    return grams[:, None] >> np.arange(7, -1, -1) & 1
+def _per_bit(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(-1, 8)
 
 
-def _node_names(grams: np.ndarray, length: int) -> np.ndarray:
-    """For each decision: ``length`` context bytes, then a 1 and the bits decided so far."""
-    decided = (grams[:, None] & 0xFF | 0x100) >> np.arange(8, 0, -1)
-    return grams[:, None] & (256**length - 1) << 8 | decided
+def _as_lists(per_bit: np.ndarray) -> pa.Array:
+    return pa.FixedSizeListArray.from_arrays(per_bit.ravel(), 8).cast(pa.list_(pa.float64()))
 
 
 def _log_gamma(values: np.ndarray) -> np.ndarray:
