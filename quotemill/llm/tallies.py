@@ -9,6 +9,7 @@ form. However frequent a key is, it reaches its shard once per block.
 import math
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,7 @@ BLOCK_BYTES = 8 << 20
 Tally = tuple[np.ndarray, np.ndarray]
 Lookup = Callable[[np.ndarray], np.ndarray]
 
+_SLICES_PER_SUM = 6
 _MAX_TASKS = 1 << 17
 _PACKED = "block INT, shard INT, keys BINARY, values BINARY"
 
@@ -51,8 +53,10 @@ class Blocks:
         shards = self.count
 
         def send(key: tuple, documents: pa.Table) -> pa.Table:
-            parts = [part for batch in small_batches(documents) for part in count_keys(batch)]
-            keys, counts = _add_up(parts)
+            keys, counts = _add_up([])
+            for batches in batched(small_batches(documents), _SLICES_PER_SUM):
+                parts = (part for batch in batches for part in count_keys(batch))
+                keys, counts = _add_up([(keys, counts), *parts])
             homes = _shard_of(keys, shards)
             order = np.argsort(homes.astype(np.min_scalar_type(shards)), kind="stable")
             shares = np.split(order, run_starts(homes[order]))[1:]
