@@ -7,6 +7,7 @@ keys are split over many tasks. Whether a key is found crowded changes the plan,
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from threading import Lock
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +29,7 @@ class Crowding:
     table_rows: int
 
 
-_PROBED: WeakKeyDictionary[DataFrame, dict[tuple, Crowding | None]] = WeakKeyDictionary()
+_PROBED: WeakKeyDictionary[DataFrame, tuple[Lock, dict]] = WeakKeyDictionary()
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -46,10 +47,11 @@ def find_crowding(rows: DataFrame, keys: Sequence[str]) -> Crowding | None:
     This scans the key columns, once for as long as the DataFrame lives, so ``rows`` should be cheap
     to read. By their definition there are no more crowded values than shuffle partitions.
     """
-    spark, known = rows.sparkSession, _PROBED.setdefault(rows, {})
+    spark, (lock, known) = rows.sparkSession, _PROBED.setdefault(rows, (Lock(), {}))
     question = (tuple(keys), max_group_rows(spark), shuffle_partitions(spark))
-    if question not in known:
-        known[question] = _probe(rows, *question)
+    with lock:
+        if question not in known:
+            known[question] = _probe(rows, *question)
     return known[question]
 
 

@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame
 
 from quotemill.functions.prices import DAILY_RETURN
 from quotemill.functions.sql import ascending, descending
-from quotemill.operators.skew import DEFAULT_MAX_GROUP_ROWS, mark_crowded
+from quotemill.operators.skew import DEFAULT_MAX_GROUP_ROWS, find_crowding, mark_crowded
 from quotemill.sources.inputs import CLOSE_COLUMNS
 
 
 def stage_bars(bars: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Add ``previous_close`` and ``daily_return`` in percent to the bars, or their ``columns``."""
-    statement = staging_sql("{bars}", columns or bars.columns)
-    return bars.sparkSession.sql(statement, bars=mark_crowded(bars, ["stock"]))
+    columns = columns or bars.columns
+    if find_crowding(bars, ["stock"]) is None:
+        return bars.selectExpr(*columns, _previous_close(columns)).selectExpr("*", DAILY_RETURN)
+    return bars.sparkSession.sql(staging_sql("{bars}", columns), bars=mark_crowded(bars, ["stock"]))
 
 
 def stage_closes(bars: DataFrame) -> DataFrame:
@@ -35,7 +37,6 @@ def staging_sql(bars: str, columns: Sequence[str]) -> str:
     as one with a count, and a day's first row is handed the last close of the day before. Nothing
     is stored on the way, and Spark drops that half of the plan if no stock is crowded.
     """
-    within_day = ["close", *(column for column in columns if column not in CLOSE_COLUMNS)]
     listed, piece = ", ".join(columns), DEFAULT_MAX_GROUP_ROWS
     return f"""
         WITH counted AS (
@@ -52,7 +53,7 @@ def staging_sql(bars: str, columns: Sequence[str]) -> str:
         ),
         lagged AS (
             SELECT *, lag(close) OVER (
-                PARTITION BY stock, date ORDER BY is_handed DESC, {ascending(within_day)}
+                PARTITION BY stock, date ORDER BY is_handed DESC, {ascending(_within_day(columns))}
             ) AS before_first
             FROM handed_over
         ),
@@ -62,10 +63,7 @@ def staging_sql(bars: str, columns: Sequence[str]) -> str:
             FROM lagged WHERE NOT is_handed
         )
         SELECT *, {DAILY_RETURN} FROM (
-            SELECT {listed}, lead(close) OVER (
-                PARTITION BY stock ORDER BY {descending(["date", *within_day])}
-            ) AS previous_close
-            FROM {bars} WHERE NOT is_crowded
+            SELECT {listed}, {_previous_close(columns)} FROM {bars} WHERE NOT is_crowded
             UNION ALL
             SELECT {listed}, if(copy = 1, before_first, close)
             FROM pieces
@@ -73,6 +71,16 @@ def staging_sql(bars: str, columns: Sequence[str]) -> str:
         )"""
 
 
+def _within_day(columns: Sequence[str]) -> list[str]:
+    return ["close", *(column for column in columns if column not in CLOSE_COLUMNS)]
+
+
+def _previous_close(columns: Sequence[str]) -> str:
+    """Newest first, which is the order that the analysis goes on in."""
+    order = descending(["date", *_within_day(columns)])
+    return f"lead(close) OVER (PARTITION BY stock ORDER BY {order}) AS previous_close"
+
+
 def _handed(column: str) -> str:
     """A column of the row that brings a day the close before it."""
     if column == "close":

@@ -1,6 +1,7 @@
 """Forecasting with the drift baseline, and judging the forecasts of an outside service."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,7 @@ from quotemill.models.drift import HORIZON, LEVEL
 from quotemill.operators import forecasts
 from quotemill.plans import tables, views
 from quotemill.plans.inputs import read_bars, read_closes
+from quotemill.session import side_by_side
 from quotemill.sources.inputs import read_input
 from quotemill.sources.warehouse import Warehouse
 
@@ -52,10 +54,15 @@ def train_and_forecast(
     """
     model = drift.fit(training, horizon, tempered=True, on_error=on_error)
     model = warehouse.replace(tables.MODEL, model)
-    publish_metrics(warehouse, level)
-    predictions = publish_forecast(warehouse, model, horizon, level)
-    chart = forecasts.with_actuals(predictions.withColumnRenamed("series", "stock"), training)
-    return warehouse.replace(tables.ACTUALS_AND_FORECASTS, chart)
+
+    def publish_chart() -> DataFrame:
+        predictions = publish_forecast(warehouse, model, horizon, level)
+        chart = forecasts.with_actuals(predictions.withColumnRenamed("series", "stock"), training)
+        return warehouse.replace(tables.ACTUALS_AND_FORECASTS, chart)
+
+    evaluate = partial(publish_metrics, warehouse, level)
+    chart, _ = side_by_side(warehouse.spark, publish_chart, evaluate)
+    return chart
 
 
 def forecast_market_data(

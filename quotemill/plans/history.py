@@ -5,12 +5,14 @@ adds the versions it closed as a new one, so its cost doesn't grow with the numb
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators import history, snapshots
 from quotemill.plans import defaults, tables
 from quotemill.plans.inputs import read_bars
+from quotemill.session import side_by_side
 from quotemill.sources.inputs import CLOSE_COLUMNS, read_input
 from quotemill.sources.warehouse import Warehouse
 
@@ -25,15 +27,24 @@ def seed_history(warehouse: Warehouse, data_dir: str) -> DataFrame:
     return warehouse.replace(tables.HISTORY, earlier, _next_parts(warehouse))
 
 
-def take_snapshot(warehouse: Warehouse, bars: DataFrame, run_at: datetime) -> DataFrame:
-    """Version every bar as of ``run_at``, starting the history if there is none.
+def take_snapshot(
+    warehouse: Warehouse, bars: DataFrame, run_at: datetime, seed_from: str | None = None
+) -> DataFrame:
+    """Version every bar as of ``run_at``.
 
-    Bars without an id of their own are set aside. A retry with the same run time changes nothing.
+    A warehouse without a history copies that of the folder ``seed_from``, or else starts one. Bars
+    without an id of their own are set aside. A retry with the same run time changes nothing.
     """
-    rows = snapshots.snapshot_rows(bars, run_at)
-    if not warehouse.exists(tables.HISTORY):
-        return _store_trackable(warehouse, snapshots.as_open_versions(rows), tables.HISTORY)
-    source = _store_trackable(warehouse, rows, tables.SNAPSHOT_SOURCE)
+    if seed_from is None and not warehouse.exists(tables.HISTORY):
+        versions = snapshots.as_open_versions(snapshots.snapshot_rows(bars, run_at))
+        return _store_trackable(warehouse, versions, tables.HISTORY)
+
+    def store_source() -> DataFrame:
+        rows = snapshots.snapshot_rows(bars, run_at)
+        return _store_trackable(warehouse, rows, tables.SNAPSHOT_SOURCE)
+
+    seed = partial(seed_history, warehouse, seed_from)
+    source, _ = side_by_side(warehouse.spark, store_source, seed)
     merged = snapshots.merge_by_timestamp(_open_versions(warehouse), source, run_at)
     return _replace_open_versions(warehouse, merged)
 
@@ -105,9 +116,7 @@ def snapshot_merge(
     Every tracked bar gets a new version, changed or not, and ids that left the raw table stay open.
     The whole history is returned. A retry with the same ``run_at`` changes nothing.
     """
-    warehouse = Warehouse(spark, output_dir)
-    seed_history(warehouse, data_dir)
-    return take_snapshot(warehouse, read_bars(spark, data_dir), run_at)
+    return take_snapshot(Warehouse(spark, output_dir), read_bars(spark, data_dir), run_at, data_dir)
 
 
 def snapshot_changed_only(

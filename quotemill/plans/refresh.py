@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from quotemill.plans.history import seed_history, take_snapshot
 from quotemill.plans.ingest import load_documents
 from quotemill.plans.inputs import newest_run_id, read_bars, read_documents
 from quotemill.plans.quality import publish_report
+from quotemill.session import side_by_side
 from quotemill.sources.inputs import has_input, read_input
 from quotemill.sources.views import read_view
 from quotemill.sources.warehouse import Warehouse
@@ -23,9 +25,10 @@ from quotemill.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 # Loading first makes every table reflect the newest documents. Loading late instead gives the
-# previous load its analysis, checks and snapshot before it is replaced.
-LOAD_FIRST = ("load", "models", "checks", "snapshot", "forecast")
-LOAD_LATE = ("models", "checks", "snapshot", "load", "forecast")
+# previous load its analysis, checks and snapshot before it is replaced. The stages within one
+# step run side by side.
+LOAD_FIRST = (("load",), ("models", "checks"), ("snapshot",), ("forecast",))
+LOAD_LATE = (("models",), ("checks",), ("snapshot",), ("load",), ("forecast",))
 
 STAGE_TABLES = {
     "load": tables.RAW,
@@ -67,12 +70,14 @@ class Stages:
     """The stages of one run. They share nothing but stored tables, and each is safe to repeat."""
 
     warehouse: Warehouse
-    documents: DataFrame
+    data_dir: str
+    run_id: int | None
     run_at: datetime
     settings: Settings
 
     def load(self) -> None:
-        load_documents(self.warehouse, self.documents)
+        documents = read_documents(self.warehouse.spark, self.data_dir, self.run_id)
+        load_documents(self.warehouse, documents)
 
     def models(self) -> None:
         views.define(self.warehouse, tables.STAGING)
@@ -83,7 +88,9 @@ class Stages:
         publish_report(self.warehouse, self._bars, today, chosen.blocking_checks, chosen.checks)
 
     def snapshot(self) -> None:
-        take_snapshot(self.warehouse, self._bars, self.run_at)
+        has_history = has_input(self.warehouse.spark, self.data_dir, tables.HISTORY)
+        seed_from = self.data_dir if has_history else None
+        take_snapshot(self.warehouse, self._bars, self.run_at, seed_from)
 
     def forecast(self) -> None:
         training, chosen = views.publish(self.warehouse, tables.TRAINING), self.settings
@@ -102,7 +109,7 @@ def run_stages(
     warehouse: Warehouse,
     data_dir: str,
     run_at: datetime | None = None,
-    order: Sequence[str] = LOAD_FIRST,
+    order: Sequence[Sequence[str]] = LOAD_FIRST,
     settings: Settings = USUAL_SETTINGS,
     run_id: int | None = None,
 ) -> dict[str, int]:
@@ -123,20 +130,22 @@ def run_stages(
     if run_id not in (None, run["run_id"]):
         raise ValueError(f"The run of {run['run_at']} had other documents; give a later time.")
 
-    pending = [stage for stage in run["order"] if stage not in run["completed"]]
+    pending = _pending_steps(run)
     if not pending:
         log.warning("The run of %s has already finished; nothing is refreshed.", run["run_at"])
         return run["completed"]
 
     run = {**run, "attempt": run["attempt"] + 1}
     journal.add(number + 1, run)
-    documents = read_documents(warehouse.spark, data_dir, run["run_id"])
-    stages = Stages(warehouse, documents, datetime.fromisoformat(run["run_at"]), settings)
-    for record_no, stage in enumerate(pending, start=number + 2):
-        log.info("Run of %s, attempt %s: %s", run["run_at"], run["attempt"], stage)
-        getattr(stages, stage)()
-        run = {**run, "completed": {**run["completed"], stage: run["attempt"]}}
-        journal.add(record_no, run)
+    run_at = datetime.fromisoformat(run["run_at"])
+    stages = Stages(warehouse, data_dir, run["run_id"], run_at, settings)
+    record_numbers = count(number + 2)
+    for step in pending:
+        log.info("Run of %s, attempt %s: %s", run["run_at"], run["attempt"], ", ".join(step))
+        ended = side_by_side(warehouse.spark, *(getattr(stages, stage) for stage in step))
+        for stage, _ in zip(step, ended, strict=True):
+            run = {**run, "completed": {**run["completed"], stage: run["attempt"]}}
+            journal.add(next(record_numbers), run)
     return run["completed"]
 
 
@@ -194,8 +203,6 @@ def refresh_all(
     trained, or to ``abort``.
     """
     warehouse = Warehouse(spark, output_dir)
-    if has_input(spark, data_dir, tables.HISTORY):
-        seed_history(warehouse, data_dir)
     settings = Settings(checks, blocking_checks, horizon, level, on_error)
     refresh(warehouse, data_dir, settings, run_id, run_at)
     raw, history = warehouse.read(tables.RAW), warehouse.read(tables.HISTORY)
@@ -270,11 +277,16 @@ def refresh_resume(
     )
 
 
+def _pending_steps(run: dict) -> list[list[str]]:
+    steps = ([stage for stage in step if stage not in run["completed"]] for step in run["order"])
+    return [step for step in steps if step]
+
+
 def _next_run_time(last: dict | None, run_id: int | None) -> datetime:
     if last is None:
         return defaults.now()
     last_at = datetime.fromisoformat(last["run_at"])
-    if last["run_id"] == run_id and len(last["completed"]) < len(last["order"]):
+    if last["run_id"] == run_id and _pending_steps(last):
         return last_at
     return max(defaults.now(), last_at + timedelta(microseconds=1))
 

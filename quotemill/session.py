@@ -1,7 +1,9 @@
 """A Spark session suited to the jobs. They also run in any session that the caller already has."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -22,3 +24,13 @@ def build_session(
     """Get or create a session. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("quotemill").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable) -> Iterator:
+    """Run independent steps at once, so that one uses the cores that another leaves idle.
+
+    Their results come in order. An error is raised in its turn, once all steps have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return (step.result() for step in started)
