@@ -50,7 +50,7 @@ class Settings:
     ``checks`` are further rules for raw rows, as SQL predicates by name. Failed checks stop the run
     only if they are among ``blocking_checks``. Forecasts reach ``horizon`` days ahead with bounds
     at ``level``. A series that can't be trained is skipped, or stops the run if ``on_error`` is
-    ``abort``.
+    ``abort``. ``seed_from`` is a data folder whose history a warehouse without one goes on from.
     """
 
     checks: Mapping[str, str] | None = None
@@ -58,6 +58,7 @@ class Settings:
     horizon: int = HORIZON
     level: float = LEVEL
     on_error: str = "skip"
+    seed_from: str | None = None
 
 
 USUAL_SETTINGS = Settings()
@@ -88,9 +89,7 @@ class Stages:
         publish_report(self.warehouse, self._bars, today, chosen.blocking_checks, chosen.checks)
 
     def snapshot(self) -> None:
-        has_history = has_input(self.warehouse.spark, self.data_dir, tables.HISTORY)
-        seed_from = self.data_dir if has_history else None
-        take_snapshot(self.warehouse, self._bars, self.run_at, seed_from)
+        take_snapshot(self.warehouse, self._bars, self.run_at, self.settings.seed_from)
 
     def forecast(self) -> None:
         training, chosen = views.publish(self.warehouse, tables.TRAINING), self.settings
@@ -203,7 +202,8 @@ def refresh_all(
     trained, or to ``abort``.
     """
     warehouse = Warehouse(spark, output_dir)
-    settings = Settings(checks, blocking_checks, horizon, level, on_error)
+    seed_from = data_dir if has_input(spark, data_dir, tables.HISTORY) else None
+    settings = Settings(checks, blocking_checks, horizon, level, on_error, seed_from)
     refresh(warehouse, data_dir, settings, run_id, run_at)
     raw, history = warehouse.read(tables.RAW), warehouse.read(tables.HISTORY)
     outputs = {
@@ -230,7 +230,7 @@ def refresh_daily(
 
     Every run of documents is refreshed in turn, the last with ``last_settings``, the fields of
     ``Settings``. There is one row per run with the sizes of the tables right after it, and the
-    versions that it ``opened`` and ``closed``.
+    versions that it ``opened`` and ``closed``. A history among the inputs is not taken over.
     """
     root, figures = Warehouse(spark, output_dir).root, []
     runs = read_input(spark, data_dir, "quote_documents").select("run_id").distinct()

@@ -102,7 +102,11 @@ def test_the_baseline_is_not_replaced_by_the_refreshs_own_model(spark, tmp_path)
 def test_the_history_accumulates_even_if_the_clock_stands(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(defaults, "now", lambda: day(3.5))
     first = [document(1, "A", [10, 11, 12]), document(1, "B", [5, 6])]
-    data = write_inputs(tmp_path, quote_documents=[*first, document(4, "A", [10, 11, 12, 13], 0)])
+    data = write_inputs(
+        tmp_path,
+        quote_documents=[*first, document(4, "A", [10, 11, 12, 13], 0)],
+        market_data_snapshot=[{"id": "not taken over"}],
+    )
     # The first load repeats two stocks and two dates. The second repeats one stock, has a future
     # bar, and four without volume.
     expected = [(1, 5, 5, 14, 4, 5, 5, 0, 7), (4, 4, 4, 15, 6, 9, 4, 3, 14)]
