@@ -3,12 +3,19 @@
 A corpus has too many words and n-grams to shuffle one row for each, and too many distinct ones to
 broadcast. So documents are dealt into *blocks* of bounded size. A block sums its keys and sends
 each *shard* of the key space one packed row. A shard adds up what it got and answers in the same
-form. However frequent a key is, it reaches its shard once per block.
+form. However frequent a key is, it reaches its shard at most once per block.
+
+Rows between all blocks and all shards would grow with the square of the corpus, and hold ever fewer
+keys each. So a block writes to a bounded number of others, and keys travel in as many *hops* as
+that takes. Each hop sums them anew and sets one more digit of the shard's number, and the answers
+return the same way. At the default size, one hop serves 32 GB of text and two serve 128 TB.
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import reduce
 from itertools import batched
 
 import numpy as np
@@ -27,6 +34,8 @@ BLOCK_BYTES = 8 << 20
 Tally = tuple[np.ndarray, np.ndarray]
 Lookup = Callable[[np.ndarray], np.ndarray]
 
+# A block sends at most one row for so much of its text, which keeps rows long enough to pack well.
+_TEXT_BYTES_PER_ROW = 2 << 10
 _SLICES_PER_SUM = 6
 _MAX_TASKS = 1 << 17
 _PACKED = "block INT, shard INT, keys BINARY, values BINARY"
@@ -34,37 +43,43 @@ _PACKED = "block INT, shard INT, keys BINARY, values BINARY"
 
 @dataclass(frozen=True)
 class Blocks:
-    """Documents with a ``block`` number below ``count``. There are as many shards as blocks."""
+    """Documents with a ``block`` number of ``hops`` digits in base ``fanout``."""
 
     documents: DataFrame
-    count: int
+    fanout: int
+    hops: int
 
     @classmethod
     def deal(cls, documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
         """Deal by a hash of id and text, which also spreads a crowd of copies evenly."""
         size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         cores = documents.sparkSession.sparkContext.defaultParallelism
-        count = max(cores, math.ceil(size / block_bytes))
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-        return cls(documents.withColumn("block", block), count)
+        needed = max(cores, math.ceil(size / block_bytes))
+        fanout, hops = shortest_route(needed, max(2, block_bytes // _TEXT_BYTES_PER_ROW))
+        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(fanout**hops)).cast("int")
+        return cls(documents.withColumn("block", block), fanout, hops)
+
+    @property
+    def count(self) -> int:
+        """The number of blocks, and also that of shards."""
+        return self.fanout**self.hops
 
-    def tally(self, count_keys: Callable[[pa.RecordBatch], Iterable[Tally]]) -> DataFrame:
-        """Store the packed sums of what ``count_keys`` finds: unsigned 64-bit keys and counts."""
-        shards = self.count
+    def tally(self, count_keys: Callable[[pa.RecordBatch], Iterable[Tally]]) -> list[DataFrame]:
+        """The stored rows of each hop. ``count_keys`` finds unsigned 64-bit keys and counts."""
+        fanout = self.fanout
 
         def send(key: tuple, documents: pa.Table) -> pa.Table:
-            keys, counts = _add_up([])
+            sums = _add_up([])
             for batches in batched(small_batches(documents), _SLICES_PER_SUM):
-                parts = (part for batch in batches for part in count_keys(batch))
-                keys, counts = _add_up([(keys, counts), *parts])
-            homes = _shard_of(keys, shards)
-            order = np.argsort(homes.astype(np.min_scalar_type(shards)), kind="stable")
-            shares = np.split(order, run_starts(homes[order]))[1:]
-            return _packed((key[0].as_py(), homes[at[0]], keys[at], counts[at]) for at in shares)
+                sums = _add_up([sums, *(part for batch in batches for part in count_keys(batch))])
+            return _addressed(key[0].as_py(), sums, fanout)
 
-        return store(self._by(self.documents, "block").applyInArrow(send, _PACKED))
+        tallies = [store(self._by(self.documents, "block").applyInArrow(send, _PACKED))]
+        for digits in range(2, self.hops + 1):
+            tallies.append(self._passed_on(tallies[-1], fanout**digits))
+        return tallies
 
-    def totals(self, tallies: DataFrame) -> DataFrame:
+    def totals(self, tallies: list[DataFrame]) -> DataFrame:
         """One row per ``key``, as a signed number, with its total ``count`` and its ``shard``."""
 
         def add(key: tuple, rows: pa.Table) -> pa.Table:
@@ -72,9 +87,10 @@ class Blocks:
             shard = pa.repeat(key[0], len(keys))
             return pa.table({"shard": shard, "key": keys.view(np.int64), "count": counts})
 
-        return self._by(tallies, "shard").applyInArrow(add, "shard INT, key BIGINT, count BIGINT")
+        schema = "shard INT, key BIGINT, count BIGINT"
+        return self._by(tallies[-1], "shard").applyInArrow(add, schema)
 
-    def answer_totals(self, tallies: DataFrame, at_least: int) -> DataFrame:
+    def answer_totals(self, tallies: list[DataFrame], at_least: int) -> DataFrame:
         """Tell each block the totals of its keys, as far as they reach ``at_least``."""
 
         def answer(rows: pa.Table) -> pa.Table:
@@ -82,17 +98,19 @@ class Blocks:
             told = counts >= at_least
             return _answers(rows, _lookup(keys[told], counts[told]))
 
-        return store(self._by(tallies, "shard").applyInArrow(answer, _PACKED))
+        answers = store(self._by(tallies[-1], "shard").applyInArrow(answer, _PACKED))
+        return reduce(self._passed_back, reversed(tallies[:-1]), answers)
 
-    def answer_from(self, tallies: DataFrame, table: DataFrame) -> DataFrame:
+    def answer_from(self, tallies: list[DataFrame], table: DataFrame) -> DataFrame:
         """Tell each block the values of its keys in a table of ``shard``, ``key`` and ``value``."""
 
         def answer(rows: pa.Table, known: pa.Table) -> pa.Table:
             keys = known["key"].to_numpy().view(np.uint64)
             return _answers(rows, _lookup(keys, known["value"].to_numpy()))
 
-        both = self._by(tallies.drop("values"), "shard").cogroup(self._by(table, "shard"))
-        return store(both.applyInArrow(answer, _PACKED))
+        both = self._by(tallies[-1].drop("values"), "shard").cogroup(self._by(table, "shard"))
+        answers = store(both.applyInArrow(answer, _PACKED))
+        return reduce(self._passed_back, reversed(tallies[:-1]), answers)
 
     def apply(
         self,
@@ -103,19 +121,49 @@ class Blocks:
         """Map batches of documents with a lookup of their keys; unanswered ones give 0."""
 
         def run(documents: pa.Table, rows: pa.Table) -> pa.Table:
-            lookup = _lookup(*_concatenated(_unpacked(rows, np.float64)))
+            lookup = _lookup_in(rows)
             return pa.Table.from_batches([function(b, lookup) for b in small_batches(documents)])
 
         both = self._by(self.documents, "block").cogroup(self._by(answers, "block"))
         return both.applyInArrow(run, schema)
 
+    def _passed_on(self, received: DataFrame, span: int) -> DataFrame:
+        """The next hop, in which each shard sends on the sums of what it got, as a block does."""
+
+        def relay(key: tuple, rows: pa.Table) -> pa.Table:
+            return _addressed(key[0].as_py(), _add_up(_unpacked(rows, np.int64)), span)
+
+        return store(self._by(received, "shard").applyInArrow(relay, _PACKED))
+
+    def _passed_back(self, answers: DataFrame, questions: DataFrame) -> DataFrame:
+        """The answers to one hop's ``questions``, from the ``answers`` to the hop after it."""
+
+        def relay(asked: pa.Table, told: pa.Table) -> pa.Table:
+            return _answers(asked, _lookup_in(told))
+
+        both = self._by(questions.drop("values"), "shard").cogroup(self._by(answers, "block"))
+        return store(both.applyInArrow(relay, _PACKED))
+
     def _by(self, rows: DataFrame, number: str) -> GroupedData:
         """Blocks or shards go to the tasks in turn; hashing their numbers would be less even."""
         return rows.repartitionById(min(self.count, _MAX_TASKS), number).groupBy(number)
 
 
-def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    return scramble(keys) % np.uint64(shards)
+def shortest_route(blocks: int, max_fanout: int) -> tuple[int, int]:
+    """The least fanout that connects so many blocks in the fewest hops, and those hops."""
+    hops = 1
+    while max_fanout**hops < blocks:
+        hops += 1
+    return bisect_left(range(max_fanout), blocks, key=lambda fanout: fanout**hops), hops
+
+
+def _addressed(sender: int, sums: Tally, span: int) -> pa.Table:
+    """A packed row for each shard that gets keys, among the ``span`` that include the sender."""
+    keys, counts = sums
+    homes = (scramble(keys) % np.uint64(span)).astype(np.min_scalar_type(span))
+    order, first = np.argsort(homes, kind="stable"), sender - sender % span
+    shares = np.split(order, run_starts(homes[order]))[1:]
+    return _packed((sender, first + int(homes[at[0]]), keys[at], counts[at]) for at in shares)
 
 
 def _concatenated(parts: list[Tally]) -> Tally:
@@ -136,6 +184,10 @@ def _lookup(keys: np.ndarray, values: np.ndarray) -> Lookup:
     return lambda wanted: padded[index.get_indexer(wanted)]
 
 
+def _lookup_in(answers: pa.Table) -> Lookup:
+    return _lookup(*_concatenated(_unpacked(answers, np.float64)))
+
+
 def _answers(questions: pa.Table, lookup: Lookup) -> pa.Table:
     def answer(row: dict) -> tuple:
         keys = np.cumsum(_unpack(row["keys"], np.uint64))
@@ -155,7 +207,7 @@ def _packed(rows: Iterable[tuple]) -> pa.Table:
         return compressor.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes())
 
     packed = [
-        (block, int(shard), pack(np.diff(keys, prepend=np.uint64(0))), pack(values))
+        (block, shard, pack(np.diff(keys, prepend=np.uint64(0))), pack(values))
         for block, shard, keys, values in rows
     ]
     return pa.Table.from_struct_array(pa.array(packed, pa.struct(layout)))
