@@ -20,6 +20,9 @@ HOURLY_COUNTS = {
 _FETCH_DAY = "CAST(fetched_at AS DATE)"
 _FETCH_HOUR = f"CAST({_FETCH_DAY} AS TIMESTAMP_NTZ) + make_dt_interval(0, hour(fetched_at))"
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_IN_TURN = "PARTITION BY feed_id ORDER BY first_at"
+
 
 def hourly_quality(deliveries: DataFrame) -> DataFrame:
     """``HOURLY_COUNTS`` per clock hour of fetch time. Resent rows must already be gone."""
@@ -34,35 +37,44 @@ def add_hourly(counts: DataFrame) -> DataFrame:
 
 
 def as_activity(deliveries: DataFrame) -> DataFrame:
-    """Each delivery as a moment at which its feed was active."""
-    return deliveries.selectExpr(
-        "feed_id", f"{_FETCH_DAY} AS day", "fetched_at AS first_at", "fetched_at AS last_at"
-    )
+    """Each delivery as a spell of one moment in which its feed was active."""
+    return deliveries.selectExpr("feed_id", "fetched_at AS first_at", "fetched_at AS last_at")
 
 
-def active_days(activity: DataFrame) -> DataFrame:
-    """The first and last activity per feed and day, which is all that a long silence can touch."""
-    return activity.groupBy("feed_id", "day").agg(
-        *named(first_at="min(first_at)", last_at="max(last_at)")
-    )
+def active_spells(activity: DataFrame, hours: int = SILENCE_HOURS) -> DataFrame:
+    """Fuse each feed's spells wherever at most ``hours`` lie between them.
 
+    A feed keeps one row more than it has ended silences, however long it has been delivering. The
+    result can be fused with further activity, which may come late or twice.
+    """
+    if hours <= 0:
+        raise ValueError(f"A silence must last some time, not {hours} hours.")
+    limit = hours * 3600
+    # Spells that begin within one stretch of that length always fuse, so tasks do it unsorted.
+    stretch = f"floor({seconds_between(_EPOCH, 'first_at')} / {limit})"
+    reach = f"max(last_at) OVER ({_IN_TURN} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    silences_so_far = f"count_if({seconds_between('reach', 'first_at')} > {limit})"
+    pieces = _fused(activity, stretch).selectExpr("*", f"{reach} AS reach")
+    return _fused(pieces, f"{silences_so_far} OVER ({_IN_TURN})")
 
-def silences(days: DataFrame, hours: int = SILENCE_HOURS) -> DataFrame:
-    """Each feed's silences of more than ``hours``, from its ``active_days``.
+
+def silences(spells: DataFrame, hours: int = SILENCE_HOURS) -> DataFrame:
+    """Each feed's silences of more than ``hours``, from its ``active_spells`` for those hours.
 
     One that still lasts has no ``resumed_at`` and is measured up to the last activity of any feed.
     """
-    if hours < 24:
-        raise ValueError(f"Activity is kept by day, so {hours} hours is too short a silence.")
     seconds = seconds_between("silent_from", "coalesce(resumed_at, clock)")
     return (
-        days.selectExpr(
-            "feed_id",
-            "last_at AS silent_from",
-            "lead(first_at) OVER (PARTITION BY feed_id ORDER BY day) AS resumed_at",
+        spells.selectExpr(
+            "feed_id", "last_at AS silent_from", f"lead(first_at) OVER ({_IN_TURN}) AS resumed_at"
         )
-        .withColumn("clock", days.selectExpr("max(last_at)").scalar())
+        .withColumn("clock", spells.selectExpr("max(last_at)").scalar())
         .where(f"{seconds} > {hours * 3600}")
         .selectExpr("*", f"CAST({seconds} AS DOUBLE) / 3600 AS silent_hours")
         .drop("clock")
     )
+
+
+def _fused(spells: DataFrame, group: str) -> DataFrame:
+    grouped = spells.selectExpr("*", f"{group} AS spell").groupBy("feed_id", "spell")
+    return grouped.agg(*named(first_at="min(first_at)", last_at="max(last_at)")).drop("spell")

@@ -36,14 +36,21 @@ def follow_quality(warehouse: Warehouse, inbox: str) -> None:
 
 
 def follow_silences(warehouse: Warehouse, inbox: str, hours: int = activity.SILENCE_HOURS) -> None:
-    """Keep each feed's activity by day, and the silences that follow from it.
+    """Keep each feed's spells of activity, and the silences between them.
 
-    Any delivery moves the clock for all feeds, so every batch measures all silences anew.
+    Any delivery moves the clock for all feeds, so every batch measures all silences anew. It reads
+    one row per feed and silence for that. Shorter pauses are forgotten, so a stream keeps the
+    ``hours`` that it started with.
     """
+    if (started_with := warehouse.state(FEED_ACTIVITY).notes.get("hours", hours)) != hours:
+        raise ValueError(f"This stream follows silences of {started_with} hours, not {hours}.")
 
     def refresh(moments: DataFrame, number: int) -> None:
-        merge_rows(warehouse, FEED_ACTIVITY, moments, month_of("day"), activity.active_days)
-        warehouse.replace(SILENCES, activity.silences(warehouse.read(FEED_ACTIVITY), hours))
+        if warehouse.exists(FEED_ACTIVITY):
+            moments = warehouse.read(FEED_ACTIVITY).select(moments.columns).union(moments)
+        fused = activity.active_spells(moments, hours)
+        spells = warehouse.replace(FEED_ACTIVITY, fused, notes={"hours": hours})
+        warehouse.replace(SILENCES, activity.silences(spells, hours))
 
     deliveries = read_inbox(warehouse, inbox, "bar_deliveries")
     drain(warehouse, SILENCES, activity.as_activity(deliveries), refresh)

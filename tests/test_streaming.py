@@ -1,7 +1,9 @@
 """Streams under stops, repeated batches and late rows."""
 
+import random
 from collections.abc import Callable
 from datetime import timedelta
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -114,6 +116,21 @@ def test_a_late_report_splits_a_version(warehouse, arrive):
     )
 
 
+@pytest.mark.parametrize("hours", [5, 72])
+def test_a_feed_is_remembered_by_one_row_more_than_it_has_silences(warehouse, arrive, hours):
+    rng, seen = random.Random(hours), {0, hours}
+    for _ in range(3):
+        fresh = [0, hours, *(rng.randrange(2 * hours, 30 * hours) for _ in range(15))]
+        folder = arrive([delivery(hour, on=1, close=1, hour=hour) for hour in fresh])
+        monitors.follow_silences(warehouse, folder, hours)
+        seen.update(fresh)
+        gaps = [(end - start,) for start, end in pairwise(sorted(seen)) if end - start > hours]
+        assert_rows(warehouse.read(monitors.SILENCES).select("silent_hours"), gaps)
+        assert gaps and warehouse.read(monitors.FEED_ACTIVITY).count() == len(gaps) + 1
+    with pytest.raises(ValueError, match=f"{hours} hours"):
+        monitors.follow_silences(warehouse, folder, hours - 1)
+
+
 def test_an_older_report_loses_and_untouched_months_are_not_rewritten(warehouse, arrive):
     bars.follow_bars(warehouse, arrive([delivery(1, 1, 10), delivery(2, on=40, close=20, hour=5)]))
     parts = warehouse.state(bars.CURRENT_BARS).parts
