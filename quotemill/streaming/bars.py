@@ -27,7 +27,7 @@ from quotemill.sources.inputs import BAR_COLUMNS, BAR_KEY, CLOSE_COLUMNS
 from quotemill.sources.scratch import materialize
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming.inbox import drain, read_inbox, replay
-from quotemill.streaming.merging import bar_part, merge_rows, replace_keys, stock_bucket
+from quotemill.streaming.merging import bar_part, batch_part, merge_rows, replace_keys, stock_bucket
 
 QUOTED_BARS = "live_quoted_bars"
 REJECTED_QUOTES = "live_rejected_quotes"
@@ -67,7 +67,7 @@ def follow_quotes(warehouse: Warehouse, inbox: str) -> None:
             entries.where("entry_count IS DISTINCT FROM 0"),
             f"if(fault IS NULL, '{QUOTED_BARS}', '{REJECTED_QUOTES}')",
             {REJECTED_QUOTES: REJECT_COLUMNS, QUOTED_BARS: ("document_id", "run_id", *BAR_COLUMNS)},
-            label=f"batch-{number}",
+            label=batch_part(warehouse, number, REJECTED_QUOTES, QUOTED_BARS),
         )
 
     drain(warehouse, QUOTED_BARS, read_inbox(warehouse, inbox, "quote_documents"), append)
@@ -78,7 +78,8 @@ def follow_bars(warehouse: Warehouse, inbox: str, buckets: int | None = None) ->
     part = bar_part(warehouse, CURRENT_BARS, buckets)
 
     def merge(batch: DataFrame, number: int) -> None:
-        warehouse.append(REJECTED_DELIVERIES, unplaceable(batch), f"batch-{number}")
+        label = batch_part(warehouse, number, REJECTED_DELIVERIES)
+        warehouse.append(REJECTED_DELIVERIES, unplaceable(batch), label)
         bars = batch.where(HAS_BAR_KEY).select(*BAR_COLUMNS, *_PROVENANCE)
         merge_rows(warehouse, CURRENT_BARS, bars, part, current_bars)
 
@@ -110,7 +111,7 @@ def follow_alerts(warehouse: Warehouse, inbox: str, buckets: int | None = None)
     def refresh(touched: _Touched, number: int) -> None:
         alerts = materialize(with_returns(touched.closes).where(is_large("daily_return")))
         # The log goes first and only once: after the update, a repeat would find no difference.
-        label = f"batch-{number}"
+        label = batch_part(warehouse, number, ALERT_EVENTS)
         if label not in warehouse.state(ALERT_EVENTS).parts:
             is_first = not warehouse.exists(ALERTS)
             stored = alerts.limit(0) if is_first else warehouse.read(ALERTS, touched.parts)

@@ -8,6 +8,8 @@ from quotemill.sources.warehouse import Warehouse
 
 # A batch rewrites whole buckets of stocks. Choose their number so that one takes a few tasks.
 STOCK_BUCKETS = 8
+# So many appended parts that hold equally many batches are fused into one.
+PARTS_PER_FUSION = 16
 
 
 def stock_bucket(warehouse: Warehouse, stream: str, buckets: int | None = None) -> str:
@@ -78,6 +80,24 @@ def rewrite_parts(
     warehouse.replace_parts(table, balanced, part, labels, notes)
 
 
+def batch_part(warehouse: Warehouse, number: int, *tables: str) -> str:
+    """The label under which a batch appends to ``tables``, whose earlier parts are fused first.
+
+    Parts are fused as the digits of a counter carry. So a table's parts, and the times that a row
+    is rewritten, grow only with the logarithm of the batches. Earlier batches never come again,
+    and a repeat of this one finds them fused already.
+    """
+    span = 1
+    while number and number % (span * PARTS_PER_FUSION) == 0:
+        span *= PARTS_PER_FUSION
+    *earlier, own = (f"batch-{batch}" for batch in range(number - span, number + 1))
+    for table in tables:
+        labels = sorted(warehouse.state(table).parts.keys() & earlier)
+        if len(labels) > 1:
+            warehouse.replace_parts(table, warehouse.read(table, labels), f"'{earlier[0]}'", labels)
+    return own
+
+
 def labels_of(rows: DataFrame, part: str) -> list[str]:
     """The parts that the rows fall in; there is at most one per month and bucket."""
     return [label for (label,) in rows.selectExpr(part).distinct().collect()]

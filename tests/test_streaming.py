@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from quotemill.operators.forecasts import standing_intervals
 from quotemill.plans.refresh import stop_before_publishing
 from quotemill.sources.warehouse import Warehouse
-from quotemill.streaming import bars, bars_sql, inbox, monitors, monitors_sql
+from quotemill.streaming import bars, bars_sql, inbox, merging, monitors, monitors_sql
 from tests.odd_tables import odd_tables
 from tests.support import arrow_table, assert_rows, day, frame, run_sql, write_inputs
 
@@ -89,6 +89,16 @@ def test_a_replay_comes_in_several_batches_and_only_once(spark, small_data, ware
     assert warehouse.state(bars.QUOTED_BARS) == state
 
 
+def test_appended_batches_are_fused_without_losing_or_repeating_a_row(warehouse, monkeypatch):
+    monkeypatch.setattr(merging, "PARTS_PER_FUSION", 3)
+    # The first three batches are empty, and two others come twice.
+    for number in [0, 1, 2, 3, 3, 4, 5, 6, 7, 8, 9, 9, 10]:
+        rows = warehouse.spark.range(number, number + (number > 2), numPartitions=1)
+        warehouse.append("log", rows, merging.batch_part(warehouse, number, "log"))
+    assert set(warehouse.state("log").parts) == {"batch-0", "batch-9", "batch-10"}
+    assert_rows(warehouse.read("log"), zip(range(3, 11)))
+
+
 def test_an_alert_is_withdrawn_once_when_a_missing_bar_explains_it(spark, warehouse, arrive):
     bars.follow_alerts(warehouse, arrive([delivery(1, on=1, close=100), delivery(2, 3, 150)]))
     assert_rows(warehouse.read(bars.ALERTS), [("A", day(3), 150, 100, 50)])
