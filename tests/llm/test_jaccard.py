@@ -42,14 +42,18 @@ def rows() -> list[dict]:
     return as_rows(texts)
 
 
-@pytest.mark.parametrize(("length", "threshold"), [(3, "0.9"), (5, "0.8")])
-def test_groups_agree_with_brute_force(spark, tiny_groups, rows, length, threshold):
+# In the smallest blocks, the frequencies take two hops.
+@pytest.mark.parametrize(
+    ("length", "threshold", "block_bytes"),
+    [(3, "0.9", 60_000), (5, "0.8", 60_000), (5, "0.8", 24_000)],
+)
+def test_groups_agree_with_brute_force(spark, tiny_groups, rows, length, threshold, block_bytes):
     sets = {row["doc_id"]: shingles_of(row["text"], length) for row in rows}
     lowest = {doc_id: doc_id for doc_id in sets}
     for one, other, _ in all_links(sets, threshold):
         low, high = sorted((lowest[one], lowest[other]))
         lowest = {doc_id: low if root == high else root for doc_id, root in lowest.items()}
-    join = JaccardJoin(length, float(threshold), tile_rows=8, block_bytes=60_000)
+    join = JaccardJoin(length, float(threshold), tile_rows=8, block_bytes=block_bytes)
     found = join.groups(documents(spark, rows, "size", "block", "component_id"))
     assert_rows(found, [(doc_id, len(sets[doc_id]), lowest[doc_id]) for doc_id in sets])
 
