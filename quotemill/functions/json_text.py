@@ -85,8 +85,10 @@ def quote_bare_numbers(text: str) -> str:
     """Quote the bare numbers of members whose name ends in a small letter, keeping their digits.
 
     In valid JSON a quote right after a letter always closes a string, so string contents are safe.
+    A text is only rewritten if a number follows one of its colons, which is far cheaper to find.
     """
-    return rf"""regexp_replace({text}, r'"(?<=[a-z]")\s*+:\s*+({_NUMBER})', '":"$1"')"""
+    quoted = rf"""regexp_replace({text}, r'"(?<=[a-z]")\s*+:\s*+({_NUMBER})', '":"$1"')"""
+    return rf"if({text} RLIKE r':\s*+[-\d](?<!\d:\d)', {quoted}, {text})"
 
 
 def mark_strings(text: str) -> str:

@@ -15,7 +15,7 @@ from quotemill.functions.prices import (
     moving_averages,
     price_position,
 )
-from quotemill.functions.sql import aliased, descending
+from quotemill.functions.sql import aliased, descending, stack
 from quotemill.operators.ordered import sliding_window
 from quotemill.operators.skew import find_crowding, salted_join
 from quotemill.sources.inputs import BAR_KEY, CLOSE_COLUMNS
@@ -54,8 +54,12 @@ def newest_bars(
 def analyse(staged: DataFrame, count: int = RECENT_BARS) -> DataFrame:
     """Return, moving averages and trend labels for each stock's newest staged bars.
 
-    Older bars still feed the averages.
+    Older bars still feed the averages. Stocks marked ``is_crowded`` are analysed apart, so that
+    the others stay in the tasks where staging gathered them.
     """
+    if "is_crowded" in staged.columns:
+        halves = (staged.where("NOT is_crowded"), staged.where("is_crowded"))
+        return stack(analyse(half.drop("is_crowded"), count) for half in halves)
     # Of several bars with one date and close, the one that carries the move was staged first.
     order = (*BAR_ORDER, "close <=> previous_close")
     return _label(newest_bars(staged, count + LONG_LOOKBACK, order), count, order)

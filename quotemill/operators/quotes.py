@@ -25,8 +25,8 @@ _EXACT_BODY = json_text.quote_bare_numbers("body")
 
 # The only spellings accepted for each type; a cast alone would also take "1e3", "NaN" or " 5".
 _SPELLINGS = {
-    "DOUBLE": r"-?\d++(?:\.\d++)?",
-    "BIGINT": r"-?\d++",
+    "DOUBLE": r"-?\d+(?:\.\d+)?",
+    "BIGINT": r"-?\d+",
     "DATE": r"(?!0000)\d{4}-\d\d-\d\d",
 }
 

@@ -55,9 +55,9 @@ def find_crowding(rows: DataFrame, keys: Sequence[str]) -> Crowding | None:
     return known[question]
 
 
-def mark_crowded(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``is_crowded``, which is a constant if no key is."""
-    crowding = find_crowding(rows, keys)
+def mark_crowded(rows: DataFrame, keys: Sequence[str], among: DataFrame | None = None) -> DataFrame:
+    """Add ``is_crowded``, which is a constant if no key is. It may be judged ``among`` others."""
+    crowding = find_crowding(rows if among is None else among, keys)
     return rows.withColumn("is_crowded", crowding.is_crowded if crowding else F.lit(False))
 
 

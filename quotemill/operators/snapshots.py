@@ -89,12 +89,12 @@ def merge_by_timestamp(
     )
     # Only versions as new as the oldest source row can hold one back, and usually there are none.
     is_recent = f"updated_at >= {timestamp_literal(since)}" if since else "true"
-    rivals = (
-        history.where(f"valid_to IS NULL AND {is_recent}")
-        .groupBy("id")
-        .agg(*named(stored_at="max(updated_at)"))
-    )
-    added = source.join(rivals, "id", "left").where("stored_at IS NULL OR stored_at < updated_at")
+    recent, added = history.where(f"valid_to IS NULL AND {is_recent}"), source
+    # Spark would shuffle the whole source before it learns that there is nothing to join.
+    if not recent.isEmpty():
+        rivals = recent.groupBy("id").agg(*named(stored_at="max(updated_at)"))
+        is_newer = "stored_at IS NULL OR stored_at < updated_at"
+        added = source.join(rivals, "id", "left").where(is_newer)
     return stored.unionByName(as_open_versions(added.select(*SOURCE_COLUMNS)))
 
 

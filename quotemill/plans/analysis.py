@@ -74,7 +74,7 @@ def market_analysis(
     whether or not those are kept.
     """
     warehouse = Warehouse(spark, output_dir)
-    staged = views.publish(warehouse, tables.STAGED_CLOSES, data_dir)
+    staged = views.publish(warehouse, tables.STAGED_CLOSES, data_dir, marked=True)
     return publish_analysis(warehouse, staged, count)
 
 

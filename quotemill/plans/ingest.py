@@ -17,6 +17,7 @@ from quotemill.operators.budget import (
 from quotemill.operators.calendar import feed_delays
 from quotemill.plans import defaults, tables
 from quotemill.plans.inputs import newest_run_id, read_documents, read_newest_documents
+from quotemill.session import unless_set
 from quotemill.sources.inputs import BAR_COLUMNS, read_input
 from quotemill.sources.landing import land_documents, read_landed
 from quotemill.sources.scratch import materialize
@@ -26,6 +27,10 @@ log = logging.getLogger(__name__)
 
 REJECT_COLUMNS = ("document_id", "run_id", "feed_id", "stock", "entry_no", "entry_key", "fault")
 
+# Spark's usual batch of 4,096 rows would hold tens to hundreds of megabytes of bodies in one array.
+READ_BATCH_SETTING = "spark.sql.parquet.columnarReaderBatchSize"
+_DOCUMENTS_PER_BATCH = 128
+
 _LOAD_LOG_SCHEMA = pa.schema(
     {
         "run_id": pa.int64(),
@@ -48,14 +53,14 @@ def load_documents(
     Entries within their document's share go straight from the parser to their table. Only those
     beyond it wait until the sizes of all documents are known.
     """
-    is_due = f"coalesce(entry_no <= {share}, fault IS NOT NULL) AS is_due"
-    warehouse.distribute(
-        quotes.read_entries(documents).selectExpr("*", is_due),
-        f"""CASE WHEN NOT is_due THEN '{HELD_BACK}' WHEN fault IS NULL THEN '{tables.RAW}'
-            ELSE '{tables.REJECTED_QUOTES}' END""",
-        {tables.REJECTED_QUOTES: REJECT_COLUMNS, tables.RAW: BAR_COLUMNS},
-        then=lambda rows: within_inherited_room(rows, share).withColumn("is_due", F.lit(True)),
-    )
+    with unless_set(documents.sparkSession, READ_BATCH_SETTING, _DOCUMENTS_PER_BATCH):
+        warehouse.distribute(
+            _entries_to_store(quotes.read_entries(documents), share),
+            f"""CASE WHEN NOT is_due THEN '{HELD_BACK}' WHEN fault IS NULL THEN '{tables.RAW}'
+                ELSE '{tables.REJECTED_QUOTES}' END""",
+            {tables.REJECTED_QUOTES: REJECT_COLUMNS, tables.RAW: BAR_COLUMNS},
+            then=lambda rows: within_inherited_room(rows, share).withColumn("is_due", F.lit(True)),
+        )
     return warehouse.read(tables.RAW)
 
 
@@ -207,6 +212,24 @@ def feed_freshness(
     )
 
 
+def _entries_to_store(entries: DataFrame, share: int) -> DataFrame:
+    """Each entry's bar and whether it ``is_due``, with its origin only where that is read again.
+
+    Rejects need all of it, as does the first entry, which stands for its document in the budget.
+    The other entries beyond the share need only their place.
+    """
+    is_plain = "fault IS NULL AND entry_no > 1"
+    is_loaded = f"{is_plain} AND entry_no <= {share}"
+    place, details = ("document_id", "entry_no"), ("run_id", "feed_id", "entry_count", "entry_key")
+    return entries.selectExpr(
+        *BAR_COLUMNS,
+        "fault",
+        f"coalesce(entry_no <= {share}, fault IS NOT NULL) AS is_due",
+        *(f"if({is_loaded}, NULL, {column}) AS {column}" for column in place),
+        *(f"if({is_plain}, NULL, {column}) AS {column}" for column in details),
+    )
+
+
 def _judge_batches(batches: DataFrame) -> DataFrame:
     return batches.groupBy("run_id").agg(
         *named(

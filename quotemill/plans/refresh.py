@@ -82,7 +82,8 @@ class Stages:
 
     def models(self) -> None:
         views.define(self.warehouse, tables.STAGING)
-        publish_analysis(self.warehouse, views.publish(self.warehouse, tables.STAGED_CLOSES))
+        staged = views.publish(self.warehouse, tables.STAGED_CLOSES, marked=True)
+        publish_analysis(self.warehouse, staged)
 
     def checks(self) -> None:
         today, chosen = self.run_at.date(), self.settings
@@ -316,17 +317,18 @@ def _summaries(outputs: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _daily_figures(warehouse: Warehouse, run_at: datetime) -> DataFrame:
+    """Each table is counted before they are stacked, so most need no column read."""
     now = timestamp_literal(run_at)
-    counted = {
-        tables.RAW: ["1 AS raw_rows"],
-        tables.ANALYSIS: ["1 AS analysis_rows"],
-        tables.QUALITY_REPORT: ["1 AS checks", "failures"],
-        tables.HISTORY: [
-            "1 AS history_rows",
-            f"int(valid_from = {now}) AS opened",
-            f"int(valid_to = {now}) AS closed",
-        ],
-        tables.FORECAST: ["1 AS forecast_rows"],
-    }
-    rows = stack(warehouse.read(name).selectExpr(*columns) for name, columns in counted.items())
-    return rows.selectExpr(*(f"coalesce(sum({name}), 0)" for name in _DAILY_FIGURES))
+    report, history = warehouse.read(tables.QUALITY_REPORT), warehouse.read(tables.HISTORY)
+    counts = [
+        warehouse.read(tables.RAW).selectExpr("count(*) AS raw_rows"),
+        warehouse.read(tables.ANALYSIS).selectExpr("count(*) AS analysis_rows"),
+        report.selectExpr("count(*) AS checks", "sum(failures) AS failures"),
+        history.selectExpr(
+            "count(*) AS history_rows",
+            f"count_if(valid_from = {now}) AS opened",
+            f"count_if(valid_to = {now}) AS closed",
+        ),
+        warehouse.read(tables.FORECAST).selectExpr("count(*) AS forecast_rows"),
+    ]
+    return stack(counts).selectExpr(*(f"coalesce(sum({name}), 0)" for name in _DAILY_FIGURES))

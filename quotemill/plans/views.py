@@ -21,7 +21,7 @@ def define(warehouse: Warehouse, name: str, data_dir: str = "") -> None:
     define_view(warehouse, name, STATEMENTS[name], data_dir)
 
 
-def publish(warehouse: Warehouse, name: str, data_dir: str = "") -> DataFrame:
+def publish(warehouse: Warehouse, name: str, data_dir: str = "", marked: bool = False) -> DataFrame:
     """``define`` a view and return its rows."""
     define(warehouse, name, data_dir)
-    return read_view(warehouse, name)
+    return read_view(warehouse, name, marked)

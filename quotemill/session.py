@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -26,6 +27,22 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def unless_set(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
+    """Give a setting a value for a while, if the caller hasn't chosen one.
+
+    Other threads of the session see it too, so it must be one that no result depends on.
+    """
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable) -> Iterator:
     """Run independent steps at once, so that one uses the cores that another leaves idle.
 

@@ -28,8 +28,11 @@ def define_view(warehouse: Warehouse, name: str, statement: str, data_dir: str =
         journal.add(number + 1, record)
 
 
-def read_view(warehouse: Warehouse, name: str) -> DataFrame:
-    """The view's rows. From now on the session's SQL knows it by name, and sees each new load."""
+def read_view(warehouse: Warehouse, name: str, marked: bool = False) -> DataFrame:
+    """The view's rows. From now on the session's SQL knows it by name, and sees each new load.
+
+    With ``marked``, the returned rows also say whether their stock ``is_crowded`` in the raw table.
+    """
     spark, (_, record) = warehouse.spark, _journal(warehouse, name).newest()
     if record is None:
         raise LookupError(f"There is no view {name} in {warehouse.root}.")
@@ -41,7 +44,8 @@ def read_view(warehouse: Warehouse, name: str) -> DataFrame:
                 derive(bars).createOrReplaceTempView(source)
                 warehouse.follow(_RAW_TABLE, source, derive, also_in=fallback)
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {record['statement']}")
-        return spark.table(name)
+        rows = spark.table(name)
+    return mark_crowded(rows, ["stock"], among=bars) if marked else rows
 
 
 def expose_all(warehouse: Warehouse) -> None:

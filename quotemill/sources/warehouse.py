@@ -14,7 +14,7 @@ from uuid import uuid4
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructType
 
 from quotemill.sources.files import Folder, Journal
 from quotemill.sources.scratch import new_folder
@@ -195,13 +195,12 @@ class Warehouse:
         rows as written, and returns further ones that are routed and published with them.
         """
         states, folder = {name: self.state(name) for name in tables}, "-".join(tables)
-        first_part = label or _ONLY_PART
-        passes = {first_part: self._write(folder, rows, route)}
+        first_part, targets = label or _ONLY_PART, [*tables, HELD_BACK]
+        passes = {first_part: self._write_routed(folder, rows, route, targets)}
         if then:
             so_far = TableState(schema=rows.schema.jsonValue(), parts=passes[first_part])
-            passes[f"{first_part}-rest"] = self._write(folder, then(self._scan(so_far)), route)
-        if strays := sorted(set().union(*passes.values()) - {*tables, HELD_BACK}):
-            raise ValueError(f"Rows were routed to {strays}, which are not among the tables.")
+            rest = then(self._scan(so_far))
+            passes[f"{first_part}-rest"] = self._write_routed(folder, rest, route, targets)
         for name, before in states.items():
             parts = {old: at for old, at in before.parts.items() if label and old not in passes}
             parts |= {part: written[name] for part, written in passes.items() if name in written}
@@ -219,11 +218,14 @@ class Warehouse:
 
     def _write(self, name: str, rows: DataFrame, part: str | None = None) -> dict[str, str]:
         folder = f"data/{name}-{uuid4().hex}"
+        # Prices and their means repeat too little to repay a dictionary lookup for each.
+        doubles = (column.name for column in rows.schema if column.dataType == DoubleType())
+        plain = {f"parquet.enable.dictionary#{column}": "false" for column in doubles}
         if part is None:
-            rows.write.parquet(f"{self.root}/{folder}")
+            rows.write.options(**plain).parquet(f"{self.root}/{folder}")
             return {_ONLY_PART: folder}
         labelled = rows.selectExpr("*", f"{part} AS {_PART_COLUMN}")
-        labelled.write.partitionBy(_PART_COLUMN).parquet(f"{self.root}/{folder}")
+        labelled.write.options(**plain).partitionBy(_PART_COLUMN).parquet(f"{self.root}/{folder}")
         prefix = f"{_PART_COLUMN}="
         return {
             child.removeprefix(prefix): f"{folder}/{child}"
@@ -231,6 +233,18 @@ class Warehouse:
             if child.startswith(prefix)
         }
 
+    def _write_routed(
+        self, name: str, rows: DataFrame, route: str, targets: Sequence[str]
+    ) -> dict[str, str]:
+        """The folder of each target that got rows. Tasks sort by target, and numbers sort fast."""
+        names = ", ".join(f"'{target}'" for target in targets)
+        written = self._write(name, rows, f"coalesce(array_position(array({names}), {route}), 0)")
+        if "0" in written:
+            lost = self._scan(TableState(schema=rows.schema.jsonValue(), parts=written), ["0"])
+            strays = sorted(str(stray) for (stray,) in lost.selectExpr(route).distinct().collect())
+            raise ValueError(f"Rows were routed to {strays}, which are not among the tables.")
+        return {targets[int(place) - 1]: folder for place, folder in written.items()}
+
     def _publish(
         self,
         name: str,

@@ -6,6 +6,7 @@ from quotemill.operators import forecasts, history, snapshots
 from quotemill.plans import history as jobs
 from quotemill.plans import tables
 from quotemill.plans.refresh import DrillStop, stop_before_publishing
+from quotemill.sources.scratch import materialize
 from quotemill.sources.warehouse import Warehouse
 from tests.odd_tables import RUN_TIMES, odd_tables
 from tests.support import assert_rows, closes_of, day, frame, plan_of, rows_of, write_inputs
@@ -69,6 +70,17 @@ def test_a_source_with_its_own_change_times_versions_only_newer_rows(spark):
     )
 
 
+def test_new_versions_pass_no_join_if_all_stored_ones_are_older(spark):
+    def source(stamp):
+        rows = frame(spark, "market_data_snapshot", [{"id": "A", "updated_at": stamp}])
+        return rows.select(*snapshots.SOURCE_COLUMNS)
+
+    stored = materialize(snapshots.as_open_versions(source(FIRST)))
+    merged = snapshots.merge_by_timestamp(stored, source(SECOND), SECOND)
+    assert plan_of(merged).count("Join ") == 1
+    assert_rows(merged.select("valid_from", "valid_to"), [(FIRST, SECOND), (SECOND, None)])
+
+
 @pytest.mark.parametrize(
     "job", [jobs.snapshot_merge, jobs.snapshot_changed_only, jobs.history_retention]
 )

@@ -10,6 +10,7 @@ from quotemill.plans import ingest, tables
 from quotemill.plans.quality import check_return_range
 from quotemill.sources.feeds import download, fetch_documents
 from quotemill.sources.landing import land_documents, read_landed
+from quotemill.sources.warehouse import Warehouse
 from tests.support import assert_rows, day, frame, largest_share, rows_of, series, write_inputs
 
 
@@ -34,6 +35,29 @@ def test_a_load_replaces_the_raw_table_and_sets_faults_aside(spark, warehouse):
     )
 
 
+def test_a_load_stores_the_origin_of_entries_only_where_it_is_needed(spark, warehouse):
+    documents = [document(1, 1, 1), document(2, 1, 2, 3, 4, 5, "n/a", 6)]
+    raw = ingest.load_documents(warehouse, frame(spark, "quote_documents", documents), share=3)
+    assert_rows(
+        spark.read.parquet(*raw.inputFiles()).select("close", "document_id", "feed_id"),
+        [(1, 1, 1), (2, 2, 2), (3, None, None), (4, None, None), (5, 2, None)],
+    )
+    rejected = (2, 1, 2, "A", 5, "2024-01-05", "INVALID_CLOSE")
+    assert_rows(warehouse.read(tables.REJECTED_QUOTES), [rejected])
+
+
+@pytest.mark.parametrize(("chosen", "used"), [(None, "128"), ("7", "7")])
+def test_a_load_reads_few_bodies_at_a_time_and_restores_the_session(spark, tmp_path, chosen, used):
+    session, seen = spark.newSession(), set()
+    if chosen:
+        session.conf.set(ingest.READ_BATCH_SETTING, chosen)
+    warehouse = Warehouse(
+        session, str(tmp_path), lambda *_: seen.add(session.conf.get(ingest.READ_BATCH_SETTING))
+    )
+    ingest.load_documents(warehouse, frame(session, "quote_documents", [document(1, 1, 5)]))
+    assert seen == {used} and session.conf.get(ingest.READ_BATCH_SETTING, None) == chosen
+
+
 def test_a_strict_load_keeps_the_last_sound_run(spark, warehouse):
     documents = [
         document(1, 1, body=None),

@@ -145,6 +145,16 @@ def test_member_census_tells_all_value_types_apart(spark):
     assert_rows(census, [(*kind, count, holders[kind]) for kind, count in occurrences.items()])
 
 
+def test_a_lone_bare_number_keeps_its_digits_however_it_is_spaced(spark):
+    bodies = [
+        with_series(f'"2024-01-02": {{"at": "18:30", "4. close"{colon}{number}}}')
+        for colon in (":", ": ", " :", "\n:\t")
+        for number in ("12345678.90", "-0.00001", "1e3")
+    ]
+    closes = quotes.read_entries(documents(spark, bodies)).select("document_id", "close")
+    assert_rows(closes, enumerate([12345678.9, -0.00001, None] * 4))
+
+
 def test_faults_name_what_is_wrong(spark):
     bodies = ["{", with_field("3. low", '"n/a"'), with_series(f'"soon": {BAR}'), with_series("")]
     assert_rows(

@@ -8,7 +8,16 @@ from quotemill.sources.scratch import cut_lineage
 from quotemill.sources.views import define_view, expose_all, read_view
 from quotemill.sources.warehouse import Warehouse
 from tests.odd_tables import odd_tables
-from tests.support import assert_rows, day, frame, largest_share, run_sql, series, write_inputs
+from tests.support import (
+    assert_rows,
+    day,
+    frame,
+    largest_share,
+    plan_of,
+    run_sql,
+    series,
+    write_inputs,
+)
 
 
 @pytest.mark.parametrize("stored_beside_the_data", [False, True])
@@ -54,3 +63,15 @@ def test_one_stock_is_staged_by_many_tasks_even_if_its_rows_are_copies(spark):
     counts = [(None, 1), (0, 600_000 - 99), (1, 98)]
     assert_rows(staged.groupBy("previous_close").count(), counts)
     assert largest_share(staged) < 0.4
+
+
+@pytest.mark.usefixtures("tiny_groups")
+def test_a_crowded_stock_costs_the_others_no_second_shuffle(spark, tmp_path, monkeypatch):
+    bars = series("crowded", range(1, 200)) + series(None, range(1, 99)) + series("A", [3, 4, 2])
+    data = write_inputs(tmp_path, market_data=bars)
+    monkeypatch.setattr(Warehouse, "replace", lambda warehouse, name, rows: rows)
+    analysed = analysis.market_analysis(spark, data)
+    ordinary, *crowded, _ = plan_of(analysed).split("FileScan")
+    assert ordinary.count("Exchange ") == 1 and len(crowded) == 2
+    assert_rows(analysed, run_sql(data, analysis_sql.MARKET_ANALYSIS)[1])
+    assert "is_crowded" not in spark.table(tables.STAGED_CLOSES).columns

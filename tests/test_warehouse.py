@@ -1,5 +1,6 @@
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from quotemill.sources.scratch import CHECKPOINT_SETTING, materialize, shared_root
@@ -11,6 +12,13 @@ def ids(rows) -> list[int]:
     return sorted(row.id for row in rows.collect())
 
 
+def test_doubles_are_written_without_a_dictionary(spark, warehouse):
+    rows = spark.range(999).selectExpr("'A' AS stock", "double(id % 9) AS close").coalesce(1)
+    (path,) = warehouse.replace("t", rows).inputFiles()
+    stored = pq.read_metadata(path).row_group(0)
+    assert stored.column(0).has_dictionary_page and not stored.column(1).has_dictionary_page
+
+
 def test_a_failed_write_leaves_the_old_rows_readable(spark, warehouse):
     warehouse.replace("t", spark.range(3))
     failing = spark.range(99).selectExpr("if(id = 98, raise_error('midway'), id) AS id")
