@@ -21,28 +21,35 @@ def within_shared_budget(entries: DataFrame, share: int = ENTRIES_PER_DOCUMENT)
     return within_own_share(entries, share).unionByName(within_inherited_room(entries, share))
 
 
-def within_inherited_room(entries: DataFrame, share: int = ENTRIES_PER_DOCUMENT) -> DataFrame:
+def document_heads(entries: DataFrame) -> DataFrame:
+    """The row that stands for each readable document: its first entry, if it has any."""
+    return entries.where("entry_no = 1 OR entry_count = 0")
+
+
+def within_inherited_room(
+    entries: DataFrame, share: int = ENTRIES_PER_DOCUMENT, heads: DataFrame | None = None
+) -> DataFrame:
     """The entries beyond their document's share that fit in the room left by earlier documents.
 
-    Only these few need a join. ``entries`` is read several times, mostly for a few columns.
+    Only these few need a join. ``entries`` is read several times, mostly for a few columns, or only
+    once if its ``document_heads`` are given as ``heads``.
     """
+    rooms = _rooms(document_heads(entries) if heads is None else heads, share)
     return (
         entries.where(f"entry_no > {share}")
-        .join(_rooms(entries, share).where(f"room > {share}"), "document_id")
+        .join(rooms.where(f"room > {share}"), "document_id")
         .where("entry_no <= room")
         .drop("room")
     )
 
 
-def _rooms(entries: DataFrame, share: int) -> DataFrame:
+def _rooms(heads: DataFrame, share: int) -> DataFrame:
     """The ``room`` that each readable document finds.
 
     Spare room is a running sum that can't fall below zero. That equals the plain running sum minus
     the lowest point it has reached, so no document has to wait for the one before it.
     """
-    sizes = entries.where("entry_no = 1 OR entry_count = 0").selectExpr(
-        "run_id", "feed_id", "document_id", f"{share} - entry_count AS spare"
-    )
+    sizes = heads.selectExpr("run_id", "feed_id", "document_id", f"{share} - entry_count AS spare")
     totals = {"balance": ("sum", "spare"), "lowest": ("min", "balance - spare")}
     return running_totals(sizes, ["run_id"], ["feed_id", "document_id"], totals).selectExpr(
         "document_id", f"{share} + balance - spare - lowest AS room"

@@ -65,7 +65,8 @@ def running_totals(
 
     ``totals`` gives each new column its function and its non-null SQL argument, which may use
     earlier totals. Large groups are cut into ranges. Each range runs on its own and then takes a
-    carry from the totals of the ranges before it.
+    carry from the totals of the ranges before it. ``rows`` is read up to three times, so store
+    them first if they are costly to compute.
     """
     group = ", ".join(keys)
     frame = f"ORDER BY {(descending if reverse else ascending)(order)} ROWS UNBOUNDED PRECEDING"
@@ -122,7 +123,7 @@ def _slide_in_blocks(
 
     Identical rows travel as one row with a count, and are unfolded only on reaching their block.
     """
-    counted = rows.groupBy(*keys, *order).agg(*named(_copies="count(*)"))
+    counted = materialize(rows.groupBy(*keys, *order).agg(*named(_copies="count(*)")))
     spans = running_totals(counted, keys, order, {"_last": ("sum", "_copies")}, reverse=True)
     blocks = (
         f"sequence(greatest(_first - {preceding}, 0) DIV {size}, (_last + {following}) DIV {size})"

@@ -36,6 +36,8 @@ def staging_sql(bars: str, columns: Sequence[str]) -> str:
     An ordinary stock takes one window. A crowded one is taken day by day: its identical rows travel
     as one with a count, and a day's first row is handed the last close of the day before. Nothing
     is stored on the way, and Spark drops that half of the plan if no stock is crowded.
+
+    The days are summed up from the counted rows, counts included, so Spark computes those once.
     """
     listed, piece = ", ".join(columns), DEFAULT_MAX_GROUP_ROWS
     return f"""
@@ -43,13 +45,14 @@ def staging_sql(bars: str, columns: Sequence[str]) -> str:
             SELECT {listed}, count(*) AS copies FROM {bars} WHERE is_crowded GROUP BY ALL
         ),
         day_ends AS (
-            SELECT stock, date, max(struct(close IS NULL, close)).close AS close
-            FROM {bars} WHERE is_crowded GROUP BY stock, date
+            SELECT stock, date, max(struct(close IS NULL, close)).close AS close,
+                sum(copies) AS copies
+            FROM counted GROUP BY stock, date
         ),
         handed_over AS (
             SELECT *, false AS is_handed FROM counted
             UNION ALL
-            SELECT {", ".join(map(_handed, columns))}, 0, true FROM day_ends
+            SELECT {", ".join(map(_handed, columns))}, copies, true FROM day_ends
         ),
         lagged AS (
             SELECT *, lag(close) OVER (

@@ -11,6 +11,7 @@ from quotemill.functions.sql import named
 from quotemill.operators import quotes
 from quotemill.operators.budget import (
     ENTRIES_PER_DOCUMENT,
+    document_heads,
     within_inherited_room,
     within_shared_budget,
 )
@@ -51,7 +52,8 @@ def load_documents(
     """Replace the raw table with the documents' valid bars; set the rest aside with its fault.
 
     Entries within their document's share go straight from the parser to their table. Only those
-    beyond it wait until the sizes of all documents are known.
+    beyond it wait until the sizes of all documents are known, along with each document's first,
+    which tells its size. So the budget never reads the bars that are already loaded.
     """
     with unless_set(documents.sparkSession, READ_BATCH_SETTING, _DOCUMENTS_PER_BATCH):
         warehouse.distribute(
@@ -59,7 +61,7 @@ def load_documents(
             f"""CASE WHEN NOT is_due THEN '{HELD_BACK}' WHEN fault IS NULL THEN '{tables.RAW}'
                 ELSE '{tables.REJECTED_QUOTES}' END""",
             {tables.REJECTED_QUOTES: REJECT_COLUMNS, tables.RAW: BAR_COLUMNS},
-            then=lambda rows: within_inherited_room(rows, share).withColumn("is_due", F.lit(True)),
+            then=lambda rows: _released(rows.where("NOT is_due"), share),
         )
     return warehouse.read(tables.RAW)
 
@@ -224,12 +226,20 @@ def _entries_to_store(entries: DataFrame, share: int) -> DataFrame:
     return entries.selectExpr(
         *BAR_COLUMNS,
         "fault",
-        f"coalesce(entry_no <= {share}, fault IS NOT NULL) AS is_due",
+        f"coalesce(entry_no BETWEEN 2 AND {share}, fault IS NOT NULL) AS is_due",
         *(f"if({is_loaded}, NULL, {column}) AS {column}" for column in place),
         *(f"if({is_plain}, NULL, {column}) AS {column}" for column in details),
     )
 
 
+def _released(waiting: DataFrame, share: int) -> DataFrame:
+    """The waiting entries that the budget has room for, now due."""
+    heads = materialize(document_heads(waiting))
+    firsts = heads.where(f"entry_no <= {share}")
+    released = firsts.unionByName(within_inherited_room(waiting, share, heads))
+    return released.withColumn("is_due", F.lit(True))
+
+
 def _judge_batches(batches: DataFrame) -> DataFrame:
     return batches.groupBy("run_id").agg(
         *named(

@@ -5,11 +5,14 @@ from pathlib import Path
 
 import pytest
 
-from quotemill.operators.quotes import ENTRY_FIELDS, SERIES_MEMBER
+from quotemill.operators import budget
+from quotemill.operators.ordered import running_totals
+from quotemill.operators.quotes import ENTRY_FIELDS, SERIES_MEMBER, read_entries
 from quotemill.plans import ingest, tables
 from quotemill.plans.quality import check_return_range
 from quotemill.sources.feeds import download, fetch_documents
 from quotemill.sources.landing import land_documents, read_landed
+from quotemill.sources.scratch import materialize
 from quotemill.sources.warehouse import Warehouse
 from tests.support import assert_rows, day, frame, largest_share, rows_of, series, write_inputs
 
@@ -46,6 +49,36 @@ def test_a_load_stores_the_origin_of_entries_only_where_it_is_needed(spark, ware
     assert_rows(warehouse.read(tables.REJECTED_QUOTES), [rejected])
 
 
+def test_a_load_works_out_its_budget_from_one_row_per_document(spark, warehouse, monkeypatch):
+    files = []
+
+    def noting_files(rows, *arguments):
+        files.extend(rows.inputFiles())
+        return running_totals(rows, *arguments)
+
+    monkeypatch.setattr(budget, "running_totals", noting_files)
+    documents = [document(1, 1), document(2, 1, 1, 2), document(3, 1, *range(20))]
+    raw = ingest.load_documents(warehouse, frame(spark, "quote_documents", documents), share=3)
+    assert raw.count() == 9 and spark.read.parquet(*files).count() == len(documents)
+
+
+@pytest.mark.parametrize("share", [0, 1, 3])
+def test_a_load_of_odd_documents_takes_exactly_its_budget(spark, warehouse, share):
+    odd = [
+        document(1, 1),
+        document(2, 1, body=None),
+        *[document(3, 1, 1)] * 2,
+        document(4, 1, "n/a", 2, 3, "n/a", stock=None),
+        document(5, 1, *range(4, 20)),
+    ]
+    documents = frame(spark, "quote_documents", odd)
+    raw = ingest.load_documents(warehouse, documents, share)
+    taken = budget.within_shared_budget(materialize(read_entries(documents)), share)
+    assert_rows(raw, taken.where("fault IS NULL AND entry_no IS NOT NULL").select(raw.columns))
+    rejected = taken.where("fault IS NOT NULL").select(*ingest.REJECT_COLUMNS)
+    assert_rows(warehouse.read(tables.REJECTED_QUOTES), rejected)
+
+
 @pytest.mark.parametrize(("chosen", "used"), [(None, "128"), ("7", "7")])
 def test_a_load_reads_few_bodies_at_a_time_and_restores_the_session(spark, tmp_path, chosen, used):
     session, seen = spark.newSession(), set()

@@ -10,7 +10,7 @@ from quotemill.operators.ordered import running_totals, sliding_window
 from quotemill.operators.quantiles import exact_percentile
 from quotemill.operators.skew import find_crowding, mark_first, salted_join
 from quotemill.sources.scratch import cut_lineage
-from tests.support import assert_rows, frame, largest_share, rows_of
+from tests.support import assert_rows, frame, largest_share, plan_of, rows_of
 
 pytestmark = pytest.mark.usefixtures("tiny_groups")
 
@@ -55,6 +55,13 @@ def test_sliding_window_in_blocks_equals_one_window(skewed, preceding, following
     assert largest_share(split) < 0.2 < largest_share(slide(None).where("size(seen) > 0"))
 
 
+def test_crowded_rows_are_not_read_again_once_they_are_counted(skewed):
+    rows = skewed.where("k IS DISTINCT FROM 'hot'")
+    crowding = find_crowding(rows, ["k"])
+    ranked = sliding_window(rows, ["k"], ["v"], lambda window: {}, crowding=crowding, ranked=True)
+    assert crowding and plan_of(ranked).count("Scan ExistingRDD") == 1
+
+
 @pytest.mark.parametrize("reverse", [False, True])
 def test_running_totals_in_ranges_equal_one_window(skewed, reverse):
     rows = skewed.distinct().selectExpr("*", "hash(k, v) DIV 1000 AS step")

@@ -16,6 +16,7 @@ from tests.support import (
     plan_of,
     run_sql,
     series,
+    settings,
     write_inputs,
 )
 
@@ -54,6 +55,14 @@ def test_crowded_stocks_are_staged_from_the_raw_files_alone(spark, tmp_path):
     assert_rows(staged, run_sql(data, analysis_sql.STG_MARKET_DATA)[1])
 
 
+@pytest.mark.usefixtures("tiny_groups")
+def test_crowded_stocks_take_one_scan_more_than_the_others(spark, tmp_path):
+    data = write_inputs(tmp_path, **odd_tables())
+    # Adaptive plans show what they reuse only after they have run.
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        assert plan_of(analysis.stg_market_data(spark, data)).count("FileScan") == 2
+
+
 @pytest.mark.usefixtures("tiny_groups")
 def test_one_stock_is_staged_by_many_tasks_even_if_its_rows_are_copies(spark):
     bars = spark.range(600_000).selectExpr(
