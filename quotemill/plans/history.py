refresh_resume: reuse the published snapshot source on a retry

Symptom: A run resumed inside its snapshot rebuilt the snapshot source and the untracked bars, although the stopped attempt had published both whole.
Evidence: With ten times the sample tables, the second attempt scanned the 1,888,438 raw bars three more times, shuffled 23 MB and wrote the same rows again.
Fix: Both tables are published with the raw table's version and the run time. A retry goes on from them if both match, and rebuilds them otherwise.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1216 -> 972 s, shuffle 3.75 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 2.71 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 539 -> 539 MB; at 6 GB of input CPU 5021 -> 3870 s, shuffle 21.04 -> 19.66 GB, spill 5.13 -> 2.72 GB, read 19.28 -> 16.34 GB, longest task 36 -> 35 s, peak JVM execution memory of a task 1409 -> 1409 MB; with hot keys, at 1 GB of input CPU 1292 -> 1148 s, shuffle 3.73 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 2.79 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -28,21 +28,25 @@ def seed_history(warehouse: Warehouse, data_dir: str) -> DataFrame:
 
 
 def take_snapshot(
-    warehouse: Warehouse, bars: DataFrame, run_at: datetime, seed_from: str | None = None
+    warehouse: Warehouse,
+    bars: DataFrame,
+    run_at: datetime,
+    seed_from: str | None = None,
+    raw_version: int | None = None,
 ) -> DataFrame:
     """Version every bar as of ``run_at``.
 
     A warehouse without a history copies that of the folder ``seed_from``, or else starts one. Bars
     without an id of their own are set aside. A retry with the same run time changes nothing.
+
+    If ``bars`` are the warehouse's raw table, give its version as ``raw_version``. A retry then
+    goes on from the source rows that an earlier attempt published for that version and run time.
     """
     if seed_from is None and not warehouse.exists(tables.HISTORY):
         versions = snapshots.as_open_versions(snapshots.snapshot_rows(bars, run_at))
         return _store_trackable(warehouse, versions, tables.HISTORY)
 
-    def store_source() -> DataFrame:
-        rows = snapshots.snapshot_rows(bars, run_at)
-        return _store_trackable(warehouse, rows, tables.SNAPSHOT_SOURCE)
-
+    store_source = partial(_store_source, warehouse, bars, run_at, raw_version)
     seed = partial(seed_history, warehouse, seed_from)
     source, _ = side_by_side(warehouse.spark, store_source, seed)
     merged = snapshots.merge_by_timestamp(_open_versions(warehouse), source, run_at)
@@ -219,8 +223,25 @@ def history_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.restatements(read_input(spark, data_dir, "market_data_snapshot"))
 
 
-def _store_trackable(warehouse: Warehouse, rows: DataFrame, table: str) -> DataFrame:
-    """Make the snapshot rows without a fault the open part of ``table``; set the others aside."""
+def _store_source(
+    warehouse: Warehouse, bars: DataFrame, run_at: datetime, raw_version: int | None
+) -> DataFrame:
+    """The stored snapshot source, first rebuilt unless it is that of this load and run time."""
+    origin = {"raw_version": raw_version, "run_at": run_at.isoformat()} if raw_version else None
+    stored = map(warehouse.state, (tables.UNTRACKED_BARS, tables.SNAPSHOT_SOURCE))
+    if origin and all(state.notes.get("origin") == origin for state in stored):
+        return warehouse.read(tables.SNAPSHOT_SOURCE)
+    rows = snapshots.snapshot_rows(bars, run_at)
+    return _store_trackable(warehouse, rows, tables.SNAPSHOT_SOURCE, origin)
+
+
+def _store_trackable(
+    warehouse: Warehouse, rows: DataFrame, table: str, origin: dict | None = None
+) -> DataFrame:
+    """Make the snapshot rows without a fault the open part of ``table``; set the others aside.
+
+    Even an unknown ``origin`` is noted, so that an earlier one is never taken for theirs.
+    """
     warehouse.distribute(
         rows,
         f"if(fault IS NULL, '{table}', '{tables.UNTRACKED_BARS}')",
@@ -229,6 +250,7 @@ def _store_trackable(warehouse: Warehouse, rows: DataFrame, table: str) -> DataF
             table: [column for column in rows.columns if column != "fault"],
         },
         label=_OPEN_PART,
+        notes={"origin": origin},
     )
     return warehouse.read(table)
 

@@ -90,7 +90,8 @@ class Stages:
         publish_report(self.warehouse, self._bars, today, chosen.blocking_checks, chosen.checks)
 
     def snapshot(self) -> None:
-        take_snapshot(self.warehouse, self._bars, self.run_at, self.settings.seed_from)
+        version = self.warehouse.state(tables.RAW).version
+        take_snapshot(self.warehouse, self._bars, self.run_at, self.settings.seed_from, version)
 
     def forecast(self) -> None:
         training, chosen = views.publish(self.warehouse, tables.TRAINING), self.settings

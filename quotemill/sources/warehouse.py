@@ -185,11 +185,13 @@ class Warehouse:
         tables: Mapping[str, Sequence[str]],
         label: str | None = None,
         then: Callable[[DataFrame], DataFrame] | None = None,
+        notes: Mapping | None = None,
     ) -> None:
         """Fill several tables in one pass over ``rows``, publishing them in the order given.
 
         ``route`` is an SQL expression that names each row's table, and ``tables`` lists the columns
         of each. The tables are replaced or, given a ``label``, appended to as by ``append``.
+        ``notes`` are published with each of them, as by ``replace``.
 
         Rows whose fate depends on all the others may be routed to ``HELD_BACK``. ``then`` gets all
         rows as written, and returns further ones that are routed and published with them.
@@ -205,7 +207,7 @@ class Warehouse:
             parts = {old: at for old, at in before.parts.items() if label and old not in passes}
             parts |= {part: written[name] for part, written in passes.items() if name in written}
             schema = StructType([rows.schema[column] for column in tables[name]])
-            self._publish(name, before, schema, parts)
+            self._publish(name, before, schema, parts, notes)
 
     def unused_folders(self) -> list[str]:
         """Data folders that no table points to. They may be expired while no job is running."""

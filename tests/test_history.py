@@ -45,6 +45,26 @@ def test_each_run_versions_its_bars_and_leaves_missing_ones_open(spark, warehous
     assert closed_files and closed_files < set(later.inputFiles())
 
 
+@pytest.mark.parametrize(("run_at", "raw_version"), [(THIRD, 1), (SECOND, 2), (SECOND, None)])
+def test_the_source_of_another_run_or_load_is_not_reused(spark, warehouse, run_at, raw_version):
+    jobs.take_snapshot(warehouse, closes_of(spark), FIRST)
+    for close, at, version in [(10, SECOND, 1), (11, run_at, raw_version), (10, SECOND, 1)]:
+        jobs.take_snapshot(warehouse, closes_of(spark, A=[close]), at, raw_version=version)
+        source = warehouse.read(tables.SNAPSHOT_SOURCE)
+        assert_rows(source.select("close", "updated_at"), [(close, at)])
+
+
+def test_a_source_is_rebuilt_if_its_untracked_bars_were_replaced(spark, warehouse):
+    nameless = frame(spark, "market_data", [{"date": day(1), "close": 5}])
+    jobs.take_snapshot(warehouse, closes_of(spark), FIRST)
+    jobs.take_snapshot(warehouse, nameless, SECOND, raw_version=1)
+    doomed = Warehouse(spark, warehouse.root, stop_before_publishing(tables.SNAPSHOT_SOURCE))
+    with pytest.raises(DrillStop):
+        jobs.take_snapshot(doomed, closes_of(spark, A=[10]), THIRD)
+    jobs.take_snapshot(warehouse, nameless, SECOND, raw_version=1)
+    assert_rows(warehouse.read(tables.UNTRACKED_BARS).select("close", "fault"), [(5, "NULL_ID")])
+
+
 def test_bars_without_an_id_of_their_own_are_set_aside(spark, warehouse):
     bars = [{"stock": "A", "date": day(1).replace(microsecond=n), "close": n} for n in (1, 2)]
     bars += [{"stock": "A", "date": day(1).replace(second=1), "close": 3}, {"close": 4}]

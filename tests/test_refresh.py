@@ -27,6 +27,7 @@ from quotemill.plans.refresh import (
     stop_before_publishing,
 )
 from quotemill.sources.warehouse import Warehouse
+from tests.odd_tables import odd_tables
 from tests.support import assert_rows, column_of, day, rows_of, run_sql, write_inputs
 
 
@@ -62,6 +63,14 @@ def test_a_resumed_run_leaves_the_tables_of_one_that_never_stopped(spark, small_
     assert versions(warehouse) == published_once
 
 
+def test_a_resumed_run_builds_its_snapshot_source_once(spark, warehouse, tmp_path):
+    data = write_inputs(tmp_path / "data", **odd_tables())
+    refresh_resume(spark, data, warehouse.root)
+    assert warehouse.state(tables.SNAPSHOT_SOURCE).version == 1
+    assert warehouse.state(tables.UNTRACKED_BARS).version == 1
+    assert_rows(warehouse.read(tables.HISTORY), run_sql(data, history_sql.SNAPSHOT_MERGE)[1])
+
+
 def test_a_first_refresh_needs_only_documents(spark, small_data, tmp_path):
     shutil.copy(f"{small_data}/quote_documents.parquet", tmp_path)
     summary = refresh_all(spark, str(tmp_path), str(tmp_path))
