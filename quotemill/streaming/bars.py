@@ -27,7 +27,14 @@ from quotemill.sources.inputs import BAR_COLUMNS, BAR_KEY, CLOSE_COLUMNS
 from quotemill.sources.scratch import materialize
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming.inbox import drain, read_inbox, replay
-from quotemill.streaming.merging import bar_part, batch_part, merge_rows, replace_keys, stock_bucket
+from quotemill.streaming.merging import (
+    bar_part,
+    batch_part,
+    labels_of,
+    merge_rows,
+    replace_keys,
+    stock_bucket,
+)
 
 QUOTED_BARS = "live_quoted_bars"
 REJECTED_QUOTES = "live_rejected_quotes"
@@ -78,10 +85,13 @@ def follow_bars(warehouse: Warehouse, inbox: str, buckets: int | None = None) ->
     part = bar_part(warehouse, CURRENT_BARS, buckets)
 
     def merge(batch: DataFrame, number: int) -> None:
-        label = batch_part(warehouse, number, REJECTED_DELIVERIES)
-        warehouse.append(REJECTED_DELIVERIES, unplaceable(batch), label)
+        def set_aside(rows: DataFrame) -> None:
+            label = batch_part(warehouse, number, REJECTED_DELIVERIES)
+            warehouse.append(REJECTED_DELIVERIES, unplaceable(rows), label)
+
+        touched = labels_of(batch, f"if({HAS_BAR_KEY}, {part}, NULL)", during=set_aside)
         bars = batch.where(HAS_BAR_KEY).select(*BAR_COLUMNS, *_PROVENANCE)
-        merge_rows(warehouse, CURRENT_BARS, bars, part, current_bars)
+        merge_rows(warehouse, CURRENT_BARS, bars, part, current_bars, touched=touched)
 
     drain(warehouse, CURRENT_BARS, read_inbox(warehouse, inbox, "bar_deliveries"), merge)
 

@@ -2,8 +2,9 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
+from quotemill.functions.sql import named
 from quotemill.sources.warehouse import Warehouse
 
 # A batch rewrites whole buckets of stocks. Choose their number so that one takes a few tasks.
@@ -40,12 +41,14 @@ def merge_rows(
     part: str,
     combine: Callable[[DataFrame], DataFrame],
     notes: Mapping | None = None,
+    touched: list[str] | None = None,
 ) -> list[str]:
     """Replace the parts that ``rows`` fall in by ``combine`` of their old rows and these.
 
-    Returns the labels of those parts.
+    Returns the labels of those parts. A caller that knows them gives them as ``touched``.
     """
-    touched = labels_of(rows, part)
+    if touched is None:
+        touched = labels_of(rows, part)
     if warehouse.exists(table):
         rows = warehouse.read(table, touched).unionByName(rows)
     rewrite_parts(warehouse, table, combine(rows), part, touched, notes)
@@ -98,6 +101,16 @@ def batch_part(warehouse: Warehouse, number: int, *tables: str) -> str:
     return own
 
 
-def labels_of(rows: DataFrame, part: str) -> list[str]:
-    """The parts that the rows fall in; there is at most one per month and bucket."""
-    return [label for (label,) in rows.selectExpr(part).distinct().collect()]
+def labels_of(
+    rows: DataFrame, part: str, during: Callable[[DataFrame], None] | None = None
+) -> list[str]:
+    """The parts that the rows fall in; there is at most one per month and bucket.
+
+    ``during`` is a write that must read all the rows anyway. It is called with them, and the labels
+    that are not null are noted on the way, which saves a scan.
+    """
+    if during is None:
+        return [label for (label,) in rows.selectExpr(part).distinct().collect()]
+    seen, labelled = Observation(), rows.selectExpr("*", f"{part} AS _part")
+    during(labelled.observe(seen, *named(labels="collect_set(_part)")).drop("_part"))
+    return seen.get["labels"]

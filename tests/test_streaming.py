@@ -153,6 +153,35 @@ def test_an_older_report_loses_and_untouched_months_are_not_rewritten(warehouse,
     assert_rows(rejected.select("delivery_id", "reason"), [(4, "MISSING_STOCK")])
 
 
+def test_a_batch_of_deliveries_is_read_only_twice(spark, warehouse, arrive, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    rows = frame(spark, "bar_deliveries", [delivery(1, 1, 10), delivery(2, 1, 1, stock=None)])
+    batch = spark.createDataFrame(rows.rdd.map(counted), rows.schema)
+    monkeypatch.setattr(bars, "drain", lambda warehouse, name, stream, apply: apply(batch, 0))
+    bars.follow_bars(warehouse, arrive([]))
+    assert reads.value == 2 * rows.count()
+
+
+def test_empty_and_unplaceable_batches_leave_the_bars_alone(warehouse, arrive):
+    bars.follow_bars(warehouse, arrive([]), buckets=1)
+    bars.follow_bars(warehouse, arrive([delivery(1, on=1, close=10)] * 2))
+    parts = warehouse.state(bars.CURRENT_BARS).parts
+    nameless, dateless = delivery(2, 1, 1, stock=None), delivery(3, 1, 1) | {"date": None}
+    for rows in ([nameless, nameless, dateless], []):
+        bars.follow_bars(warehouse, arrive(rows))
+    assert warehouse.state(bars.CURRENT_BARS).parts == parts
+    assert_rows(warehouse.read(bars.CURRENT_BARS).select("delivery_id", "close"), [(1, 10)])
+    assert_rows(
+        warehouse.read(bars.REJECTED_DELIVERIES).select("delivery_id", "reason"),
+        [(2, "MISSING_STOCK"), (2, "MISSING_STOCK"), (3, "MISSING_DATE")],
+    )
+
+
 def test_bars_that_are_no_longer_among_the_newest_leave_the_analysis(warehouse, arrive):
     first = [delivery(n, on=n, close=n) for n in range(1, 91)] + [delivery(0, 1, 500, stock="B")]
     bars.follow_analysis(warehouse, arrive(first))
